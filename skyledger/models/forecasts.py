@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.numbers import six_decimals
 from skyledger.functions.thresholds import bound, has_rule, is_extreme
 from skyledger.models.trends import DAYS_PER_YEAR
+from skyledger.operators.dedup import valued
 from skyledger.rules import DEFAULT_RULES, Rules
 from skyledger.schemas import READING_KEY, SERIES_KEY
 from skyledger.session import durable
@@ -25,7 +26,7 @@ LOOKBACK_DAYS = 30
 _DRIFT_FEATURES = ["constant", "to_short_mean", "to_week_mean", "to_month_mean", "cos", "sin"]
 
 # The situations that the chance of an extreme is learnt for, from the coarsest to the finest.
-_SITUATION = ["datatype", "margin_band", "recent_band", "month"]
+_SITUATION = ["datatype", "was_extreme", "margin_band", "recent_band", "month"]
 _MAX_BAND = 24
 # A situation's own record outweighs that of the coarser one once it has this many examples.
 _PRIOR_EXAMPLES = 30
@@ -62,9 +63,9 @@ def least_squares(examples: DataFrame, features: Sequence[str], target: Column)
 def forecast_extremes(values: DataFrame, cutoff: date, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Give each watched value from ``cutoff`` on that follows one on the day before its chance of being extreme.
 
-    The chance is how often an extreme followed the same situation in training: the datatype, yesterday's
-    distance from the threshold, the number of recent extremes, and the month. A situation that was rarely or
-    never seen borrows from the coarser ones.
+    The chance is how often an extreme followed the same situation in training: the datatype, yesterday's side
+    of the threshold and distance from it, the number of recent extremes, and the month. A situation that was
+    rarely or never seen borrows from the coarser ones.
     """
     training = _extreme_examples(values.where(F.col("date") < cutoff), rules)
     tallies = durable(
@@ -97,6 +98,7 @@ def _extreme_examples(values: DataFrame, rules: Rules) -> DataFrame:
     band = F.least(F.ceil(F.log2(F.abs(margin) + 1) * 2), F.lit(_MAX_BAND))
     recent_extremes = F.count_if("is_extreme").over(_days_before(LOOKBACK_DAYS))
     features = {
+        "was_extreme": margin > 0,
         "margin_band": (F.signum(margin) * band).cast("int"),
         "recent_band": F.ceil(F.log2(recent_extremes + 1)),
         "month": F.month("date"),
@@ -109,7 +111,7 @@ def _with_lookback(values: DataFrame, cutoff: date) -> DataFrame:
 
 
 def _with_previous(values: DataFrame) -> DataFrame:
-    numbered = values.withColumn("day_no", F.unix_date("date"))
+    numbered = valued(values).withColumn("day_no", F.unix_date("date"))
     return numbered.withColumn("previous", F.max("value").over(_days_before(1)))
 
 

@@ -22,8 +22,12 @@ def series_by_date(*also_by: Column | str) -> WindowSpec:
 
 
 def trailing_mean(series: WindowSpec, rows: int) -> Column:
-    """The mean of up to ``rows`` values that end with the current one."""
-    return F.avg("value").over(series.rowsBetween(1 - rows, Window.currentRow))
+    """The mean of up to ``rows`` non-null values that end with the current one.
+
+    Spark adds up a sliding frame anew for each row. The frame's size is known, so it is not counted as well.
+    """
+    total = F.sum("value").over(series.rowsBetween(1 - rows, Window.currentRow))
+    return total / F.least(F.row_number().over(series), F.lit(rows))
 
 
 def with_streak(rows: DataFrame, name: str, series: WindowSpec, flag: Column) -> DataFrame:

@@ -70,7 +70,8 @@ def busiest_stations(log: DataFrame, min_share: float = 0.005) -> DataFrame:
         F.call_function("approx_top_k_accumulate", F.col("station_id"), tracked).alias("sketch"),
         F.count("*").alias("rows"),
     )
-    merged = partial.agg(
+    # Grouping by a constant gives no row for an empty log, where Spark would fail on a sketch of nothing.
+    merged = partial.groupBy(F.lit(True)).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
         F.sum("rows").alias("total_rows"),
     )

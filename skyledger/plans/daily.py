@@ -5,8 +5,10 @@ and merging them a second time changes nothing that the first attempt had alread
 """
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,9 +18,10 @@ from skyledger.operators.series import station_totals
 from skyledger.operators.star import Network
 from skyledger.plans.feeds import Feed
 from skyledger.plans.loading import Progress, merge_readings
+from skyledger.plans.refresh import update_signals
 from skyledger.rules import DEFAULT_RULES, Rules
-from skyledger.session import cached, durable
-from skyledger.sinks.lake import RAW, Lake
+from skyledger.session import counted, durable
+from skyledger.sinks.lake import RAW, SIGNALS, Lake
 
 logger = logging.getLogger(__name__)
 
@@ -43,11 +46,11 @@ def run_daily(
     on_written: Progress | None = None,
 ) -> RunReport:
     """Load the next window of every station whose cursor is readable and not after yesterday."""
+    _catch_up_signals(lake, rules)
     cursors = _saved_cursors(lake, network, today)
-    report = _run(lake, feed, network, cursors, next_windows(cursors, today), rules, on_written)
-    if unreadable := report.unreadable_cursors.count():
-        logger.warning("left %d stations untouched because their cursor cannot be read", unreadable)
-    return report
+    _warn_of_unreadable(cursors)
+    merge = partial(merge_readings, lake, network=network, rules=rules, on_written=on_written)
+    return _run(lake, feed, cursors, next_windows(cursors, today), merge)
 
 
 def backfill(
@@ -58,19 +61,27 @@ def backfill(
     rules: Rules = DEFAULT_RULES,
     on_written: Progress | None = None,
 ) -> list[RunReport]:
-    """Do a daily run, then repeat it for the stations that are still behind until none is.
+    """Run once for every station, and then again for those that are still behind, until none is.
 
-    Each run starts from the saved cursors, so a backfill that was stopped resumes where it was.
+    Each run starts from the saved cursors, so a backfill that was stopped resumes where it was. Signals need a
+    series' whole history, so instead of in every run they are computed once, at the end. The lake notes first
+    which are owed; after a stop, the next backfill or daily run makes up for them.
     """
-    reports = [run_daily(lake, feed, network, today, rules, on_written)]
-    while True:
+    cursors = _saved_cursors(lake, network, today)
+    _warn_of_unreadable(cursors)
+    windows = next_windows(cursors, today)
+    lake.stale_signals.insert_new(windows)
+    merge = partial(merge_readings, lake, network=network, rules=rules, on_written=on_written, with_signals=False)
+    reports = []
+    while not windows.isEmpty():
+        reports.append(_run(lake, feed, cursors, windows, merge))
+        if not reports[-1].advanced_stations:
+            logger.error("giving up on %d stations that the feed does not serve", reports[-1].failed_stations)
+            break
         cursors = _saved_cursors(lake, network, today)
         windows = next_windows(cursors.where(days_behind(today) > 0), today)
-        if windows.isEmpty():
-            return reports
-        if not reports[-1].advanced_stations:
-            raise RuntimeError(f"the feed served none of the {reports[-1].failed_stations} stations that are behind")
-        reports.append(_run(lake, feed, network, cursors, windows, rules, on_written))
+    _catch_up_signals(lake, rules)
+    return reports
 
 
 def numbered_runs(lake: Lake) -> DataFrame:
@@ -83,33 +94,36 @@ def _saved_cursors(lake: Lake, network: Network, today: date) -> DataFrame:
     return durable(resolve_cursors(network.stations, lake.cursors.read(), today))
 
 
+def _unreadable(cursors: DataFrame) -> DataFrame:
+    return cursors.where(F.col("status") == "corrupt").select("station_id")
+
+
+def _warn_of_unreadable(cursors: DataFrame) -> None:
+    if count := _unreadable(cursors).count():
+        logger.warning("leaving %d stations untouched because their cursor cannot be read", count)
+
+
 def _run(
-    lake: Lake,
-    feed: Feed,
-    network: Network,
-    cursors: DataFrame,
-    windows: DataFrame,
-    rules: Rules,
-    on_written: Progress | None,
+    lake: Lake, feed: Feed, cursors: DataFrame, windows: DataFrame, merge: Callable[[DataFrame], None]
 ) -> RunReport:
     delivery = feed.deliver(lake, windows)
-    with cached(delivery.readings) as batch:
-        loaded_rows = batch.count()
-        merge_readings(lake, batch, network, rules, on_written)
-        _log_run(lake, delivery.windows, batch)
+    with counted(delivery.readings) as (batch, loaded_rows):
+        merge(batch)
+        lake.run_log.replace_keys(delivery.windows, _log_entries(delivery.windows, batch, lake.read(RAW)))
     lake.cursors.upsert(advanced_cursors(delivery.windows))
     advanced = delivery.windows.count()
     logger.info("loaded %d readings and advanced %d cursors", loaded_rows, advanced)
-    return RunReport(
-        advanced_stations=advanced,
-        failed_stations=windows.count() - advanced,
-        loaded_rows=loaded_rows,
-        rejected_rows=delivery.rejected_rows,
-        unreadable_cursors=cursors.where(F.col("status") == "corrupt").select("station_id"),
-    )
-
-
-def _log_run(lake: Lake, windows: DataFrame, batch: DataFrame) -> None:
-    loaded, stored = station_totals(batch, "loaded"), station_totals(lake.read(RAW), "stored")
-    entries = windows.join(loaded, "station_id", "left").join(stored, "station_id", "left").fillna(0)
-    lake.run_log.upsert(durable(entries))
+    return RunReport(advanced, delivery.failed_windows, loaded_rows, delivery.rejected_rows, _unreadable(cursors))
+
+
+def _log_entries(windows: DataFrame, batch: DataFrame, stored: DataFrame) -> DataFrame:
+    entries = windows.join(station_totals(batch, "loaded"), "station_id", "left")
+    return entries.join(station_totals(stored, "stored"), "station_id", "left").fillna(0)
+
+
+def _catch_up_signals(lake: Lake, rules: Rules) -> None:
+    if lake.stale_signals.exists():
+        raw = lake.read(RAW)
+        owed = raw.join(lake.stale_signals.read(), "station_id").where(F.col("date") >= F.col("start_date"))
+        update_signals(lake.table(SIGNALS), raw, owed, rules)
+        lake.stale_signals.clear()

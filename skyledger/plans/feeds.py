@@ -19,11 +19,12 @@ from skyledger.sources.service import PAGE_SIZE, Pacing, Service, land_pages, re
 
 @dataclass(frozen=True)
 class Delivery:
-    """The ``windows`` that a feed served in full, their ``readings`` (one per key), and the rows it set aside."""
+    """The ``windows`` that a feed served in full, their ``readings`` (one per key), and what went wrong."""
 
     windows: DataFrame
     readings: DataFrame
     rejected_rows: int
+    failed_windows: int = 0
 
 
 class Feed(Protocol):
@@ -63,4 +64,4 @@ class ServiceFeed:
         served = durable(complete.select(F.explode("station_ids").alias("station_id"), "start_date", "end_date"))
         readings = newest_page_readings(split_pages(fetches.delivered_pages())).select(*READING_KEY, "value")
         rejected = set_aside(lake.rejected_pages, rejects(split_pages(pages)))
-        return Delivery(served, within_windows(readings, served), rejected)
+        return Delivery(served, within_windows(readings, served), rejected, windows.count() - served.count())

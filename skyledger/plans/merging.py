@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.dedup import dated, keep_last
-from skyledger.session import cached, run_together
+from skyledger.session import counted, run_together
 from skyledger.sinks.keyed import KeyedTable
 
 logger = logging.getLogger(__name__)
@@ -14,8 +14,7 @@ logger = logging.getLogger(__name__)
 
 def set_aside(quarantine: KeyedTable, rejects: DataFrame) -> int:
     """Keep ``rejects``, one per key, in a quarantine table and return their number. A rerun adds nothing."""
-    with cached(rejects) as rows:
-        count = rows.count()
+    with counted(rejects) as (rows, count):
         if count:
             quarantine.upsert(rows)
             logger.warning("set aside %d rows in %s", count, quarantine.folder.path)
@@ -46,8 +45,7 @@ def merge_batch(table: KeyedTable, batch: DataFrame, sequence: str) -> int:
     part of their key are ignored.
     """
     newest = keep_last(batch.dropna(subset=table.keys), table.keys, sequence).drop(sequence)
-    with cached(newest) as rows:
+    with counted(newest) as (rows, merged):
         table.upsert(rows)
-        merged = rows.count()
     logger.info("merged %d keys into %s", merged, table.folder.path)
     return merged

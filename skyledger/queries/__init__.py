@@ -3,3 +3,22 @@
 Queries that store something do so in a new folder under ``spark.checkpoint.dir`` and return what they read
 back. Beside each module, ``<module>_sql`` states the same results in DuckDB's SQL, for the tests to compare.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from skyledger.queries import analytics, audits, estimates, ingest, loads, marts, reports, storage, streams, tables
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def all_queries() -> dict[str, Query]:
+    """Every query by its name."""
+    return {
+        name: function
+        for module in (ingest, tables, loads, storage, marts, reports, audits, analytics, estimates, streams)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

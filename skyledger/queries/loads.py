@@ -30,7 +30,7 @@ def batch_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_load(spark: SparkSession, data_dir: str, today: date = AS_OF) -> DataFrame:
     """Do one daily run on a lake that holds the history, and report each station's window and new cursor."""
     lake, network = _lake_with_cursors(spark, data_dir), read_network(spark, data_dir)
-    loading.rebuild(lake, stored_readings(spark, data_dir), network)
+    lake.table(RAW).replace(stored_readings(spark, data_dir))
     daily.run_daily(lake, _feed(spark, data_dir), network, today)
     saved = cursors.resolve_cursors(network.stations, lake.cursors.read(), today)
     runs = lake.run_log.read().join(saved.withColumnRenamed("cursor_date", "saved_cursor"), "station_id")

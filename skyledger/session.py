@@ -18,7 +18,7 @@ T = TypeVar("T")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MIN_TASK_ROWS = 100_000
-MAX_BROADCAST_ROWS = 500_000
+MAX_BROADCAST_ROWS = 1_000_000
 
 # No result depends on these settings, so the library also runs in a session that was built elsewhere.
 SETTINGS = {
@@ -27,6 +27,9 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.windowExec.buffer.in.memory.threshold": "65536",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -64,19 +67,27 @@ def durable(frame: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Compute ``frame`` once for the several actions of a ``with`` block.
+def counted(frame: DataFrame) -> Iterator[tuple[DataFrame, int]]:
+    """Compute ``frame`` once for the several actions of a ``with`` block, and give it with its number of rows.
 
     Its lineage stays, so a lost executor only costs a recomputation. A cache keeps every shuffle partition
     however little it holds; these are coalesced here, or each would be written as tiny files.
     """
     frame.persist()
     try:
-        yield frame.coalesce(max(1, math.ceil(frame.count() / MIN_TASK_ROWS)))
+        count = frame.count()
+        yield frame.coalesce(max(1, math.ceil(count / MIN_TASK_ROWS))), count
     finally:
         frame.unpersist()
 
 
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """As ``counted``, where the number of rows is of no interest."""
+    with counted(frame) as (rows, _):
+        yield rows
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent actions at the same time, so that the tail of one leaves no executor idle.
 
@@ -92,9 +103,10 @@ def is_small(frame: DataFrame) -> bool:
     return frame.limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS
 
 
-def broadcast_if_small(frame: DataFrame) -> DataFrame:
-    """Mark a narrow lookup table for broadcast if it is small, and otherwise leave it to be shuffled."""
-    return F.broadcast(frame) if is_small(frame) else frame
+def broadcast_if_small(frame: DataFrame, known_rows: int | None = None) -> DataFrame:
+    """Mark a narrow table for broadcast if it has few enough rows, and otherwise leave it to be shuffled."""
+    small = is_small(frame) if known_rows is None else known_rows <= MAX_BROADCAST_ROWS
+    return F.broadcast(frame) if small else frame
 
 
 def send_with_tasks(module_name: str) -> None:

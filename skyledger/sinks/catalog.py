@@ -13,8 +13,10 @@ def register_table(
 ) -> None:
     """Point the table ``name`` at a Parquet folder, which may be partitioned by integer ``partitions``.
 
-    An external table of that name is replaced. A managed one is refused, as dropping it would delete its data.
+    A temporary view or an external table of that name is replaced. A managed table is refused, as dropping it
+    would delete its data.
     """
+    spark.catalog.dropTempView(name)
     if spark.catalog.tableExists(name):
         if spark.catalog.getTable(name).tableType != "EXTERNAL":
             raise ValueError(f"{name} already exists and is not an external table")

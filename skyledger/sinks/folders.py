@@ -60,6 +60,10 @@ class TableFolder:
         self._move(f"{workspace}/note.json", self._note)
         self._apply(change, replaced)
 
+    def clear(self) -> None:
+        """Move all data files out."""
+        self.swap(lambda folder: None, self.files())
+
     def _finish_pending(self) -> None:
         if self._exists(self._note):
             self._apply(**json.loads(self._read_text(self._note)))

@@ -1,27 +1,29 @@
 """Plain Parquet folders that hold one row per key and take merges."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.dates import decade
+from skyledger.functions.dates import climate_period
 from skyledger.operators.dedup import keep_last, overlay
-from skyledger.session import cached, empty_frame
+from skyledger.session import MAX_BROADCAST_ROWS, broadcast_if_small, cached, durable, empty_frame
 from skyledger.sinks.folders import TableFolder
 
-PARTITION = "decade"
-SMALL_TABLE_BYTES = 32 * 1024**2
+PARTITION = "period"
+SMALL_TABLE_BYTES = 4 * 1024**2
 _ROWS_PER_FILE = 20_000_000
+_FILE = "stored_in"
 
 
 class KeyedTable:
     """A Parquet table with one row for each combination of ``keys``, none of which may be null.
 
-    A table with a ``date_column``, which must be among the keys, is partitioned by decade. A merge rewrites
-    only the files that share a leading key and a month with the batch, so a daily load leaves older history
-    alone. Below ``small_table_bytes`` the search costs more than it saves, and the table is rewritten.
+    A table with a ``date_column``, which must be among the keys, is partitioned by climate period. A merge
+    appends the rows that are new and rewrites only the files in which a row really changes, so a daily load
+    leaves older history alone and a replay writes nothing. Below ``SMALL_TABLE_BYTES``, finding those files
+    costs more than it saves, and the table is rewritten.
 
     Only the columns of ``schema`` are stored, unless the table is ``evolving``: then a batch may add columns
     or lack some, and they are null where they were not given.
@@ -37,19 +39,17 @@ class KeyedTable:
         keys: Sequence[str],
         date_column: str | None = None,
         evolving: bool = False,
-        small_table_bytes: int | None = None,
     ):
         if date_column is not None and date_column not in keys:
             raise ValueError(f"the date column {date_column} must be one of the keys")
         self.spark = spark
         self.folder = TableFolder(spark, path)
         self.schema = schema
-        self.keys = list(keys)
+        # Files are sorted by the keys. With the date last, each series lies together and in date order.
+        self.keys = sorted(keys, key=lambda key: key == date_column)
         self.date_column = date_column
         self.evolving = evolving
-        self.small_table_bytes = SMALL_TABLE_BYTES if small_table_bytes is None else small_table_bytes
         self.partitions = [PARTITION] if date_column else []
-        self.sort_order = sorted(self.keys, key=lambda key: key == date_column)
         self._empty = empty_frame(spark, schema)
 
     def exists(self) -> bool:
@@ -62,84 +62,105 @@ class KeyedTable:
 
     def matching(self, wanted: DataFrame) -> DataFrame:
         """The stored rows that equal a row of ``wanted`` in its columns, which are some of the keys."""
-        if not self.exists():
-            return self._empty
-        return self._conform(self._near(wanted).join(wanted, wanted.columns, "left_semi"))
+        return self._conform(self._find(wanted).drop(_FILE)) if self.exists() else self._empty
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, one per key, the whole table."""
         self._write(rows, self.folder.files())
 
-    def insert_new(self, rows: DataFrame) -> None:
-        """Append those of ``rows`` whose key is not stored yet, copies once. No stored file is touched."""
-        distinct = self._conform(rows).distinct()
-        if not self.exists():
-            self._write(distinct, [])
-            return
-        with cached(distinct) as offered:
-            self._write(offered.join(self._near(offered.select(*self.keys)), self.keys, "left_anti"), [])
-
     def upsert(self, rows: DataFrame) -> None:
         """Merge ``rows``, one per key. Each replaces the stored row of its key whole; nothing is deleted."""
         self.replace_keys(rows, rows)
 
     def upsert_newest(self, rows: DataFrame, *sequence: str) -> None:
         """Merge ``rows``, one per key, letting the higher ``sequence`` win whichever arrived first."""
-        self._merge(
-            rows,
-            rows,
-            lambda stored: keep_last(stored.unionByName(rows, allowMissingColumns=True), self.keys, *sequence),
-        )
+        if self._is_large():
+            new, old = (F.struct(*[F.col(side)[name].alias(name) for name in sequence]) for side in ("new", "old"))
+            self._patch(rows, rows, F.isnull("old") | (new > old))
+        elif not rows.isEmpty():
+            both = self.read().unionByName(self._conform(rows), allowMissingColumns=True)
+            self.replace(keep_last(both, self.keys, *sequence) if self.exists() else rows)
 
     def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
         """Remove the stored rows of ``keys`` and store ``rows``, whose keys must be among them."""
-        self._merge(keys, rows, lambda stored: overlay(stored, rows, self.keys, replaced=keys))
+        if self._is_large():
+            self._patch(keys, rows, ~F.col("new").eqNullSafe(F.col("old")))
+        elif not keys.isEmpty():
+            self.replace(overlay(self.read(), rows, self.keys, replaced=keys))
 
-    def compact(self) -> None:
-        """Rewrite the table into evenly sized files, after many small merges."""
-        rows = self.read()
-        if self.date_column:
-            rows = rows.withColumn(PARTITION, decade(self.date_column))
-        self.replace(rows.hint("rebalance", *self.partitions))
-
-    def _merge(self, keys: DataFrame, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
-        if keys.isEmpty():
-            return
-        if self.exists() and self.folder.size() > self.small_table_bytes:
-            files = self._files_near(keys.select(*self.keys))
-            paths = [f"{self.folder.path}/{file}" for file in files]
+    def insert_new(self, rows: DataFrame) -> None:
+        """Append those of ``rows`` whose key is not stored yet, copies once. No stored file is touched."""
+        distinct = self._conform(rows).distinct()
+        if self.exists():
+            with cached(distinct) as offered:
+                self._patch(offered, offered, F.isnull("old"))
         else:
-            files, paths = self.folder.files(), [self.folder.path]
-        self._write(combine(self._conform(self._scan(*paths))) if files else rows, files)
+            self.replace(distinct)
 
-    def _files_near(self, keys: DataFrame) -> list[str]:
-        """Name the files that may hold one of ``keys``.
+    def clear(self) -> None:
+        """Empty the table."""
+        self.folder.clear()
 
-        Comparing months instead of whole keys shrinks both sides before they are shuffled. The result is no
-        longer than the listing that Spark holds in order to plan the scan.
-        """
-        place = {"leading_key": F.col(self.keys[0])}
+    def compact(self) -> None:
+        """Rewrite the files of many merges into evenly sized ones, which in a large table hold one year each."""
         if self.date_column:
-            place["month"] = F.trunc(self.date_column, "month")
-        columns = [column.alias(name) for name, column in place.items()]
-        stored = self._near(keys).select(*self.partitions, "_metadata.file_name", *columns).distinct()
-        touched = stored.join(keys.select(*columns).distinct(), list(place), "left_semi")
-        folders = [F.concat(F.lit(f"{name}="), name) for name in self.partitions]
-        files = touched.select(F.concat_ws("/", *folders, "file_name").alias("file")).distinct()
-        return [unquote(row.file) for row in files.collect()]
-
-    def _near(self, wanted: DataFrame) -> DataFrame:
-        """Scan the table, skipping the partitions and row groups that lie outside the range of ``wanted``."""
-        measures = [F.min(name).alias(f"min_{name}") for name in wanted.columns]
-        measures += [F.max(name).alias(f"max_{name}") for name in wanted.columns]
+            by_year = self.read().withColumn("file_year", F.year(self.date_column))
+            self.replace(by_year.hint("rebalance", "file_year").drop("file_year"))
+        else:
+            self.replace(self.read().hint("rebalance"))
+
+    def _is_large(self) -> bool:
+        return self.exists() and self.folder.size() > SMALL_TABLE_BYTES
+
+    def _patch(self, keys: DataFrame, rows: DataFrame, takes_effect: Column) -> None:
+        """Pair the stored rows of ``keys`` with ``rows`` as the structs ``old`` and ``new``, either of which may
+        be null, and write the pairs for which ``takes_effect`` holds."""
+        found, rows = self._find(keys.select(*self.keys)), self._conform(rows)
+        shape = found.unionByName(rows, allowMissingColumns=True).limit(0)
+        content = F.struct(*shape.drop(_FILE, *self.keys).columns)
+        old = shape.unionByName(found, allowMissingColumns=True).select(*self.keys, _FILE, content.alias("old"))
+        new = shape.unionByName(rows, allowMissingColumns=True).select(*self.keys, content.alias("new"))
+        changes = durable(old.join(new, self.keys, "full").where(takes_effect).drop("old"))
+        # This is no longer than the list of files that Spark holds in order to plan a scan of the table.
+        changes_per_file = dict(changes.groupBy(_FILE).count().collect())
+        if not changes_per_file:
+            return
+        stale_per_file = {unquote(file): count for file, count in changes_per_file.items() if file}
+        written = changes.where(F.isnotnull("new")).select(*self.keys, "new.*")
+        if stale_per_file:
+            touched = self._scan(*[f"{self.folder.path}/{file}" for file in stale_per_file])
+            stale = broadcast_if_small(changes.where(F.isnotnull(_FILE)), sum(stale_per_file.values()))
+            written = overlay(touched, written, self.keys, replaced=stale)
+        self._write(written, list(stale_per_file))
+
+    def _find(self, wanted: DataFrame) -> DataFrame:
+        """The stored rows that match ``wanted``, each with its file.
+
+        Partitions and row groups outside the range of ``wanted`` are skipped. If ``wanted`` is too large to
+        broadcast but its months are not, they thin the stored rows out before these are shuffled.
+        """
         dated = self.date_column in wanted.columns
-        if dated:
-            measures.append(F.collect_set(decade(self.date_column)).alias("decades"))
-        extent = wanted.agg(*measures).first()
-        stored = self._scan(self.folder.path)
-        for name in wanted.columns:
-            stored = stored.where(F.col(name).between(extent[f"min_{name}"], extent[f"max_{name}"]))
-        return stored.where(F.col(PARTITION).isin(extent.decades)) if dated else stored
+        month = {"month": F.trunc(self.date_column, "month")} if dated else {}
+        coarse_key = [name for name in wanted.columns if name != self.date_column] + list(month)
+        bounded = [name for name in wanted.columns if name in (self.keys[0], self.date_column)]
+        measures = [
+            F.count("*").alias("rows"),
+            F.approx_count_distinct(F.xxhash64(*coarse_key)).alias("coarse_rows"),
+            F.struct(*[F.min(name) for name in bounded]).alias("lowest"),
+            F.struct(*[F.max(name) for name in bounded]).alias("highest"),
+        ]
+        extent = wanted.withColumns(month).agg(*measures).first()
+        stored = self._scan(self.folder.path).withColumn(_FILE, F.col("_metadata.file_name"))
+        for name, lowest, highest in zip(bounded, extent.lowest, extent.highest):
+            stored = stored.where(F.col(name).between(lowest, highest))
+            if name == self.date_column:
+                stored = stored.where(F.col(PARTITION).between(*map(climate_period, (F.lit(lowest), F.lit(highest)))))
+        if dated and extent.coarse_rows <= MAX_BROADCAST_ROWS < extent.rows:
+            months = F.broadcast(wanted.withColumns(month).select(*coarse_key).distinct())
+            stored = stored.withColumns(month).join(months, coarse_key, "left_semi").drop(*month)
+        found = stored.join(broadcast_if_small(wanted, extent.rows), wanted.columns, "left_semi")
+        folders = [F.concat(F.lit(f"{name}="), name) for name in self.partitions]
+        return found.withColumn(_FILE, F.concat_ws("/", *folders, _FILE)).drop(*self.partitions)
 
     def _scan(self, *paths: str) -> DataFrame:
         reader = self.spark.read
@@ -153,8 +174,8 @@ class KeyedTable:
     def _write(self, rows: DataFrame, replaced: Sequence[str]) -> None:
         rows = self._conform(rows).withColumns({key: _required(key) for key in self.keys})
         if self.date_column:
-            rows = rows.withColumn(PARTITION, decade(self.date_column))
-        writer = rows.sortWithinPartitions(*self.partitions, *self.sort_order).write.partitionBy(*self.partitions)
+            rows = rows.withColumn(PARTITION, climate_period(self.date_column))
+        writer = rows.sortWithinPartitions(*self.partitions, *self.keys).write.partitionBy(*self.partitions)
         self.folder.swap(writer.options(compression="snappy", maxRecordsPerFile=_ROWS_PER_FILE).parquet, replaced)
 
 

@@ -37,7 +37,8 @@ SIGNALS = TableSpec("features", "weather_signals", schemas.SIGNAL)
 DATES = TableSpec("dimensions", "dim_date", schemas.DIM_DATE, ("date",), None)
 LOCATIONS = TableSpec("dimensions", "dim_location", schemas.DIM_LOCATION, ("location_id",), None)
 FACTS = TableSpec("facts", "fact_weather_observations", schemas.FACT)
-TABLES = (RAW, EVENTS, SIGNALS, DATES, LOCATIONS, FACTS)
+DERIVED = (SIGNALS, FACTS, EVENTS, DATES, LOCATIONS)
+TABLES = (RAW, *DERIVED)
 
 
 class Lake:
@@ -65,7 +66,7 @@ class Lake:
 
     def write_csv(self, spec: TableSpec, rows: DataFrame) -> None:
         """Replace a table's CSV copy with ``rows``, each series in date order."""
-        ordered = rows.sortWithinPartitions(*self.table(spec).sort_order)
+        ordered = rows.sortWithinPartitions(*self.table(spec).keys)
         replace_csv(ordered.select(*StructType.fromDDL(spec.schema).names), self.path(spec, "csv"))
 
     def read_csv(self, spec: TableSpec) -> DataFrame:
@@ -85,8 +86,12 @@ class Lake:
     @cached_property
     def run_log(self) -> KeyedTable:
         """What each run loaded for each station."""
-        keys = ("station_id", "start_date", "end_date")
-        return self._bookkeeping("run_log", schemas.RUN_LOG, *keys, date_column="end_date")
+        return self._bookkeeping("run_log", schemas.RUN_LOG, "end_date", "start_date", "station_id")
+
+    @cached_property
+    def stale_signals(self) -> KeyedTable:
+        """The stations whose signals a backfill has yet to compute, from ``start_date`` on."""
+        return self._bookkeeping("stale_signals", "station_id string, start_date date", "station_id")
 
     @cached_property
     def rejected_pages(self) -> KeyedTable:
@@ -98,5 +103,5 @@ class Lake:
         """The quarantine of wide feed records that lack a station or a valid date."""
         return self._bookkeeping("rejected_records", schemas.REJECTED_RECORD, "record_seq")
 
-    def _bookkeeping(self, name: str, schema: str, *keys: str, date_column: str | None = None) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.root}/metadata/{name}", schema, keys, date_column)
+    def _bookkeeping(self, name: str, schema: str, *keys: str) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.root}/metadata/{name}", schema, keys)

@@ -9,6 +9,7 @@ import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field, replace
 from datetime import date
+from http import HTTPStatus
 from http.client import HTTPException
 from itertools import islice
 from typing import NamedTuple
@@ -49,6 +50,10 @@ class PageRequest:
     page_limit: int
     page_offset: int = 0
 
+    def __post_init__(self):
+        if self.page_limit < 1:
+            raise ValueError("a page must hold at least one record")
+
 
 class Answer(NamedTuple):
     """What the service said. Both fields are ``None`` if it could not be reached or did not answer in time."""
@@ -140,7 +145,7 @@ class Lane:
             if _is_transient(answer) and attempt < self._pacing.attempts:
                 attempt += 1
             # A service that ignores the offset would repeat its first page for ever.
-            elif _record_count(answer) >= page.page_limit and answer.body != previous_body:
+            elif len(records_in(answer) or []) >= page.page_limit and answer.body != previous_body:
                 page = replace(page, page_offset=page.page_offset + page.page_limit)
                 previous_body, attempt = answer.body, 1
             else:
@@ -167,8 +172,6 @@ class Lane:
 
 def requests_for(windows: DataFrame, data_types: str | None = None, page_size: int = PAGE_SIZE) -> DataFrame:
     """One request for each row of ``station_id, start_date, end_date``, with an id derived from those."""
-    if page_size < 1:
-        raise ValueError("a page must hold at least one record")
     return windows.select(
         F.xxhash64("station_id", "start_date", "end_date").alias("request_id"),
         F.array("station_id").alias("station_ids"),
@@ -211,14 +214,15 @@ def land_pages(
     return requests.sparkSession.read.schema(INPUTS["api_pages"]).parquet(path)
 
 
-def _is_transient(answer: Answer) -> bool:
-    return answer.http_status is None or answer.http_status == 429 or answer.http_status >= 500
-
-
-def _record_count(answer: Answer) -> int:
-    """The objects in a usable page, and 0 for any other answer."""
+def records_in(answer: Answer) -> list[dict] | None:
+    """The objects in a usable page, or ``None`` for any other answer."""
     try:
-        records = json.loads(answer.body) if answer.http_status == 200 else None
+        records = json.loads(answer.body) if answer.http_status == HTTPStatus.OK else None
     except (TypeError, ValueError, RecursionError):
-        return 0
-    return len(records) if isinstance(records, list) and all(isinstance(item, dict) for item in records) else 0
+        return None
+    return records if isinstance(records, list) and all(isinstance(item, dict) for item in records) else None
+
+
+def _is_transient(answer: Answer) -> bool:
+    status = answer.http_status
+    return status is None or status == HTTPStatus.TOO_MANY_REQUESTS or status >= HTTPStatus.INTERNAL_SERVER_ERROR

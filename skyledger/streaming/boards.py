@@ -15,7 +15,7 @@ from skyledger.operators.events import detect_events
 from skyledger.operators.reports import count_events
 from skyledger.plans.refresh import update_signals
 from skyledger.schemas import READING, READING_KEY, SERIES_KEY
-from skyledger.session import cached
+from skyledger.session import cached, counted
 from skyledger.sinks.keyed import KeyedTable
 from skyledger.streaming.job import StreamJob
 
@@ -34,8 +34,8 @@ class CurrentReadingsJob(StreamJob):
         return dated(stream).select(*READING_KEY, "value", "ingest_seq")
 
     def apply(self, arrival: DataFrame) -> None:
-        with cached(keep_last(arrival, READING_KEY, "ingest_seq")) as delivered:
-            if not delivered.isEmpty():
+        with counted(keep_last(arrival, READING_KEY, "ingest_seq")) as (delivered, count):
+            if count:
                 self.current.upsert_newest(delivered, "ingest_seq")
                 self.refresh(delivered)
 

@@ -2,7 +2,7 @@
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger import schemas
@@ -69,12 +69,19 @@ class RequestWatch(StreamJob):
     An answer may arrive before its request, so both are stored, and each arrival's requests are judged again.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, timeout: float = TIMEOUT_SECONDS):
-        super().__init__(spark, folder)
-        self.timeout = timeout
-        self.requests = self._table("requests", "request_id bigint, requested_at timestamp", ["request_id"])
-        self.answers = self._table("answers", "request_id bigint, fetched_at timestamp", ["request_id", "fetched_at"])
-        self.report = self._table("overdue", "request_id bigint, status string, delay_ms bigint", ["request_id"])
+    timeout_seconds = TIMEOUT_SECONDS
+
+    @cached_property
+    def requests(self) -> KeyedTable:
+        return self._table("requests", "request_id bigint, requested_at timestamp", ["request_id"])
+
+    @cached_property
+    def answers(self) -> KeyedTable:
+        return self._table("answers", "request_id bigint, fetched_at timestamp", ["request_id", "fetched_at"])
+
+    @cached_property
+    def report(self) -> KeyedTable:
+        return self._table("overdue", "request_id bigint, status string, delay_ms bigint", ["request_id"])
 
     @staticmethod
     def traffic(requests: DataFrame, pages: DataFrame) -> DataFrame:
@@ -93,8 +100,8 @@ class RequestWatch(StreamJob):
                 ],
             )
             touched = traffic.select("request_id").distinct()
-            overdue = overdue_requests(self.requests.matching(touched), self.answers.matching(touched), self.timeout)
-            self.report.replace_keys(touched, overdue)
+            requests, answers = self.requests.matching(touched), self.answers.matching(touched)
+            self.report.replace_keys(touched, overdue_requests(requests, answers, self.timeout_seconds))
 
     def result(self) -> DataFrame:
         return self.report.read()
