@@ -120,7 +120,8 @@ def _sql(spark: SparkSession, options: Options) -> None:
     """Run one SQL statement over the lake's tables and staging views."""
     lake = _staged_lake(spark, options)
     for spec in TABLES:
-        lake.read(spec).createOrReplaceTempView(spec.name)
+        for name in (spec.name, *spec.aliases):
+            lake.read(spec).createOrReplaceTempView(name)
     _deliver(spark.sql(options.statement), options)
 
 
@@ -192,7 +193,7 @@ def _parser() -> argparse.ArgumentParser:
         "--inputs": {"required": True, "help": "folder of the input tables"},
         "--lake": {"required": True, "help": "root of the lake"},
         "--into": {"required": True, "help": "folder that the job adds to"},
-        "--sheet": {"required": True, "help": "CSV file of thresholds in imperial units"},
+        "--sheet": {"help": "CSV file of thresholds in imperial units; the standard sheet by default"},
         "--output": {"help": "new Parquet folder for the whole result, instead of showing its first rows"},
         "--landed": {"help": "folder of JSON files to load instead of the table api_pages"},
         "--rules": {"type": _rules_file, "default": DEFAULT_RULES, "help": "JSON file of thresholds"},

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.dedup import dated
+from skyledger.operators.signals import FEATURES
 from skyledger.schemas import READING_KEY
 
 CALENDAR = ["year", "month", "day", "season", "is_weekend"]
-FEATURES = ["rolling_avg_7d", "rolling_avg_30d", "deviation", "is_extreme", "severity_score", "consecutive_days"]
 
 
 def stage_observations(facts: DataFrame) -> DataFrame:

@@ -24,6 +24,7 @@ class Fetches:
         newest = keep_last(sized, ["request_id", "page_offset"], "page_id").join(self._requests, "request_id")
         offset = F.col("page_offset")
         self._answers = durable(newest.where((offset >= 0) & (offset % F.col("page_limit") == 0)))
+        self._stops = durable(self._find_stops())
 
     def outcomes(self) -> DataFrame:
         """One row per request: ``status``, ``last_offset``, ``page_count`` and ``record_count``.
@@ -31,13 +32,12 @@ class Fetches:
         The status is ``complete`` after a short page, ``failed`` at an unusable one, and ``missing`` where no
         answer came. A broken fetch delivers nothing, so it counts no records.
         """
-        stops = self._stops()
-        totals = self._delivered(stops).groupBy("request_id").agg(F.sum("size").alias("record_count"))
-        return stops.join(totals, "request_id", "left").fillna(0, ["record_count"])
+        totals = self._delivered().groupBy("request_id").agg(F.sum("size").alias("record_count"))
+        return self._stops.join(totals, "request_id", "left").fillna(0, ["record_count"])
 
     def delivered_pages(self) -> DataFrame:
         """The pages that make up the complete fetches, each once."""
-        delivered = self._delivered(self._stops()).select("page_id")
+        delivered = self._delivered().select("page_id")
         return distinct_pages(self._pages).join(delivered, "page_id", "left_semi")
 
     def delivered_records(self) -> DataFrame:
@@ -46,7 +46,7 @@ class Fetches:
         entries = with_records(self.delivered_pages()).select("request_id", "page_id", "page_offset", records)
         return entries.where(F.col("position").isNotNull())
 
-    def _stops(self) -> DataFrame:
+    def _find_stops(self) -> DataFrame:
         """Find where each request stops, with aggregations only, so that a long request spreads over tasks.
 
         Offset 0 is always asked for, and each full page asks for the offset after it. The lowest offset that is
@@ -71,6 +71,6 @@ class Fetches:
         page_count = F.expr("last_offset div page_limit") + complete.cast("int")
         return stops.select("request_id", status.alias("status"), "last_offset", page_count.alias("page_count"))
 
-    def _delivered(self, stops: DataFrame) -> DataFrame:
-        complete = stops.where(F.col("status") == "complete").select("request_id", "last_offset")
+    def _delivered(self) -> DataFrame:
+        complete = self._stops.where(F.col("status") == "complete").select("request_id", "last_offset")
         return self._answers.join(complete, "request_id").where(F.col("page_offset") <= F.col("last_offset"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from skyledger.operators.dedup import dated
 from skyledger.operators.ranking import with_rank
 from skyledger.schemas import READING_KEY
-from skyledger.session import durable
+from skyledger.session import broadcast_if_small, durable
 
 MAX_WINDOW_ROWS = 200_000
 _PROBES_PER_FULL_WINDOW = 200
@@ -23,10 +23,12 @@ def versions(log: DataFrame, max_window_rows: int = MAX_WINDOW_ROWS) -> DataFram
     """
     deliveries = dated(log).select(*READING_KEY, "ingest_seq", "value", "loaded_at")
     crowded = durable(_crowded_keys(deliveries, max_window_rows))
-    if crowded.isEmpty():
+    crowded_keys = crowded.count()
+    if not crowded_keys:
         return _versions_by_window(deliveries)
+    crowded = broadcast_if_small(crowded, crowded_keys)
     usual = _versions_by_window(deliveries.join(crowded, READING_KEY, "left_anti"))
-    return usual.unionByName(_versions_by_rank(deliveries.join(crowded, READING_KEY, "left_semi")))
+    return usual.unionByName(_versions_by_rank(deliveries.join(crowded, READING_KEY, "left_semi"), crowded_keys))
 
 
 def as_of(history: DataFrame, instant: datetime) -> DataFrame:
@@ -62,7 +64,7 @@ def _versions_by_window(deliveries: DataFrame) -> DataFrame:
     return _describe(starts.withColumns(following))
 
 
-def _versions_by_rank(deliveries: DataFrame) -> DataFrame:
+def _versions_by_rank(deliveries: DataFrame, keys: int) -> DataFrame:
     """Find neighbouring rows by joining on their ranks, which are unique and so spread evenly."""
     ranked = durable(with_rank(deliveries.distinct(), "rank", *READING_KEY, "ingest_seq"))
     before = ranked.select(*READING_KEY, (F.col("rank") + 1).alias("rank"), F.struct("value").alias("before"))
@@ -75,11 +77,10 @@ def _versions_by_rank(deliveries: DataFrame) -> DataFrame:
         F.col("rank").alias("next_rank"),
         F.col("loaded_at").alias("valid_to"),
     )
-    linked = (
-        starts.join(following, [*READING_KEY, "start_no"], "left")
-        .join(starts.groupBy(*READING_KEY).agg(F.min("start_no").alias("first_start_no")), READING_KEY)
-        .join(ranked.groupBy(*READING_KEY).agg(F.max("rank").alias("last_rank")), READING_KEY)
-    )
+    first_starts = starts.groupBy(*READING_KEY).agg(F.min("start_no").alias("first_start_no"))
+    last_ranks = ranked.groupBy(*READING_KEY).agg(F.max("rank").alias("last_rank"))
+    extents = broadcast_if_small(first_starts.join(last_ranks, READING_KEY), keys)
+    linked = starts.join(following, [*READING_KEY, "start_no"], "left").join(extents, READING_KEY)
     return _describe(linked.withColumn("version", (F.col("start_no") - F.col("first_start_no") + 1).cast("int")))
 
 

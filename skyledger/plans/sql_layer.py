@@ -14,7 +14,7 @@ from skyledger.operators.sheet import review_lines, sheet_rules
 from skyledger.session import durable, run_together
 from skyledger.sinks.catalog import write_table
 from skyledger.sinks.lake import DATES, FACTS, SIGNALS, Lake
-from skyledger.sources.sheet import read_threshold_sheet
+from skyledger.sources.sheet import read_threshold_sheet, standard_sheet
 
 logger = logging.getLogger(__name__)
 
@@ -86,14 +86,15 @@ def build_sheet_mart(values: DataFrame, sheet: DataFrame, folder: str) -> DataFr
     return write_table(mart, "mart_sheet_extremes", folder)
 
 
-def build_models(lake: Lake, sheet_path: str) -> None:
+def build_models(lake: Lake, sheet_path: str | None = None) -> None:
     """Build every model over the lake's stored tables: first the views, then the tables, under ``marts``."""
     spark, folder = lake.spark, f"{lake.root}/marts"
+    sheet = read_threshold_sheet(spark, sheet_path) if sheet_path else standard_sheet(spark)
     create_staging_views(lake.read(DATES), lake.read(FACTS), lake.read(SIGNALS))
     run_together(
         spark,
         [
-            lambda: write_table(read_threshold_sheet(spark, sheet_path), "threshold_sheet", folder),
+            lambda: write_table(sheet, "threshold_sheet", folder),
             lambda: build_extremes_mart(spark, folder),
             lambda: build_signals_mart(spark, folder),
         ],

@@ -7,14 +7,19 @@ from skyledger.operators.paging import Fetches
 from skyledger.plans.merging import set_aside
 from skyledger.queries.inputs import stored_readings
 from skyledger.session import scratch_folder
+from skyledger.sinks.exports import write_snapshot
 from skyledger.sinks.lake import Lake
 from skyledger.sources.tables import read_table
 
 
 def paged_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each request through the recorded responses, and say whether its fetch is complete or broken."""
-    requests = read_table(spark, data_dir, "fetch_requests")
-    return Fetches(requests, read_table(spark, data_dir, "api_pages")).outcomes()
+    """Follow each request through the recorded responses, and say whether its fetch is complete or broken.
+
+    The raw records of the complete ones are stored. To record responses live, see ``sources.service``.
+    """
+    fetches = Fetches(read_table(spark, data_dir, "fetch_requests"), read_table(spark, data_dir, "api_pages"))
+    write_snapshot(fetches.delivered_records(), f"{scratch_folder(spark, 'fetch')}/records")
+    return fetches.outcomes()
 
 
 def bounded_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +30,10 @@ def bounded_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decode the usable pages into readings in standard units, each with its page and position."""
+    """Decode the usable pages into readings in standard units, each with its page and position.
+
+    For a folder of JSON files instead of the table of pages, start from ``sources.landed``.
+    """
     return pages.page_readings(_entries(spark, data_dir))
 
 

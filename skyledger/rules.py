@@ -35,6 +35,17 @@ WARNING_RULES: Rules = {
     "WSF2": Rule(above=25.9),
 }
 
+# The standard sheet of thresholds in imperial units, as datatype, threshold and unit.
+STANDARD_SHEET = (
+    ("TMAX", 95.0, "F"),
+    ("TMIN", -20.0, "F"),
+    ("PRCP", 1.0, "inches"),
+    ("SNOW", 4.0, "inches"),
+    ("SNWD", 6.0, "inches"),
+    ("AWND", 25.0, "mph"),
+    ("WSF2", 35.0, "mph"),
+)
+
 
 def rules_from_json(text: str) -> Rules:
     """Read rules written like ``{"TMAX": {"above": 35}, "TMIN": {"below": -20}}``."""

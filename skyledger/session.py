@@ -42,17 +42,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """Return this application's folder under ``spark.checkpoint.dir``, which every executor can reach.
+    """Return the folder that ``spark.checkpoint.dir`` names, which every executor can reach.
 
     Only a local session may fall back to a temporary folder: on a cluster it would be lost with its machine.
     """
-    context = spark.sparkContext
+    context, configured = spark.sparkContext, spark.conf.get(CHECKPOINT_SETTING, None)
     if context.getCheckpointDir() is None:
-        configured = spark.conf.get(CHECKPOINT_SETTING, None)
         if not configured and not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="skyledger-"))
-    return context.getCheckpointDir()
+    return (configured or context.getCheckpointDir()).rstrip("/")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:

@@ -9,6 +9,7 @@ One job at a time may work on a table.
 """
 
 import json
+import threading
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -29,6 +30,7 @@ class TableFolder:
         self.path = str(path).rstrip("/")
         self._changes = f"{dirname(self.path) or '.'}/_changes/{basename(self.path)}"
         self._note = f"{self._changes}/pending.json"
+        self._moving = threading.Lock()
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._fs = self._hadoop_path(self.path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
@@ -57,16 +59,18 @@ class TableFolder:
             self._fs.delete(self._hadoop_path(workspace), True)
             raise
         self._write_text(f"{workspace}/note.json", json.dumps({"change": change, "replaced": list(replaced)}))
-        self._move(f"{workspace}/note.json", self._note)
-        self._apply(change, replaced)
+        with self._moving:
+            self._move(f"{workspace}/note.json", self._note)
+            self._apply(change, replaced)
 
     def clear(self) -> None:
         """Move all data files out."""
         self.swap(lambda folder: None, self.files())
 
     def _finish_pending(self) -> None:
-        if self._exists(self._note):
-            self._apply(**json.loads(self._read_text(self._note)))
+        with self._moving:
+            if self._exists(self._note):
+                self._apply(**json.loads(self._read_text(self._note)))
 
     def _apply(self, change: str, replaced: Sequence[str]) -> None:
         workspace = f"{self._changes}/{change}"

@@ -89,7 +89,7 @@ class KeyedTable:
             self.replace(overlay(self.read(), rows, self.keys, replaced=keys))
 
     def insert_new(self, rows: DataFrame) -> None:
-        """Append those of ``rows`` whose key is not stored yet, copies once. No stored file is touched."""
+        """Append those of ``rows`` whose key is not stored yet. Rows that share a key must be copies."""
         distinct = self._conform(rows).distinct()
         if self.exists():
             with cached(distinct) as offered:

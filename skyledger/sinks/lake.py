@@ -25,6 +25,7 @@ class TableSpec:
     schema: str
     keys: tuple[str, ...] = tuple(READING_KEY)
     date_column: str | None = "date"
+    aliases: tuple[str, ...] = ()
 
     def __post_init__(self):
         if self.zone not in ZONES:
@@ -33,7 +34,7 @@ class TableSpec:
 
 RAW = TableSpec("raw", "weather_data", schemas.READING)
 EVENTS = TableSpec("extreme", "extreme_weather", schemas.EVENT)
-SIGNALS = TableSpec("features", "weather_signals", schemas.SIGNAL)
+SIGNALS = TableSpec("features", "weather_signals", schemas.SIGNAL, aliases=("feat_weather_signals",))
 DATES = TableSpec("dimensions", "dim_date", schemas.DIM_DATE, ("date",), None)
 LOCATIONS = TableSpec("dimensions", "dim_location", schemas.DIM_LOCATION, ("location_id",), None)
 FACTS = TableSpec("facts", "fact_weather_observations", schemas.FACT)
@@ -74,9 +75,10 @@ class Lake:
         return read_csv(self.spark, self.path(spec, "csv"), spec.schema)
 
     def register(self, spec: TableSpec) -> None:
-        """Let SQL query a Parquet table by its name. Register it again to see later loads."""
+        """Let SQL query a Parquet table by its name and its aliases. Register it again to see later loads."""
         table = self.table(spec)
-        register_table(self.spark, spec.name, table.folder.path, table.read().schema, table.partitions)
+        for name in (spec.name, *spec.aliases):
+            register_table(self.spark, name, table.folder.path, table.read().schema, table.partitions)
 
     @cached_property
     def cursors(self) -> KeyedTable:

@@ -1,29 +1,43 @@
-"""Read responses that were landed as JSON files, one page per file."""
+"""Read responses that were landed as JSON files, one page per file, as rows of ``page_id, http_status, body``."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_LAST_NUMBER = r"([0-9]+)[^0-9]*\z"
+from skyledger.operators.pages import HTTP_OK
+from skyledger.operators.ranking import with_rank
+
+_NUMBERED_NAME = r"/page-([0-9]+)\.json\z"
+_WHOLE_JSON_FILES = {"wholetext": True, "pathGlobFilter": "*.json"}
 
 
 def read_landed_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Read files named like ``page-000123.json`` as rows of ``page_id, http_status, body``.
+    """Read a folder whose file names follow the order of arrival.
 
-    The last number in the name is the page's id and must grow in order of arrival. Taking it from the name
-    keeps ids stable as more files land. A name without a number is an error.
+    If all are named like ``page-000123.json``, those numbers are the page ids. Otherwise the files are counted
+    from 1 in the order of their names, with numbers compared by value.
     """
-    return _as_pages(spark.read.text(folder, wholetext=True, pathGlobFilter="*.json"))
+    files = _with_path(spark.read.text(folder, **_WHOLE_JSON_FILES))
+    if files.where(_page_number().isNull()).isEmpty():
+        return _as_pages(files, _page_number())
+    padded = F.regexp_replace(F.regexp_replace("path", "[0-9]+", "0" * 20 + "$0"), "0+([0-9]{20})", "$1")
+    ranks = with_rank(files.select("path", padded.alias("padded")), "rank", "padded", "path")
+    return _as_pages(files.join(ranks, "path"), F.col("rank"))
 
 
 def stream_landed_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Read the same files as a stream."""
-    return _as_pages(spark.readStream.text(folder, wholetext=True, pathGlobFilter="*.json"))
+    """Read a folder as a stream. Files cannot be counted ahead, so each must be named like ``page-000123.json``."""
+    files = _with_path(spark.readStream.text(folder, **_WHOLE_JSON_FILES))
+    complaint = F.raise_error(F.concat(F.lit("no page number in the name of "), "path"))
+    return _as_pages(files, F.coalesce(_page_number(), complaint))
+
+
+def _with_path(files: DataFrame) -> DataFrame:
+    return files.select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("body"))
+
+
+def _page_number() -> Column:
+    return F.regexp_extract("path", _NUMBERED_NAME, 1).try_cast("bigint")
 
 
-def _as_pages(files: DataFrame) -> DataFrame:
-    name = F.url_decode(F.col("_metadata.file_name"))
-    page_id = F.coalesce(
-        F.regexp_extract(name, _LAST_NUMBER, 1).try_cast("bigint"),
-        F.raise_error(F.concat(F.lit("no page number in the file name "), name)),
-    )
-    return files.select(page_id.alias("page_id"), F.lit(200).alias("http_status"), F.col("value").alias("body"))
+def _as_pages(files: DataFrame, page_id: Column) -> DataFrame:
+    return files.select(page_id.alias("page_id"), F.lit(HTTP_OK).alias("http_status"), "body")

@@ -3,9 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.rules import STANDARD_SHEET
+from skyledger.schemas import INPUTS
 from skyledger.sinks.exports import CSV_READ_OPTIONS
 
 
+def standard_sheet(spark: SparkSession) -> DataFrame:
+    """The standard sheet, for those who keep none of their own."""
+    lines = [(line_no, *line) for line_no, line in enumerate(STANDARD_SHEET, 1)]
+    return spark.createDataFrame(lines, INPUTS["imperial_thresholds"])
+
+
 def read_threshold_sheet(spark: SparkSession, path: str) -> DataFrame:
     """Read a sheet with the header ``datatype,threshold,unit``, leaving out lines that name no datatype.
 

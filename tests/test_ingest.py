@@ -3,7 +3,6 @@
 import json
 
 import pytest
-from pyspark.errors import SparkRuntimeException
 
 from skyledger import session
 from skyledger.operators import pages, records
@@ -50,18 +49,16 @@ def test_each_bad_page_and_record_is_rejected_once_with_its_reason():
     ]
 
 
-def test_landed_files_are_pages_numbered_by_their_names(spark, tmp_path):
-    (tmp_path / "v2 page-9 copy.json").write_text(json.dumps([record(1, TMAX="10")], indent=2))
-    (tmp_path / "page-10.json").write_text(json.dumps([record(1, TMAX="20")]))
+@pytest.mark.parametrize(
+    "earlier, later, page_ids",
+    [("page-9.json", "page-010.json", (9, 10)), ("request 9 offset 0.json", "request 10 offset 0.json", (1, 2))],
+)
+def test_landed_files_are_pages_in_the_order_of_their_names(spark, tmp_path, earlier, later, page_ids):
+    (tmp_path / later).write_text(json.dumps([record(1, TMAX="20")]))
+    (tmp_path / earlier).write_text(json.dumps([record(1, TMAX="10")], indent=2))
     (tmp_path / "notes.txt").write_text("not a page")
     landed = pages.split_pages(read_landed_pages(spark, str(tmp_path)))
-    assert rows(pages.page_readings(landed), "page_id", "value") == [(9, 1.0), (10, 2.0)]
-
-
-def test_a_landed_file_needs_a_number(spark, tmp_path):
-    (tmp_path / "page.json").write_text("[]")
-    with pytest.raises(SparkRuntimeException, match="no page number"):
-        read_landed_pages(spark, str(tmp_path)).collect()
+    assert rows(pages.page_readings(landed), "page_id", "value") == list(zip(page_ids, (1.0, 2.0)))
 
 
 def test_an_empty_cell_keeps_the_older_value_but_an_unreadable_one_replaces_it():

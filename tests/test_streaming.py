@@ -82,6 +82,9 @@ def test_landed_files_are_loaded_and_bad_ones_quarantined(spark, tmp_path):
     job = PageLoader(spark, tmp_path / "job")
     assert rows(job.catch_up(stream_landed_pages(spark, str(landing)))) == [("A", day(1), "TMAX", 1.0, 1)]
     assert rows(job.quarantine.read(), "page_id", "reason") == [(1, "no_station"), (2, "bad_body")]
+    (landing / "unnumbered.json").write_text(page(3, [record(3, TMAX="10")])[-1])
+    with pytest.raises(StreamingQueryException, match="no page number"):
+        job.catch_up(stream_landed_pages(spark, str(landing)))
 
 
 def test_undated_updates_are_set_aside_once(spark, tmp_path):
