@@ -64,7 +64,10 @@ def _fetch(spark: SparkSession, options: Options) -> bool:
 
 def _load(spark: SparkSession, options: Options) -> None:
     """Load landed pages into the six tables of the lake."""
-    pages = read_landed_pages(spark, options.landed) if options.landed else read_table(spark, options.inputs, "api_pages")
+    if options.landed:
+        pages = read_landed_pages(spark, options.landed)
+    else:
+        pages = read_table(spark, options.inputs, "api_pages")
     lake, network = Lake(spark, options.lake), read_network(spark, options.inputs)
     report = loading.load_pages(lake, pages, network, options.rules, options.start, options.end)
     print(f"loaded {report.loaded_rows} readings and set aside {report.rejected_rows} pages or records")
@@ -79,7 +82,8 @@ def _daily(spark: SparkSession, options: Options) -> bool:
 def _backfill(spark: SparkSession, options: Options) -> bool:
     """Repeat the daily run until no station is behind."""
     lake, network = Lake(spark, options.lake), read_network(spark, options.inputs)
-    return _report_runs(daily.backfill(lake, _feed(spark, options), network, options.today, options.rules))
+    feed = _feed(spark, options, many_runs=True)
+    return _report_runs(daily.backfill(lake, feed, network, options.today, options.rules))
 
 
 def _rederive(spark: SparkSession, options: Options) -> None:
@@ -155,10 +159,10 @@ def _pacing(options: Options) -> service.Pacing:
     return service.Pacing(options.pause, options.lanes)
 
 
-def _feed(spark: SparkSession, options: Options) -> Feed:
-    if options.url:
-        return ServiceFeed(_service(options), _pacing(options), options.data_types, options.page_size or service.PAGE_SIZE)
-    return RecordFeed(read_table(spark, options.inputs, "daily_records"))
+def _feed(spark: SparkSession, options: Options, many_runs: bool = False) -> Feed:
+    if not options.url:
+        return RecordFeed(read_table(spark, options.inputs, "daily_records"), many_runs)
+    return ServiceFeed(_service(options), _pacing(options), options.data_types, options.page_size or service.PAGE_SIZE)
 
 
 def _report_runs(reports: Sequence[daily.RunReport]) -> bool:

@@ -17,11 +17,10 @@ from skyledger.operators.cursors import advanced_cursors, days_behind, next_wind
 from skyledger.operators.series import station_totals
 from skyledger.operators.star import Network
 from skyledger.plans.feeds import Feed
-from skyledger.plans.loading import Progress, merge_readings
-from skyledger.plans.refresh import update_signals
+from skyledger.plans.loading import Progress, log_written, merge_derived, merge_raw, merge_readings
 from skyledger.rules import DEFAULT_RULES, Rules
 from skyledger.session import counted, durable
-from skyledger.sinks.lake import RAW, SIGNALS, Lake
+from skyledger.sinks.lake import RAW, Lake
 
 logger = logging.getLogger(__name__)
 
@@ -43,10 +42,10 @@ def run_daily(
     network: Network,
     today: date,
     rules: Rules = DEFAULT_RULES,
-    on_written: Progress | None = None,
+    on_written: Progress = log_written,
 ) -> RunReport:
     """Load the next window of every station whose cursor is readable and not after yesterday."""
-    _catch_up_signals(lake, rules)
+    _derive_backlog(lake, network, rules, on_written)
     cursors = _saved_cursors(lake, network, today)
     _warn_of_unreadable(cursors)
     merge = partial(merge_readings, lake, network=network, rules=rules, on_written=on_written)
@@ -59,19 +58,22 @@ def backfill(
     network: Network,
     today: date,
     rules: Rules = DEFAULT_RULES,
-    on_written: Progress | None = None,
+    on_written: Progress = log_written,
 ) -> list[RunReport]:
-    """Run once for every station, and then again for those that are still behind, until none is.
+    """Repeat the run for each station until one of its runs has ended yesterday.
 
-    Each run starts from the saved cursors, so a backfill that was stopped resumes where it was. Signals need a
-    series' whole history, so instead of in every run they are computed once, at the end. The lake notes first
-    which are owed; after a stop, the next backfill or daily run makes up for them.
+    Each run starts from the saved cursors, so a backfill that was stopped resumes where it was. A run merges its
+    window into the raw table. The five tables that derive from it are brought up to date once, at the end, since
+    every window could rescale the signals of those before. The lake notes beforehand that this is owed, so after
+    a stop the next backfill or daily run makes up for it.
     """
     cursors = _saved_cursors(lake, network, today)
     _warn_of_unreadable(cursors)
-    windows = next_windows(cursors, today)
-    lake.stale_signals.insert_new(windows)
-    merge = partial(merge_readings, lake, network=network, rules=rules, on_written=on_written, with_signals=False)
+    caught_up = lake.run_log.read().select("station_id", F.col("end_date").alias("cursor_date"))
+    due = cursors.join(caught_up.where(days_behind(today) == 0), caught_up.columns, "left_anti")
+    windows = durable(next_windows(due, today))
+    lake.backlog.insert_new(windows)
+    merge = partial(merge_raw, lake, on_written=on_written)
     reports = []
     while not windows.isEmpty():
         reports.append(_run(lake, feed, cursors, windows, merge))
@@ -80,7 +82,7 @@ def backfill(
             break
         cursors = _saved_cursors(lake, network, today)
         windows = next_windows(cursors.where(days_behind(today) > 0), today)
-    _catch_up_signals(lake, rules)
+    _derive_backlog(lake, network, rules, on_written)
     return reports
 
 
@@ -121,9 +123,11 @@ def _log_entries(windows: DataFrame, batch: DataFrame, stored: DataFrame) -> Dat
     return entries.join(station_totals(stored, "stored"), "station_id", "left").fillna(0)
 
 
-def _catch_up_signals(lake: Lake, rules: Rules) -> None:
-    if lake.stale_signals.exists():
-        raw = lake.read(RAW)
-        owed = raw.join(lake.stale_signals.read(), "station_id").where(F.col("date") >= F.col("start_date"))
-        update_signals(lake.table(SIGNALS), raw, owed, rules)
-        lake.stale_signals.clear()
+def _derive_backlog(lake: Lake, network: Network, rules: Rules, on_written: Progress) -> None:
+    if not lake.backlog.exists():
+        return
+    since_start = lake.read(RAW).join(lake.backlog.read(), "station_id").where(F.col("date") >= F.col("start_date"))
+    with counted(since_start.drop("start_date")) as (owed, count):
+        if count:
+            merge_derived(lake, owed, network, rules, on_written)
+    lake.backlog.clear()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.pages import newest_page_readings, rejects, split_pages
 from skyledger.operators.paging import Fetches
-from skyledger.operators.records import rejected_records, windowed_record_readings
+from skyledger.operators.records import newest_record_readings, rejected_records, windowed_record_readings
 from skyledger.operators.selection import within_windows
 from skyledger.plans.merging import set_aside
 from skyledger.schemas import READING_KEY
@@ -35,16 +35,25 @@ class Feed(Protocol):
 
 
 class RecordFeed:
-    """A table of wide station-day records. A bad record belongs to no window, so it is screened once per lake."""
+    """A table of wide station-day records. A bad record belongs to no window, so it is screened once per lake.
 
-    def __init__(self, records: DataFrame):
+    A single run parses only the records in its windows. For ``many_runs``, as in a backfill, the whole feed is
+    parsed once and checkpointed instead.
+    """
+
+    def __init__(self, records: DataFrame, many_runs: bool = False):
         self._records = records
+        self._parsed = durable(newest_record_readings(records)) if many_runs else None
         self._rejected: dict[str, int] = {}
 
     def deliver(self, lake: Lake, windows: DataFrame) -> Delivery:
         if lake.root not in self._rejected:
             self._rejected[lake.root] = set_aside(lake.rejected_records, rejected_records(self._records))
-        return Delivery(windows, windowed_record_readings(self._records, windows), self._rejected[lake.root])
+        if self._parsed is None:
+            readings = windowed_record_readings(self._records, windows)
+        else:
+            readings = within_windows(self._parsed, windows)
+        return Delivery(windows, readings, self._rejected[lake.root])
 
 
 @dataclass(frozen=True)

@@ -51,7 +51,8 @@ WHERE if(datatype = 'TMIN', value < previous_record, value > previous_record)"""
 
 EXTREME_SPELLS = f"""
 SELECT station_id, datatype, min(date) AS start_date, max(date) AS end_date, count(*)::INT AS extreme_days,
-    first(value ORDER BY {HARSHNESS} DESC, date) AS peak_value, first(date ORDER BY {HARSHNESS} DESC, date) AS peak_date,
+    first(value ORDER BY {HARSHNESS} DESC, date) AS peak_value,
+    first(date ORDER BY {HARSHNESS} DESC, date) AS peak_date,
     max(date) = max(latest) AS is_open
 FROM (SELECT *, max(date) OVER (PARTITION BY station_id, datatype) AS latest,
           sum((NOT {extreme()})::INT) OVER {_BY_DATE} AS calm_rows

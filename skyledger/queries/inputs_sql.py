@@ -100,7 +100,8 @@ NEWEST_PAGE_READINGS = newest(
 RECORD_READINGS = f"""(
     SELECT record_seq, station_id, {iso_day("left(date_text, 10)")} AS date, upper(cell) AS datatype,
         {units("text")} AS value
-    FROM (SELECT DISTINCT * FROM daily_records) UNPIVOT (text FOR cell IN (tmax, tmin, prcp, snow, snwd, awnd, wsf2)))"""
+    FROM (SELECT DISTINCT * FROM daily_records)
+    UNPIVOT (text FOR cell IN (tmax, tmin, prcp, snow, snwd, awnd, wsf2)))"""
 OFFERED = newest(f"(SELECT * FROM {RECORD_READINGS} WHERE station_id IS NOT NULL)", "record_seq DESC")
 
 YESTERDAY = "DATE '2025-12-31'"

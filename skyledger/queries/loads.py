@@ -40,7 +40,7 @@ def incremental_load(spark: SparkSession, data_dir: str, today: date = AS_OF) ->
 def backfill_until_current(spark: SparkSession, data_dir: str, today: date = AS_OF) -> DataFrame:
     """Catch every station up in ten-year windows, starting from an empty lake, and report each of its runs."""
     lake = _lake_with_cursors(spark, data_dir)
-    daily.backfill(lake, _feed(spark, data_dir), read_network(spark, data_dir), today)
+    daily.backfill(lake, _feed(spark, data_dir, many_runs=True), read_network(spark, data_dir), today)
     runs = daily.numbered_runs(lake)
     return runs.select("station_id", "run_no", "start_date", "end_date", "loaded_days", "stored_days")
 
@@ -91,5 +91,5 @@ def _lake_with_cursors(spark: SparkSession, data_dir: str) -> Lake:
     return lake
 
 
-def _feed(spark: SparkSession, data_dir: str) -> RecordFeed:
-    return RecordFeed(read_table(spark, data_dir, "daily_records"))
+def _feed(spark: SparkSession, data_dir: str, many_runs: bool = False) -> RecordFeed:
+    return RecordFeed(read_table(spark, data_dir, "daily_records"), many_runs)

@@ -1,5 +1,6 @@
 """Plain Parquet folders that hold one row per key and take merges."""
 
+import math
 from collections.abc import Sequence
 from urllib.parse import unquote
 
@@ -12,7 +13,8 @@ from skyledger.session import MAX_BROADCAST_ROWS, broadcast_if_small, cached, du
 from skyledger.sinks.folders import TableFolder
 
 PARTITION = "period"
-SMALL_TABLE_BYTES = 4 * 1024**2
+SMALL_TABLE_BYTES = 8 * 1024**2
+_SMALL_TASK_BYTES = 512 * 1024
 _ROWS_PER_FILE = 20_000_000
 _FILE = "stored_in"
 
@@ -78,7 +80,7 @@ class KeyedTable:
             new, old = (F.struct(*[F.col(side)[name].alias(name) for name in sequence]) for side in ("new", "old"))
             self._patch(rows, rows, F.isnull("old") | (new > old))
         elif not rows.isEmpty():
-            both = self.read().unionByName(self._conform(rows), allowMissingColumns=True)
+            both = self._read_small().unionByName(self._conform(rows), allowMissingColumns=True)
             self.replace(keep_last(both, self.keys, *sequence) if self.exists() else rows)
 
     def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
@@ -86,7 +88,7 @@ class KeyedTable:
         if self._is_large():
             self._patch(keys, rows, ~F.col("new").eqNullSafe(F.col("old")))
         elif not keys.isEmpty():
-            self.replace(overlay(self.read(), rows, self.keys, replaced=keys))
+            self.replace(overlay(self._read_small(), rows, self.keys, replaced=keys))
 
     def insert_new(self, rows: DataFrame) -> None:
         """Append those of ``rows`` whose key is not stored yet. Rows that share a key must be copies."""
@@ -112,6 +114,11 @@ class KeyedTable:
     def _is_large(self) -> bool:
         return self.exists() and self.folder.size() > SMALL_TABLE_BYTES
 
+    def _read_small(self) -> DataFrame:
+        """Read a small table in few tasks, so that rewriting it also gathers its files."""
+        tasks = math.ceil(self.folder.size() / _SMALL_TASK_BYTES) if self.exists() else 1
+        return self.read().coalesce(tasks)
+
     def _patch(self, keys: DataFrame, rows: DataFrame, takes_effect: Column) -> None:
         """Pair the stored rows of ``keys`` with ``rows`` as the structs ``old`` and ``new``, either of which may
         be null, and write the pairs for which ``takes_effect`` holds."""

@@ -91,9 +91,9 @@ class Lake:
         return self._bookkeeping("run_log", schemas.RUN_LOG, "end_date", "start_date", "station_id")
 
     @cached_property
-    def stale_signals(self) -> KeyedTable:
-        """The stations whose signals a backfill has yet to compute, from ``start_date`` on."""
-        return self._bookkeeping("stale_signals", "station_id string, start_date date", "station_id")
+    def backlog(self) -> KeyedTable:
+        """The stations whose readings from ``start_date`` on a backfill has yet to carry into the derived tables."""
+        return self._bookkeeping("backlog", "station_id string, start_date date", "station_id")
 
     @cached_property
     def rejected_pages(self) -> KeyedTable:

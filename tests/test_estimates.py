@@ -113,8 +113,8 @@ def test_the_extreme_model_beats_the_base_rate_on_held_out_days(spark, larger_sa
     scored = estimates.next_day_extreme_model(spark, larger_sample_dir).toArrow().to_pandas()
     base_rate = scored["datatype"].map(examples[~examples["held_out"]].groupby("datatype")["is_extreme"].mean())
     assert len(scored) == examples["held_out"].sum() and scored["probability"].between(0, 1).all()
-    model_error, base_error = (((guess - scored["is_extreme"]) ** 2).mean() for guess in (scored["probability"], base_rate))
-    assert model_error <= 0.95 * base_error
+    truth = scored["is_extreme"]
+    assert ((scored["probability"] - truth) ** 2).mean() <= 0.95 * ((base_rate - truth) ** 2).mean()
 
 
 @pytest.mark.parametrize(
@@ -147,7 +147,8 @@ def climate_readings(profiles: np.ndarray):
 def test_clusters_are_settled_repeatable_and_better_than_equal_groups():
     dice = np.random.default_rng(2)
     seasons = np.cos(np.arange(24) * math.pi / 6)
-    profiles = (dice.normal(10, 3, (90, 1)) + dice.normal(12, 6, (90, 1)) * seasons + dice.normal(0, 1, (90, 24))).round(1)
+    levels, swings = dice.normal(10, 3, (90, 1)), dice.normal(12, 6, (90, 1))
+    profiles = (levels + swings * seasons + dice.normal(0, 1, (90, 24))).round(1)
     first, second = (
         rows(clusters.cluster_profiles(clusters.temperature_profiles(climate_readings(profiles).repartition(parts))))
         for parts in (1, 5)
@@ -178,7 +179,8 @@ def test_a_planted_break_is_found_at_its_station_only_and_taken_out_of_the_trend
             climate = 3 * level - (10 + level) * math.cos(when.timetuple().tm_yday / 58.1)
             step = 2.0 if station == "moved" and when >= moved else 0.0
             temperatures.append((station, when, "TMAX", round(climate + weather[when] + step + dice.gauss(0, 0.7), 1)))
-    stations = frame("station_id string, location_id bigint", *[(name, None if name == "alone" else 1) for name in spans])
+    sites = [(name, None if name == "alone" else 1) for name in spans]
+    stations = frame("station_id string, location_id bigint", *sites)
     found = breaks.detect_breaks(readings(*temperatures), stations).collect()
     assert [(row.station_id, row.break_date) for row in found if row.break_date] == [("moved", moved)]
     report = {row.station_id: row for row in found}

@@ -52,7 +52,8 @@ def test_the_weekend_is_saturday_and_sunday():
 def test_date_keys_and_periods():
     assert_maps(dates.date_id, "date", {date(2024, 3, 15): 20240315, None: None})
     assert_maps(dates.decade, "date", {date(1939, 12, 31): 1930, date(1940, 1, 1): 1940})
-    assert_maps(dates.climate_period, "date", {date(2020, 12, 31): 1991, date(2021, 1, 1): 2021, date(1900, 1, 1): 1871})
+    periods = {date(1900, 1, 1): 1871, date(2020, 12, 31): 1991, date(2021, 1, 1): 2021}
+    assert_maps(dates.climate_period, "date", periods)
 
 
 def test_six_decimals_takes_halves_away_from_zero_and_never_overflows():

@@ -158,7 +158,22 @@ def test_a_stopped_backfill_resumes_and_ends_equal_to_one_load(spark, lake, netw
     assert_lake_holds(lake, network, [*offered, *series([1], station="B")])
     runs = rows(daily.numbered_runs(lake), "station_id", "run_no", "end_date", "loaded_days", "stored_days")
     assert runs == [("A", 1, shared_day, 2, 2), ("A", 2, day(3), 2, 3), ("B", 1, day(3), 0, 1)]
-    assert not lake.stale_signals.exists()
+    assert not lake.backlog.exists()
+
+
+def test_a_finished_backfill_has_nothing_left_to_do(lake, network):
+    lake.cursors.replace(cursor_files(A=day(1), B=day(3)))
+    assert [report.advanced_stations for report in daily.backfill(lake, feed_of(), network, day(4))] == [2]
+    assert daily.backfill(lake, feed_of(), network, day(4)) == []
+
+
+def test_a_run_survives_losing_its_cached_rows(spark, lake, network, as_large_tables):
+    loading.rebuild(lake, readings(*series([40, 41])), network)
+    lake.cursors.replace(cursor_files(A=day(2), B=day(2)))
+    feed = feed_of(*series([40, 20, 42]))
+    daily.run_daily(lake, feed, network, day(4), on_written=lambda spec: spark.catalog.clearCache())
+    assert_lake_holds(lake, network, series([40, 20, 42]))
+    assert rows(lake.run_log.read(), "loaded_rows", "stored_rows") == [(0, 0), (2, 3)]
 
 
 def test_a_broken_fetch_loads_nothing_and_keeps_its_cursor(lake, network):

@@ -14,7 +14,8 @@ from tests.building import frame, input_table, readings, rows, series
 def test_column_tests_count_nulls_and_repeated_values():
     model = frame("site int, code string", (1, "a"), (1, "a"), (1, "a"), (1, "b"), (2, "b"), (2, None), (2, None))
     tests = [*not_null("site", "code"), ColumnTest("code", "unique", "warn", within=("site",))]
-    assert rows(run_column_tests("model", model, tests), "column_name", "test", "rows_checked", "failures", "status") == [
+    results = run_column_tests("model", model, tests)
+    assert rows(results, "column_name", "test", "rows_checked", "failures", "status") == [
         ("code", "not_null", 7, 2, "error"),
         ("code", "unique", 7, 1, "warn"),
         ("site", "not_null", 7, 0, "pass"),
@@ -30,7 +31,8 @@ def test_errors_fail_the_staging_tests_but_warnings_do_not(spark):
         given = readings(*observations)
         sql_layer.create_staging_views(build_dim_date(given), build_facts(given), derive_signals(given.distinct()))
         report = sql_layer.check_staging(spark)
-        return report.failed, report.results.count(), rows(report.results.where("failures > 0"), "column_name", "status")
+        findings = rows(report.results.where("failures > 0"), "column_name", "status")
+        return report.failed, report.results.count(), findings
 
     assert outcome(*series([1]), *series([1])) == (False, 20, [("observation_id", "warn")])
     assert outcome(*series([1, None])) == (True, 20, [("value", "error")])

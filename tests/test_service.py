@@ -105,7 +105,8 @@ def test_landing_in_waves_fetches_every_request_once(tmp_path):
     requests = service.requests_for(frame("station_id string, start_date date, end_date date", *stations), page_size=2)
     landed = service.land_pages(requests, DailyService(("broken",)), str(tmp_path), AT_ONCE, wave_size=2)
     assert landed.count() == landed.select("page_id").distinct().count() == 4 * 3 + 1 + AT_ONCE.attempts
-    assert rows(Fetches(requests, landed).outcomes(), "status", "record_count") == [("complete", 5)] * 4 + [("failed", 0)]
+    outcomes = Fetches(requests, landed).outcomes()
+    assert rows(outcomes, "status", "record_count") == [("complete", 5)] * 4 + [("failed", 0)]
 
 
 def test_the_service_can_be_read_as_a_format(spark):

@@ -52,7 +52,8 @@ def test_keys_can_be_removed_down_to_an_empty_table(table, either_table_size):
 def test_the_higher_sequence_wins_in_either_order_of_arrival(spark, tmp_path, either_table_size):
     schema = "key int, major bigint, minor int, text string"
     versioned = KeyedTable(spark, tmp_path / "versioned", schema, ["key"])
-    versioned.upsert_newest(frame(schema, (1, 5, 0, "kept"), (2, 5, 0, "old"), (3, None, None, "old")), "major", "minor")
+    stored = frame(schema, (1, 5, 0, "kept"), (2, 5, 0, "old"), (3, None, None, "old"))
+    versioned.upsert_newest(stored, "major", "minor")
     versioned.upsert_newest(frame(schema, (1, 4, 9, "late"), (2, 5, 1, None), (3, -1, 0, "new")), "major", "minor")
     assert rows(versioned.read(), "key", "text") == [(1, "kept"), (2, None), (3, "new")]
 
