@@ -18,7 +18,7 @@ from skyledger.queries import all_queries
 from skyledger.queries.inputs import read_network
 from skyledger.rules import DEFAULT_RULES, Rules, rules_from_json
 from skyledger.session import build_session, durable
-from skyledger.sinks.lake import DATES, FACTS, SIGNALS, TABLES, Lake
+from skyledger.sinks.lake import DATES, FACTS, RAW, SIGNALS, TABLES, Lake
 from skyledger.sources import service
 from skyledger.sources.landed import read_landed_pages
 from skyledger.sources.service_format import TOKEN_VARIABLE
@@ -88,19 +88,19 @@ def _backfill(spark: SparkSession, options: Options) -> bool:
 
 def _rederive(spark: SparkSession, options: Options) -> None:
     """Rebuild the derived tables from the raw one, after the rules or the stations changed."""
-    loading.rederive(Lake(spark, options.lake), read_network(spark, options.inputs), options.rules)
+    loading.rederive(_loaded_lake(spark, options), read_network(spark, options.inputs), options.rules)
 
 
 def _publish(spark: SparkSession, options: Options) -> None:
     """Copy the six tables to CSV and register their Parquet folders in the catalog."""
-    lake = Lake(spark, options.lake)
+    lake = _loaded_lake(spark, options)
     loading.publish(lake)
     loading.published_counts(lake).show(truncate=False)
 
 
 def _build(spark: SparkSession, options: Options) -> None:
     """Build the staging views, the marts and the threshold sheet's table."""
-    sql_layer.build_models(Lake(spark, options.lake), options.sheet)
+    sql_layer.build_models(_loaded_lake(spark, options), options.sheet)
     sql_layer.model_counts(spark).show(truncate=False)
 
 
@@ -115,7 +115,7 @@ def _check(spark: SparkSession, options: Options) -> bool:
 
 def _compact(spark: SparkSession, options: Options) -> None:
     """Rewrite the small files that daily loads leave into large ones."""
-    lake = Lake(spark, options.lake)
+    lake = _loaded_lake(spark, options)
     for spec in TABLES:
         lake.table(spec).compact()
 
@@ -143,8 +143,15 @@ def _stream(spark: SparkSession, options: Options) -> None:
     job(spark, options.into, options.rules).start(stream, options.every).awaitTermination()
 
 
-def _staged_lake(spark: SparkSession, options: Options) -> Lake:
+def _loaded_lake(spark: SparkSession, options: Options) -> Lake:
     lake = Lake(spark, options.lake)
+    if not lake.table(RAW).exists():
+        raise SystemExit(f"nothing has been loaded into {options.lake}")
+    return lake
+
+
+def _staged_lake(spark: SparkSession, options: Options) -> Lake:
+    lake = _loaded_lake(spark, options)
     sql_layer.create_staging_views(lake.read(DATES), lake.read(FACTS), lake.read(SIGNALS))
     return lake
 
@@ -185,7 +192,10 @@ def _deliver(result: DataFrame, options: Options) -> None:
 
 
 def _rules_file(path: str) -> Rules:
-    return rules_from_json(Path(path).read_text(encoding="utf-8"))
+    try:
+        return rules_from_json(Path(path).read_text(encoding="utf-8"))
+    except (OSError, ValueError) as problem:
+        raise argparse.ArgumentTypeError(str(problem)) from problem
 
 
 def _parser() -> argparse.ArgumentParser:

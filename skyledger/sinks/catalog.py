@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from skyledger.sinks.exports import write_snapshot
+from skyledger.sinks.folders import TableFolder
 
 
 def register_table(
@@ -24,7 +25,7 @@ def register_table(
     columns = StructType(list(schema))
     for partition in partitions:
         columns.add(partition, "integer")
-    spark.catalog.createTable(name, path=path, source="parquet", schema=columns)
+    spark.catalog.createTable(name, path=TableFolder(spark, path).path, source="parquet", schema=columns)
     # A folder without rows has no partitions to find, and Spark then registers it as unpartitioned.
     if partitions and any(column.isPartition for column in spark.catalog.listColumns(name)):
         spark.catalog.recoverPartitions(name)

@@ -27,12 +27,14 @@ class TableFolder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = str(path).rstrip("/")
-        self._changes = f"{dirname(self.path) or '.'}/_changes/{basename(self.path)}"
+        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        given = self._hadoop_path(str(path))
+        self._fs = given.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        # The full URI, because the catalog would take a relative path to lie in its warehouse.
+        self.path = self._fs.makeQualified(given).toString()
+        self._changes = f"{dirname(self.path)}/_changes/{basename(self.path)}"
         self._note = f"{self._changes}/pending.json"
         self._moving = threading.Lock()
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._fs = self._hadoop_path(self.path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def files(self) -> list[str]:
         """List the table's data files. A missing folder has none; any other error is raised."""

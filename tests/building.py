@@ -57,5 +57,11 @@ def by_date(result: DataFrame, column: str) -> list:
     return [cell for _, cell in rows(result, "date", column)]
 
 
+def local_path(folder: str | Path) -> Path:
+    return Path(str(folder).removeprefix("file:"))
+
+
 def data_files(folder: str | Path) -> set[Path]:
-    return set(Path(folder).rglob("part-*"))
+    files = set(local_path(folder).rglob("part-*"))
+    assert files, f"no data files in {folder}"
+    return files

@@ -37,6 +37,11 @@ def test_query_and_stream(spark, inputs, tmp_path, capsys):
     assert rows(spark.read.parquet(str(tmp_path / "job" / "alerts")), "value") == [(40,)]
 
 
+def test_a_lake_that_does_not_exist_passes_no_check(tmp_path):
+    with pytest.raises(SystemExit, match="nothing has been loaded"):
+        main(["check", "--lake", str(tmp_path / "misspelt")])
+
+
 def test_fetching_needs_a_token(inputs, tmp_path, monkeypatch):
     monkeypatch.delenv("SKYLEDGER_TOKEN", raising=False)
     with pytest.raises(SystemExit, match="SKYLEDGER_TOKEN"):

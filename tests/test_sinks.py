@@ -1,7 +1,7 @@
 """Keyed tables, CSV copies, snapshots and the catalog."""
 
+import os
 from datetime import date
-from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -14,7 +14,7 @@ from skyledger.sinks import catalog, exports, keyed
 from skyledger.sinks.folders import TableFolder
 from skyledger.sinks.keyed import KeyedTable
 from skyledger.sinks.lake import TableSpec
-from tests.building import NOON, data_files, day, frame, log, readings, rows, series
+from tests.building import NOON, data_files, day, frame, local_path, log, readings, rows, series
 
 SPARK_ERRORS = (PySparkException, Py4JJavaError)
 OLD = ("A", date(1950, 1, 1), "TMAX", 1.0)
@@ -131,7 +131,7 @@ def test_a_merge_stopped_among_its_moves_loses_no_row(spark, table, monkeypatch,
 def test_an_unreadable_table_fails_the_merge_instead_of_counting_as_empty(table, either_table_size):
     table.replace(readings(*series([30])))
     # The damaged file is made up for this test.
-    Path(table.folder.path, "period=2021", "part-damaged.parquet").write_bytes(b"not parquet")
+    (local_path(table.folder.path) / "period=2021" / "part-damaged.parquet").write_bytes(b"not parquet")
     with pytest.raises(SPARK_ERRORS):
         table.upsert(readings(*series([99])))
 
@@ -157,6 +157,10 @@ def test_a_snapshot_replaces_the_one_before(tmp_path):
     assert rows(exports.write_snapshot(readings(), tmp_path / "latest")) == []
 
 
+def test_a_table_at_a_relative_path_is_registered_where_it_was_written(tmp_path):
+    assert rows(catalog.write_table(readings(OLD), "nearby", os.path.relpath(tmp_path / "with space"))) == [OLD]
+
+
 def test_a_managed_table_is_never_dropped(spark, tmp_path):
     readings(OLD).write.saveAsTable("somebody_elses")
     with pytest.raises(ValueError, match="not an external table"):
