@@ -15,16 +15,17 @@ from skyledger.plans import daily, loading, sql_layer
 from skyledger.plans.audit import audit
 from skyledger.plans.feeds import Feed, RecordFeed, ServiceFeed
 from skyledger.queries import all_queries
-from skyledger.queries.inputs import read_network
+from skyledger.queries.inputs import read_network, stored_readings
 from skyledger.rules import DEFAULT_RULES, Rules, rules_from_json
-from skyledger.session import build_session, durable
+from skyledger.session import build_session, counted, durable
 from skyledger.sinks.lake import DATES, FACTS, RAW, SIGNALS, TABLES, Lake
 from skyledger.sources import service
-from skyledger.sources.landed import read_landed_pages
+from skyledger.sources.landed import read_landed_pages, stream_landed_pages
 from skyledger.sources.service_format import TOKEN_VARIABLE
+from skyledger.sources.station_files import read_station_files
 from skyledger.sources.tables import read_table, stream_table
 from skyledger.streaming.boards import DashboardCounter, SignalKeeper, StreakBoard
-from skyledger.streaming.loads import CorrectionMerger, PageLoader
+from skyledger.streaming.loads import CorrectionMerger, LakeLoader, PageLoader
 from skyledger.streaming.monitors import AlertLog, ArrivalMonitor, RequestWatch
 
 Options = argparse.Namespace
@@ -62,6 +63,19 @@ def _fetch(spark: SparkSession, options: Options) -> bool:
     return not outcomes.where(F.col("status") != "complete").isEmpty()
 
 
+def _import(spark: SparkSession, options: Options) -> None:
+    """Merge an existing history into the lake, and take over the cursors of stations that have none yet."""
+    lake = Lake(spark, options.lake)
+    if options.station_files:
+        history = read_station_files(spark, options.station_files)
+    else:
+        history = stored_readings(spark, options.inputs)
+    with counted(history) as (readings, count):
+        loading.merge_readings(lake, readings, read_network(spark, options.inputs), options.rules)
+    lake.cursors.insert_new(read_table(spark, options.inputs, "cursor_files"))
+    print(f"imported {count} readings")
+
+
 def _load(spark: SparkSession, options: Options) -> None:
     """Load landed pages into the six tables of the lake."""
     if options.landed:
@@ -73,6 +87,16 @@ def _load(spark: SparkSession, options: Options) -> None:
     print(f"loaded {report.loaded_rows} readings and set aside {report.rejected_rows} pages or records")
 
 
+def _follow(spark: SparkSession, options: Options) -> None:
+    """Load into the lake the pages that have landed since the last time, as a stream."""
+    if options.landed:
+        pages = stream_landed_pages(spark, options.landed)
+    else:
+        pages = stream_table(spark, options.inputs, "api_pages")
+    job = LakeLoader(Lake(spark, options.lake), read_network(spark, options.inputs), options.rules)
+    job.start(pages, options.every).awaitTermination()
+
+
 def _daily(spark: SparkSession, options: Options) -> bool:
     """Load each station's next window, then advance its cursor."""
     lake, network = Lake(spark, options.lake), read_network(spark, options.inputs)
@@ -210,6 +234,7 @@ def _parser() -> argparse.ArgumentParser:
         "--sheet": {"help": "CSV file of thresholds in imperial units; the standard sheet by default"},
         "--output": {"help": "new Parquet folder for the whole result, instead of showing its first rows"},
         "--landed": {"help": "folder of JSON files to load instead of the table api_pages"},
+        "--station-files": {"help": "folder of one Parquet file per station, instead of the table readings"},
         "--rules": {"type": _rules_file, "default": DEFAULT_RULES, "help": "JSON file of thresholds"},
         "--start": day,
         "--end": day,
@@ -225,7 +250,9 @@ def _parser() -> argparse.ArgumentParser:
     live = ["--url", "--page-size", "--timeout", "--pause", "--lanes"]
     commands = {
         "fetch": (_fetch, "--inputs", "--into", *live),
+        "import": (_import, "--inputs", "--lake", "--station-files", "--rules"),
         "load": (_load, "--inputs", "--lake", "--landed", "--rules", "--start", "--end"),
+        "follow": (_follow, "--inputs", "--lake", "--landed", "--rules", "--every"),
         "daily": (_daily, "--inputs", "--lake", "--rules", "--today", "--data-types", *live),
         "backfill": (_backfill, "--inputs", "--lake", "--rules", "--today", "--data-types", *live),
         "rederive": (_rederive, "--inputs", "--lake", "--rules"),

@@ -126,7 +126,8 @@ def _log_entries(windows: DataFrame, batch: DataFrame, stored: DataFrame) -> Dat
 def _derive_backlog(lake: Lake, network: Network, rules: Rules, on_written: Progress) -> None:
     if not lake.backlog.exists():
         return
-    since_start = lake.read(RAW).join(lake.backlog.read(), "station_id").where(F.col("date") >= F.col("start_date"))
+    starts = lake.backlog.read().groupBy("station_id").agg(F.min("start_date").alias("start_date"))
+    since_start = lake.read(RAW).join(starts, "station_id").where(F.col("date") >= F.col("start_date"))
     with counted(since_start.drop("start_date")) as (owed, count):
         if count:
             merge_derived(lake, owed, network, rules, on_written)

@@ -28,7 +28,7 @@ def batch_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_load(spark: SparkSession, data_dir: str, today: date = AS_OF) -> DataFrame:
-    """Do one daily run on a lake that holds the history, and report each station's window and new cursor."""
+    """Do one daily run on a lake whose raw table holds the history, and report each station's window and cursor."""
     lake, network = _lake_with_cursors(spark, data_dir), read_network(spark, data_dir)
     lake.table(RAW).replace(stored_readings(spark, data_dir))
     daily.run_daily(lake, _feed(spark, data_dir), network, today)

@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.queries.inputs import stored_readings
+from skyledger.queries.inputs import read_network, stored_readings
 from skyledger.session import scratch_folder
+from skyledger.sinks.lake import Lake
 from skyledger.sources.tables import stream_table
 from skyledger.streaming.boards import DashboardCounter, SignalKeeper, StreakBoard
-from skyledger.streaming.loads import CorrectionMerger, PageLoader
+from skyledger.streaming.loads import CorrectionMerger, LakeLoader, PageLoader
 from skyledger.streaming.monitors import AlertLog, ArrivalMonitor, RequestWatch
 
 
@@ -15,6 +16,12 @@ def stream_load_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return PageLoader(spark, _folder(spark)).catch_up(stream_table(spark, data_dir, "api_pages"))
 
 
+def stream_load_lake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep all six tables of a lake current from pages as they land, and return the stored facts."""
+    job = LakeLoader(Lake(spark, scratch_folder(spark, "lake")), read_network(spark, data_dir))
+    return job.catch_up(stream_table(spark, data_dir, "api_pages"))
+
+
 def stream_late_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the flagged history, and keep it current from a stream of new days and corrections of any age."""
     job = CorrectionMerger(spark, _folder(spark))

@@ -12,10 +12,13 @@ from skyledger.queries.inputs_sql import (
     VALUES,
     extreme,
 )
+from skyledger.queries.loads_sql import BATCH_LOAD
 from skyledger.queries.tables_sql import WEATHER_SIGNALS
 
 STREAM_LOAD_PAGES = f"SELECT {KEY}, value, page_id FROM {NEWEST_PAGE_READINGS}"
 
+STREAM_LOAD_LAKE = BATCH_LOAD
+
 STREAM_LATE_CORRECTIONS = f"SELECT {KEY}, value, {extreme()} AS is_extreme, update_seq FROM {MERGED}"
 
 STREAM_SIGNALS = WEATHER_SIGNALS

@@ -4,8 +4,8 @@ Spark's overwrite mode deletes a table before the new one is complete. Here Spar
 first. A note then records which files the new ones replace, the new files move in, and the replaced ones move
 out. Whoever next opens the table and finds the note finishes those moves.
 
-Replaced files are kept, under ``_changes/<table>/<change>/old`` beside the table, so a bad load can be undone.
-One job at a time may work on a table.
+The replaced files and the note are kept under ``_changes/<table>/<change>`` beside the table, which is all that is
+needed to undo a bad load by hand. One job at a time may work on a table.
 """
 
 import json
@@ -60,10 +60,11 @@ class TableFolder:
         except Exception:
             self._fs.delete(self._hadoop_path(workspace), True)
             raise
-        self._write_text(f"{workspace}/note.json", json.dumps({"change": change, "replaced": list(replaced)}))
+        note = {"change": change, "added": list(self._data_files(f"{workspace}/new")), "replaced": list(replaced)}
+        self._write_text(f"{workspace}/note.json", json.dumps(note))
         with self._moving:
             self._move(f"{workspace}/note.json", self._note)
-            self._apply(change, replaced)
+            self._apply(**note)
 
     def clear(self) -> None:
         """Move all data files out."""
@@ -74,10 +75,10 @@ class TableFolder:
             if self._exists(self._note):
                 self._apply(**json.loads(self._read_text(self._note)))
 
-    def _apply(self, change: str, replaced: Sequence[str]) -> None:
+    def _apply(self, change: str, added: Sequence[str], replaced: Sequence[str]) -> None:
         workspace = f"{self._changes}/{change}"
         if self._exists(self.path):
-            self._move_files(list(self._data_files(f"{workspace}/new")), f"{workspace}/new", self.path)
+            self._move_files(added, f"{workspace}/new", self.path)
             self._move_files(replaced, self.path, f"{workspace}/old")
         else:
             self._move(f"{workspace}/new", self.path)

@@ -1,7 +1,7 @@
 """Plain Parquet folders that hold one row per key and take merges."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -120,8 +120,11 @@ class KeyedTable:
         return self.read().coalesce(tasks)
 
     def _patch(self, keys: DataFrame, rows: DataFrame, takes_effect: Column) -> None:
-        """Pair the stored rows of ``keys`` with ``rows`` as the structs ``old`` and ``new``, either of which may
-        be null, and write the pairs for which ``takes_effect`` holds."""
+        """Write only what changes.
+
+        The stored rows of ``keys`` are paired with ``rows`` as the structs ``old`` and ``new``, either of which
+        may be null. ``takes_effect`` says for which pairs the new side replaces the old.
+        """
         found, rows = self._find(keys.select(*self.keys)), self._conform(rows)
         shape = found.unionByName(rows, allowMissingColumns=True).limit(0)
         content = F.struct(*shape.drop(_FILE, *self.keys).columns)
@@ -143,32 +146,36 @@ class KeyedTable:
     def _find(self, wanted: DataFrame) -> DataFrame:
         """The stored rows that match ``wanted``, each with its file.
 
-        Partitions and row groups outside the range of ``wanted`` are skipped. If ``wanted`` is too large to
-        broadcast but its months are not, they thin the stored rows out before these are shuffled.
+        If ``wanted`` is too large to broadcast but its months are not, they thin the stored rows out before
+        these are shuffled.
         """
-        dated = self.date_column in wanted.columns
-        month = {"month": F.trunc(self.date_column, "month")} if dated else {}
+        month = {"month": F.trunc(self.date_column, "month")} if self.date_column in wanted.columns else {}
         coarse_key = [name for name in wanted.columns if name != self.date_column] + list(month)
         bounded = [name for name in wanted.columns if name in (self.keys[0], self.date_column)]
         measures = [
             F.count("*").alias("rows"),
             F.approx_count_distinct(F.xxhash64(*coarse_key)).alias("coarse_rows"),
-            F.struct(*[F.min(name) for name in bounded]).alias("lowest"),
-            F.struct(*[F.max(name) for name in bounded]).alias("highest"),
+            F.struct(*[F.array(F.min(name), F.max(name)).alias(name) for name in bounded]).alias("ranges"),
         ]
         extent = wanted.withColumns(month).agg(*measures).first()
-        stored = self._scan(self.folder.path).withColumn(_FILE, F.col("_metadata.file_name"))
-        for name, lowest, highest in zip(bounded, extent.lowest, extent.highest):
-            stored = stored.where(F.col(name).between(lowest, highest))
-            if name == self.date_column:
-                stored = stored.where(F.col(PARTITION).between(*map(climate_period, (F.lit(lowest), F.lit(highest)))))
-        if dated and extent.coarse_rows <= MAX_BROADCAST_ROWS < extent.rows:
+        stored = self._scan_within(extent.ranges.asDict())
+        if month and extent.coarse_rows <= MAX_BROADCAST_ROWS < extent.rows:
             months = F.broadcast(wanted.withColumns(month).select(*coarse_key).distinct())
             stored = stored.withColumns(month).join(months, coarse_key, "left_semi").drop(*month)
         found = stored.join(broadcast_if_small(wanted, extent.rows), wanted.columns, "left_semi")
         folders = [F.concat(F.lit(f"{name}="), name) for name in self.partitions]
         return found.withColumn(_FILE, F.concat_ws("/", *folders, _FILE)).drop(*self.partitions)
 
+    def _scan_within(self, ranges: Mapping[str, Sequence]) -> DataFrame:
+        """Scan the rows within the given ranges of columns, skipping the partitions and row groups outside."""
+        stored = self._scan(self.folder.path).withColumn(_FILE, F.col("_metadata.file_name"))
+        for name, (lowest, highest) in ranges.items():
+            stored = stored.where(F.col(name).between(lowest, highest))
+        if self.date_column in ranges:
+            first, last = (climate_period(F.lit(day)) for day in ranges[self.date_column])
+            stored = stored.where(F.col(PARTITION).between(first, last))
+        return stored
+
     def _scan(self, *paths: str) -> DataFrame:
         reader = self.spark.read
         return (reader.option("mergeSchema", True) if self.evolving else reader.schema(self.schema)).parquet(*paths)

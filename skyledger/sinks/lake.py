@@ -93,7 +93,7 @@ class Lake:
     @cached_property
     def backlog(self) -> KeyedTable:
         """The stations whose readings from ``start_date`` on a backfill has yet to carry into the derived tables."""
-        return self._bookkeeping("backlog", "station_id string, start_date date", "station_id")
+        return self._bookkeeping("backlog", "station_id string, start_date date", "station_id", "start_date")
 
     @cached_property
     def rejected_pages(self) -> KeyedTable:

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.schemas import INPUTS
 
-# A backlog is worked off in arrivals of at most this many bytes, so that a failure repeats little.
-MAX_ARRIVAL_BYTES = 64 * 1024**3
+# A backlog is worked off in arrivals large enough to be worth a merge, yet small enough to repeat after a failure.
+ARRIVAL_BYTES_PER_CORE = 1024**3
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -15,11 +15,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUTS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, max_arrival_bytes: int = MAX_ARRIVAL_BYTES
-) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, arrival_bytes: int | None = None) -> DataFrame:
     """Read an input table as a stream of its files, with its declared schema."""
+    arrival_bytes = arrival_bytes or ARRIVAL_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
     folder = re.sub(r"([*?\[\]{}])", r"\\\1", str(data_dir))
-    reader = spark.readStream.schema(INPUTS[name]).option("maxBytesPerTrigger", max_arrival_bytes)
+    reader = spark.readStream.schema(INPUTS[name]).option("maxBytesPerTrigger", arrival_bytes)
     # A stream's plain path must be a folder, whereas a pattern may also match a single file.
     return reader.parquet(f"{folder}/{{{name}.parquet}}")

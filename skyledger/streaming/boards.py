@@ -15,7 +15,7 @@ from skyledger.operators.events import detect_events
 from skyledger.operators.reports import count_events
 from skyledger.plans.refresh import update_signals
 from skyledger.schemas import READING, READING_KEY, SERIES_KEY
-from skyledger.session import cached, counted
+from skyledger.session import cached
 from skyledger.sinks.keyed import KeyedTable
 from skyledger.streaming.job import StreamJob
 
@@ -34,10 +34,15 @@ class CurrentReadingsJob(StreamJob):
         return dated(stream).select(*READING_KEY, "value", "ingest_seq")
 
     def apply(self, arrival: DataFrame) -> None:
-        with counted(keep_last(arrival, READING_KEY, "ingest_seq")) as (delivered, count):
-            if count:
+        newest = keep_last(arrival, READING_KEY, "ingest_seq")
+        if self.current.exists():
+            with cached(newest) as delivered:
                 self.current.upsert_newest(delivered, "ingest_seq")
                 self.refresh(delivered)
+        else:
+            # The first arrival is often the whole backlog, so it is read back from its table instead of cached.
+            self.current.replace(newest)
+            self.refresh(self.current.read())
 
     @abstractmethod
     def refresh(self, delivered: DataFrame) -> None:

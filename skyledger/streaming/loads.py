@@ -9,10 +9,14 @@ from skyledger import schemas
 from skyledger.operators.dedup import dated, keep_last
 from skyledger.operators.events import flag_extremes
 from skyledger.operators.pages import newest_page_readings, rejects, split_pages
+from skyledger.operators.star import Network
+from skyledger.plans.loading import merge_readings
 from skyledger.plans.merging import set_aside, set_aside_undated
+from skyledger.rules import DEFAULT_RULES, Rules
 from skyledger.schemas import READING, READING_KEY
-from skyledger.session import cached, run_together
+from skyledger.session import cached, durable, run_together
 from skyledger.sinks.keyed import KeyedTable
+from skyledger.sinks.lake import FACTS, Lake
 from skyledger.streaming.job import StreamJob
 
 
@@ -35,15 +39,41 @@ class PageLoader(StreamJob):
         run_together(
             self.spark,
             [
-                lambda: _merge_newest(self.raw, newest_page_readings(entries), "page_id", "position"),
+                lambda: self.merge(newest_page_readings(entries)),
                 lambda: set_aside(self.quarantine, rejects(entries)),
             ],
         )
 
+    def merge(self, newest: DataFrame) -> None:
+        """Store an arrival's newest reading of each key, unless a newer one is stored already."""
+        _merge_newest(self.raw, newest, "page_id", "position")
+
     def result(self) -> DataFrame:
         return self.raw.read().drop("position")
 
 
+class LakeLoader(PageLoader):
+    """Load pages as they land, and carry each arrival on into all six tables of a lake."""
+
+    def __init__(self, lake: Lake, network: Network, rules: Rules = DEFAULT_RULES):
+        super().__init__(lake.spark, f"{lake.root}/metadata/page_stream", rules)
+        self.lake = lake
+        self.network = network
+
+    @cached_property
+    def quarantine(self) -> KeyedTable:
+        return self.lake.rejected_pages
+
+    def merge(self, newest: DataFrame) -> None:
+        with cached(newest) as delivered:
+            self.raw.upsert_newest(delivered, "page_id", "position")
+            winners = durable(self.raw.matching(delivered.select(*READING_KEY)).select(*READING_KEY, "value"))
+        merge_readings(self.lake, winners, self.network, self.rules)
+
+    def result(self) -> DataFrame:
+        return self.lake.read(FACTS)
+
+
 class CorrectionMerger(StreamJob):
     """Merge new days and corrections of any age into flagged observations. The highest ``update_seq`` wins."""
 

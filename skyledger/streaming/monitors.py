@@ -66,7 +66,7 @@ class ArrivalMonitor(StreamJob):
 class RequestWatch(StreamJob):
     """Keep a report of the requests whose first page did not come in time. Feed it the stream of ``traffic``.
 
-    An answer may arrive before its request, so both are stored, and each arrival's requests are judged again.
+    An answer may arrive before its request, so both are stored, and each arrival's requests are checked again.
     """
 
     timeout_seconds = TIMEOUT_SECONDS

@@ -1,9 +1,10 @@
 """The commands, from landed pages to an answer in SQL."""
 
+import pandas as pd
 import pytest
 
 from skyledger.cli import main
-from skyledger.sinks.lake import DATES, Lake
+from skyledger.sinks.lake import DATES, FACTS, Lake
 from tests.awkward import write_tables
 from tests.building import NOON, day, page, record, rows
 
@@ -13,6 +14,8 @@ def inputs(tmp_path) -> str:
     tables = {
         "api_pages": [page(1, [record(1, TMAX="300"), record(2, TMAX="100")])],
         "stations": [("A", 1, "07", None)],
+        "cursor_files": [("A", '{"last_run_date": "2024-01-02"}')],
+        "daily_records": [(1, "A", "2024-01-03", "360", *[None] * 6)],
         "readings": [(1, "A", day(1), "TMAX", 40.0, 1, NOON)],
     }
     return write_tables(tmp_path, tables)
@@ -30,6 +33,19 @@ def test_load_check_and_ask(spark, inputs, tmp_path, capsys):
     assert main(["check", "--lake", root, "--rules", rules]) == 1
 
 
+def test_a_history_kept_by_station_is_imported_and_continued(spark, inputs, tmp_path):
+    history = {"date": ["2024-01-01", "2024-01-02"], "type": "TMAX", "value": [30.0, float("nan")]}
+    pd.DataFrame(history).to_parquet(tmp_path / "A_weather_data.parquet")
+    where = ["--inputs", inputs, "--lake", str(tmp_path / "lake")]
+    assert main(["import", *where, "--station-files", str(tmp_path)]) == 0
+    assert main(["daily", *where, "--today", "2024-01-04"]) == 0
+    assert rows(Lake(spark, tmp_path / "lake").read(FACTS), "station_id", "date", "value", "is_extreme") == [
+        ("A", day(1), 30, False),
+        ("A", day(2), None, False),
+        ("A", day(3), 36, True),
+    ]
+
+
 def test_query_and_stream(spark, inputs, tmp_path, capsys):
     assert main(["query", "hottest_days", "--inputs", inputs]) == 0
     assert "2024-01-01" in capsys.readouterr().out

@@ -137,7 +137,7 @@ def test_an_unreadable_table_fails_the_merge_instead_of_counting_as_empty(table,
 
 
 def test_csv_appends_every_row_and_gives_it_back(spark, tmp_path):
-    texts = [None, " a ", "null", 'say "b", c\\', "two\nlines", "cr\rlf\r\n", "\r", "積雪", "#", '""', "text"]
+    texts = [None, " a ", "null", 'say "b", c\\', "two\nlines", "cr\rlf\r\n", "\r", "積雪", "#", '""', '"\0', "text"]
     batch = frame("text string, at timestamp, flag boolean, x double", *[(text, NOON, True, 1e-7) for text in texts])
     for _ in range(2):
         exports.append_csv(batch.repartition(2), str(tmp_path / "new" / "csv"))

@@ -10,10 +10,11 @@ from skyledger.queries import streams_sql
 from skyledger.queries.inputs import stored_readings
 from skyledger.schemas import INPUTS
 from skyledger.sinks.folders import TableFolder
+from skyledger.sinks.lake import EVENTS, SIGNALS
 from skyledger.sources.landed import stream_landed_pages
 from skyledger.sources.tables import stream_table
 from skyledger.streaming.boards import DashboardCounter, SignalKeeper, StreakBoard
-from skyledger.streaming.loads import CorrectionMerger, PageLoader
+from skyledger.streaming.loads import CorrectionMerger, LakeLoader, PageLoader
 from skyledger.streaming.monitors import AlertLog, ArrivalMonitor, RequestWatch
 from tests.awkward import arrow_table, awkward_tables
 from tests.building import day, input_table, log, page, record, rows, series
@@ -73,6 +74,17 @@ def test_a_correction_to_null_takes_everything_back(spark, tmp_path, job_type):
     assert job.result().count() == 0
 
 
+def test_a_backlog_is_worked_off_in_several_arrivals_even_if_one_is_empty(spark, tmp_path):
+    deliveries = log(*series([40, 41]), ("A", None, "TMAX", 50), *series([20]))
+    for seq in (3, 2, 1, 0):
+        deliveries.where(f"ingest_seq = {seq}").coalesce(1).write.parquet(f"{tmp_path}/readings.parquet", "append")
+    job = SignalKeeper(spark, tmp_path / "job")
+    query = job.start(stream_table(spark, tmp_path, "readings", arrival_bytes=1))
+    query.awaitTermination()
+    assert len(query.recentProgress) == 4
+    assert rows(job.result(), "value", "consecutive_days") == [(20, 0), (41, 1)]
+
+
 def test_landed_files_are_loaded_and_bad_ones_quarantined(spark, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
@@ -87,6 +99,15 @@ def test_landed_files_are_loaded_and_bad_ones_quarantined(spark, tmp_path):
         job.catch_up(stream_landed_pages(spark, str(landing)))
 
 
+def test_a_late_older_page_does_not_undo_a_newer_one_anywhere_in_the_lake(lake, network):
+    job = LakeLoader(lake, network)
+    job.apply(input_table("api_pages", page(2, [record(2, TMAX="200")])))
+    job.apply(input_table("api_pages", page(1, [record(1, TMAX="400"), record(2, TMAX="410")])))
+    assert rows(job.result(), "date", "value", "is_extreme") == [(day(1), 40, True), (day(2), 20, False)]
+    assert rows(lake.read(SIGNALS), "date", "rolling_avg_7d") == [(day(1), 40), (day(2), 30)]
+    assert rows(lake.read(EVENTS), "date") == [(day(1),)]
+
+
 def test_undated_updates_are_set_aside_once(spark, tmp_path):
     job = CorrectionMerger(spark, tmp_path)
     for _ in range(2):
