@@ -4,6 +4,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _MILLION = 1e6
+# Means of tenths can lie exactly on a half, which binary arithmetic may miss by a hair.
+_HALF = 0.5 + 2e-8
 # From here on a double has no digits to spare beyond its sixth decimal.
 _TOO_LARGE_TO_ROUND = 2.0**52 / _MILLION
 
@@ -15,7 +17,7 @@ def six_decimals(number: Column) -> Column:
     times here, so name a window function in a ``select`` before passing it.
     """
     millionths = number * _MILLION
-    nearest = (millionths + F.signum(millionths) * 0.5).cast("bigint")
+    nearest = (millionths + F.signum(millionths) * _HALF).cast("bigint")
     return F.when(F.abs(number) < _TOO_LARGE_TO_ROUND, nearest / _MILLION).otherwise(number)
 
 

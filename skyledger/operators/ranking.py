@@ -1,4 +1,4 @@
-"""Number the rows of a table of any size, where an unpartitioned window would use one task."""
+"""Order and number the rows of a table of any size, where an unpartitioned window would use one task."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -6,13 +6,20 @@ from pyspark.sql import functions as F
 from skyledger.session import durable
 
 
+def cut_into_ranges(rows: DataFrame, *order: str) -> DataFrame:
+    """Add ``range_no``, which cuts the rows in the given order into pieces of even size, one per partition.
+
+    The cut is checkpointed, because Spark may choose other ranges when it computes it again.
+    """
+    return durable(rows.repartitionByRange(*order).withColumn("range_no", F.spark_partition_id()))
+
+
 def with_rank(rows: DataFrame, name: str, *order: str) -> DataFrame:
     """Add the column ``name``, which counts from 1 in the given order. The order must have no ties.
 
-    The rows are cut into ranges of even size, numbered within each, and shifted by the sizes of the ranges
-    before. The cut is checkpointed, because Spark may choose other ranges when it computes it again.
+    The rows are numbered within each range, and shifted by the sizes of the ranges before.
     """
-    ranges = durable(rows.repartitionByRange(*order).withColumn("range_no", F.spark_partition_id()))
+    ranges = cut_into_ranges(rows, *order)
     before = Window.orderBy("range_no").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         ranges.groupBy("range_no")

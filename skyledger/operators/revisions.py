@@ -1,34 +1,34 @@
 """Recover from the log how each reading was revised."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.operators.dedup import dated
-from skyledger.operators.ranking import with_rank
+from skyledger.operators.ranking import cut_into_ranges
 from skyledger.schemas import READING_KEY
 from skyledger.session import broadcast_if_small, durable
 
 MAX_WINDOW_ROWS = 200_000
 _PROBES_PER_FULL_WINDOW = 200
-_COLUMNS = [*READING_KEY, "version", "value", "deliveries", "valid_from", "valid_to"]
 
 
 def versions(log: DataFrame, max_window_rows: int = MAX_WINDOW_ROWS) -> DataFrame:
     """One row per reading and run of deliveries with the same value, with the time in which it was valid.
 
     Nothing bounds how often one reading is delivered. Most go through a window each; those with about
-    ``max_window_rows`` deliveries or more are spread over all tasks. Both ways give the same rows.
+    ``max_window_rows`` deliveries or more are cut into pieces first. Both ways give the same rows.
     """
     deliveries = dated(log).select(*READING_KEY, "ingest_seq", "value", "loaded_at")
     crowded = durable(_crowded_keys(deliveries, max_window_rows))
     crowded_keys = crowded.count()
     if not crowded_keys:
-        return _versions_by_window(deliveries)
+        return _versions_within(deliveries, READING_KEY)
     crowded = broadcast_if_small(crowded, crowded_keys)
-    usual = _versions_by_window(deliveries.join(crowded, READING_KEY, "left_anti"))
-    return usual.unionByName(_versions_by_rank(deliveries.join(crowded, READING_KEY, "left_semi"), crowded_keys))
+    usual = _versions_within(deliveries.join(crowded, READING_KEY, "left_anti"), READING_KEY)
+    return usual.unionByName(_versions_in_pieces(deliveries.join(crowded, READING_KEY, "left_semi")))
 
 
 def as_of(history: DataFrame, instant: datetime) -> DataFrame:
@@ -44,8 +44,8 @@ def _crowded_keys(deliveries: DataFrame, max_window_rows: int) -> DataFrame:
     return counts.where(F.col("count") >= fraction * max_window_rows / 2).drop("count")
 
 
-def _versions_by_window(deliveries: DataFrame) -> DataFrame:
-    in_order = Window.partitionBy(*READING_KEY).orderBy("ingest_seq")
+def _versions_within(deliveries: DataFrame, group: Sequence[str]) -> DataFrame:
+    in_order = Window.partitionBy(*group).orderBy("ingest_seq")
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     is_first = F.row_number().over(in_order) == 1
     # Copies of a delivery share its rank and its value, so they neither count nor start a version.
@@ -56,34 +56,43 @@ def _versions_by_window(deliveries: DataFrame) -> DataFrame:
         }
     )
     starts = marked.withColumn("last_rank", F.max("rank").over(whole)).where("is_start")
-    following = {
-        "version": F.row_number().over(in_order),
-        "next_rank": F.lead("rank").over(in_order),
-        "valid_to": F.lead("loaded_at").over(in_order),
-    }
-    return _describe(starts.withColumns(following))
-
-
-def _versions_by_rank(deliveries: DataFrame, keys: int) -> DataFrame:
-    """Find neighbouring rows by joining on their ranks, which are unique and so spread evenly."""
-    ranked = durable(with_rank(deliveries.distinct(), "rank", *READING_KEY, "ingest_seq"))
-    before = ranked.select(*READING_KEY, (F.col("rank") + 1).alias("rank"), F.struct("value").alias("before"))
-    is_start = F.col("before").isNull() | ~F.col("value").eqNullSafe(F.col("before.value"))
-    starts = ranked.join(before, [*READING_KEY, "rank"], "left").where(is_start).drop("before")
-    starts = durable(with_rank(starts, "start_no", "rank"))
-    following = starts.select(
-        *READING_KEY,
-        (F.col("start_no") - 1).alias("start_no"),
-        F.col("rank").alias("next_rank"),
-        F.col("loaded_at").alias("valid_to"),
+    next_rank = F.coalesce(F.lead("rank").over(in_order), F.col("last_rank") + 1)
+    return starts.select(
+        *group,
+        F.row_number().over(in_order).alias("version"),
+        "value",
+        (next_rank - F.col("rank")).cast("bigint").alias("deliveries"),
+        F.col("loaded_at").alias("valid_from"),
+        F.lead("loaded_at").over(in_order).alias("valid_to"),
     )
-    first_starts = starts.groupBy(*READING_KEY).agg(F.min("start_no").alias("first_start_no"))
-    last_ranks = ranked.groupBy(*READING_KEY).agg(F.max("rank").alias("last_rank"))
-    extents = broadcast_if_small(first_starts.join(last_ranks, READING_KEY), keys)
-    linked = starts.join(following, [*READING_KEY, "start_no"], "left").join(extents, READING_KEY)
-    return _describe(linked.withColumn("version", (F.col("start_no") - F.col("first_start_no") + 1).cast("int")))
 
 
-def _describe(starts: DataFrame) -> DataFrame:
-    deliveries = (F.coalesce("next_rank", F.col("last_rank") + 1) - F.col("rank")).cast("bigint")
-    return starts.withColumns({"deliveries": deliveries, "valid_from": F.col("loaded_at")}).select(*_COLUMNS)
+def _versions_in_pieces(deliveries: DataFrame) -> DataFrame:
+    """Find the versions within evenly sized pieces of each key, then join the pieces at their ends.
+
+    Only the first and last version of a piece can continue in another, so only those two meet in a window over
+    the whole key. The versions between them just have their numbers shifted.
+    """
+    piece = [*READING_KEY, "range_no"]
+    local = _versions_within(cut_into_ranges(deliveries.distinct(), *READING_KEY, "ingest_seq"), piece)
+    local = durable(local.withColumnRenamed("version", "local_version"))
+    opens_piece = F.col("local_version") == 1
+    is_end = opens_piece | F.isnull("valid_to")
+
+    in_order = Window.partitionBy(*READING_KEY).orderBy("range_no", "local_version")
+    continues = (F.row_number().over(in_order) > 1) & F.col("value").eqNullSafe(F.lag("value").over(in_order))
+    steps = {
+        "step": F.when(opens_piece, (~continues).cast("int")).otherwise(F.col("local_version") - 1),
+        "valid_to": F.coalesce("valid_to", F.lead("valid_from").over(in_order)),
+    }
+    ends = local.where(is_end).withColumns(steps).withColumn("version", F.sum("step").over(in_order).cast("int"))
+    joined_ends = ends.groupBy(*READING_KEY, "version", "value").agg(
+        F.sum("deliveries").alias("deliveries"),
+        F.min_by("valid_from", "range_no").alias("valid_from"),
+        F.max_by("valid_to", "range_no").alias("valid_to"),
+    )
+
+    shifts = ends.where(opens_piece).select(*piece, (F.col("version") - 1).alias("shift"))
+    inner = local.where(~is_end).join(broadcast_if_small(shifts), piece)
+    shifted = inner.withColumn("version", F.col("local_version") + F.col("shift"))
+    return joined_ends.union(shifted.select(*joined_ends.columns))

@@ -58,6 +58,7 @@ def test_date_keys_and_periods():
 
 def test_six_decimals_takes_halves_away_from_zero_and_never_overflows():
     assert_maps(six_decimals, "double", {1 / 3: 0.333333, 1 / 128: 0.007813, -1 / 128: -0.007813, 9e17: 9e17})
+    assert_maps(six_decimals, "double", {18.3 - 9.6328125: 8.667188, 0.3 - 1 / 128: 0.292188, 0.0000004999: 0.0})
     assert str(frame("x double", (-1e-9,)).select(six_decimals(F.col("x"))).first()[0]) == "0.0"
 
 

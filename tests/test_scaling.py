@@ -1,6 +1,8 @@
 """What must hold for the jobs to scale: the shape of their plans, and their ways around crowded keys."""
 
+import random
 import re
+from datetime import timedelta
 from types import SimpleNamespace
 
 import pytest
@@ -12,7 +14,8 @@ from skyledger.operators.ranking import with_rank
 from skyledger.queries import all_queries, analytics, analytics_sql, audits_sql, ingest, reports, tables
 from skyledger.queries.inputs import stored_values
 from skyledger.sources.tables import read_table
-from tests.building import NOON, log, rows, series
+from tests.awkward import write_tables
+from tests.building import NOON, day, log, rows, series
 from tests.comparing import assert_matches_sql
 
 READ_ONLY = {module.__name__ for module in (analytics, reports, tables)}
@@ -52,20 +55,38 @@ def test_a_page_is_parsed_once(plan_of):
     assert plan_of(ingest.parse_pages).count("from_json") == 1
 
 
-def test_rank_counts_through_many_ranges(spark):
+@pytest.fixture
+def many_ranges(spark):
+    """Keep Spark from merging the small partitions of a test into one."""
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
-    try:
-        ranked = with_rank(spark.range(1000).withColumn("crowd", F.lit(0)), "rank", "crowd", "id")
-        assert rows(ranked, "id", "rank") == [(number, number + 1) for number in range(1000)]
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_rank_counts_through_many_ranges(spark, many_ranges):
+    ranked = with_rank(spark.range(1000).withColumn("crowd", F.lit(0)), "rank", "crowd", "id")
+    assert rows(ranked, "id", "rank") == [(number, number + 1) for number in range(1000)]
 
 
-def test_crowded_keys_get_the_same_versions(spark, awkward_dir):
+def test_crowded_keys_get_the_same_versions(spark, awkward_dir, many_ranges):
     history = revisions.versions(read_table(spark, awkward_dir, "readings"), max_window_rows=6)
     assert_matches_sql(history, awkward_dir, audits_sql.REVISION_HISTORY)
 
 
+@pytest.mark.parametrize("longest_run", [1, 12, 300])
+def test_versions_are_joined_across_the_pieces_of_a_flooded_key(spark, tmp_path, many_ranges, longest_run):
+    dice, values = random.Random(longest_run), []
+    while len(values) < 600:
+        values += [dice.choice([1.0, 2.0, None])] * dice.randint(1, longest_run)
+    flood = [
+        (seq, dice.choice("AAAB"), day(1), "TMAX", value, 1, NOON + timedelta(seconds=dice.randrange(10**6)))
+        for seq, value in enumerate(values)
+    ]
+    data_dir = write_tables(tmp_path, {"readings": flood + flood[::7]})
+    history = revisions.versions(read_table(spark, data_dir, "readings"), max_window_rows=50)
+    assert_matches_sql(history, data_dir, audits_sql.REVISION_HISTORY)
+
+
 def test_versions_show_the_readings_as_they_stood():
     history = revisions.versions(log(*series([1]), *series([None, 2])))
     assert rows(revisions.as_of(history, NOON)) == series([1])
