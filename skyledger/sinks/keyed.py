@@ -177,7 +177,8 @@ class KeyedTable:
         return stored
 
     def _scan(self, *paths: str) -> DataFrame:
-        reader = self.spark.read
+        # Whatever the session says, a file that was skipped here would be replaced without its rows.
+        reader = self.spark.read.options(ignoreCorruptFiles=False, ignoreMissingFiles=False)
         return (reader.option("mergeSchema", True) if self.evolving else reader.schema(self.schema)).parquet(*paths)
 
     def _conform(self, rows: DataFrame) -> DataFrame:

@@ -128,12 +128,16 @@ def test_a_merge_stopped_among_its_moves_loses_no_row(spark, table, monkeypatch,
     assert rows(table.read()) == (after if moves_before_stop else before)
 
 
-def test_an_unreadable_table_fails_the_merge_instead_of_counting_as_empty(table, either_table_size):
+def test_an_unreadable_table_fails_the_merge_instead_of_counting_as_empty(spark, table, either_table_size):
     table.replace(readings(*series([30])))
     # The damaged file is made up for this test.
     (local_path(table.folder.path) / "period=2021" / "part-damaged.parquet").write_bytes(b"not parquet")
-    with pytest.raises(SPARK_ERRORS):
-        table.upsert(readings(*series([99])))
+    spark.conf.set("spark.sql.files.ignoreCorruptFiles", True)
+    try:
+        with pytest.raises(SPARK_ERRORS):
+            table.upsert(readings(*series([99])))
+    finally:
+        spark.conf.unset("spark.sql.files.ignoreCorruptFiles")
 
 
 def test_csv_appends_every_row_and_gives_it_back(spark, tmp_path):
