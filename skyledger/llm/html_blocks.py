@@ -41,7 +41,7 @@ _NAME_PART = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
-@dataclass
+@dataclass(eq=False)
 class Element:
     """An element. Once the page is read, ``is_furniture`` and ``is_article`` also cover what it lies within."""
 

@@ -5,12 +5,14 @@ pass judges each block alone, by its link density, length and stop-word density.
 be judged that way, so the second pass lets them inherit the label of their nearest decided neighbours.
 
 Markup helps where a page has it: declared furniture goes, and a declared article vouches for its doubtful blocks.
+Prose outside the article, or else outside the headline's part of the page, is a notice or a comment and goes too.
 """
 
 import re
 from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -24,6 +26,7 @@ from skyledger.llm.text import per_text
 GOOD, NEARLY_GOOD, SHORT, BAD = "good", "nearly good", "short", "bad"
 
 _WORD = re.compile(r"\w+")
+_FAIR_SHARE = 1 / 3
 
 
 @dataclass(frozen=True)
@@ -82,16 +85,41 @@ def _classify(blocks: list[Block], rules: BlockRules) -> list[str]:
     """The first pass. If it finds no good block, the longest undecided one is taken for the heart of the article."""
     labels = list(map(rules.classify, blocks))
     open_chars = [0 if label == BAD else len(block.text) for block, label in zip(blocks, labels)]
-    declared = [at for at, block in enumerate(blocks) if block.element.is_article and open_chars[at]]
-    # Teasers are marked as articles too, so the mark is trusted only with a headline or a fair share of the text.
-    has_headline = any(blocks[at].element.tag == "h1" for at in declared)
-    if has_headline or 4 * sum(open_chars[at] for at in declared) > sum(open_chars):
-        labels = [label if block.element.is_article else BAD for block, label in zip(blocks, labels)]
+    within = set(_declared_article(blocks, open_chars) or _around_headline(blocks, open_chars))
+    labels = [label if at in within else BAD for at, label in enumerate(labels)]
     if GOOD not in labels and (undecided := [at for at, label in enumerate(labels) if label != BAD]):
         labels[max(undecided, key=open_chars.__getitem__)] = GOOD
     return labels
 
 
+def _declared_article(blocks: list[Block], open_chars: list[int]) -> list[int]:
+    """Teasers are marked as articles too, so the mark is trusted only with a headline or a fair share of the text."""
+    declared = [at for at, block in enumerate(blocks) if block.element.is_article and open_chars[at]]
+    has_headline = any(blocks[at].element.tag == "h1" for at in declared)
+    return declared if has_headline or sum(open_chars[at] for at in declared) > _FAIR_SHARE * sum(open_chars) else []
+
+
+def _around_headline(blocks: list[Block], open_chars: list[int]) -> range:
+    """The blocks of the innermost element that holds all headlines and a fair share of the text, else of the page."""
+    headlines = [at for at, block in enumerate(blocks) if block.element.tag == "h1"]
+    if not headlines:
+        return range(len(blocks))
+    # The ancestors that are shared across the gap before each block, and after the last.
+    shared = [-1, *(block.shared_depth for block in blocks[1:]), -1]
+    body_chars = [0, *accumulate(chars * (block.element.tag != "h1") for block, chars in zip(blocks, open_chars))]
+    start, stop = headlines[0], headlines[-1] + 1
+    depth = min(shared[start + 1 : stop], default=blocks[start].depth)
+    while depth >= 0:
+        while shared[start] >= depth:
+            start -= 1
+        while shared[stop] >= depth:
+            stop += 1
+        if body_chars[stop] - body_chars[start] > _FAIR_SHARE * body_chars[-1]:
+            break
+        depth = max(shared[start], shared[stop])
+    return range(start, stop)
+
+
 def _is_furniture(block: Block) -> bool:
     is_headline = block.element.tag == "h1" and block.element.is_article
     is_copyright = "©" in block.text[:40] and not block.element.is_article
@@ -105,12 +133,18 @@ def _inherit(blocks: list[Block], labels: list[str]) -> list[str]:
     before = _nearest_decided(edge, zip(blocks, labels, shared))
     after = _nearest_decided(edge, zip(blocks[::-1], labels[::-1], shared[::-1]))[::-1]
     has_good_article = any(label == GOOD and block.element.is_article for block, label in zip(blocks, labels))
+    good_parents = {
+        block.element.parent for block, label in zip(blocks, labels) if label == GOOD and block.element.tag == "p"
+    }
 
     def inherited(block: Block, label: str, previous: _Neighbour, following: _Neighbour) -> str:
         if label in (GOOD, BAD):
             return label
         if block.element.is_article and has_good_article:
             return GOOD
+        # A bar of links between the paragraphs of one element does not cut them off from each other.
+        if block.element.tag == "p" and block.element.parent in good_parents and label == NEARLY_GOOD:
+            return GOOD
         if previous.label == following.label:
             return previous.label
         return GOOD if _leans_to_good(block, label, previous, following) else BAD

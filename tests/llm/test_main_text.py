@@ -18,6 +18,7 @@ LAYOUTS = {
         <div class='ad-slot'>{CHATTER}</div></div><div id=comments><article><p>{CHATTER}</p></article></div></div>""",
     "no hints": f"""<div>My site</div><ul>{LINKS}</ul><div>{BODY}</div><div>Follow us</div>
         <div>{"keyword, " * 30}</div><div><a href=/a>{CHATTER}</a></div><div>&copy; 2024 {CHATTER}</div>""",
+    "unmarked comments": f"<div><p>{CHATTER}</div><div><div>{BODY}</div><div><div>Kim<p>{CHATTER}</div></div></div>",
     "table": f"<table><tr><td><ul>{LINKS}</ul><td>{BODY}<td>Buy now<tr><td>All rights reserved</table>",
     "form around all": f"<form><ul>{LINKS}</ul><div>{BODY}</div><form><p>{CHATTER}<input></form></form>",
 }
@@ -34,6 +35,13 @@ def test_the_same_short_block_inherits_from_good_or_bad_neighbours():
     assert main_text(f"<div>{FIRST}</div><div><a>x</a></div><div>Maybe</div><div><a>y</a></div>") == FIRST
 
 
+def test_an_article_is_followed_past_its_lead_and_across_bars_of_links():
+    lead, middle = prose(4, 45), prose(5, 20)
+    body = f"<p>{FIRST}</p><ul>{LINKS}</ul><p>{middle}</p><ul>{LINKS}</ul><p>{SECOND}</p>"
+    html = f"<div><div><h1>Headline</h1><p>{lead}</p></div><div>{body}</div></div>"
+    assert main_text(html) == f"Headline\n{lead}\n{FIRST}\n{middle}\n{SECOND}"
+
+
 def test_references_white_space_and_inline_markup():
     html = "<article><p> a &amp;amp; b&#33;\n\tcaf&eacute; <b>bo</b>ld<br>next<span hidden>no</span><br> <br>1 &lt; 2"
     assert main_text(html) == "a &amp; b! café bold next\n1 < 2"
