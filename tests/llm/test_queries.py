@@ -8,11 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger.llm import queries
+from skyledger.llm.__main__ import main
 from skyledger.llm.identifiers import KINDS
 from tests.building import rows
 from tests.llm import brute_force
 from tests.llm.brute_force import sha256
-from tests.llm.corpora import stored_rows
+from tests.llm.corpora import stored_rows, write_corpus
 
 
 @pytest.fixture(scope="module")
@@ -127,3 +128,9 @@ def test_contamination(spark, larger_sample_dir):
     schema = "doc_id bigint, n_words bigint, n_hit bigint, n_items bigint, items_sha256 string, contaminated boolean"
     assert checked(queries.contamination(spark, larger_sample_dir), schema) == expected
     assert any(row[-1] for row in expected)
+
+
+def test_a_report_can_be_written_from_the_command_line(spark, tmp_path):
+    inputs = write_corpus(tmp_path, pages=[(1, None, "<p>Hello")])
+    main(["page_texts", "--inputs", inputs, "--output", f"{inputs}/out"])
+    assert rows(spark.read.parquet(f"{inputs}/out")) == [(1, None, "Hello", 5)]
