@@ -6,7 +6,7 @@ Every answer is landed as it came, failures included. ``operators.paging`` then
 import json
 import math
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field, replace
 from datetime import date
 from http import HTTPStatus
@@ -19,7 +19,7 @@ from urllib.request import Request, urlopen
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -34,6 +34,8 @@ PAGE_SIZE = 9999
 TIMEOUT_SECONDS = 30.0
 PAUSE_SECONDS = 0.5
 
+DEFAULT_PARAMETERS = {"dataset": "daily-summaries", "format": "json"}
+
 MAX_LANES = 1024
 _PAGES_PER_BATCH = 64
 
@@ -67,11 +69,14 @@ Service = Callable[[PageRequest], Answer]
 
 @dataclass(frozen=True)
 class HttpService:
-    """The live service. The token travels only in a header, and is kept out of texts, redirects and answers."""
+    """The live service. The token travels only in a header, and is kept out of texts, redirects and answers.
+
+    ``parameters`` are sent with every request. They may replace ``DEFAULT_PARAMETERS``, but not what a page asks for.
+    """
 
     url: str
     token: str = field(repr=False)
-    dataset: str = "daily-summaries"
+    parameters: Mapping[str, str] = field(default_factory=dict)
     timeout: float = TIMEOUT_SECONDS
 
     def __post_init__(self):
@@ -95,17 +100,15 @@ class HttpService:
             return refusal
 
     def _parameters(self, page: PageRequest) -> dict[str, object]:
-        parameters = {
-            "dataset": self.dataset,
+        asked = {
             "stations": ",".join(dict.fromkeys(filter(None, page.station_ids))),
             "dataTypes": page.data_types,
             "startDate": page.start_date,
             "endDate": page.end_date,
-            "format": "json",
             "offset": page.page_offset,
             "limit": page.page_limit,
         }
-        return {name: setting for name, setting in parameters.items() if setting is not None}
+        return {**DEFAULT_PARAMETERS, **self.parameters, **{name: it for name, it in asked.items() if it is not None}}
 
 
 @dataclass(frozen=True)
@@ -115,11 +118,14 @@ class Pacing:
     ``lanes`` tasks fetch at once and together send one request every ``pause`` seconds, so slow answers overlap
     without raising the rate. A timeout, a 429 or a server error is tried up to ``attempts`` times, with growing
     pauses. Keep ``spark.speculation`` off, since a copy of a task would send its requests again.
+
+    A service that ignores the offset would be paged for ever, so ``max_equal_pages`` in a row raise an error.
     """
 
     pause: float = PAUSE_SECONDS
     lanes: int = 4
     attempts: int = 3
+    max_equal_pages: int = 100
 
     def __post_init__(self):
         if self.pause < 0 or self.attempts < 1 or not 1 <= self.lanes <= MAX_LANES:
@@ -138,14 +144,16 @@ class Lane:
 
     def pages(self, page: PageRequest) -> Iterator[dict]:
         """Yield the answers to one request as rows, until one is neither a full page nor worth another try."""
-        previous_body, attempt = None, 1
+        previous_body, equal_pages, attempt = None, 0, 1
         while True:
             answer = self._ask(page, attempt)
             yield self._landed(page, answer)
             if _is_transient(answer) and attempt < self._pacing.attempts:
                 attempt += 1
-            # A service that ignores the offset would repeat its first page for ever.
-            elif len(records_in(answer) or []) >= page.page_limit and answer.body != previous_body:
+            elif len(records_in(answer) or []) >= page.page_limit:
+                equal_pages = equal_pages + 1 if answer.body == previous_body else 1
+                if equal_pages >= self._pacing.max_equal_pages:
+                    raise RuntimeError(f"the service seems to ignore the offset of request {page.request_id}")
                 page = replace(page, page_offset=page.page_offset + page.page_limit)
                 previous_body, attempt = answer.body, 1
             else:
@@ -170,10 +178,10 @@ class Lane:
         }
 
 
-def requests_for(windows: DataFrame, data_types: str | None = None, page_size: int = PAGE_SIZE) -> DataFrame:
-    """One request for each row of ``station_id, start_date, end_date``, with an id derived from those."""
+def requests_for(windows: DataFrame, data_types: Column | str | None = None, page_size: int = PAGE_SIZE) -> DataFrame:
+    """One request for each row of ``station_id, start_date, end_date``, with an id derived from what it asks."""
     return windows.select(
-        F.xxhash64("station_id", "start_date", "end_date").alias("request_id"),
+        F.xxhash64("station_id", "start_date", "end_date", F.lit(data_types).cast("string")).alias("request_id"),
         F.array("station_id").alias("station_ids"),
         F.lit(data_types).cast("string").alias("data_types"),
         "start_date",
@@ -217,7 +225,10 @@ def land_pages(
 def records_in(answer: Answer) -> list[dict] | None:
     """The objects in a usable page, or ``None`` for any other answer."""
     try:
-        records = json.loads(answer.body) if answer.http_status == HTTPStatus.OK else None
+        # Numbers stay text, so that they may have any length, and ``int`` refuses the constants that JSON lacks.
+        records = json.loads(
+            answer.body, parse_int=str, parse_constant=int
+        ) if answer.http_status == HTTPStatus.OK else None
     except (TypeError, ValueError, RecursionError):
         return None
     return records if isinstance(records, list) and all(isinstance(item, dict) for item in records) else None

@@ -7,6 +7,7 @@ import json
 import os
 from collections.abc import Iterator
 from datetime import date
+from urllib.parse import parse_qsl
 
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
@@ -32,8 +33,9 @@ class ServiceSource(DataSource):
     """The format ``station_service``: one row per raw record, as JSON text, with its page and position.
 
     The options ``url``, ``stations`` (comma-separated), ``start`` and ``end`` are required; ``data_types``,
-    ``page_size``, ``timeout``, ``pause`` and ``lanes`` are not. The token comes from the environment variable
-    ``SKYLEDGER_TOKEN``, because options show in query plans. A fetch that breaks fails the read.
+    ``page_size``, ``timeout``, ``pause``, ``lanes`` and ``parameters`` (more to send, like ``units=metric&a=b``) are
+    not. The token comes from the environment variable ``SKYLEDGER_TOKEN``, because options show in query plans. A
+    fetch that breaks fails the read.
     """
 
     @classmethod
@@ -46,7 +48,8 @@ class ServiceSource(DataSource):
     def service(self) -> Service:
         """The service to ask. Override this to reach it in another way."""
         timeout = float(self.options.get("timeout", TIMEOUT_SECONDS))
-        return HttpService(self.options["url"], os.environ[TOKEN_VARIABLE], timeout=timeout)
+        parameters = dict(parse_qsl(self.options.get("parameters", "")))
+        return HttpService(self.options["url"], os.environ[TOKEN_VARIABLE], parameters, timeout)
 
     def reader(self, schema) -> DataSourceReader:
         options = self.options
@@ -78,7 +81,7 @@ class _ServiceReader(DataSourceReader):
                 records = records_in(Answer(page["http_status"], page["body"]))
                 for position, record in enumerate(records or []):
                     yield station, page["page_offset"], position, json.dumps(record)
-            if records is None or len(records) >= request.page_limit:
+            if records is None:
                 raise RuntimeError(
                     f"fetching {station} broke at offset {page['page_offset']} with status {page['http_status']}"
                 )

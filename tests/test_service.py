@@ -41,7 +41,13 @@ def test_only_transient_failures_are_tried_again():
 
 
 def test_a_service_that_ignores_the_offset_is_not_followed_for_ever():
-    assert walk(lambda page: Answer(200, "[{}, {}]"), request(9)) == [(0, 200), (2, 200)]
+    with pytest.raises(RuntimeError, match="ignore the offset"):
+        walk(lambda page: Answer(200, "[{}, {}]"), request(9))
+
+
+def test_equal_full_pages_are_paged_past():
+    answers = iter(["[{}]", "[{}]", "[{}]", "[]"])
+    assert walk(lambda page: Answer(200, next(answers)), request(9, 1)) == [(offset, 200) for offset in range(4)]
 
 
 def test_lanes_share_the_rate_limit(monkeypatch):
@@ -67,11 +73,12 @@ def test_the_request_carries_its_bounds_and_the_token_only_in_a_header(monkeypat
         return addinfourl(io.BytesIO(b"[]"), {}, sent.full_url, 200)
 
     monkeypatch.setattr(service, "urlopen", urlopen)
-    client = HttpService(URL, TOKEN)
+    client = HttpService(URL, TOKEN, {"dataset": "other", "units": "metric", "offset": "5"})
     assert client(PageRequest(1, ["A", None, "B", "A"], "TMAX", day(1), day(5), 9999, 9999)) == Answer(200, "[]")
     [(sent, timeout)] = seen
     assert dict(parse_qsl(urlsplit(sent.full_url).query)) == {
-        "dataset": "daily-summaries",
+        "dataset": "other",
+        "units": "metric",
         "stations": "A,B",
         "dataTypes": "TMAX",
         "startDate": "2024-01-01",
