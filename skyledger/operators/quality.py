@@ -39,7 +39,7 @@ def stack(results: Iterable[DataFrame]) -> DataFrame:
 
 
 def run_column_tests(name: str, model: DataFrame, tests: Sequence[ColumnTest]) -> DataFrame:
-    """One row per test of a model. All not-null tests share one pass over it.
+    """One row per test of a model. The not-null tests ride along with the first uniqueness test, or share one pass.
 
     A uniqueness test fails once for each value that occurs more than once.
     """
@@ -60,13 +60,15 @@ def run_column_tests(name: str, model: DataFrame, tests: Sequence[ColumnTest]) -
         return rows.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
 
     nulls = {test: F.count_if(F.isnull(test.column)) for test in tests if test.test == "not_null"}
-    results = [report(model, F.count("*"), nulls)] if nulls else []
-    for test in tests:
-        if test.test == "unique":
-            repeated = F.count_if(F.isnotnull(test.column) & (F.col("count") > 1))
-            occurrences = model.groupBy(*test.within, test.column).count()
-            results.append(report(occurrences, _total(F.col("count")), {test: repeated}))
-    return stack(results)
+    results = []
+    for test in (test for test in tests if test.test == "unique"):
+        partial_nulls = [count.alias(f"nulls_{number}") for number, count in enumerate(nulls.values())]
+        occurrences = model.groupBy(*test.within, test.column).agg(F.count("*").alias("count"), *partial_nulls)
+        failures = {other: _total(F.col(f"nulls_{number}")) for number, other in enumerate(nulls)}
+        failures[test] = F.count_if(F.isnotnull(test.column) & (F.col("count") > 1))
+        results.append(report(occurrences, _total(F.col("count")), failures))
+        nulls = {}
+    return stack(results) if results else report(model, F.count("*"), nulls)
 
 
 def check_laws(rows: DataFrame, laws: Mapping[str, Column], weight: str | None = None) -> DataFrame:

@@ -1,6 +1,6 @@
 """Read the hand-kept CSV sheet of thresholds in imperial units."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.rules import STANDARD_SHEET
@@ -17,12 +17,14 @@ def standard_sheet(spark: SparkSession) -> DataFrame:
 def read_threshold_sheet(spark: SparkSession, path: str) -> DataFrame:
     """Read a sheet with the header ``datatype,threshold,unit``, leaving out lines that name no datatype.
 
-    An optional ``line_no`` column says which of several lines for one datatype is the later. A threshold that
+    Lines are numbered as they stand in the file, unless a ``line_no`` column says otherwise. A threshold that
     is not a number becomes null. Sheets are edited on any system, so the line ending is detected.
     """
     options = {name: setting for name, setting in CSV_READ_OPTIONS.items() if name != "lineSep"}
-    lines = spark.read.options(**options).csv(path)
-    line_no = F.col("line_no") if "line_no" in lines.columns else F.lit(None)
+    # A file that may hold line breaks within a field is read by one task, in order. A sheet has a few lines.
+    place = F.struct(F.input_file_name(), F.monotonically_increasing_id())
+    lines = spark.read.options(**options).csv(path).withColumn("place", place)
+    line_no = F.col("line_no") if "line_no" in lines.columns else F.row_number().over(Window.orderBy("place"))
     return lines.where(F.col("datatype") != "").select(
         line_no.try_cast("bigint").alias("line_no"),
         "datatype",

@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 from skyledger.operators.quality import ColumnTest, check_laws, not_null, run_column_tests
 from skyledger.operators.signals import derive_signals
 from skyledger.operators.star import build_dim_date, build_facts
+from skyledger.operators.sheet import sheet_rules
 from skyledger.plans import loading, sql_layer
 from skyledger.plans.audit import audit
 from skyledger.sinks.lake import DATES, EVENTS, LOCATIONS, SIGNALS
+from skyledger.sources.sheet import read_threshold_sheet
 from tests.building import frame, input_table, readings, rows, series
 
 
@@ -79,3 +81,8 @@ def test_the_sheet_mart_reports_the_lines_it_ignores(spark, tmp_path):
     assert rows(mart, "value", "threshold") == [(41, 40)]
     ignored = rows(spark.table("ignored_sheet_lines"), "line_no", "verdict")
     assert ignored == [(1, "overridden"), (3, "unusable"), (4, "unusable")]
+
+
+def test_the_last_line_of_an_unnumbered_sheet_counts(spark, tmp_path):
+    (tmp_path / "sheet.csv").write_text("datatype,threshold,unit\nTMAX,104,F\nTMAX,95,F\n")
+    assert rows(sheet_rules(read_threshold_sheet(spark, str(tmp_path / "sheet.csv")))) == [("TMAX", 35, None)]
