@@ -3,63 +3,82 @@
 Each month is compared with the same month a year before, which removes the station's own level and seasons, so
 neighbours may come and go without causing a step. Taking away the site's median change then removes the weather.
 A lasting shift is what remains: twelve months in a row that all stand off by the same amount. Against the median
-it shows at the one station that moved, and no pairs of stations are formed.
+it shows at the one station that moved, and no pairs of stations are formed. Where only two stations report, the
+shift shows at both with opposite signs, and nothing says which of them moved.
 """
 
 import math
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from skyledger.functions.numbers import exact_mean, six_decimals
+from skyledger.operators.groups import with_group_figures
 from skyledger.schemas import SERIES_KEY
 from skyledger.session import durable
 
-MIN_DAYS_PER_MONTH = 20
-MIN_SERIES_MONTHS = 24
-# With only two stations, nothing says which of them moved.
-MIN_SITE_STATIONS = 3
-# A break must be seen in this many of its twelve months, be this many degrees, and this many standard errors.
-MIN_BREAK_MONTHS = 9
-MIN_SHIFT = 0.5
-MIN_SCORE = 5.0
-
 _MIN_NOISE = 0.1
 # The median absolute difference of two normal values, in standard deviations.
 _MEDIAN_STEP = 0.6745 * math.sqrt(2)
 
 
-def detect_breaks(temperatures: DataFrame, stations: DataFrame) -> DataFrame:
-    """One row per break in each series of at least two years, or one with a null ``break_date`` if it has none.
+@dataclass(frozen=True)
+class BreakLimits:
+    """What counts as a month, and as a break.
+
+    A month needs ``days_per_month`` values. A break must be seen in ``months`` of its twelve months, and be at
+    least ``shift`` degrees and ``score`` standard errors.
+    """
+
+    days_per_month: int = 20
+    months: int = 9
+    shift: float = 0.5
+    score: float = 5.0
+
 
+def detect_breaks(temperatures: DataFrame, stations: DataFrame, limits: BreakLimits = BreakLimits()) -> DataFrame:
+    """Apply ``detect_monthly_breaks`` to daily values. A month with too few of them has no mean."""
+    mean = F.when(F.count("*") >= limits.days_per_month, exact_mean(F.col("value")))
+    months = temperatures.groupBy(*SERIES_KEY, F.trunc("date", "month").alias("month")).agg(mean.alias("mean"))
+    return detect_monthly_breaks(months, stations, limits)
+
+
+def detect_monthly_breaks(months: DataFrame, stations: DataFrame, limits: BreakLimits = BreakLimits()) -> DataFrame:
+    """One row per break in each series of ``month`` and ``mean``, or one with a null ``break_date`` if it has none.
+
+    The ``status`` of a break is ``break``, or ``either_of_two`` if the series had just one neighbour then. Without
+    one it is ``steady``, or else says why no break could have been seen: ``too_short`` or ``no_neighbours``.
     ``break_date`` is the first day of the first shifted month, and ``shift`` the size of the step.
-    ``compared_months`` says how much of the series had enough neighbours to be tested. The adjusted trend is
-    that of the series after its earlier stretches are moved to the level of the latest.
+    ``compared_months`` says how much of the series had neighbours. The adjusted trend is that of the series after
+    its earlier stretches are moved to the level of the latest, by the breaks that are known to be its own.
     """
-    marked = _mark_breaks(_against_site(durable(_yearly_changes(temperatures, stations))))
-    later_shifts = F.sum("break.shift").over(_by_month(descending=True).rowsBetween(Window.unboundedPreceding, -1))
+    marked = _mark_breaks(_against_site(durable(_yearly_changes(months, stations))), limits)
+    own_shift = F.when(F.col("break.status") == "break", F.col("break.shift"))
+    later_shifts = F.sum(own_shift).over(_by_month(descending=True).rowsBetween(Window.unboundedPreceding, -1))
     # Counting time from the middle of each calendar month's years keeps the seasons out of the trend.
-    middle = F.avg("month_no").over(Window.partitionBy(*SERIES_KEY, F.col("month_no") % 12))
+    same_month = Window.partitionBy(*SERIES_KEY, F.col("month_no") % 12)
+    middle = F.avg(F.when(F.isnotnull("mean"), F.col("month_no"))).over(same_month)
     adjusted = marked.withColumns(
         {"adjusted": F.col("mean") + F.coalesce(later_shifts, F.lit(0)), "decades": (F.col("month_no") - middle) / 120}
     )
+    verdict = F.when(F.count("change") < limits.months, "too_short").when(
+        F.count("relative") < limits.months, "no_neighbours"
+    )
     series = adjusted.groupBy(*SERIES_KEY).agg(
-        F.count("*").alias("months"),
+        verdict.otherwise("steady").alias("verdict"),
         F.count("relative").cast("int").alias("compared_months"),
         F.collect_list("break").alias("breaks"),
         six_decimals(F.regr_slope("mean", "decades")).alias("raw_trend_per_decade"),
         six_decimals(F.regr_slope("adjusted", "decades")).alias("adjusted_trend_per_decade"),
     )
-    return series.where(F.col("months") >= MIN_SERIES_MONTHS).select(
-        *SERIES_KEY, "compared_months", F.inline_outer("breaks"), "raw_trend_per_decade", "adjusted_trend_per_decade"
-    )
+    listed = series.select("*", F.inline_outer("breaks")).withColumn("status", F.coalesce("status", "verdict"))
+    findings = "status", "compared_months", "break_date", "shift", "score"
+    return listed.select(*SERIES_KEY, *findings, "raw_trend_per_decade", "adjusted_trend_per_decade")
 
 
-def _yearly_changes(temperatures: DataFrame, stations: DataFrame) -> DataFrame:
-    months = temperatures.groupBy(*SERIES_KEY, F.trunc("date", "month").alias("month"))
-    months = months.agg(exact_mean(F.col("value")).alias("mean"), F.count("*").alias("days"))
-    full = months.where(F.col("days") >= MIN_DAYS_PER_MONTH)
-    numbered = full.withColumn("month_no", F.year("month") * 12 + F.month("month"))
+def _yearly_changes(months: DataFrame, stations: DataFrame) -> DataFrame:
+    numbered = months.withColumn("month_no", F.year("month") * 12 + F.month("month"))
     change = F.col("mean") - F.max("mean").over(_by_month().rangeBetween(-12, -12))
     # In hundredths of a degree there are few distinct changes, which bounds the memory of a site's median.
     changes = numbered.withColumn("change", F.rint(change * 100) / 100)
@@ -67,29 +86,36 @@ def _yearly_changes(temperatures: DataFrame, stations: DataFrame) -> DataFrame:
 
 
 def _against_site(changes: DataFrame) -> DataFrame:
-    site_month = ["location_id", "datatype", "month_no"]
-    sites = changes.groupBy(*site_month).agg(F.median("change").alias("usual"), F.count("change").alias("reporting"))
-    compared = changes.join(sites.where(F.col("reporting") >= MIN_SITE_STATIONS), site_month, "left")
-    return compared.withColumn("relative", F.col("change") - F.col("usual"))
+    figures = F.median("change").alias("usual"), F.count("change").alias("reporting")
+    compared = with_group_figures(changes, ["location_id", "datatype", "month_no"], *figures, how="left")
+    # The median of two lies halfway between them, so each stands off from the other by twice as much.
+    scale = F.when(F.col("reporting") == 2, 2).when(F.col("reporting") > 2, 1)
+    return compared.withColumn("relative", scale * (F.col("change") - F.col("usual")))
 
 
-def _mark_breaks(compared: DataFrame) -> DataFrame:
+def _mark_breaks(compared: DataFrame, limits: BreakLimits) -> DataFrame:
     year_ahead = _by_month().rangeBetween(Window.currentRow, 11)
     whole = _by_month().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     summed = compared.withColumns(
         {
             "total": F.sum("relative").over(year_ahead),
             "seen": F.count("relative").over(year_ahead),
+            "outvoted": F.count(F.when(F.col("reporting") > 2, F.col("relative"))).over(year_ahead),
+            "leaning": F.sum(F.signum("relative")).over(year_ahead),
             "step": F.abs(F.col("relative") - F.lag("relative").over(_by_month())),
         }
     )
     noise = F.greatest(F.percentile("step", 0.5).over(whole) / _MEDIAN_STEP, F.lit(_MIN_NOISE))
-    shift = F.try_divide("total", "seen")
-    score = F.abs(shift) * F.sqrt("seen") / noise
-    is_break = _is_peak() & (F.col("seen") >= MIN_BREAK_MONTHS) & (F.abs(shift) >= MIN_SHIFT) & (score >= MIN_SCORE)
+    seen, shift = F.col("seen"), F.try_divide("total", "seen")
+    score = F.abs(shift) * F.sqrt(seen) / noise
+    # One wild month moves the year's mean too, but only a shift puts nearly all its months on the same side.
+    is_lasting = (seen >= limits.months) & (F.col("leaning") * F.signum(shift) >= seen - 2)
+    is_break = _is_peak() & is_lasting & (F.abs(shift) >= limits.shift) & (score >= limits.score)
     scored = summed.withColumns({"is_break": is_break, "shift": shift, "score": score})
     found = F.struct(
-        F.col("month").alias("break_date"), *[six_decimals(F.col(name)).alias(name) for name in ("shift", "score")]
+        F.when(2 * F.col("outvoted") > seen, "break").otherwise("either_of_two").alias("status"),
+        F.col("month").alias("break_date"),
+        *[six_decimals(F.col(name)).alias(name) for name in ("shift", "score")],
     )
     return scored.withColumn("break", F.when(F.col("is_break"), found))
 

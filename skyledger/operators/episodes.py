@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.thresholds import harshness, has_rule, is_extreme
+from skyledger.operators.groups import with_group_figures
 from skyledger.operators.signals import series_by_date
 from skyledger.operators.star import Network
 from skyledger.rules import DEFAULT_RULES, Rules
@@ -60,10 +61,11 @@ def find_outbreaks(events: DataFrame, network: Network) -> DataFrame:
     """
     area = ["state_name", "datatype"]
     located = events.join(network.places(), "station_id").select(*area, "date", "station_id")
-    days = located.groupBy(*area, "date").agg(F.count("station_id").alias("stations"))
     # Along consecutive days the date and the row number rise together, so their difference names the run.
     run = F.unix_date("date") - F.row_number().over(Window.partitionBy(*area).orderBy("date"))
-    outbreaks = located.join(days.withColumn("run", run), [*area, "date"]).groupBy(*area, "run")
+    stations = F.count("station_id").alias("stations")
+    numbered = with_group_figures(located, [*area, "date"], stations, refine=lambda days: days.withColumn("run", run))
+    outbreaks = numbered.groupBy(*area, "run")
     return outbreaks.agg(
         F.min("date").alias("start_date"),
         F.max("date").alias("end_date"),

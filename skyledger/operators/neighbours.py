@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.numbers import six_decimals
+from skyledger.operators.groups import with_group_figures
 
 TILE_STATIONS = 128
 _SITE_DAY = ["location_id", "datatype", "date"]
@@ -12,8 +13,7 @@ _SITE_DAY = ["location_id", "datatype", "date"]
 def site_members(stations: DataFrame) -> DataFrame:
     """The stations that have a neighbour, each with its ``location_id`` and the ``site_size``."""
     sited = stations.select("station_id", "location_id").dropna()
-    sizes = sited.groupBy("location_id").agg(F.count("*").alias("site_size"))
-    return sited.join(sizes.where(F.col("site_size") > 1), "location_id")
+    return with_group_figures(sited, ["location_id"], F.count("*").alias("site_size")).where("site_size > 1")
 
 
 def compare_with_site(values: DataFrame, stations: DataFrame) -> DataFrame:
@@ -23,8 +23,8 @@ def compare_with_site(values: DataFrame, stations: DataFrame) -> DataFrame:
     the number of values, however large a site is.
     """
     sited = values.join(site_members(stations), "station_id").withColumn("tenths", F.col("value") * 10)
-    totals = sited.groupBy(*_SITE_DAY).agg(F.sum("tenths").alias("total"), F.count("*").alias("reporting"))
-    shared = sited.join(totals.where(F.col("reporting") > 1), _SITE_DAY)
+    totals = F.sum("tenths").alias("total"), F.count("*").alias("reporting")
+    shared = with_group_figures(sited, _SITE_DAY, *totals).where("reporting > 1")
     others = (F.col("total") - F.col("tenths")) / (F.col("reporting") - 1)
     return shared.groupBy("station_id", "datatype").agg(*_agreement(F.col("tenths"), others))
 

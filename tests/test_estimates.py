@@ -14,7 +14,8 @@ from skyledger.plans.coverage import CoverageStore
 from skyledger.queries import estimates
 from skyledger.queries.inputs_sql import DECADE, THRESHOLD, VALUES, extreme
 from skyledger.sources.tables import read_table
-from tests.building import by_date, day, frame, log, readings, rows, series
+from tests.awkward import write_tables
+from tests.building import NOON, by_date, day, frame, log, readings, rows, series
 from tests.comparing import open_tables
 
 ANNUAL = "station_id string, datatype string, year int, mean double"
@@ -188,3 +189,45 @@ def test_a_planted_break_is_found_at_its_station_only_and_taken_out_of_the_trend
     assert report["moved"].shift == pytest.approx(2.0, abs=0.25) and report["alone"].compared_months == 0
     assert report["moved"].raw_trend_per_decade > steady_trend + 2
     assert report["moved"].adjusted_trend_per_decade == pytest.approx(steady_trend, abs=0.3)
+
+
+def logged(folder, content: list[tuple]) -> str:
+    return write_tables(folder, {"readings": [(seq, *row, 1, NOON) for seq, row in enumerate(content)]})
+
+
+def year_of(station: str, year: int, datatype: str, values: list[float | None]) -> list[tuple]:
+    return [(station, date(year, 1, 1) + timedelta(days=n), datatype, value) for n, value in enumerate(values)]
+
+
+def test_the_busiest_stations_query_counts_repeats_and_rows_without_date_or_value(spark, tmp_path):
+    content = [("busy", None, "TMAX", None)] * 10 + [("quiet", day(1), "TMAX", 1.0)] * 7
+    content += [(f"S{n}", day(1), "TMAX", 1.0) for n in range(1983)]
+    assert rows(
+        estimates.approx_busiest_stations(spark, logged(tmp_path, content))
+    ) == [("busy", pytest.approx(10, abs=2), 2000)]
+
+
+def test_the_network_index_query_takes_plausible_temperatures_of_full_years(spark, tmp_path):
+    content = year_of("A", 2000, "TMAX", [-90.0] * 300 + [-90.1]) + year_of("A", 2001, "TMAX", [60.0] * 300 + [60.1])
+    content += year_of(
+        "A", 2002, "TMAX", [1.0] * 300
+    ) + year_of("A", 2002, "TMAX", [None]) + year_of("A", 2000, "PRCP", [1.0] * 300)
+    index = estimates.network_temperature_index(spark, logged(tmp_path, content))
+    assert rows(index) == [("TMAX", 2000, 1, 2000, -75), ("TMAX", 2001, 1, 2000, 75)]
+
+
+def test_the_return_levels_query_takes_rain_that_is_not_negative_of_full_years(spark, tmp_path):
+    content = [
+        row for n, peak in enumerate([10.0, 20.0, 45.0]) for row in year_of("A", 2000 + n, "PRCP", [0.0] * 299 + [peak])
+    ]
+    content += year_of("A", 2003, "PRCP", [99.0] * 299 + [-0.1]) + year_of("A", 2004, "SNOW", [500.0] * 300)
+    expected = return_levels.gumbel_levels(frame("station_id string, maximum double", ("A", 10), ("A", 20), ("A", 45)))
+    assert rows(estimates.rainfall_return_levels(spark, logged(tmp_path, content))) == rows(expected)
+
+
+def test_the_clusters_query_takes_stations_with_a_plausible_value_in_every_month(spark, tmp_path):
+    profiles = np.array([[level] * 24 for level in (-90, 0, 10, 60)] + [[5] * 23 + [60.1], [5] * 23 + [-90.1]])
+    content = [*rows(climate_readings(profiles)), ("S001", day(1), "PRCP", 50.0)]
+    clustered = estimates.climate_clusters(spark, logged(tmp_path, content))
+    assert rows(clustered, "station_id", "mean_temperature") == [("S000", -90), ("S001", 0), ("S002", 10), ("S003", 60)]
+    assert rows(clustered, "cluster", "distance") == [(label, 0) for label in range(4)]
