@@ -1,24 +1,28 @@
 """The command line. A command exits with 1 if its checks fail or some of its fetches break."""
 
 import argparse
+import inspect
 import logging
 import os
 from collections.abc import Sequence
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.operators.paging import Fetches
+from skyledger.operators.refetch import owed_windows
 from skyledger.plans import daily, loading, sql_layer
 from skyledger.plans.audit import audit
+from skyledger.plans.dashboard import dashboard
 from skyledger.plans.feeds import Feed, RecordFeed, ServiceFeed
+from skyledger.plans.importing import import_csv_files
 from skyledger.queries import all_queries
-from skyledger.queries.inputs import read_network, stored_readings
+from skyledger.queries.inputs import LakeInputs, read_network, stored_readings
 from skyledger.rules import DEFAULT_RULES, Rules, rules_from_json
-from skyledger.session import build_session, counted, durable
-from skyledger.sinks.lake import DATES, FACTS, RAW, SIGNALS, TABLES, Lake
+from skyledger.session import build_session, durable
+from skyledger.sinks.lake import RAW, TABLES, Lake
 from skyledger.sources import service
 from skyledger.sources.landed import read_landed_pages, stream_landed_pages
 from skyledger.sources.service_format import TOKEN_VARIABLE
@@ -63,17 +67,24 @@ def _fetch(spark: SparkSession, options: Options) -> bool:
     return not outcomes.where(F.col("status") != "complete").isEmpty()
 
 
+def _replan(spark: SparkSession, options: Options) -> None:
+    """Write requests for what the input folder's broken fetches still owe, as a new input folder for "fetch"."""
+    requests, pages = (read_table(spark, options.inputs, name) for name in ("fetch_requests", "api_pages"))
+    owed = owed_windows(requests, Fetches(requests, pages).outcomes())
+    plan = service.requests_for(owed, F.col("data_types"), options.page_size or service.PAGE_SIZE)
+    plan.write.parquet(f"{options.into}/fetch_requests.parquet")
+
+
 def _import(spark: SparkSession, options: Options) -> None:
     """Merge an existing history into the lake, and take over the cursors of stations that have none yet."""
-    lake = Lake(spark, options.lake)
-    if options.station_files:
-        history = read_station_files(spark, options.station_files)
+    lake, network = Lake(spark, options.lake), read_network(spark, options.inputs)
+    if options.csv_files:
+        import_csv_files(lake, options.csv_files, network, options.rules).drop("value_total").groupBy().sum().show()
     else:
-        history = stored_readings(spark, options.inputs)
-    with counted(history) as (readings, count):
-        loading.merge_readings(lake, readings, read_network(spark, options.inputs), options.rules)
+        files = options.station_files
+        history = read_station_files(spark, files) if files else stored_readings(spark, options.inputs)
+        print(f"imported {loading.merge_readings(lake, history, network, options.rules)} readings")
     lake.cursors.insert_new(read_table(spark, options.inputs, "cursor_files"))
-    print(f"imported {count} readings")
 
 
 def _load(spark: SparkSession, options: Options) -> None:
@@ -93,7 +104,9 @@ def _follow(spark: SparkSession, options: Options) -> None:
         pages = stream_landed_pages(spark, options.landed)
     else:
         pages = stream_table(spark, options.inputs, "api_pages")
-    job = LakeLoader(Lake(spark, options.lake), read_network(spark, options.inputs), options.rules)
+    job = LakeLoader(
+        Lake(spark, options.lake, options.keep_changes), read_network(spark, options.inputs), options.rules
+    )
     job.start(pages, options.every).awaitTermination()
 
 
@@ -105,7 +118,7 @@ def _daily(spark: SparkSession, options: Options) -> bool:
 
 def _backfill(spark: SparkSession, options: Options) -> bool:
     """Repeat the daily run until no station is behind."""
-    lake, network = Lake(spark, options.lake), read_network(spark, options.inputs)
+    lake, network = Lake(spark, options.lake, options.keep_changes), read_network(spark, options.inputs)
     feed = _feed(spark, options, many_runs=True)
     return _report_runs(daily.backfill(lake, feed, network, options.today, options.rules))
 
@@ -126,6 +139,8 @@ def _build(spark: SparkSession, options: Options) -> None:
     """Build the staging views, the marts and the threshold sheet's table."""
     sql_layer.build_models(_loaded_lake(spark, options), options.sheet)
     sql_layer.model_counts(spark).show(truncate=False)
+    if options.dictionary:
+        sql_layer.data_dictionary(spark).write.parquet(options.dictionary)
 
 
 def _check(spark: SparkSession, options: Options) -> bool:
@@ -144,27 +159,52 @@ def _compact(spark: SparkSession, options: Options) -> None:
         lake.table(spec).compact()
 
 
+def _expired(spark: SparkSession, options: Options) -> None:
+    """List the folders of files that were replaced more than some days ago, for your own tool to remove."""
+    limit = datetime.now(timezone.utc) - timedelta(days=options.days)
+    for folder in _loaded_lake(spark, options).changes_before(limit):
+        print(folder)
+
+
+def _report(spark: SparkSession, options: Options) -> None:
+    """Answer the dashboard's charts and reports from the lake's stored tables."""
+    _deliver(dashboard(_loaded_lake(spark, options)), options)
+
+
 def _sql(spark: SparkSession, options: Options) -> None:
     """Run one SQL statement over the lake's tables and staging views."""
     lake = _staged_lake(spark, options)
     for spec in TABLES:
-        for name in (spec.name, *spec.aliases):
-            lake.read(spec).createOrReplaceTempView(name)
+        lake.register(spec)
     _deliver(spark.sql(options.statement), options)
 
 
 def _query(spark: SparkSession, options: Options) -> None:
-    """Run a ready-made query on the input folder."""
-    _deliver(all_queries()[options.name](spark, options.inputs), options)
+    """Run a ready-made query on the input folder. Reports and analyses can read a lake instead."""
+    query = all_queries()[options.name]
+    accepted = inspect.signature(query).parameters
+    if not (options.inputs or options.lake):
+        raise SystemExit("give --inputs or --lake")
+    if options.lake and "inputs" not in accepted:
+        raise SystemExit(f"{options.name} needs the input tables themselves, not a lake")
+    if options.rules is not None and "rules" not in accepted:
+        raise SystemExit(f"{options.name} takes no rules")
+    inputs = LakeInputs(_loaded_lake(spark, options), options.inputs) if options.lake else options.inputs
+    given = {"rules": options.rules, "today": options.today}
+    settings = {name: setting for name, setting in given.items() if name in accepted and setting is not None}
+    _deliver(query(spark, inputs, **settings), options)
 
 
 def _stream(spark: SparkSession, options: Options) -> None:
-    """Run a streaming job, resuming from its folder."""
-    job, table = _STREAMS[options.job]
+    """Run a streaming job, resuming from its folder. The corrections job first stores the history."""
+    job_type, table = _STREAMS[options.job]
+    job = job_type(spark, options.into, options.rules, options.keep_changes)
     stream = stream_table(spark, options.inputs, table)
-    if job is RequestWatch:
+    if job_type is RequestWatch:
         stream = RequestWatch.traffic(stream_table(spark, options.inputs, "fetch_requests"), stream)
-    job(spark, options.into, options.rules).start(stream, options.every).awaitTermination()
+    if job_type is CorrectionMerger and not job.observations.exists():
+        job.seed(stored_readings(spark, options.inputs))
+    job.start(stream, options.every).awaitTermination()
 
 
 def _loaded_lake(spark: SparkSession, options: Options) -> Lake:
@@ -176,14 +216,14 @@ def _loaded_lake(spark: SparkSession, options: Options) -> Lake:
 
 def _staged_lake(spark: SparkSession, options: Options) -> Lake:
     lake = _loaded_lake(spark, options)
-    sql_layer.create_staging_views(lake.read(DATES), lake.read(FACTS), lake.read(SIGNALS))
+    sql_layer.stage_lake(lake)
     return lake
 
 
 def _service(options: Options) -> service.Service:
     if not options.url or TOKEN_VARIABLE not in os.environ:
         raise SystemExit(f"give --url, and the access token in the environment variable {TOKEN_VARIABLE}")
-    return service.HttpService(options.url, os.environ[TOKEN_VARIABLE], timeout=options.timeout)
+    return service.HttpService(options.url, os.environ[TOKEN_VARIABLE], dict(options.parameter), options.timeout)
 
 
 def _pacing(options: Options) -> service.Pacing:
@@ -202,9 +242,8 @@ def _report_runs(reports: Sequence[daily.RunReport]) -> bool:
             f"loaded {report.loaded_rows} readings, set aside {report.rejected_rows} records, "
             f"advanced {report.advanced_stations} stations and failed to fetch {report.failed_stations}"
         )
-    if reports and not reports[-1].unreadable_cursors.isEmpty():
-        print("stations with an unreadable cursor:")
-        reports[-1].unreadable_cursors.show(_SHOWN_ROWS, truncate=False)
+    if reports and (unreadable := reports[-1].unreadable_cursors.count()):
+        print(f"{unreadable} stations have an unreadable cursor; the lake lists them in metadata/unreadable_cursors")
     return bool(reports and reports[-1].failed_stations)
 
 
@@ -222,6 +261,11 @@ def _rules_file(path: str) -> Rules:
         raise argparse.ArgumentTypeError(str(problem)) from problem
 
 
+def _parameter(text: str) -> tuple[str, str]:
+    name, setting = text.split("=", 1)
+    return name, setting
+
+
 def _parser() -> argparse.ArgumentParser:
     day = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
     arguments = {
@@ -232,9 +276,14 @@ def _parser() -> argparse.ArgumentParser:
         "--lake": {"required": True, "help": "root of the lake"},
         "--into": {"required": True, "help": "folder that the job adds to"},
         "--sheet": {"help": "CSV file of thresholds in imperial units; the standard sheet by default"},
+        "--dictionary": {"help": "new Parquet folder for the description of every model and column"},
         "--output": {"help": "new Parquet folder for the whole result, instead of showing its first rows"},
         "--landed": {"help": "folder of JSON files to load instead of the table api_pages"},
         "--station-files": {"help": "folder of one Parquet file per station, instead of the table readings"},
+        "--csv-files": {"help": "folder of one CSV file per station, instead of the table readings"},
+        "--keep-changes": {"type": int, "help": "delete files that this job wrote once they are this many changes old"},
+        "--days": {"type": float, "required": True, "help": "how long replaced files are to be kept"},
+        "--parameter": {"type": _parameter, "action": "append", "default": [], "help": "NAME=VALUE for each request"},
         "--rules": {"type": _rules_file, "default": DEFAULT_RULES, "help": "JSON file of thresholds"},
         "--start": day,
         "--end": day,
@@ -247,22 +296,25 @@ def _parser() -> argparse.ArgumentParser:
         "--pause": {"type": float, "default": service.PAUSE_SECONDS, "help": "seconds between two requests"},
         "--lanes": {"type": int, "default": service.Pacing.lanes, "help": "tasks that fetch at once"},
     }
-    live = ["--url", "--page-size", "--timeout", "--pause", "--lanes"]
+    live = ["--url", "--parameter", "--page-size", "--timeout", "--pause", "--lanes"]
     commands = {
         "fetch": (_fetch, "--inputs", "--into", *live),
-        "import": (_import, "--inputs", "--lake", "--station-files", "--rules"),
+        "replan": (_replan, "--inputs", "--into", "--page-size"),
+        "import": (_import, "--inputs", "--lake", "--station-files", "--csv-files", "--rules"),
         "load": (_load, "--inputs", "--lake", "--landed", "--rules", "--start", "--end"),
-        "follow": (_follow, "--inputs", "--lake", "--landed", "--rules", "--every"),
+        "follow": (_follow, "--inputs", "--lake", "--landed", "--rules", "--every", "--keep-changes"),
         "daily": (_daily, "--inputs", "--lake", "--rules", "--today", "--data-types", *live),
-        "backfill": (_backfill, "--inputs", "--lake", "--rules", "--today", "--data-types", *live),
+        "backfill": (_backfill, "--inputs", "--lake", "--rules", "--keep-changes", "--today", "--data-types", *live),
         "rederive": (_rederive, "--inputs", "--lake", "--rules"),
         "publish": (_publish, "--lake"),
-        "build": (_build, "--lake", "--sheet"),
+        "build": (_build, "--lake", "--sheet", "--dictionary"),
         "check": (_check, "--lake", "--rules"),
         "compact": (_compact, "--lake"),
+        "expired": (_expired, "--lake", "--days"),
+        "report": (_report, "--lake", "--output"),
         "sql": (_sql, "statement", "--lake", "--output"),
-        "query": (_query, "name", "--inputs", "--output"),
-        "stream": (_stream, "job", "--inputs", "--into", "--rules", "--every"),
+        "query": (_query, "name", "--inputs", "--lake", "--rules", "--today", "--output"),
+        "stream": (_stream, "job", "--inputs", "--into", "--rules", "--every", "--keep-changes"),
     }
     parser = argparse.ArgumentParser(prog="skyledger", description=__doc__)
     subparsers = parser.add_subparsers(required=True, metavar="command")
@@ -270,5 +322,7 @@ def _parser() -> argparse.ArgumentParser:
         command = subparsers.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
         for argument in wanted:
-            command.add_argument(argument, **arguments[argument])
+            is_optional = name == "query" and argument in ("--inputs", "--lake", "--rules")
+            relaxed = {"required": False, "default": None} if is_optional else {}
+            command.add_argument(argument, **{**arguments[argument], **relaxed})
     return parser

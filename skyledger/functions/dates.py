@@ -40,11 +40,6 @@ def decade(date: Column | str) -> Column:
     return decade_of_year(F.year(date))
 
 
-def climate_period(date: Column | str) -> Column:
-    """The first year of the date's standard thirty-year climate period: 1931, 1961, 1991, 2021 and so on."""
-    return F.year(date) - F.pmod(F.year(date) - 1901, F.lit(30))
-
-
 def utc_date(instant: Column | str) -> Column:
     """The calendar day of a timestamp in UTC."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / _SECONDS_PER_DAY).cast("int"))

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 # Spark's casts alone would also take tabs around a number, and dates such as 2024-1-5.
 _INTEGER = r"\A *[+-]?[0-9]+ *\z"
 _ISO_DAY = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# A number of any length is JSON, although it is no measurement.
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxNumLen": str(2**31 - 1)}
 
 
 def tenths_to_units(text: Column) -> Column:
@@ -32,12 +33,28 @@ def location_code(location_ref: Column) -> Column:
     return F.coalesce(F.get(F.split(location_ref, ":"), 1), location_ref)
 
 
-def json_document(text: Column, data_type: str) -> Column:
-    """Parse text that is one complete JSON document of ``data_type``, with nothing after it.
+def json_object(text: Column) -> Column:
+    """Parse text that is exactly one JSON object into a map of text."""
+    return _only_value(text, in_array=False)
 
-    ``from_json`` ignores what follows the first value. So the text is parsed as a field of an envelope, whose
-    closing field is reached only if the document ends cleanly. The lambda lets one parse serve both fields.
+
+def json_objects(text: Column) -> Column:
+    """Parse text that is exactly one JSON array of objects or nulls into maps of text."""
+    return _only_value(text, in_array=True)
+
+
+def _only_value(text: Column, in_array: bool) -> Column:
+    """``from_json`` ignores what follows the first value, so the text is parsed as the first item of a list.
+
+    The list must then have just one more item, the seal that was put after the text. The seal holds the text's own
+    digest, so no text can close the list early and supply a seal itself. The lambda lets one parse serve all checks.
     """
-    envelope = F.concat(F.lit('{"document":'), text, F.lit(',"ended_cleanly":true}'))
-    parsed = F.from_json(envelope, f"document {data_type}, ended_cleanly boolean", _STRICT_JSON)
-    return F.get(F.filter(F.array(parsed), lambda outcome: outcome["ended_cleanly"]), 0)["document"]
+    digest = F.sha2(text, 256)
+    opening, closing, item = ("[", "]", "array<map<string,string>>") if in_array else ("", "", "map<string,string>")
+    sealed = F.concat(F.lit("["), text, F.lit(f',{opening}{{"seal":"'), digest, F.lit(f'"}}{closing}]'))
+
+    def is_intact(items: Column) -> Column:
+        seal = F.get(F.get(items, 1), 0) if in_array else F.get(items, 1)
+        return (F.size(items) == 2) & (seal["seal"] == digest)
+
+    return F.get(F.get(F.filter(F.array(F.from_json(sealed, f"array<{item}>", _STRICT_JSON)), is_intact), 0), 0)

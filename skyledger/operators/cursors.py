@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.parsing import iso_date, json_document
+from skyledger.functions.parsing import iso_date, json_object
 
 # A station without a cursor starts on the first day on record, and one run loads at most ten years.
 FIRST_DAY = date(1938, 1, 1)
@@ -20,7 +20,7 @@ def resolve_cursors(stations: DataFrame, cursor_files: DataFrame, today: date) -
     read, ``ahead`` if it lies after yesterday, ``backfill`` if one window cannot reach yesterday, and
     otherwise ``incremental``.
     """
-    document = json_document(F.col("body"), "map<string,string>")
+    document = json_object(F.col("body"))
     saved = cursor_files.select("station_id", F.struct(iso_date(document[CURSOR_FIELD]).alias("day")).alias("saved"))
     is_new, cursor, yesterday = F.col("saved").isNull(), F.col("saved.day"), _yesterday(today)
     status = (

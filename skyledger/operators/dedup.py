@@ -15,19 +15,17 @@ from skyledger.schemas import READING_KEY
 _LOWEST_SEQUENCE = -(2**63)
 
 
-def keep_last(rows: DataFrame, keys: Sequence[str], *sequence: str) -> DataFrame:
+def keep_last(rows: DataFrame, keys: Sequence[str], sequence: str, position: str | None = None) -> DataFrame:
     """Keep the whole row with the highest ``sequence`` of each key, even if its other columns are null.
 
-    The sequence columns are integers, compared in the order given. Null ranks lowest.
+    The sequence is an integer, and null ranks lowest. A 32-bit ``position``, never null, may break its ties.
     """
+    # With one rank of fixed width Spark aggregates in a hash table, and prunes the columns that nobody asks for.
+    rank = F.coalesce(F.col(sequence), F.lit(_LOWEST_SEQUENCE))
+    if position is not None:
+        rank = rank.cast("decimal(19, 0)") * 2**32 + F.col(position)
     payload = [name for name in rows.columns if name not in keys]
-    groups = rows.groupBy(*keys)
-    if len(sequence) > 1:
-        newest = F.max_by(F.struct(*payload), F.struct(*sequence)).alias("newest")
-        return groups.agg(newest).select(*keys, "newest.*").select(*rows.columns)
-    # Without structs Spark aggregates in a hash table, and prunes the columns that nobody asks for.
-    rank = F.coalesce(F.col(sequence[0]), F.lit(_LOWEST_SEQUENCE))
-    return groups.agg(*[F.max_by(name, rank).alias(name) for name in payload]).select(*rows.columns)
+    return rows.groupBy(*keys).agg(*[F.max_by(name, rank).alias(name) for name in payload]).select(*rows.columns)
 
 
 def dated(rows: DataFrame) -> DataFrame:
@@ -45,11 +43,6 @@ def current_readings(log: DataFrame, sequence: str = "ingest_seq") -> DataFrame:
     return dated(log).groupBy(*READING_KEY).agg(F.max_by("value", sequence).alias("value"))
 
 
-def current_values(log: DataFrame) -> DataFrame:
-    """The current readings that have a value. One corrected to null is gone; its old value does not return."""
-    return valued(current_readings(log))
-
-
 def current_days(log: DataFrame, datatypes: Sequence[str]) -> DataFrame:
     """One row per station-day with the newest value of each of ``datatypes`` in the struct ``measured``.
 

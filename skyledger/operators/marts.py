@@ -8,21 +8,24 @@ from skyledger.operators.signals import FEATURES
 from skyledger.schemas import READING_KEY
 
 CALENDAR = ["year", "month", "day", "season", "is_weekend"]
+STAGED_OBSERVATION = ("station_id", "observation_id", "date_id", "location_id", "datatype", "value", "is_extreme")
+STAGED_DATE = ("date_id", "date", *CALENDAR)
+STAGED_SIGNAL = (*READING_KEY, "value", *FEATURES)
 
 
 def stage_observations(facts: DataFrame) -> DataFrame:
     """The facts without their date, which models reach through the calendar."""
-    return facts.select("station_id", "observation_id", "date_id", "location_id", "datatype", "value", "is_extreme")
+    return facts.select(*STAGED_OBSERVATION)
 
 
 def stage_dates(dim_date: DataFrame) -> DataFrame:
     """The calendar without rows that lack a date."""
-    return dated(dim_date).select("date_id", "date", *CALENDAR)
+    return dated(dim_date).select(*STAGED_DATE)
 
 
 def stage_signals(signals: DataFrame) -> DataFrame:
     """The signals, unchanged."""
-    return signals.select(*READING_KEY, "value", *FEATURES)
+    return signals.select(*STAGED_SIGNAL)
 
 
 def join_calendar(rows: DataFrame, dates: DataFrame, key: str, how: str) -> DataFrame:
@@ -39,4 +42,4 @@ def extremes_mart(observations: DataFrame, dates: DataFrame) -> DataFrame:
 def signals_mart(signals: DataFrame, dates: DataFrame) -> DataFrame:
     """All signals with their calendar attributes. As in the other mart, ``date`` is the calendar's."""
     joined = join_calendar(signals, dates.withColumn("calendar_date", F.col("date")), "date", "left")
-    return joined.withColumn("date", F.col("calendar_date")).select(*READING_KEY, "value", *FEATURES, *CALENDAR)
+    return joined.withColumn("date", F.col("calendar_date")).select(*STAGED_SIGNAL, *CALENDAR)

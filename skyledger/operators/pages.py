@@ -7,9 +7,11 @@ A page is usable if its status is 200 and its body is a JSON array of objects. E
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.parsing import json_document, leading_date, tenths_to_units
+from skyledger.batch import Batch
+from skyledger.functions.parsing import json_objects, leading_date, tenths_to_units
 from skyledger.operators.dedup import keep_last
 from skyledger.schemas import DOCUMENTED_DATATYPES, READING_KEY
+from skyledger.session import durable
 
 # The keys of a record that say where and when; all others are measurements.
 DATE_KEY = "DATE"
@@ -20,17 +22,27 @@ WHOLE_PAGE = -1
 
 
 def distinct_pages(pages: DataFrame) -> DataFrame:
-    """Drop the copies of pages that were landed more than once."""
-    return pages.dropDuplicates(["page_id"])
+    """Drop the copies of pages that were landed more than once. Only the bodies of such pages are shuffled."""
+    repeated = Batch.of(pages.groupBy("page_id").count().where("count > 1"))
+    if not repeated.count:
+        return pages
+    single, copied = (pages.join(repeated.lookup("page_id"), "page_id", how) for how in ("left_anti", "left_semi"))
+    return single.unionByName(copied.dropDuplicates(["page_id"]))
 
 
 def with_records(pages: DataFrame) -> DataFrame:
-    """Add ``records``: the page's objects as maps of text, or null if the page is unusable."""
-    body = F.when(F.col("http_status") == HTTP_OK, F.col("body"))
-    parsed = pages.withColumn("records", json_document(body, "array<map<string,string>>"))
+    """Add ``records``, unless they are there: the page's objects as maps of text, or null if the page is unusable."""
+    if "records" in pages.columns:
+        return pages
+    parsed = pages.withColumn("records", F.when(F.col("http_status") == HTTP_OK, json_objects(F.col("body"))))
     return parsed.withColumn("records", F.when(F.forall("records", F.isnotnull), F.col("records")))
 
 
+def parse_once(pages: DataFrame) -> DataFrame:
+    """Checkpoint the pages with their ``records``, for several readers. Only unusable pages keep their body."""
+    return durable(with_records(pages).withColumn("body", F.when(F.isnull("records"), F.col("body"))))
+
+
 def record_fault(station_id: Column, date: Column) -> Column:
     """Why a record cannot be loaded, or null if it can. Unreadable measurements are no reason."""
     return F.when(station_id.isNull(), "no_station").when(date.isNull(), "bad_date")

@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.batch import Batch
 from skyledger.operators.dedup import keep_last
-from skyledger.operators.pages import distinct_pages, with_records
+from skyledger.operators.pages import distinct_pages, parse_once
 from skyledger.session import durable
 
 
@@ -17,10 +18,10 @@ class Fetches:
 
     def __init__(self, requests: DataFrame, pages: DataFrame):
         self._requests = requests.select("request_id", F.col("page_limit").cast("bigint"))
-        self._pages = pages
-        # Only the size of each page is kept, so bodies are parsed once and never shuffled.
+        self.pages = parse_once(distinct_pages(pages))
+        # Paging needs only the size of each page, so the records stay out of its shuffles.
         size = F.array_size("records").alias("size")
-        sized = with_records(pages).select("request_id", F.col("page_offset").cast("bigint"), "page_id", size)
+        sized = self.pages.select("request_id", F.col("page_offset").cast("bigint"), "page_id", size)
         newest = keep_last(sized, ["request_id", "page_offset"], "page_id").join(self._requests, "request_id")
         offset = F.col("page_offset")
         self._answers = durable(newest.where((offset >= 0) & (offset % F.col("page_limit") == 0)))
@@ -36,14 +37,14 @@ class Fetches:
         return self._stops.join(totals, "request_id", "left").fillna(0, ["record_count"])
 
     def delivered_pages(self) -> DataFrame:
-        """The pages that make up the complete fetches, each once."""
-        delivered = self._delivered().select("page_id")
-        return distinct_pages(self._pages).join(delivered, "page_id", "left_semi")
+        """The parsed pages that make up the complete fetches, each once."""
+        others = Batch.of(self.pages.select("page_id").join(self._delivered(), "page_id", "left_anti"))
+        return self.pages.join(others.lookup("page_id"), "page_id", "left_anti")
 
     def delivered_records(self) -> DataFrame:
         """The raw records of the complete fetches, each with its request, page and position."""
         records = F.posexplode_outer("records").alias("position", "record")
-        entries = with_records(self.delivered_pages()).select("request_id", "page_id", "page_offset", records)
+        entries = self.delivered_pages().select("request_id", "page_id", "page_offset", records)
         return entries.where(F.col("position").isNotNull())
 
     def _find_stops(self) -> DataFrame:

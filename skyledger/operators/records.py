@@ -5,11 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger import session
+from skyledger.batch import Batch
 from skyledger.functions.parsing import leading_date, tenths_to_units
 from skyledger.operators.pages import record_fault
 from skyledger.operators.selection import within_windows
 from skyledger.schemas import DOCUMENTED_DATATYPES, READING_KEY
-from skyledger.session import is_small
 
 
 def unpivot(records: DataFrame, datatypes: Sequence[str] = DOCUMENTED_DATATYPES) -> DataFrame:
@@ -36,15 +37,15 @@ def newest_record_readings(records: DataFrame, datatypes: Sequence[str] = DOCUME
     return days.select("station_id", "date", F.inline_outer("cells")).where("filled").drop("filled")
 
 
-def windowed_record_readings(records: DataFrame, windows: DataFrame) -> DataFrame:
+def windowed_record_readings(records: DataFrame, windows: Batch) -> DataFrame:
     """The newest readings that lie in each station's load window.
 
     Few enough windows are broadcast, and discard the other records where they are read. Otherwise the records
     are merged first, so that a station-day issued very often does not skew the join.
     """
-    if is_small(windows):
-        return newest_record_readings(within_windows(_with_date(records), F.broadcast(windows)))
-    return within_windows(newest_record_readings(records), windows)
+    if windows.count <= session.MAX_BROADCAST_ROWS:
+        return newest_record_readings(within_windows(_with_date(records), F.broadcast(windows.rows)))
+    return within_windows(newest_record_readings(records), windows.rows)
 
 
 def rejected_records(records: DataFrame) -> DataFrame:

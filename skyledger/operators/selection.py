@@ -5,9 +5,12 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger import session
+from skyledger.batch import Batch
+from skyledger.operators.dedup import current_readings
 from skyledger.schemas import READING_KEY
 
-_BLOCK_DAYS = 32
+_STATION_YEAR = ["station_id", "year"]
 
 
 def between_dates(readings: DataFrame, start: date | None = None, end: date | None = None) -> DataFrame:
@@ -30,35 +33,39 @@ def station_spans(readings: DataFrame) -> DataFrame:
     return readings.groupBy("station_id").agg(F.min("date").alias("first_date"), F.max("date").alias("last_date"))
 
 
-def requested_readings(requests: DataFrame, readings: DataFrame, spans: DataFrame) -> DataFrame:
-    """One row per request and reading that it covers, given the ``station_spans`` of the readings.
+def requested_readings(requests: DataFrame, log: DataFrame) -> DataFrame:
+    """One row per request and current reading of the ``log`` that it covers.
 
-    Joining on the station alone would test every reading of a busy station against every request for it.
-    So both sides are also keyed by blocks of days, after each range is clipped to its station's span.
+    Joining on the station alone would test every reading of a busy station against every request for it. So the
+    requests are cut at the turn of each year, and both sides are also keyed by the year.
     """
-    asked = requests.select(
+    asked = requests.where(F.col("start_date") <= F.col("end_date")).select(
         "request_id",
         F.explode(F.array_distinct("station_ids")).alias("station_id"),
         F.transform(F.split("data_types", ","), lambda entry: F.trim(entry)).alias("datatypes"),
         "start_date",
         "end_date",
     )
-    clipped = asked.join(spans, "station_id").withColumns(
-        {"start_date": F.greatest("start_date", "first_date"), "end_date": F.least("end_date", "last_date")}
-    )
-    overlaps = F.col("first_date").isNotNull() & (F.col("start_date") <= F.col("end_date"))
-    blocks = F.when(overlaps, F.sequence(_block("start_date"), _block("end_date")))
+    by_year = asked.withColumn("year", F.explode(F.sequence(F.year("start_date"), F.year("end_date"))))
+    readings = current_readings(_near(log, by_year)).withColumn("year", F.year("date"))
     wanted = F.col("datatypes").isNull() | F.array_contains("datatypes", F.col("datatype"))
-    return (
-        readings.withColumn("block", _block("date"))
-        .join(clipped.withColumn("block", F.explode(blocks)), ["station_id", "block"])
-        .where(_in_range() & wanted)
-        .select("request_id", *READING_KEY, "value")
-    )
+    return readings.join(by_year, _STATION_YEAR).where(_in_range() & wanted).select("request_id", *READING_KEY, "value")
 
 
-def _block(date_column: str) -> Column:
-    return F.floor(F.unix_date(date_column) / _BLOCK_DAYS)
+def _near(log: DataFrame, asked: DataFrame) -> DataFrame:
+    """Cut the log down where it is read, before it is shuffled to find the newest deliveries.
+
+    The overall bounds of the stations and dates reach the scan. The range asked for in each station and year then
+    thins out the rest, if these ranges are few enough to be broadcast.
+    """
+    ends = F.min("start_date").alias("start_date"), F.max("end_date").alias("end_date")
+    ranges = Batch.of(asked.groupBy(*_STATION_YEAR).agg(*ends))
+    lowest, highest, *days = ranges.rows.agg(F.min("station_id"), F.max("station_id"), *map(F.unix_date, ends)).first()
+    first, last = (F.date_from_unix_date(F.lit(day)) for day in days)
+    bounded = log.where(F.col("station_id").between(lowest, highest) & F.col("date").between(first, last))
+    if ranges.count > session.MAX_BROADCAST_ROWS:
+        return bounded
+    return bounded.withColumn("year", F.year("date")).join(F.broadcast(ranges.rows), _STATION_YEAR).where(_in_range())
 
 
 def _in_range() -> Column:

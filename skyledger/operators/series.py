@@ -1,6 +1,6 @@
 """The shape of each series: its extent, its gaps and its records."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.numbers import six_decimals
@@ -21,16 +21,19 @@ def inventory(readings: DataFrame) -> DataFrame:
     )
 
 
-def station_totals(readings: DataFrame, prefix: str) -> DataFrame:
-    """Per station: its readings as ``<prefix>_rows`` and its distinct dates as ``<prefix>_days``.
+def station_totals(readings: DataFrame, **kinds: Column) -> DataFrame:
+    """Per station and named condition: its readings as ``<name>_rows``, and their dates as ``<name>_days``.
 
     Days are gathered as bits of a word, which shuffles 64 times fewer rows than a distinct count would.
     """
     day_bit = F.expr("shiftleft(1L, unix_date(date) & 63)")
-    words = readings.groupBy("station_id", F.shiftright(F.unix_date("date"), 6))
-    words = words.agg(F.count("*").alias("rows"), F.bit_or(day_bit).alias("days"))
+    words = readings.groupBy("station_id", F.shiftright(F.unix_date("date"), 6)).agg(
+        *[F.count_if(holds).alias(f"{name}_rows") for name, holds in kinds.items()],
+        *[F.bit_or(F.when(holds, day_bit).otherwise(0)).alias(f"{name}_days") for name, holds in kinds.items()],
+    )
     return words.groupBy("station_id").agg(
-        F.sum("rows").alias(f"{prefix}_rows"), F.sum(F.bit_count("days")).alias(f"{prefix}_days")
+        *[F.sum(f"{name}_rows").alias(f"{name}_rows") for name in kinds],
+        *[F.sum(F.bit_count(f"{name}_days")).alias(f"{name}_days") for name in kinds],
     )
 
 

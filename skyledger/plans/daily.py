@@ -8,18 +8,18 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
-from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.batch import Batch
 from skyledger.operators.cursors import advanced_cursors, days_behind, next_windows, resolve_cursors
-from skyledger.operators.series import station_totals
+from skyledger.operators.dedup import overlay
 from skyledger.operators.star import Network
 from skyledger.plans.feeds import Feed
-from skyledger.plans.loading import Progress, log_written, merge_derived, merge_raw, merge_readings
+from skyledger.plans.loading import CsvCopy, Progress, log_written, merge_derived, merge_raw, merge_tables
+from skyledger.plans.run_log import record_run
 from skyledger.rules import DEFAULT_RULES, Rules
-from skyledger.session import counted, durable
 from skyledger.sinks.lake import RAW, Lake
 
 logger = logging.getLogger(__name__)
@@ -43,13 +43,23 @@ def run_daily(
     today: date,
     rules: Rules = DEFAULT_RULES,
     on_written: Progress = log_written,
+    before_commit: Callable[[], None] = lambda: None,
 ) -> RunReport:
-    """Load the next window of every station whose cursor is readable and not after yesterday."""
+    """Load the next window of every station whose cursor is readable and not after yesterday.
+
+    The readings are merged into the six Parquet tables and added to their CSV copies. ``on_written`` is called after
+    each Parquet table, and ``before_commit`` just before the cursors are saved, even if there was nothing to load.
+    """
+
+    def merge(batch: Batch, windows: Batch) -> None:
+        if batch.count:
+            copy = CsvCopy(f"{today}-{windows.digest()}", by_station=True)
+            merge_tables(lake, batch, network, rules, copy, on_written)
+
     _derive_backlog(lake, network, rules, on_written)
     cursors = _saved_cursors(lake, network, today)
-    _warn_of_unreadable(cursors)
-    merge = partial(merge_readings, lake, network=network, rules=rules, on_written=on_written)
-    return _run(lake, feed, cursors, next_windows(cursors, today), merge)
+    _note_unreadable(lake, cursors)
+    return _run(lake, feed, cursors, Batch.of(next_windows(cursors.rows, today)), merge, before_commit)
 
 
 def backfill(
@@ -63,72 +73,76 @@ def backfill(
     """Repeat the run for each station until one of its runs has ended yesterday.
 
     Each run starts from the saved cursors, so a backfill that was stopped resumes where it was. A run merges its
-    window into the raw table. The five tables that derive from it are brought up to date once, at the end, since
-    every window could rescale the signals of those before. The lake notes beforehand that this is owed, so after
-    a stop the next backfill or daily run makes up for it.
+    window into the raw table. The five tables that derive from it, and the CSV copies, are brought up to date once,
+    at the end, since every window could rescale the signals of those before. The lake notes beforehand that this is
+    owed, so after a stop the next backfill or daily run makes up for it.
     """
     cursors = _saved_cursors(lake, network, today)
-    _warn_of_unreadable(cursors)
+    _note_unreadable(lake, cursors)
     caught_up = lake.run_log.read().select("station_id", F.col("end_date").alias("cursor_date"))
-    due = cursors.join(caught_up.where(days_behind(today) == 0), caught_up.columns, "left_anti")
-    windows = durable(next_windows(due, today))
-    lake.backlog.insert_new(windows)
-    merge = partial(merge_raw, lake, on_written=on_written)
+    due = cursors.rows.join(caught_up.where(days_behind(today) == 0), caught_up.columns, "left_anti")
+    windows = Batch.of(next_windows(due, today))
+    lake.backlog.insert_new(windows.rows)
     reports = []
-    while not windows.isEmpty():
-        reports.append(_run(lake, feed, cursors, windows, merge))
+    while windows.count:
+        reports.append(_run(lake, feed, cursors, windows, lambda batch, _: merge_raw(lake, batch, on_written)))
         if not reports[-1].advanced_stations:
             logger.error("giving up on %d stations that the feed does not serve", reports[-1].failed_stations)
             break
         cursors = _saved_cursors(lake, network, today)
-        windows = next_windows(cursors.where(days_behind(today) > 0), today)
+        windows = Batch.of(next_windows(cursors.rows.where(days_behind(today) > 0), today))
     _derive_backlog(lake, network, rules, on_written)
     return reports
 
 
-def numbered_runs(lake: Lake) -> DataFrame:
-    """The run log, with ``run_no`` counting each station's runs from 1."""
-    in_order = Window.partitionBy("station_id").orderBy("start_date", "end_date")
-    return lake.run_log.read().withColumn("run_no", F.row_number().over(in_order))
-
+def _saved_cursors(lake: Lake, network: Network, today: date) -> Batch:
+    return Batch.of(
+        resolve_cursors(network.stations, lake.cursors.read(), today), unreadable=F.col("status") == "corrupt"
+    )
 
-def _saved_cursors(lake: Lake, network: Network, today: date) -> DataFrame:
-    return durable(resolve_cursors(network.stations, lake.cursors.read(), today))
 
+def _unreadable(cursors: Batch) -> DataFrame:
+    return cursors.rows.where(F.col("status") == "corrupt").select("station_id")
 
-def _unreadable(cursors: DataFrame) -> DataFrame:
-    return cursors.where(F.col("status") == "corrupt").select("station_id")
 
-
-def _warn_of_unreadable(cursors: DataFrame) -> None:
-    if count := _unreadable(cursors).count():
-        logger.warning("leaving %d stations untouched because their cursor cannot be read", count)
+def _note_unreadable(lake: Lake, cursors: Batch) -> None:
+    if count := cursors.tallies["unreadable"]:
+        lake.unreadable_cursors.replace(_unreadable(cursors))
+        logger.warning(
+            "leaving %d stations untouched; they are listed in %s", count, lake.unreadable_cursors.folder.path
+        )
+    else:
+        lake.unreadable_cursors.clear()
 
 
 def _run(
-    lake: Lake, feed: Feed, cursors: DataFrame, windows: DataFrame, merge: Callable[[DataFrame], None]
+    lake: Lake,
+    feed: Feed,
+    cursors: Batch,
+    windows: Batch,
+    merge: Callable[[Batch, Batch], None],
+    before_commit: Callable[[], None] = lambda: None,
 ) -> RunReport:
     delivery = feed.deliver(lake, windows)
-    with counted(delivery.readings) as (batch, loaded_rows):
-        merge(batch)
-        lake.run_log.replace_keys(delivery.windows, _log_entries(delivery.windows, batch, lake.read(RAW)))
-    lake.cursors.upsert(advanced_cursors(delivery.windows))
-    advanced = delivery.windows.count()
-    logger.info("loaded %d readings and advanced %d cursors", loaded_rows, advanced)
-    return RunReport(advanced, delivery.failed_windows, loaded_rows, delivery.rejected_rows, _unreadable(cursors))
-
-
-def _log_entries(windows: DataFrame, batch: DataFrame, stored: DataFrame) -> DataFrame:
-    entries = windows.join(station_totals(batch, "loaded"), "station_id", "left")
-    return entries.join(station_totals(stored, "stored"), "station_id", "left").fillna(0)
+    batch, served = Batch.of(delivery.readings), delivery.windows
+    merge(batch, served)
+    record_run(lake, served, batch)
+    before_commit()
+    # A run advances nearly every cursor, so there are no files to spare.
+    lake.cursors.replace(
+        overlay(lake.cursors.read(), advanced_cursors(served.rows), ["station_id"], served.lookup("*"))
+    )
+    logger.info("loaded %d readings and advanced %d cursors", batch.count, served.count)
+    return RunReport(
+        served.count, windows.count - served.count, batch.count, delivery.rejected_rows, _unreadable(cursors)
+    )
 
 
 def _derive_backlog(lake: Lake, network: Network, rules: Rules, on_written: Progress) -> None:
     if not lake.backlog.exists():
         return
-    starts = lake.backlog.read().groupBy("station_id").agg(F.min("start_date").alias("start_date"))
-    since_start = lake.read(RAW).join(starts, "station_id").where(F.col("date") >= F.col("start_date"))
-    with counted(since_start.drop("start_date")) as (owed, count):
-        if count:
-            merge_derived(lake, owed, network, rules, on_written)
+    starts = Batch.of(lake.backlog.read().groupBy("station_id").agg(F.min("start_date").alias("since")))
+    owed = Batch.of(lake.table(RAW).since(starts).drop("since"))
+    if owed.count:
+        merge_derived(lake, owed, network, rules, CsvCopy(starts.digest(), by_station=True), on_written)
     lake.backlog.clear()

@@ -6,6 +6,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.batch import Batch
 from skyledger.operators.pages import newest_page_readings, rejects, split_pages
 from skyledger.operators.paging import Fetches
 from skyledger.operators.records import newest_record_readings, rejected_records, windowed_record_readings
@@ -19,18 +20,17 @@ from skyledger.sources.service import PAGE_SIZE, Pacing, Service, land_pages, re
 
 @dataclass(frozen=True)
 class Delivery:
-    """The ``windows`` that a feed served in full, their ``readings`` (one per key), and what went wrong."""
+    """The ``windows`` that a feed served in full, their ``readings`` (one per key), and the input it set aside."""
 
-    windows: DataFrame
+    windows: Batch
     readings: DataFrame
     rejected_rows: int
-    failed_windows: int = 0
 
 
 class Feed(Protocol):
     """A source of readings for given stations and date windows."""
 
-    def deliver(self, lake: Lake, windows: DataFrame) -> Delivery:
+    def deliver(self, lake: Lake, windows: Batch) -> Delivery:
         """Serve ``windows``, putting input that cannot be loaded into the lake's quarantine."""
 
 
@@ -46,13 +46,13 @@ class RecordFeed:
         self._parsed = durable(newest_record_readings(records)) if many_runs else None
         self._rejected: dict[str, int] = {}
 
-    def deliver(self, lake: Lake, windows: DataFrame) -> Delivery:
+    def deliver(self, lake: Lake, windows: Batch) -> Delivery:
         if lake.root not in self._rejected:
             self._rejected[lake.root] = set_aside(lake.rejected_records, rejected_records(self._records))
         if self._parsed is None:
             readings = windowed_record_readings(self._records, windows)
         else:
-            readings = within_windows(self._parsed, windows)
+            readings = within_windows(self._parsed, windows.lookup("*"))
         return Delivery(windows, readings, self._rejected[lake.root])
 
 
@@ -65,12 +65,12 @@ class ServiceFeed:
     data_types: str | None = None
     page_size: int = PAGE_SIZE
 
-    def deliver(self, lake: Lake, windows: DataFrame) -> Delivery:
-        requests = requests_for(windows, self.data_types, self.page_size)
+    def deliver(self, lake: Lake, windows: Batch) -> Delivery:
+        requests = requests_for(windows.rows, self.data_types, self.page_size)
         pages = land_pages(requests, self.service, scratch_folder(lake.spark, "landing"), self.pacing)
         fetches = Fetches(requests, pages)
         complete = requests.join(fetches.outcomes().where(F.col("status") == "complete"), "request_id", "left_semi")
-        served = durable(complete.select(F.explode("station_ids").alias("station_id"), "start_date", "end_date"))
+        served = Batch.of(complete.select(F.explode("station_ids").alias("station_id"), "start_date", "end_date"))
         readings = newest_page_readings(split_pages(fetches.delivered_pages())).select(*READING_KEY, "value")
-        rejected = set_aside(lake.rejected_pages, rejects(split_pages(pages)))
-        return Delivery(served, within_windows(readings, served), rejected, windows.count() - served.count())
+        rejected = set_aside(lake.rejected_pages, rejects(split_pages(fetches.pages)))
+        return Delivery(served, within_windows(readings, served.lookup("*")), rejected)

@@ -5,8 +5,9 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.batch import Batch
 from skyledger.operators.dedup import dated, keep_last
-from skyledger.session import counted, run_together
+from skyledger.session import run_together
 from skyledger.sinks.keyed import KeyedTable
 
 logger = logging.getLogger(__name__)
@@ -14,11 +15,11 @@ logger = logging.getLogger(__name__)
 
 def set_aside(quarantine: KeyedTable, rejects: DataFrame) -> int:
     """Keep ``rejects``, one per key, in a quarantine table and return their number. A rerun adds nothing."""
-    with counted(rejects) as (rows, count):
-        if count:
-            quarantine.upsert(rows)
-            logger.warning("set aside %d rows in %s", count, quarantine.folder.path)
-    return count
+    batch = Batch.of(rejects)
+    if batch.count:
+        quarantine.upsert(batch)
+        logger.warning("set aside %d rows in %s", batch.count, quarantine.folder.path)
+    return batch.count
 
 
 def set_aside_undated(quarantine: KeyedTable, rows: DataFrame) -> int:
@@ -31,7 +32,7 @@ def compact_log(log: DataFrame, table: KeyedTable, quarantine: KeyedTable, seque
     _, undated = run_together(
         table.spark,
         [
-            lambda: table.replace(keep_last(dated(log), table.keys, sequence)),
+            lambda: table.replace(keep_last(dated(log), table.keys, sequence), log.count()),
             lambda: set_aside_undated(quarantine, log),
         ],
     )
@@ -44,8 +45,7 @@ def merge_batch(table: KeyedTable, batch: DataFrame, sequence: str) -> int:
     Within the batch the highest ``sequence`` wins, and the batch always wins over the table. Rows that lack a
     part of their key are ignored.
     """
-    newest = keep_last(batch.dropna(subset=table.keys), table.keys, sequence).drop(sequence)
-    with counted(newest) as (rows, merged):
-        table.upsert(rows)
-    logger.info("merged %d keys into %s", merged, table.folder.path)
-    return merged
+    newest = Batch.of(keep_last(batch.dropna(subset=table.keys), table.keys, sequence).drop(sequence))
+    table.upsert(newest)
+    logger.info("merged %d keys into %s", newest.count, table.folder.path)
+    return newest.count

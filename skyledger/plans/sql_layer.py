@@ -11,8 +11,9 @@ from skyledger.operators import marts
 from skyledger.operators.events import detect_table_events
 from skyledger.operators.quality import ColumnTest, not_null, run_column_tests, stack
 from skyledger.operators.sheet import review_lines, sheet_rules
+from skyledger.plans.dictionary import COLUMN_DESCRIPTIONS, MARTS, STAGING_MODELS
 from skyledger.session import durable, run_together
-from skyledger.sinks.catalog import write_table
+from skyledger.sinks.catalog import describe, write_table
 from skyledger.sinks.lake import DATES, FACTS, SIGNALS, Lake
 from skyledger.sources.sheet import read_threshold_sheet, standard_sheet
 
@@ -61,16 +62,29 @@ def create_staging_views(
         marts.stage_signals(signals).createOrReplaceTempView("stg_weather_signals")
 
 
+def stage_lake(lake: Lake) -> None:
+    """Register the fact, date and signal tables, and put the described staging views on them. Both follow loads."""
+    for spec in (FACTS, DATES, SIGNALS):
+        lake.register(spec)
+    for name, model in STAGING_MODELS.items():
+        described = ", ".join(f"{column} COMMENT {COLUMN_DESCRIPTIONS[column]!r}" for column in model.columns)
+        lake.spark.catalog.dropTempView(name)
+        lake.spark.sql(
+            f"CREATE OR REPLACE VIEW {name} ({described}) COMMENT {model.description!r} "
+            f"AS SELECT {', '.join(model.columns)} FROM {model.built_from[0]} WHERE {model.condition}"
+        )
+
+
 def build_extremes_mart(spark: SparkSession, folder: str) -> DataFrame:
     """Replace the table ``mart_extreme_weather`` from the staging views."""
     mart = marts.extremes_mart(spark.table("stg_observations"), spark.table("stg_date"))
-    return write_table(mart, "mart_extreme_weather", folder)
+    return _write_mart(mart, "mart_extreme_weather", folder)
 
 
 def build_signals_mart(spark: SparkSession, folder: str) -> DataFrame:
     """Replace the table ``mart_weather_signals`` from the staging views."""
     mart = marts.signals_mart(spark.table("stg_weather_signals"), spark.table("stg_date"))
-    return write_table(mart, "mart_weather_signals", folder)
+    return _write_mart(mart, "mart_weather_signals", folder)
 
 
 def build_sheet_mart(values: DataFrame, sheet: DataFrame, folder: str) -> DataFrame:
@@ -90,7 +104,7 @@ def build_models(lake: Lake, sheet_path: str | None = None) -> None:
     """Build every model over the lake's stored tables: first the views, then the tables, under ``marts``."""
     spark, folder = lake.spark, f"{lake.root}/marts"
     sheet = read_threshold_sheet(spark, sheet_path) if sheet_path else standard_sheet(spark)
-    create_staging_views(lake.read(DATES), lake.read(FACTS), lake.read(SIGNALS))
+    stage_lake(lake)
     run_together(
         spark,
         [
@@ -109,6 +123,32 @@ def model_counts(spark: SparkSession) -> DataFrame:
     )
 
 
+def data_dictionary(spark: SparkSession) -> DataFrame:
+    """One row per column of the built staging views and marts, with its lineage, its rows and its nulls.
+
+    Names, types and descriptions are read back from the catalog, so this shows what users of SQL see.
+    """
+
+    def columns_of(name: str, built_from: tuple[str, ...]) -> DataFrame:
+        entry = describe(spark, name)
+        columns = [
+            F.struct(
+                F.lit(name).alias("model"),
+                F.lit(column["name"]).alias("column_name"),
+                F.lit(column["type"]["name"]).alias("data_type"),
+                F.lit(sorted(built_from)).alias("built_from"),
+                F.count("*").alias("row_count"),
+                F.count_if(F.isnull(column["name"])).alias("null_count"),
+                F.lit(entry["comment"]).alias("model_description"),
+                F.lit(column["comment"]).alias("column_description"),
+            )
+            for column in entry["columns"]
+        ]
+        return spark.table(name).agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+
+    return stack(columns_of(name, model.built_from) for name, model in (STAGING_MODELS | MARTS).items())
+
+
 def check_staging(spark: SparkSession, tests: dict[str, list[ColumnTest]] = STAGING_TESTS) -> StagingReport:
     """Run the declared tests on the staging views. A failure is reported, and all tests still run."""
     results = durable(stack(run_column_tests(model, spark.table(model), tests[model]) for model in tests))
@@ -116,3 +156,10 @@ def check_staging(spark: SparkSession, tests: dict[str, list[ColumnTest]] = STAG
     if errors:
         logger.error("the staging tests failed: %d of them found errors", errors)
     return StagingReport(results, failed=errors > 0)
+
+
+def _write_mart(mart: DataFrame, name: str, folder: str) -> DataFrame:
+    described = [
+        F.col(column).alias(column, metadata={"comment": COLUMN_DESCRIPTIONS[column]}) for column in mart.columns
+    ]
+    return write_table(mart.select(*described), name, folder, MARTS[name].description)

@@ -4,90 +4,91 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.operators import climate, days, episodes, neighbours, series
 from skyledger.operators.dedup import current_days
-from skyledger.queries.inputs import read_network, stored_events, stored_readings, stored_values
+from skyledger.queries.inputs import Inputs, input_table, read_network, stored_events, stored_readings, stored_values
+from skyledger.rules import DEFAULT_RULES, Rules
 from skyledger.schemas import DOCUMENTED_DATATYPES
-from skyledger.sources.tables import read_table
 
 
-def series_range(spark: SparkSession, data_dir: str) -> DataFrame:
+def series_range(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """An inventory of every series: its period of record, its size and the range of its values."""
-    return series.inventory(stored_readings(spark, data_dir))
+    return series.inventory(stored_readings(spark, inputs))
 
 
-def group_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def group_series(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each series packed into one row, for tools that work on whole series."""
-    return series.pack_series(stored_readings(spark, data_dir))
+    return series.pack_series(stored_readings(spark, inputs))
 
 
-def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def series_gaps(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The missing stretches in each series, as ranges to fetch again."""
-    return series.find_gaps(stored_values(spark, data_dir))
+    return series.find_gaps(stored_values(spark, inputs))
 
 
-def fill_short_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def fill_short_gaps(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The temperature series with gaps of up to three days bridged by a straight line."""
-    return series.interpolate_gaps(_temperatures(spark, data_dir))
+    return series.interpolate_gaps(_temperatures(spark, inputs))
 
 
-def record_breaking_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def record_breaking_days(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Every day on which a series broke its own all-time record."""
-    return series.broken_records(stored_values(spark, data_dir))
+    return series.broken_records(stored_values(spark, inputs))
 
 
-def extreme_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+def extreme_spells(spark: SparkSession, inputs: Inputs, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Heat waves, cold snaps and snow spells, each with its length and its peak."""
-    return episodes.find_spells(stored_values(spark, data_dir))
+    return episodes.find_spells(stored_values(spark, inputs), rules)
 
 
-def state_outbreaks(spark: SparkSession, data_dir: str) -> DataFrame:
+def state_outbreaks(spark: SparkSession, inputs: Inputs, rules: Rules | None = None) -> DataFrame:
     """The extreme days of a state's stations merged into outbreaks, with their duration and reach."""
-    return episodes.find_outbreaks(stored_events(spark, data_dir), read_network(spark, data_dir))
+    return episodes.find_outbreaks(stored_events(spark, inputs, rules), read_network(spark, inputs))
 
 
-def compound_extreme_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def compound_extreme_days(spark: SparkSession, inputs: Inputs, rules: Rules | None = None) -> DataFrame:
     """Station-days that are extreme in several ways at once, such as deep cold with heavy snow."""
-    return episodes.compound_days(stored_events(spark, data_dir))
+    return episodes.compound_days(stored_events(spark, inputs, rules))
 
 
-def weather_before_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
+def weather_before_extremes(spark: SparkSession, inputs: Inputs, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The week before each extreme event, and how long ago the station last had one of its kind."""
-    return days.event_context(current_days(read_table(spark, data_dir, "readings"), days.context_datatypes()))
+    log = input_table(spark, inputs, "readings")
+    return days.event_context(current_days(log, days.context_datatypes(rules)), rules)
 
 
-def daily_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_feature_table(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """One row per station-day, with features over seven calendar days that respect gaps."""
-    return days.weekly_features(current_days(read_table(spark, data_dir, "readings"), DOCUMENTED_DATATYPES))
+    return days.weekly_features(current_days(input_table(spark, inputs, "readings"), DOCUMENTED_DATATYPES))
 
 
-def monthly_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_summaries(spark: SparkSession, inputs: Inputs, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One summary per station, datatype and month."""
-    return climate.summarise_months(stored_values(spark, data_dir))
+    return climate.summarise_months(stored_values(spark, inputs), rules)
 
 
-def winter_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+def winter_summaries(spark: SparkSession, inputs: Inputs, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each station's winters across the turn of the year, ranked by extreme cold."""
-    return climate.summarise_winters(stored_values(spark, data_dir))
+    return climate.summarise_winters(stored_values(spark, inputs), rules)
 
 
-def daily_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_anomalies(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each temperature as a departure from its station's normal for that calendar month."""
-    return climate.anomalies(_temperatures(spark, data_dir))
+    return climate.anomalies(_temperatures(spark, inputs))
 
 
-def percentile_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+def percentile_thresholds(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each series' own threshold at its 99th percentile, since one set of rules does not suit every climate."""
-    return climate.own_thresholds(stored_values(spark, data_dir))
+    return climate.own_thresholds(stored_values(spark, inputs))
 
 
-def neighbour_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+def neighbour_agreement(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """How well the temperatures of each two stations at a site agree."""
-    return neighbours.compare_pairs(_temperatures(spark, data_dir), read_table(spark, data_dir, "stations"))
+    return neighbours.compare_pairs(_temperatures(spark, inputs), input_table(spark, inputs, "stations"))
 
 
-def site_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+def site_agreement(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """How well each station's temperatures agree with the rest of its site, for sites of any size."""
-    return neighbours.compare_with_site(_temperatures(spark, data_dir), read_table(spark, data_dir, "stations"))
+    return neighbours.compare_with_site(_temperatures(spark, inputs), input_table(spark, inputs, "stations"))
 
 
-def _temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
-    return climate.temperatures(stored_values(spark, data_dir))
+def _temperatures(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    return climate.temperatures(stored_values(spark, inputs))

@@ -9,71 +9,73 @@ from skyledger.models import breaks, clusters, forecasts, network_index, return_
 from skyledger.operators import sketches
 from skyledger.operators.climate import complete_years, plausible_temperatures
 from skyledger.plans.coverage import CoverageStore
-from skyledger.queries.inputs import stored_values
+from skyledger.queries.inputs import Inputs, input_table, stored_values
+from skyledger.rules import DEFAULT_RULES, Rules
 from skyledger.session import scratch_folder
-from skyledger.sources.tables import read_table
 
 TRAINING_CUTOFF = date(2015, 1, 1)
 
 
-def approx_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_value_quantiles(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Estimate the median and tails of each datatype per decade, to see where the thresholds sit."""
-    return sketches.decade_quantiles(stored_values(spark, data_dir))
+    return sketches.decade_quantiles(stored_values(spark, inputs))
 
 
-def approx_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_coverage(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Estimate the stations and station-days that the log covers per year and decade, from stored summaries."""
     store = CoverageStore(spark, f"{scratch_folder(spark, 'tables')}/coverage")
-    store.extend(read_table(spark, data_dir, "readings"))
+    store.extend(input_table(spark, inputs, "readings"))
     return store.estimates()
 
 
-def approx_busiest_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_busiest_stations(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Spot the stations that flood the log through repeated fetching."""
-    return sketches.busiest_stations(read_table(spark, data_dir, "readings"))
+    return sketches.busiest_stations(input_table(spark, inputs, "readings"))
 
 
-def temperature_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+def temperature_trends(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each station's long-term warming or cooling, from its annual mean temperatures."""
-    return trends.linear_trends(complete_years(_temperatures(spark, data_dir)))
+    return trends.linear_trends(complete_years(_temperatures(spark, inputs)))
 
 
-def seasonal_cycle_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def seasonal_cycle_fit(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """A smooth annual temperature cycle for every station, as a baseline for what is normal on any day."""
-    return trends.seasonal_cycles(_temperatures(spark, data_dir))
+    return trends.seasonal_cycles(_temperatures(spark, inputs))
 
 
-def network_temperature_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def network_temperature_index(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """A yearly temperature index for the network that is not distorted by stations opening and closing."""
-    return network_index.year_effects(complete_years(_temperatures(spark, data_dir)))
+    return network_index.year_effects(complete_years(_temperatures(spark, inputs)))
 
 
-def rainfall_return_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+def rainfall_return_levels(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each station's 10-year and 100-year daily rainfall, estimated from its annual maxima."""
-    rainfall = stored_values(spark, data_dir).where((F.col("datatype") == "PRCP") & (F.col("value") >= 0))
+    rainfall = stored_values(spark, inputs).where((F.col("datatype") == "PRCP") & (F.col("value") >= 0))
     return return_levels.gumbel_levels(complete_years(rainfall))
 
 
-def next_day_extreme_model(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
+def next_day_extreme_model(
+    spark: SparkSession, inputs: Inputs, cutoff: date = TRAINING_CUTOFF, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Learn before the cutoff how likely a series is to be extreme tomorrow, and score every day from it on."""
-    return forecasts.forecast_extremes(stored_values(spark, data_dir), cutoff)
+    return forecasts.forecast_extremes(stored_values(spark, inputs), cutoff, rules)
 
 
-def next_day_tmax_forecast(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
+def next_day_tmax_forecast(spark: SparkSession, inputs: Inputs, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
     """Learn before the cutoff to forecast tomorrow's maximum temperature, and forecast every day from it on."""
-    maxima = _temperatures(spark, data_dir).where(F.col("datatype") == "TMAX")
+    maxima = _temperatures(spark, inputs).where(F.col("datatype") == "TMAX")
     return forecasts.forecast_values(maxima, cutoff).drop("datatype")
 
 
-def climate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def climate_clusters(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Group stations with similar temperature climates, so that each group can share a set of thresholds."""
-    return clusters.cluster_profiles(clusters.temperature_profiles(_temperatures(spark, data_dir)))
+    return clusters.cluster_profiles(clusters.temperature_profiles(_temperatures(spark, inputs)))
 
 
-def station_break_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+def station_break_detection(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Find where a station's temperature level shifts against its neighbours, and adjust its trend."""
-    return breaks.detect_breaks(_temperatures(spark, data_dir), read_table(spark, data_dir, "stations"))
+    return breaks.detect_breaks(_temperatures(spark, inputs), input_table(spark, inputs, "stations"))
 
 
-def _temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
-    return plausible_temperatures(stored_values(spark, data_dir))
+def _temperatures(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    return plausible_temperatures(stored_values(spark, inputs))

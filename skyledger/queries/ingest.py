@@ -1,14 +1,16 @@
 """From the service's raw answers to typed readings."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skyledger.operators import pages, records, selection
 from skyledger.operators.paging import Fetches
+from skyledger.operators.refetch import owed_windows
 from skyledger.plans.merging import set_aside
-from skyledger.queries.inputs import stored_readings
-from skyledger.session import scratch_folder
+from skyledger.session import durable, scratch_folder
 from skyledger.sinks.exports import write_snapshot
 from skyledger.sinks.lake import Lake
+from skyledger.sources.service import requests_for
 from skyledger.sources.tables import read_table
 
 
@@ -22,11 +24,18 @@ def paged_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
     return fetches.outcomes()
 
 
+def refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fewest date windows that cover what broken fetches still owe. They are also stored as requests to send."""
+    requests = read_table(spark, data_dir, "fetch_requests")
+    owed = durable(owed_windows(requests, Fetches(requests, read_table(spark, data_dir, "api_pages")).outcomes()))
+    write_snapshot(requests_for(owed, F.col("data_types")), f"{scratch_folder(spark, 'plan')}/fetch_requests.parquet")
+    return owed
+
+
 def bounded_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract from the history the stations, datatypes and dates that each request asks for."""
-    spans = selection.station_spans(read_table(spark, data_dir, "readings"))
     requests = read_table(spark, data_dir, "fetch_requests")
-    return selection.requested_readings(requests, stored_readings(spark, data_dir), spans)
+    return selection.requested_readings(requests, read_table(spark, data_dir, "readings"))
 
 
 def parse_pages(spark: SparkSession, data_dir: str) -> DataFrame:

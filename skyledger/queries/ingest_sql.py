@@ -44,3 +44,18 @@ SELECT datatype, count(*) AS record_count, count(DISTINCT station_id) AS station
 FROM {PAGE_READINGS} GROUP BY datatype"""
 
 UNPIVOT_RECORDS = f"SELECT * FROM {RECORD_READINGS}"
+
+REFETCH_PLAN = f"""
+WITH covered AS MATERIALIZED (
+    SELECT request_id, station_id, data_types, status = 'complete' AS is_complete,
+        start_date + unnest(range(end_date - start_date + 1))::INT AS day
+    FROM (SELECT *, unnest(list_distinct(station_ids)) AS station_id FROM fetch_requests)
+    JOIN ({PAGED_FETCH}) USING (request_id)),
+owed AS (
+    SELECT *, day - (dense_rank() OVER (PARTITION BY station_id, data_types ORDER BY day))::INT AS run
+    FROM (SELECT * FROM covered WHERE NOT is_complete)
+    ANTI JOIN (SELECT * FROM covered WHERE is_complete) USING (station_id, data_types, day)
+    ANTI JOIN (SELECT * FROM covered WHERE is_complete AND data_types IS NULL) USING (station_id, day))
+SELECT station_id, data_types, min(day) AS start_date, max(day) AS end_date,
+    count(DISTINCT request_id) AS broken_requests
+FROM owed GROUP BY station_id, data_types, run"""

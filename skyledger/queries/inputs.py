@@ -1,32 +1,72 @@
-"""The views of a data folder that many queries start from."""
+"""The views of a data folder, or of a lake, that many queries start from."""
 
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from skyledger.operators.dedup import current_readings, current_values
+from skyledger.operators.dedup import current_readings, valued
 from skyledger.operators.events import detect_events
-from skyledger.operators.star import Network
+from skyledger.operators.star import Network, build_dim_date, build_facts
 from skyledger.rules import DEFAULT_RULES, Rules
+from skyledger.sinks.lake import DATES, EVENTS, FACTS, RAW, Lake
 from skyledger.sources.tables import read_table
 
 # The day on which the queries about cursors and load windows are asked, unless they are given another.
 AS_OF = date(2026, 1, 1)
 
 
-def stored_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest delivery of each dated reading in the log, null values included."""
-    return current_readings(read_table(spark, data_dir, "readings"))
+@dataclass(frozen=True)
+class LakeInputs:
+    """Lets a report or analysis read what was loaded into a ``lake``, in place of a folder's log of readings.
 
+    ``data_dir`` is needed only by those that also use the settings of stations.
+    """
 
-def stored_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    lake: Lake
+    data_dir: str | None = None
+
+
+Inputs = str | LakeInputs
+
+
+def input_table(spark: SparkSession, inputs: Inputs, name: str) -> DataFrame:
+    """An input table. For a lake, the log of ``readings`` is its raw table, with each reading delivered once."""
+    if not isinstance(inputs, LakeInputs):
+        return read_table(spark, inputs, name)
+    if name == "readings":
+        return inputs.lake.read(RAW).withColumn("ingest_seq", F.lit(0))
+    if inputs.data_dir is None:
+        raise ValueError(f"this query also needs the folder that holds the table {name}")
+    return read_table(spark, inputs.data_dir, name)
+
+
+def stored_readings(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """The newest delivery of each dated reading, null values included."""
+    if isinstance(inputs, LakeInputs):
+        return inputs.lake.read(RAW)
+    return current_readings(read_table(spark, inputs, "readings"))
+
+
+def stored_values(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The stored readings that have a value."""
-    return current_values(read_table(spark, data_dir, "readings"))
+    return valued(stored_readings(spark, inputs))
+
+
+def stored_events(spark: SparkSession, inputs: Inputs, rules: Rules | None = None) -> DataFrame:
+    """The extreme readings. Without ``rules``, a lake's are as it loaded them, and a log's follow the default."""
+    if rules is None and isinstance(inputs, LakeInputs):
+        return inputs.lake.read(EVENTS)
+    return detect_events(stored_readings(spark, inputs), DEFAULT_RULES if rules is None else rules)
 
 
-def stored_events(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The stored readings that are extreme."""
-    return detect_events(stored_readings(spark, data_dir), rules)
+def stored_star(spark: SparkSession, inputs: Inputs, rules: Rules | None = None) -> tuple[DataFrame, DataFrame]:
+    """The facts, flagged as in ``stored_events``, and their calendar."""
+    if rules is None and isinstance(inputs, LakeInputs):
+        return inputs.lake.read(FACTS), inputs.lake.read(DATES)
+    facts = build_facts(stored_readings(spark, inputs), rules=DEFAULT_RULES if rules is None else rules)
+    return facts, build_dim_date(input_table(spark, inputs, "readings"))
 
 
 def incoming_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,6 +74,6 @@ def incoming_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_readings(read_table(spark, data_dir, "reading_updates"), "update_seq")
 
 
-def read_network(spark: SparkSession, data_dir: str) -> Network:
+def read_network(spark: SparkSession, inputs: Inputs) -> Network:
     """The configured stations and their location lookup."""
-    return Network(read_table(spark, data_dir, "stations"), read_table(spark, data_dir, "location_lookup"))
+    return Network(input_table(spark, inputs, "stations"), input_table(spark, inputs, "location_lookup"))

@@ -112,9 +112,9 @@ CURSORS = f"""(
     FROM stations LEFT JOIN cursor_files AS saved USING (station_id))"""
 
 
-def window_end(start: str) -> str:
+def window_end(start: str, yesterday: str = YESTERDAY) -> str:
     """The last day of the load window that begins on ``start``."""
-    return f"least({YESTERDAY}, ({start} + INTERVAL 10 YEAR)::DATE - 1)"
+    return f"least({yesterday}, ({start} + INTERVAL 10 YEAR)::DATE - 1)"
 
 
 WINDOWS = f"""(

@@ -1,18 +1,20 @@
 """The load jobs, each run into a new lake."""
 
 from contextlib import suppress
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.operators import cursors
+from skyledger.operators.quality import stack
 from skyledger.operators.selection import station_spans
-from skyledger.plans import daily, loading
+from skyledger.plans import daily, loading, run_log
 from skyledger.plans.feeds import RecordFeed
 from skyledger.queries.inputs import AS_OF, read_network, stored_readings
+from skyledger.rules import DEFAULT_RULES, Rules
 from skyledger.session import scratch_folder
-from skyledger.sinks.lake import FACTS, RAW, Lake, TableSpec
+from skyledger.sinks.lake import FACTS, RAW, TABLES, Lake, TableSpec
 from skyledger.sources.tables import read_table
 
 
@@ -20,17 +22,17 @@ class DrillStop(Exception):
     """Ends a run on purpose, to rehearse the recovery."""
 
 
-def batch_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def batch_load(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Load all landed pages into the six tables of an empty lake, and return the stored facts."""
     lake = Lake(spark, scratch_folder(spark, "lake"))
-    loading.load_pages(lake, read_table(spark, data_dir, "api_pages"), read_network(spark, data_dir))
+    loading.load_pages(lake, read_table(spark, data_dir, "api_pages"), read_network(spark, data_dir), rules)
     return lake.read(FACTS)
 
 
 def incremental_load(spark: SparkSession, data_dir: str, today: date = AS_OF) -> DataFrame:
     """Do one daily run on a lake whose raw table holds the history, and report each station's window and cursor."""
     lake, network = _lake_with_cursors(spark, data_dir), read_network(spark, data_dir)
-    lake.table(RAW).replace(stored_readings(spark, data_dir))
+    lake.table(RAW).replace(stored_readings(spark, data_dir), most_rows=read_table(spark, data_dir, "readings").count())
     daily.run_daily(lake, _feed(spark, data_dir), network, today)
     saved = cursors.resolve_cursors(network.stations, lake.cursors.read(), today)
     runs = lake.run_log.read().join(saved.withColumnRenamed("cursor_date", "saved_cursor"), "station_id")
@@ -41,24 +43,37 @@ def backfill_until_current(spark: SparkSession, data_dir: str, today: date = AS_
     """Catch every station up in ten-year windows, starting from an empty lake, and report each of its runs."""
     lake = _lake_with_cursors(spark, data_dir)
     daily.backfill(lake, _feed(spark, data_dir, many_runs=True), read_network(spark, data_dir), today)
-    runs = daily.numbered_runs(lake)
+    runs = run_log.numbered_runs(lake)
     return runs.select("station_id", "run_no", "start_date", "end_date", "loaded_days", "stored_days")
 
 
 def restart_after_stop(spark: SparkSession, data_dir: str, today: date = AS_OF) -> DataFrame:
-    """A recovery drill: stop a daily run after its first table, run it anew, and return the raw table."""
+    """A recovery drill: stop a daily run after its first table, run it anew, and return the raw table.
 
-    def stop(spec: TableSpec) -> None:
-        raise DrillStop(f"stopped after writing {spec.name}")
+    If its windows hold no readings, the first attempt writes no table. It then stops just before saving its cursors.
+    """
+
+    def stop(*written: TableSpec) -> None:
+        raise DrillStop
 
     lake, network = _lake_with_cursors(spark, data_dir), read_network(spark, data_dir)
     with suppress(DrillStop):
-        daily.run_daily(lake, _feed(spark, data_dir), network, today, on_written=stop)
+        daily.run_daily(lake, _feed(spark, data_dir), network, today, on_written=stop, before_commit=stop)
     reopened = Lake(spark, lake.root)
     daily.run_daily(reopened, _feed(spark, data_dir), network, today)
     return reopened.read(RAW)
 
 
+def daily_csv_tables(spark: SparkSession, data_dir: str, today: date = AS_OF) -> DataFrame:
+    """Do the daily runs of today and tomorrow into an empty lake, and count each station's rows in the CSV tables."""
+    lake, network, feed = _lake_with_cursors(spark, data_dir), read_network(spark, data_dir), _feed(spark, data_dir)
+    for day in (today, today + timedelta(days=1)):
+        daily.run_daily(lake, feed, network, day)
+    written = stack(lake.read_csv(spec).select("station_id", F.lit(spec.name).alias("table_name")) for spec in TABLES)
+    # Every row of a daily run names its station, so a null is an empty id that CSV could not keep apart.
+    return written.fillna("").groupBy("station_id", "table_name").agg(F.count("*").alias("row_count"))
+
+
 def cursor_status(spark: SparkSession, data_dir: str, today: date = AS_OF) -> DataFrame:
     """Each station's high-water mark, how far it lags, and what kind of run comes next."""
     spans = station_spans(read_table(spark, data_dir, "readings"))

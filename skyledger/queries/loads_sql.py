@@ -8,6 +8,7 @@ from skyledger.queries.inputs_sql import (
     OFFERED,
     WINDOWS,
     YESTERDAY,
+    extreme,
     facts,
     window_end,
 )
@@ -47,3 +48,19 @@ FROM {CURSORS}
 LEFT JOIN (SELECT station_id, max(date) AS last_reading_date FROM readings GROUP BY ALL) USING (station_id)"""
 
 LOAD_WINDOWS = f"SELECT * FROM {WINDOWS}"
+
+DAILY_CSV_TABLES = f"""
+WITH runs AS (
+    SELECT 1 AS run, * FROM {WINDOWS}
+    UNION ALL
+    SELECT 2, station_id, coalesce(end_date, cursor_date) AS resumed, {window_end("resumed", f"{YESTERDAY} + 1")}
+    FROM {CURSORS} LEFT JOIN {WINDOWS} USING (station_id)),
+written AS (
+    SELECT run, station_id, count(*) AS weather_data, count(*) AS fact_weather_observations,
+        count(value) AS weather_signals, count(*) FILTER ({extreme()}) AS extreme_weather,
+        count(DISTINCT date) AS dim_date, count(DISTINCT location_id) AS dim_location
+    FROM {OFFERED} JOIN runs USING (station_id) JOIN stations USING (station_id)
+    WHERE date BETWEEN start_date AND end_date GROUP BY ALL)
+SELECT station_id, table_name, sum(lines)::BIGINT AS row_count
+FROM written UNPIVOT (lines FOR table_name IN (COLUMNS(* EXCLUDE (run, station_id))))
+GROUP BY ALL HAVING row_count > 0"""

@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skyledger.batch import Batch
 from skyledger.operators.signals import derive_signals
 from skyledger.operators.star import build_dim_date, build_facts
 from skyledger.plans import sql_layer
 from skyledger.plans.loading import replace_tables
 from skyledger.queries.inputs import stored_readings, stored_values
-from skyledger.session import cached, scratch_folder
+from skyledger.session import scratch_folder
 from skyledger.sinks.exports import append_csv
 from skyledger.sinks.lake import DATES, FACTS, SIGNALS, Lake
 from skyledger.sources.tables import read_table
@@ -15,16 +16,19 @@ from skyledger.sources.tables import read_table
 
 def build_sql_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact, date and signal tables, build every model on them, and count each model's rows."""
-    lake = Lake(spark, scratch_folder(spark, "lake"))
-    with cached(stored_readings(spark, data_dir)) as readings:
-        facts = build_facts(readings, read_table(spark, data_dir, "stations"))
-        replace_tables(lake, {FACTS: facts, DATES: build_dim_date(readings), SIGNALS: derive_signals(readings)})
+    lake = _lake_to_model(spark, data_dir)
     sheet_path = f"{lake.root}/sheets/thresholds"
     append_csv(read_table(spark, data_dir, "imperial_thresholds"), sheet_path)
     sql_layer.build_models(lake, sheet_path)
     return sql_layer.model_counts(spark)
 
 
+def model_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the SQL layer, and list every model's columns with their descriptions, lineage, rows and nulls."""
+    sql_layer.build_models(_lake_to_model(spark, data_dir))
+    return sql_layer.data_dictionary(spark)
+
+
 def mart_extreme_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the mart of extreme observations with their calendar attributes."""
     sql_layer.create_staging_views(_calendar(spark, data_dir), facts=build_facts(stored_readings(spark, data_dir)))
@@ -52,5 +56,13 @@ def staging_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     return sql_layer.check_staging(spark).results
 
 
+def _lake_to_model(spark: SparkSession, data_dir: str) -> Lake:
+    lake, history = Lake(spark, scratch_folder(spark, "lake")), Batch.of(stored_readings(spark, data_dir))
+    facts = build_facts(history.rows, read_table(spark, data_dir, "stations"))
+    tables = {FACTS: facts, DATES: build_dim_date(history.rows), SIGNALS: derive_signals(history.rows)}
+    replace_tables(lake, tables, history.count)
+    return lake
+
+
 def _calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_dim_date(read_table(spark, data_dir, "readings"))

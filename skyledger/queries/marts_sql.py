@@ -1,5 +1,6 @@
 """The results of ``queries.marts`` in DuckDB's SQL."""
 
+from skyledger.plans.dictionary import COLUMN_DESCRIPTIONS, MARTS, STAGING_MODELS
 from skyledger.queries.inputs_sql import (
     CALENDAR,
     CONDITION,
@@ -13,6 +14,7 @@ from skyledger.queries.inputs_sql import (
     VALUES,
     signals,
 )
+from skyledger.queries.tables_sql import DIM_DATE, FACT_WEATHER_OBSERVATIONS, WEATHER_SIGNALS
 
 BUILD_SQL_MODELS = f"""
 SELECT 'stg_observations' AS model, 'view' AS kind, count(*) AS row_count FROM {CURRENT}
@@ -50,3 +52,24 @@ FROM (
     SELECT 'stg_weather_signals',
         unnest(['date', 'datatype', 'value', 'deviation', 'is_extreme', 'severity_score', 'consecutive_days']),
         'not_null', 'error', (SELECT count(*) FROM {VALUES}), 0)"""
+
+_MODELS = {
+    "stg_observations": (["fact_weather_observations"], f"SELECT * EXCLUDE (date) FROM ({FACT_WEATHER_OBSERVATIONS})"),
+    "stg_date": (["dim_date"], DIM_DATE),
+    "stg_weather_signals": (["weather_signals"], WEATHER_SIGNALS),
+    "mart_extreme_weather": (["stg_date", "stg_observations"], MART_EXTREME_WEATHER),
+    "mart_weather_signals": (["stg_date", "stg_weather_signals"], MART_WEATHER_SIGNALS),
+}
+
+MODEL_CATALOG = " UNION ALL ".join(
+    f"""
+SELECT '{model}' AS model, column_name, replace(replace(lower(column_type), 'varchar', 'string'), 'integer', 'int')
+        AS data_type,
+    {sources} AS built_from, row_count, row_count - filled AS null_count,
+    {(STAGING_MODELS | MARTS)[model].description!r} AS model_description,
+    (MAP {COLUMN_DESCRIPTIONS})[column_name] AS column_description
+FROM (DESCRIBE {rows})
+JOIN (FROM (SELECT count(*) AS row_count, count(COLUMNS(*)) FROM ({rows}))
+      UNPIVOT (filled FOR column_name IN (COLUMNS(* EXCLUDE (row_count))))) USING (column_name)"""
+    for model, (sources, rows) in _MODELS.items()
+)

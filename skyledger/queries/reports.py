@@ -4,47 +4,45 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.functions.dates import decade, season
 from skyledger.operators import reports
-from skyledger.operators.star import build_dim_date, build_facts
-from skyledger.queries.inputs import read_network, stored_events, stored_readings, stored_values
-from skyledger.sources.tables import read_table
+from skyledger.queries.inputs import Inputs, read_network, stored_events, stored_star, stored_values
+from skyledger.rules import Rules
 
 
-def hottest_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def hottest_days(spark: SparkSession, inputs: Inputs, rules: Rules | None = None) -> DataFrame:
     """The twenty hottest extreme days on record across all stations."""
-    return reports.hottest(stored_events(spark, data_dir))
+    return reports.hottest(stored_events(spark, inputs, rules))
 
 
-def extreme_cold_days_by_decade(spark: SparkSession, data_dir: str) -> DataFrame:
+def extreme_cold_days_by_decade(spark: SparkSession, inputs: Inputs, rules: Rules | None = None) -> DataFrame:
     """Extremely cold days per decade, from the fact table and its calendar."""
-    calendar = build_dim_date(read_table(spark, data_dir, "readings"))
-    return reports.cold_days_by_decade(build_facts(stored_readings(spark, data_dir)), calendar)
+    return reports.cold_days_by_decade(*stored_star(spark, inputs, rules))
 
 
-def extremes_by_decade(spark: SparkSession, data_dir: str) -> DataFrame:
+def extremes_by_decade(spark: SparkSession, inputs: Inputs, rules: Rules | None = None) -> DataFrame:
     """The number of extreme events of all kinds in each decade."""
-    return reports.count_events(stored_events(spark, data_dir), decade("date").alias("decade"))
+    return reports.count_events(stored_events(spark, inputs, rules), decade("date").alias("decade"))
 
 
-def extremes_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
+def extremes_by_season(spark: SparkSession, inputs: Inputs, rules: Rules | None = None) -> DataFrame:
     """How extreme events divide among the seasons."""
-    return reports.event_shares(stored_events(spark, data_dir), season("date").alias("season"))
+    return reports.event_shares(stored_events(spark, inputs, rules), season("date").alias("season"))
 
 
-def extremes_by_datatype(spark: SparkSession, data_dir: str) -> DataFrame:
+def extremes_by_datatype(spark: SparkSession, inputs: Inputs, rules: Rules | None = None) -> DataFrame:
     """How extreme events divide among the kinds of measurement."""
-    return reports.event_shares(stored_events(spark, data_dir), "datatype")
+    return reports.event_shares(stored_events(spark, inputs, rules), "datatype")
 
 
-def annual_mean_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
+def annual_mean_temperatures(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The mean daily maximum and minimum temperature of each year."""
-    return reports.annual_temperatures(stored_values(spark, data_dir))
+    return reports.annual_temperatures(stored_values(spark, inputs))
 
 
-def extremes_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+def extremes_cube(spark: SparkSession, inputs: Inputs, rules: Rules | None = None) -> DataFrame:
     """Extreme events by region, decade and datatype, with every subtotal."""
-    return reports.event_cube(stored_events(spark, data_dir), read_network(spark, data_dir))
+    return reports.event_cube(stored_events(spark, inputs, rules), read_network(spark, inputs))
 
 
-def state_worst_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def state_worst_days(spark: SparkSession, inputs: Inputs, rules: Rules | None = None) -> DataFrame:
     """The twenty worst extreme readings of each state and datatype."""
-    return reports.worst_by_state(stored_events(spark, data_dir), read_network(spark, data_dir))
+    return reports.worst_by_state(stored_events(spark, inputs, rules), read_network(spark, inputs))

@@ -1,6 +1,6 @@
 """The results of ``queries.storage`` in DuckDB's SQL."""
 
-from skyledger.queries.inputs_sql import CURRENT, EVENTS, KEY, MERGED, UPDATES, VALUES, extreme, signals
+from skyledger.queries.inputs_sql import CURRENT, DECADE, EVENTS, KEY, MERGED, SEASON, UPDATES, VALUES, extreme, signals
 
 KEEP_LAST_READINGS = f"SELECT {KEY}, value, ingest_seq, load_id FROM {CURRENT}"
 
@@ -40,3 +40,17 @@ SELECT *, {extreme()} AS was_extreme,
         WHEN 'SNOW' THEN value > 152.4 WHEN 'SNWD' THEN value > 152.4 WHEN 'AWND' THEN value > 17.9
         WHEN 'WSF2' THEN value > 25.9 ELSE false END AS is_extreme
 FROM {VALUES} WHERE was_extreme <> is_extreme"""
+
+LAKE_REPORTS = f"""
+WITH held AS (SELECT * FROM {MERGED} WHERE value IS NOT NULL), events AS (SELECT * FROM held WHERE {extreme()})
+SELECT report, label::VARCHAR AS label, figure::DOUBLE AS figure, station_id, date
+FROM (
+    SELECT 'by_decade', {DECADE}::VARCHAR, count(*), NULL, NULL FROM events GROUP BY 2
+    UNION ALL SELECT 'cold_by_decade', {DECADE}, count(*), NULL, NULL FROM events WHERE datatype = 'TMIN' GROUP BY 2
+    UNION ALL SELECT 'by_datatype', datatype, count(*), NULL, NULL FROM events GROUP BY 2
+    UNION ALL SELECT 'by_season', {SEASON}, count(*), NULL, NULL FROM events GROUP BY 2
+    UNION ALL SELECT 'avg_' || lower(datatype), year(date), round(avg(value), 6), NULL, NULL
+        FROM held WHERE datatype IN ('TMAX', 'TMIN') GROUP BY 1, 2
+    UNION ALL SELECT 'hottest_days', row_number() OVER (ORDER BY value DESC, date, station_id) AS place, value,
+        station_id, date FROM events WHERE datatype = 'TMAX' QUALIFY place <= 20
+) AS figures (report, label, figure, station_id, date)"""

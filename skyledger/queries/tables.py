@@ -3,37 +3,36 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.operators import events, signals, star
-from skyledger.queries.inputs import read_network, stored_events, stored_readings
+from skyledger.queries.inputs import Inputs, input_table, read_network, stored_events, stored_readings
 from skyledger.rules import DEFAULT_RULES, Rules
-from skyledger.sources.tables import read_table
 
 
-def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_date(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The date dimension, in ascending order, with keys that stay the same across loads."""
-    return star.build_dim_date(read_table(spark, data_dir, "readings")).orderBy("date")
+    return star.build_dim_date(input_table(spark, inputs, "readings")).orderBy("date")
 
 
-def dim_location(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_location(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The location dimension, with the state and region of each site."""
-    return star.build_dim_location(read_network(spark, data_dir))
+    return star.build_dim_location(read_network(spark, inputs))
 
 
-def fact_weather_observations(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def fact_weather_observations(spark: SparkSession, inputs: Inputs, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The fact table: every current reading with its stable keys and its extreme flag."""
-    return star.build_facts(stored_readings(spark, data_dir), read_table(spark, data_dir, "stations"), rules)
+    return star.build_facts(stored_readings(spark, inputs), input_table(spark, inputs, "stations"), rules)
 
 
-def extreme_events(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def extreme_events(spark: SparkSession, inputs: Inputs, rules: Rules | None = None) -> DataFrame:
     """The current readings that breach a threshold, with the bound and its direction."""
-    return stored_events(spark, data_dir, rules)
+    return stored_events(spark, inputs, rules)
 
 
-def station_rule_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def station_rule_events(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Extreme events and their severity under each station's own rule set."""
-    stations, rule_sets = read_table(spark, data_dir, "stations"), read_table(spark, data_dir, "threshold_rules")
-    return events.detect_local_events(stored_readings(spark, data_dir), stations, rule_sets)
+    stations, rule_sets = input_table(spark, inputs, "stations"), input_table(spark, inputs, "threshold_rules")
+    return events.detect_local_events(stored_readings(spark, inputs), stations, rule_sets)
 
 
-def weather_signals(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def weather_signals(spark: SparkSession, inputs: Inputs, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The features of every series: rolling means, deviation, extreme flag, severity and streak."""
-    return signals.derive_signals(stored_readings(spark, data_dir), rules)
+    return signals.derive_signals(stored_readings(spark, inputs), rules)

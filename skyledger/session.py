@@ -1,12 +1,10 @@
 """Session set-up, shared scratch space, and helpers for reusing intermediate results."""
 
-import math
 import sys
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -17,7 +15,6 @@ from pyspark.sql.types import StructType
 T = TypeVar("T")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-MIN_TASK_ROWS = 100_000
 MAX_BROADCAST_ROWS = 1_000_000
 
 # No result depends on these settings, so the library also runs in a session that was built elsewhere.
@@ -28,6 +25,7 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.windowExec.buffer.in.memory.threshold": "65536",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -65,28 +63,6 @@ def durable(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-@contextmanager
-def counted(frame: DataFrame) -> Iterator[tuple[DataFrame, int]]:
-    """Compute ``frame`` once for the several actions of a ``with`` block, and give it with its number of rows.
-
-    Its lineage stays, so a lost executor only costs a recomputation. A cache keeps every shuffle partition
-    however little it holds; these are coalesced here, or each would be written as tiny files.
-    """
-    frame.persist()
-    try:
-        count = frame.count()
-        yield frame.coalesce(max(1, math.ceil(count / MIN_TASK_ROWS))), count
-    finally:
-        frame.unpersist()
-
-
-@contextmanager
-def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """As ``counted``, where the number of rows is of no interest."""
-    with counted(frame) as (rows, _):
-        yield rows
-
-
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent actions at the same time, so that the tail of one leaves no executor idle.
 

@@ -1,6 +1,8 @@
 """Expose Parquet folders to SQL as external tables of the session's current database."""
 
+import json
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -10,7 +12,12 @@ from skyledger.sinks.folders import TableFolder
 
 
 def register_table(
-    spark: SparkSession, name: str, path: str, schema: StructType, partitions: Sequence[str] = ()
+    spark: SparkSession,
+    name: str,
+    path: str,
+    schema: StructType,
+    partitions: Sequence[str] = (),
+    description: str | None = None,
 ) -> None:
     """Point the table ``name`` at a Parquet folder, which may be partitioned by integer ``partitions``.
 
@@ -25,15 +32,28 @@ def register_table(
     columns = StructType(list(schema))
     for partition in partitions:
         columns.add(partition, "integer")
-    spark.catalog.createTable(name, path=TableFolder(spark, path).path, source="parquet", schema=columns)
+    spark.catalog.createTable(
+        name, path=TableFolder(spark, path).path, source="parquet", schema=columns, description=description
+    )
     # A folder without rows has no partitions to find, and Spark then registers it as unpartitioned.
     if partitions and any(column.isPartition for column in spark.catalog.listColumns(name)):
         spark.catalog.recoverPartitions(name)
 
 
-def write_table(rows: DataFrame, name: str, folder: str) -> DataFrame:
+def describe(spark: SparkSession, name: str) -> dict:
+    """What the catalog says about a table or view, such as its ``comment``, ``location`` and ``columns``."""
+    return json.loads(spark.sql("DESCRIBE EXTENDED IDENTIFIER(:name) AS JSON", args={"name": name}).first()[0])
+
+
+def is_registered(spark: SparkSession, name: str, path: str) -> bool:
+    """Whether ``name`` is a table over the folder with the full URI ``path``."""
+    location = describe(spark, name).get("location", "") if spark.catalog.tableExists(name) else ""
+    return path in (location, unquote(location))
+
+
+def write_table(rows: DataFrame, name: str, folder: str, description: str | None = None) -> DataFrame:
     """Store ``rows`` under ``folder`` as the table ``name``, replacing the previous one, and return it."""
     path = f"{folder}/{name}"
     stored = write_snapshot(rows, path)
-    register_table(rows.sparkSession, name, path, stored.schema)
+    register_table(rows.sparkSession, name, path, stored.schema, description=description)
     return rows.sparkSession.table(name)

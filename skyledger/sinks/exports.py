@@ -26,15 +26,16 @@ def append_csv(rows: DataFrame, path: str) -> None:
     _csv_writer(rows).mode("append").csv(path)
 
 
-def replace_csv(rows: DataFrame, path: str) -> None:
-    """Make ``rows`` the whole content of a CSV folder."""
-    folder = TableFolder(rows.sparkSession, path)
-    folder.swap(_csv_writer(rows).csv, folder.files())
+def write_csv_part(rows: DataFrame, path: str, part: str, alone: bool = False) -> None:
+    """Make ``rows`` the content of the subfolder ``load=<part>``. The other subfolders stay, unless it is ``alone``."""
+    folder, name = TableFolder(rows.sparkSession, path), f"load={part}"
+    folder.swap(lambda new: _csv_writer(rows).csv(f"{new}/{name}"), folder.files(None if alone else name))
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read a CSV folder back with its types. CSV cannot tell empty text from null, so both come back null."""
-    return spark.read.schema(schema).options(**CSV_READ_OPTIONS, mode="FAILFAST").csv(path)
+    """Read a CSV folder and its subfolders back with their types. Empty text comes back as null."""
+    reader = spark.read.schema(schema).options(**CSV_READ_OPTIONS, mode="FAILFAST", recursiveFileLookup=True)
+    return reader.csv([path] if TableFolder(spark, path).has_files() else [])
 
 
 def write_snapshot(rows: DataFrame, path: str) -> DataFrame:

@@ -11,23 +11,38 @@ needed to undo a bad load by hand. One job at a time may work on a table.
 import json
 import threading
 import uuid
+from collections import deque
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
+from itertools import groupby
 from posixpath import basename, dirname
 
 from pyspark.sql import SparkSession
 
 # On an object store every move is a slow request, so long lists of files are moved by several threads.
 _FILES_PER_THREAD = 200
+_CHANGE_TIME = "%Y%m%dT%H%M%S"
 
 
 class TableFolder:
-    """The folder of one table on any Hadoop file system. Files are named by their paths within it."""
-
-    def __init__(self, spark: SparkSession, path: str):
+    """The folder of one table on any Hadoop file system. Files are named by their paths within it.
+
+    With ``keep_changes``, a file that this very object wrote and later replaced is deleted once that many newer
+    changes have been made, which bounds what a long-running job leaves behind. Files of other runs are never deleted.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, keep_changes: int | None = None, on_change: Callable[
+            [],
+            None,
+        ] = lambda: None
+    ):
         self.spark = spark
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._keep_changes, self._on_change = keep_changes, on_change
+        self._own_files: set[str] = set()
+        self._own_replaced: deque[list[str]] = deque()
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         given = self._hadoop_path(str(path))
         self._fs = given.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         # The full URI, because the catalog would take a relative path to lie in its warehouse.
@@ -36,40 +51,59 @@ class TableFolder:
         self._note = f"{self._changes}/pending.json"
         self._moving = threading.Lock()
 
-    def files(self) -> list[str]:
-        """List the table's data files. A missing folder has none; any other error is raised."""
+    def files(self, partition: str | None = None) -> list[str]:
+        """List the data files of the table, or of one partition. A missing folder has none; other errors are raised."""
         self._finish_pending()
-        return list(self._data_files(self.path))
+        if partition is None:
+            return self._data_files(self.path)
+        return [f"{partition}/{name}" for name in self._entries(f"{self.path}/{partition}")]
 
-    def has_files(self) -> bool:
-        """Whether the table has a data file, without listing them all."""
+    def partitions(self) -> list[str]:
+        """The names of the table's partition folders, some of which may be empty."""
         self._finish_pending()
-        return any(self._data_files(self.path))
+        return [name for name in self._entries(self.path) if "=" in name]
 
-    def size(self) -> int:
-        """The bytes that the folder holds."""
-        return self._fs.getContentSummary(self._hadoop_path(self.path)).getLength()
+    def has_files(self, partitions: Sequence[str] | None = None) -> bool:
+        """Whether the table, or one of the given partitions, has a data file. It does not list them all."""
+        self._finish_pending()
+        names = self._entries(self.path) if partitions is None else partitions
+        return any("=" not in name or self._entries(f"{self.path}/{name}") for name in names)
 
     def swap(self, write: Callable[[str], None], replaced: Sequence[str]) -> None:
         """Let ``write`` fill a new folder, and put its files in the place of the ``replaced`` ones."""
         self._finish_pending()
-        change = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        change = f"{datetime.now(timezone.utc):{_CHANGE_TIME}}-{uuid.uuid4().hex[:8]}"
         workspace = f"{self._changes}/{change}"
         try:
             write(f"{workspace}/new")
         except Exception:
             self._fs.delete(self._hadoop_path(workspace), True)
             raise
-        note = {"change": change, "added": list(self._data_files(f"{workspace}/new")), "replaced": list(replaced)}
+        note = {"change": change, "added": self._data_files(f"{workspace}/new"), "replaced": list(replaced)}
         self._write_text(f"{workspace}/note.json", json.dumps(note))
         with self._moving:
             self._move(f"{workspace}/note.json", self._note)
             self._apply(**note)
+        if self._keep_changes is not None:
+            self._limit_own_history(workspace, note["added"], replaced)
 
     def clear(self) -> None:
         """Move all data files out."""
         self.swap(lambda folder: None, self.files())
 
+    def changes_before(self, instant: datetime) -> list[str]:
+        """The folders of the finished changes that began before ``instant``. The table does not need them."""
+        self._finish_pending()
+        limit = f"{instant.astimezone(timezone.utc):{_CHANGE_TIME}}"
+        return [f"{self._changes}/{name}" for name in sorted(self._entries(self._changes)) if name < limit]
+
+    def _limit_own_history(self, workspace: str, added: Sequence[str], replaced: Sequence[str]) -> None:
+        self._own_replaced.append([f"{workspace}/old/{name}" for name in self._own_files.intersection(replaced)])
+        self._own_files = self._own_files.difference(replaced).union(added)
+        while len(self._own_replaced) > self._keep_changes:
+            for file in self._own_replaced.popleft():
+                self._fs.delete(self._hadoop_path(file), False)
+
     def _finish_pending(self) -> None:
         with self._moving:
             if self._exists(self._note):
@@ -84,16 +118,21 @@ class TableFolder:
             self._move(f"{workspace}/new", self.path)
         self._move(self._note, f"{workspace}/note.json")
         self.spark.catalog.refreshByPath(self.path)
+        self._on_change()
 
     def _move_files(self, names: Sequence[str], source: str, target: str) -> None:
-        def move_share(start: int) -> None:
-            for name in names[start : start + _FILES_PER_THREAD]:
+        def shares() -> Iterator[list[str]]:
+            for _, partition in groupby(sorted(names), dirname):
+                files = list(partition)
+                yield from (files[at : at + _FILES_PER_THREAD] for at in range(0, len(files), _FILES_PER_THREAD))
+
+        def move_share(share: list[str]) -> None:
+            self._fs.mkdirs(self._hadoop_path(dirname(f"{target}/{share[0]}")))
+            for name in share:
                 self._move(f"{source}/{name}", f"{target}/{name}")
 
-        for partition in {dirname(name) for name in names}:
-            self._fs.mkdirs(self._hadoop_path(f"{target}/{partition}"))
         with ThreadPoolExecutor() as pool:
-            list(pool.map(move_share, range(0, len(names), _FILES_PER_THREAD)))
+            list(pool.map(move_share, shares()))
 
     def _move(self, source: str, target: str) -> None:
         """Move a file or folder, unless an interrupted attempt has moved it already."""
@@ -101,20 +140,31 @@ class TableFolder:
         if self._fs.exists(origin) and not self._fs.rename(origin, self._hadoop_path(target)):
             raise OSError(f"could not move {source} to {target}")
 
-    def _data_files(self, folder: str) -> Iterator[str]:
-        path = self._hadoop_path(folder)
-        if not self._fs.exists(path):
-            return
-        if not self._fs.getFileStatus(path).isDirectory():
+    def _data_files(self, folder: str) -> list[str]:
+        names = self._entries(folder)
+        return [name for name in names if "=" not in name] + self._children(
+            folder, [name for name in names if "=" in name]
+        )
+
+    def _entries(self, folder: str) -> list[str]:
+        if not self._exists(folder):
+            return []
+        if not self._fs.getFileStatus(self._hadoop_path(folder)).isDirectory():
             raise NotADirectoryError(folder)
-        for entry in self._fs.listStatus(path):
-            name = entry.getPath().getName()
-            if name.startswith(("_", ".")):
-                continue
-            if not entry.isDirectory():
-                yield name
-            elif "=" in name:
-                yield from (f"{name}/{file}" for file in self._data_files(f"{folder}/{name}"))
+        return self._children(folder, [""])
+
+    def _children(self, root: str, folders: Sequence[str]) -> list[str]:
+        """The visible entries of some folders within ``root``. They leave the JVM as one text, not one by one."""
+        if not folders:
+            return []
+        paths = self.spark.sparkContext._gateway.new_array(self._hadoop_path, len(folders))
+        paths[:] = [self._hadoop_path(f"{root}/{folder}") for folder in folders]
+        found = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._fs.listStatus(paths))
+        listing = getattr(self.spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(found)
+        names = f",{listing[1:-1]}".split(f",{root}/")[1:]
+        if len(names) != len(found):
+            raise OSError(f"the listing of {root} names files outside it")
+        return [name for name in names if not basename(name).startswith(("_", "."))]
 
     def _exists(self, path: str) -> bool:
         return self._fs.exists(self._hadoop_path(path))

@@ -1,36 +1,38 @@
 """Plain Parquet folders that hold one row per key and take merges."""
 
 import math
-from collections.abc import Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Sequence
+from functools import partial, reduce
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.dates import climate_period
-from skyledger.operators.dedup import keep_last, overlay
-from skyledger.session import MAX_BROADCAST_ROWS, broadcast_if_small, cached, durable, empty_frame
+from skyledger.batch import ONE_TASK_ROWS, Batch
+from skyledger.operators.dedup import overlay
+from skyledger.session import broadcast_if_small, empty_frame
 from skyledger.sinks.folders import TableFolder
 
-PARTITION = "period"
-SMALL_TABLE_BYTES = 8 * 1024**2
-_SMALL_TASK_BYTES = 512 * 1024
-_ROWS_PER_FILE = 20_000_000
+PARTITION = "reading_year"
+ROWS_PER_FILE = 5_000_000
+# The years that less than this share of a batch asks for are scanned apart, within the bounds of those few rows.
+_STRAY_SHARE = 0.01
 _FILE = "stored_in"
 
 
 class KeyedTable:
     """A Parquet table with one row for each combination of ``keys``, none of which may be null.
 
-    A table with a ``date_column``, which must be among the keys, is partitioned by climate period. A merge
-    appends the rows that are new and rewrites only the files in which a row really changes, so a daily load
-    leaves older history alone and a replay writes nothing. Below ``SMALL_TABLE_BYTES``, finding those files
-    costs more than it saves, and the table is rewritten.
+    A table with a ``date_column``, which must be among the keys, has a folder for each year, and each file in it
+    holds a range of the first key, such as the station. A merge reads only the years and ranges of its batch. It
+    appends the rows that are new and rewrites only the files in which a row really changes. So a daily load leaves
+    older history alone, and a replay writes nothing.
 
     Only the columns of ``schema`` are stored, unless the table is ``evolving``: then a batch may add columns
     or lack some, and they are null where they were not given.
 
-    Merges read their arguments more than once, so cache those that are costly to compute.
+    ``on_change`` is called after each write. For ``keep_changes``, see ``TableFolder``.
     """
 
     def __init__(
@@ -41,18 +43,20 @@ class KeyedTable:
         keys: Sequence[str],
         date_column: str | None = None,
         evolving: bool = False,
+        keep_changes: int | None = None,
+        on_change: Callable[[], None] = lambda: None,
     ):
         if date_column is not None and date_column not in keys:
             raise ValueError(f"the date column {date_column} must be one of the keys")
         self.spark = spark
-        self.folder = TableFolder(spark, path)
+        self.folder = TableFolder(spark, path, keep_changes, on_change)
         self.schema = schema
         # Files are sorted by the keys. With the date last, each series lies together and in date order.
         self.keys = sorted(keys, key=lambda key: key == date_column)
         self.date_column = date_column
         self.evolving = evolving
         self.partitions = [PARTITION] if date_column else []
-        self._empty = empty_frame(spark, schema)
+        self.empty = empty_frame(spark, schema)
 
     def exists(self) -> bool:
         """Whether any data has been written."""
@@ -60,121 +64,136 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The stored rows, valid until the next write. A missing table is empty; other errors are raised."""
-        return self._conform(self._scan(self.folder.path)) if self.exists() else self._empty
+        return self._conform(self._scan(self.folder.path)) if self.exists() else self.empty
 
-    def matching(self, wanted: DataFrame) -> DataFrame:
-        """The stored rows that equal a row of ``wanted`` in its columns, which are some of the keys."""
-        return self._conform(self._find(wanted).drop(_FILE)) if self.exists() else self._empty
+    def matching(self, wanted: DataFrame | Batch) -> DataFrame:
+        """The stored rows that equal a row of ``wanted`` in those of the keys that it has."""
+        return self._conform(self._find(Batch.of(wanted)).drop(_FILE))
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows``, one per key, the whole table."""
-        self._write(rows, self.folder.files())
+    def since(self, starts: Batch) -> DataFrame:
+        """For each row of ``starts``, the stored rows with its keys from its date ``since`` on, or all if that is null.
 
-    def upsert(self, rows: DataFrame) -> None:
+        The other columns of ``starts`` come along.
+        """
+        columns = [key for key in self.keys if key in starts.rows.columns]
+        stored = self._within_reach(starts, "since", onwards=True).drop(_FILE)
+        joined = stored.join(starts.lookup("*"), columns)
+        return joined.where(F.isnull("since") | (F.col(self.date_column) >= F.col("since")))
+
+    def replace(self, rows: DataFrame, most_rows: int | None = None) -> None:
+        """Make ``rows``, one per key, the whole table. A known bound on their number saves work."""
+        self._write(rows, self.folder.files(), most_rows)
+
+    def upsert(self, rows: DataFrame | Batch) -> None:
         """Merge ``rows``, one per key. Each replaces the stored row of its key whole; nothing is deleted."""
-        self.replace_keys(rows, rows)
-
-    def upsert_newest(self, rows: DataFrame, *sequence: str) -> None:
-        """Merge ``rows``, one per key, letting the higher ``sequence`` win whichever arrived first."""
-        if self._is_large():
-            new, old = (F.struct(*[F.col(side)[name].alias(name) for name in sequence]) for side in ("new", "old"))
-            self._patch(rows, rows, F.isnull("old") | (new > old))
-        elif not rows.isEmpty():
-            both = self._read_small().unionByName(self._conform(rows), allowMissingColumns=True)
-            self.replace(keep_last(both, self.keys, *sequence) if self.exists() else rows)
-
-    def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
+        batch = Batch.of(rows)
+        self.replace_keys(batch, batch.rows)
+
+    def upsert_newest(self, rows: DataFrame | Batch, *sequence: str) -> None:
+        """Merge ``rows``, one per key, letting the higher ``sequence`` win whichever arrived first.
+
+        Null ranks lowest. On a tie, the stored row stays.
+        """
+        batch = Batch.of(rows)
+        new, old = (F.struct(*[F.col(side)[name].alias(name) for name in sequence]) for side in ("new", "old"))
+        self._merge(batch, batch.rows, F.isnull("old") | (new > old))
+
+    def replace_keys(self, keys: DataFrame | Batch, rows: DataFrame) -> None:
         """Remove the stored rows of ``keys`` and store ``rows``, whose keys must be among them."""
-        if self._is_large():
-            self._patch(keys, rows, ~F.col("new").eqNullSafe(F.col("old")))
-        elif not keys.isEmpty():
-            self.replace(overlay(self._read_small(), rows, self.keys, replaced=keys))
+        self._merge(Batch.of(keys), rows, ~F.col("new").eqNullSafe(F.col("old")))
 
     def insert_new(self, rows: DataFrame) -> None:
         """Append those of ``rows`` whose key is not stored yet. Rows that share a key must be copies."""
-        distinct = self._conform(rows).distinct()
-        if self.exists():
-            with cached(distinct) as offered:
-                self._patch(offered, offered, F.isnull("old"))
-        else:
-            self.replace(distinct)
+        batch = Batch.of(self._conform(rows).distinct())
+        self._merge(batch, batch.rows, F.isnull("old"))
 
     def clear(self) -> None:
         """Empty the table."""
-        self.folder.clear()
+        if self.exists():
+            self.folder.clear()
 
     def compact(self) -> None:
-        """Rewrite the files of many merges into evenly sized ones, which in a large table hold one year each."""
-        if self.date_column:
-            by_year = self.read().withColumn("file_year", F.year(self.date_column))
-            self.replace(by_year.hint("rebalance", "file_year").drop("file_year"))
-        else:
-            self.replace(self.read().hint("rebalance"))
-
-    def _is_large(self) -> bool:
-        return self.exists() and self.folder.size() > SMALL_TABLE_BYTES
+        """Rewrite the files of many merges into evenly sized ones, in the table's layout."""
+        self.replace(self.read() if self.date_column else self.read().repartitionByRange(*self.keys))
 
-    def _read_small(self) -> DataFrame:
-        """Read a small table in few tasks, so that rewriting it also gathers its files."""
-        tasks = math.ceil(self.folder.size() / _SMALL_TASK_BYTES) if self.exists() else 1
-        return self.read().coalesce(tasks)
-
-    def _patch(self, keys: DataFrame, rows: DataFrame, takes_effect: Column) -> None:
+    def _merge(self, keys: Batch, rows: DataFrame, takes_effect: Column) -> None:
         """Write only what changes.
 
         The stored rows of ``keys`` are paired with ``rows`` as the structs ``old`` and ``new``, either of which
-        may be null. ``takes_effect`` says for which pairs the new side replaces the old.
+        may be null. ``takes_effect`` says for which pairs the new side replaces the old, and holds without an old.
         """
-        found, rows = self._find(keys.select(*self.keys)), self._conform(rows)
-        shape = found.unionByName(rows, allowMissingColumns=True).limit(0)
-        content = F.struct(*shape.drop(_FILE, *self.keys).columns)
-        old = shape.unionByName(found, allowMissingColumns=True).select(*self.keys, _FILE, content.alias("old"))
-        new = shape.unionByName(rows, allowMissingColumns=True).select(*self.keys, content.alias("new"))
-        changes = durable(old.join(new, self.keys, "full").where(takes_effect).drop("old"))
-        # This is no longer than the list of files that Spark holds in order to plan a scan of the table.
-        changes_per_file = dict(changes.groupBy(_FILE).count().collect())
-        if not changes_per_file:
+        if not keys.count:
             return
-        stale_per_file = {unquote(file): count for file, count in changes_per_file.items() if file}
-        written = changes.where(F.isnotnull("new")).select(*self.keys, "new.*")
-        if stale_per_file:
-            touched = self._scan(*[f"{self.folder.path}/{file}" for file in stale_per_file])
-            stale = broadcast_if_small(changes.where(F.isnotnull(_FILE)), sum(stale_per_file.values()))
-            written = overlay(touched, written, self.keys, replaced=stale)
-        self._write(written, list(stale_per_file))
-
-    def _find(self, wanted: DataFrame) -> DataFrame:
-        """The stored rows that match ``wanted``, each with its file.
-
-        If ``wanted`` is too large to broadcast but its months are not, they thin the stored rows out before
-        these are shuffled.
-        """
-        month = {"month": F.trunc(self.date_column, "month")} if self.date_column in wanted.columns else {}
-        coarse_key = [name for name in wanted.columns if name != self.date_column] + list(month)
-        bounded = [name for name in wanted.columns if name in (self.keys[0], self.date_column)]
-        measures = [
-            F.count("*").alias("rows"),
-            F.approx_count_distinct(F.xxhash64(*coarse_key)).alias("coarse_rows"),
-            F.struct(*[F.array(F.min(name), F.max(name)).alias(name) for name in bounded]).alias("ranges"),
+        if not self.exists():
+            self._write(rows, [], keys.count)
+            return
+        pairs = self._pair(self._find(keys), self._conform(rows))
+        changes = Batch.of(pairs.where(takes_effect).drop("old"), stale=F.isnotnull(_FILE))
+        written = changes.rows.where(F.isnotnull("new")).select(*self.keys, "new.*")
+        if changes.tallies["stale"]:
+            stale = changes.rows.where(F.isnotnull(_FILE))
+            # This is no longer than the list of files that Spark holds in order to plan the scan that found them.
+            files = [unquote(file) for (file,) in stale.select(_FILE).distinct().collect()]
+            touched = self._scan(*[f"{self.folder.path}/{file}" for file in files])
+            self._write(
+                overlay(touched, written, self.keys, broadcast_if_small(stale, changes.tallies["stale"])), files
+            )
+        elif changes.count:
+            self._write(written, [], changes.count)
+
+    def _pair(self, found: DataFrame, rows: DataFrame) -> DataFrame:
+        both = found.unionByName(rows, allowMissingColumns=True)
+        content, is_stored = F.struct(*both.drop(_FILE, *self.keys).columns), F.isnotnull(_FILE)
+        sides = {_FILE: F.col(_FILE), "old": F.when(is_stored, content), "new": F.when(~is_stored, content)}
+        # A key has at most one row on each side, so there is nothing to fold before the shuffle.
+        grouped = both.repartition(*self.keys).groupBy(*self.keys)
+        return grouped.agg(*[F.first(side, ignorenulls=True).alias(name) for name, side in sides.items()])
+
+    def _find(self, wanted: Batch) -> DataFrame:
+        """The stored rows that match ``wanted``, each with its file."""
+        columns = [key for key in self.keys if key in wanted.rows.columns]
+        stored = self._within_reach(wanted, self.date_column if self.date_column in columns else None)
+        return stored.join(wanted.lookup(*columns), columns, "left_semi")
+
+    def _within_reach(self, wanted: Batch, date: str | None, onwards: bool = False) -> DataFrame:
+        """Scan only the years, days and values of the first key that ``wanted`` asks for, giving each row's file."""
+        nothing = self.empty.withColumn(_FILE, F.lit(None).cast("string"))
+        if not wanted.count or not self.exists():
+            return nothing
+        reach = wanted.reach(self.keys[0] if self.keys[0] in wanted.rows.columns else None, date)
+        if date is None:
+            return self._scan_within([self.folder.path], reach, wanted.lists_keys(), onwards)
+        folders, askers = defaultdict(list), defaultdict(dict)
+        for folder in self.folder.partitions():
+            year = int(folder.partition("=")[2])
+            asking = [part for part in reach if part.year == year or (onwards and (part.year or year) <= year)]
+            if asking:
+                is_stray = sum(part.rows for part in asking) < _STRAY_SHARE * wanted.count
+                folders[is_stray].append(folder)
+                askers[is_stray].update({part.year: part for part in asking})
+        scans = [
+            self._scan_within(
+                [f"{self.folder.path}/{name}" for name in names],
+                list(askers[group].values()),
+                wanted.lists_keys(),
+                onwards,
+            )
+            for group, names in folders.items()
+            if self.folder.has_files(names)
         ]
-        extent = wanted.withColumns(month).agg(*measures).first()
-        stored = self._scan_within(extent.ranges.asDict())
-        if month and extent.coarse_rows <= MAX_BROADCAST_ROWS < extent.rows:
-            months = F.broadcast(wanted.withColumns(month).select(*coarse_key).distinct())
-            stored = stored.withColumns(month).join(months, coarse_key, "left_semi").drop(*month)
-        found = stored.join(broadcast_if_small(wanted, extent.rows), wanted.columns, "left_semi")
-        folders = [F.concat(F.lit(f"{name}="), name) for name in self.partitions]
-        return found.withColumn(_FILE, F.concat_ws("/", *folders, _FILE)).drop(*self.partitions)
-
-    def _scan_within(self, ranges: Mapping[str, Sequence]) -> DataFrame:
-        """Scan the rows within the given ranges of columns, skipping the partitions and row groups outside."""
-        stored = self._scan(self.folder.path).withColumn(_FILE, F.col("_metadata.file_name"))
-        for name, (lowest, highest) in ranges.items():
-            stored = stored.where(F.col(name).between(lowest, highest))
-        if self.date_column in ranges:
-            first, last = (climate_period(F.lit(day)) for day in ranges[self.date_column])
-            stored = stored.where(F.col(PARTITION).between(first, last))
-        return stored
+        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), scans, nothing)
+
+    def _scan_within(self, paths: Sequence[str], reach: Sequence[Row], is_listed: bool, onwards: bool) -> DataFrame:
+        """Scan with filters that let Parquet skip the row groups outside of ``reach``."""
+        folder = F.concat(F.lit(f"{PARTITION}="), F.year(self.date_column)) if self.date_column else F.lit(None)
+        stored = self._scan(*paths).withColumn(_FILE, F.concat_ws("/", folder, "_metadata.file_name"))
+        if keys := sorted({key for part in reach for key in part.keys}):
+            first_key = F.col(self.keys[0])
+            stored = stored.where(first_key.isin(keys) if is_listed else first_key.between(keys[0], keys[-1]))
+        if None not in (days := [day for part in reach for day in part.days]):
+            day, first, last = F.col(self.date_column), *(F.date_from_unix_date(F.lit(end(days))) for end in (min, max))
+            stored = stored.where(day >= first if onwards else day.between(first, last))
+        return stored.drop(*self.partitions)
 
     def _scan(self, *paths: str) -> DataFrame:
         # Whatever the session says, a file that was skipped here would be replaced without its rows.
@@ -183,15 +202,27 @@ class KeyedTable:
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         if self.evolving:
-            return self._empty.unionByName(rows.drop(*self.partitions), allowMissingColumns=True)
-        return rows.select(*self._empty.columns).to(self._empty.schema)
+            return self.empty.unionByName(rows.drop(*self.partitions), allowMissingColumns=True)
+        return rows.select(*self.empty.columns).to(self.empty.schema)
 
-    def _write(self, rows: DataFrame, replaced: Sequence[str]) -> None:
+    def _write(self, rows: DataFrame, replaced: Sequence[str], most_rows: int | None = None) -> None:
         rows = self._conform(rows).withColumns({key: _required(key) for key in self.keys})
         if self.date_column:
-            rows = rows.withColumn(PARTITION, climate_period(self.date_column))
+            rows = self._lay_out(rows.withColumn(PARTITION, F.year(self.date_column)), most_rows)
         writer = rows.sortWithinPartitions(*self.partitions, *self.keys).write.partitionBy(*self.partitions)
-        self.folder.swap(writer.options(compression="snappy", maxRecordsPerFile=_ROWS_PER_FILE).parquet, replaced)
+        self.folder.swap(writer.options(compression="snappy", maxRecordsPerFile=ROWS_PER_FILE).parquet, replaced)
+
+    def _lay_out(self, rows: DataFrame, most_rows: int | None) -> DataFrame:
+        """Bring together the rows of each year and range of keys."""
+        if most_rows is None:
+            return rows.repartitionByRange(PARTITION, *self.keys)
+        if most_rows <= ONE_TASK_ROWS:
+            return rows.coalesce(1)
+        tasks = max(self.spark.sparkContext.defaultParallelism, math.ceil(2 * most_rows / ROWS_PER_FILE))
+        # If no year can fill more than one file, there are no ranges to find, and so no need to sample the rows.
+        return rows.repartition(tasks, PARTITION) if most_rows <= ROWS_PER_FILE else rows.repartitionByRange(
+            tasks, PARTITION, *self.keys
+        )
 
 
 def _required(key: str) -> Column:

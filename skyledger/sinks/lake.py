@@ -1,15 +1,17 @@
 """The lake: six tables in five zones, each as ``<root>/<zone>/<format>/<table>``, and their bookkeeping."""
 
 from dataclasses import dataclass
-from functools import cached_property
+from datetime import datetime
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from skyledger import schemas
 from skyledger.schemas import READING_KEY
-from skyledger.sinks.catalog import register_table
-from skyledger.sinks.exports import read_csv, replace_csv
+from skyledger.session import empty_frame
+from skyledger.sinks.catalog import is_registered, register_table
+from skyledger.sinks.exports import read_csv, write_csv_part
+from skyledger.sinks.folders import TableFolder
 from skyledger.sinks.keyed import KeyedTable
 
 # The zones of the lake, from loaded readings to the star schema.
@@ -31,6 +33,11 @@ class TableSpec:
         if self.zone not in ZONES:
             raise ValueError(f"unknown zone {self.zone!r}; the zones are {', '.join(ZONES)}")
 
+    @property
+    def csv_schema(self) -> str:
+        """In CSV a dimension also names the station that a row was written for, if it was written for one."""
+        return self.schema if "station_id" in self.keys else f"{self.schema}, station_id string"
+
 
 RAW = TableSpec("raw", "weather_data", schemas.READING)
 EVENTS = TableSpec("extreme", "extreme_weather", schemas.EVENT)
@@ -43,11 +50,15 @@ TABLES = (RAW, *DERIVED)
 
 
 class Lake:
-    """A lake under ``root``, which may be any Hadoop URI. Parquet is the source of truth and CSV a copy."""
+    """A lake under ``root``, which may be any Hadoop URI. Parquet is the source of truth and CSV a copy.
+
+    ``keep_changes`` limits how many replaced versions of its own files this object keeps; see ``TableFolder``.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, keep_changes: int | None = None):
         self.spark = spark
         self.root = str(root).rstrip("/")
+        self.keep_changes = keep_changes
         self._tables: dict[TableSpec, KeyedTable] = {}
 
     def path(self, spec: TableSpec, file_format: str) -> str:
@@ -58,33 +69,57 @@ class Lake:
         """The stored Parquet table."""
         if spec not in self._tables:
             path = self.path(spec, "parquet")
-            self._tables[spec] = KeyedTable(self.spark, path, spec.schema, spec.keys, spec.date_column)
+            upkeep = {"keep_changes": self.keep_changes, "on_change": partial(self._refresh_names, spec)}
+            self._tables[spec] = KeyedTable(self.spark, path, spec.schema, spec.keys, spec.date_column, **upkeep)
         return self._tables[spec]
 
     def read(self, spec: TableSpec) -> DataFrame:
         """The rows of a Parquet table, with its declared schema."""
         return self.table(spec).read()
 
-    def write_csv(self, spec: TableSpec, rows: DataFrame) -> None:
-        """Replace a table's CSV copy with ``rows``, each series in date order."""
-        ordered = rows.sortWithinPartitions(*self.table(spec).keys)
-        replace_csv(ordered.select(*StructType.fromDDL(spec.schema).names), self.path(spec, "csv"))
+    def write_csv(self, spec: TableSpec, rows: DataFrame, load: str, alone: bool = False) -> None:
+        """Add the rows of a ``load`` to a table's CSV copy, each series in date order.
+
+        Each load has its own folder, which only a load of the same name replaces, or one that is to stand ``alone``.
+        """
+        shape = empty_frame(self.spark, spec.csv_schema)
+        filled = shape.unionByName(rows, allowMissingColumns=True).select(*shape.columns)
+        write_csv_part(filled.sortWithinPartitions(*self.table(spec).keys), self.path(spec, "csv"), load, alone)
 
     def read_csv(self, spec: TableSpec) -> DataFrame:
-        """The rows of a table's CSV copy, with their types."""
-        return read_csv(self.spark, self.path(spec, "csv"), spec.schema)
+        """The rows of all loads in a table's CSV copy, with their types."""
+        return read_csv(self.spark, self.path(spec, "csv"), spec.csv_schema)
 
     def register(self, spec: TableSpec) -> None:
-        """Let SQL query a Parquet table by its name and its aliases. Register it again to see later loads."""
+        """Let SQL query a Parquet table by its name and its aliases. The names follow later loads."""
         table = self.table(spec)
         for name in (spec.name, *spec.aliases):
-            register_table(self.spark, name, table.folder.path, table.read().schema, table.partitions)
+            register_table(self.spark, name, table.folder.path, table.empty.schema, table.partitions)
+
+    def changes_before(self, instant: datetime) -> list[str]:
+        """The folders of files that were replaced before ``instant``, for a retention policy to remove."""
+        books = self.cursors, self.unreadable_cursors, self.totals, self.run_log, self.backlog
+        quarantines = self.rejected_pages, self.rejected_records, self.undated_lines
+        folders = [table.folder for table in (*map(self.table, TABLES), *books, *quarantines)]
+        folders += [TableFolder(self.spark, self.path(spec, "csv")) for spec in TABLES]
+        return [change for folder in folders for change in folder.changes_before(instant)]
 
     @cached_property
     def cursors(self) -> KeyedTable:
         """Each station's high-water mark, as a JSON document."""
         return self._bookkeeping("cursors", schemas.INPUTS["cursor_files"], "station_id")
 
+    @cached_property
+    def unreadable_cursors(self) -> KeyedTable:
+        """The stations that the latest run left untouched, because their cursor cannot be read."""
+        return self._bookkeeping("unreadable_cursors", "station_id string", "station_id")
+
+    @cached_property
+    def totals(self) -> KeyedTable:
+        """How many readings and days each station has in the raw table before ``counted_until``."""
+        schema = "station_id string, counted_until date, settled_rows bigint, settled_days bigint"
+        return self._bookkeeping("totals", schema, "station_id")
+
     @cached_property
     def run_log(self) -> KeyedTable:
         """What each run loaded for each station."""
@@ -105,5 +140,14 @@ class Lake:
         """The quarantine of wide feed records that lack a station or a valid date."""
         return self._bookkeeping("rejected_records", schemas.REJECTED_RECORD, "record_seq")
 
+    @cached_property
+    def undated_lines(self) -> KeyedTable:
+        """The quarantine of imported CSV lines that lack a valid date."""
+        return self._bookkeeping("undated_lines", f"{schemas.READING}, line_no bigint", "station_id", "line_no")
+
     def _bookkeeping(self, name: str, schema: str, *keys: str) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.root}/metadata/{name}", schema, keys)
+        return KeyedTable(self.spark, f"{self.root}/metadata/{name}", schema, keys, keep_changes=self.keep_changes)
+
+    def _refresh_names(self, spec: TableSpec) -> None:
+        if is_registered(self.spark, spec.name, self.table(spec).folder.path):
+            self.register(spec)

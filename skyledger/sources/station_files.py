@@ -1,12 +1,20 @@
 """Read histories that were kept station by station, in order to bring them into a lake."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from skyledger.batch import Batch
 from skyledger.functions.parsing import leading_date
 from skyledger.operators.dedup import dated
+from skyledger.schemas import READING_KEY
+from skyledger.session import durable
+from skyledger.sinks.exports import CSV_READ_OPTIONS
 
 _SUFFIX = "_weather_data.parquet"
+_CSV_NAME = r"/([^/]*)_weather_data\.csv\z"
+_CSV_FOLDER = r"/station_id=([^/]*)/[^/]*\z"
+# What Spark calls the partition folder of an empty text.
+_EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def read_station_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -23,3 +31,45 @@ def read_station_files(spark: SparkSession, folder: str) -> DataFrame:
         F.when(~F.isnan("value"), F.col("value")).alias("value"),
     )
     return dated(readings)
+
+
+def read_station_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line of the CSV files below ``folder`` that have the header ``date,type,value`` and belong to a station.
+
+    Only the path names the station: ``<station>_weather_data.csv``, or a file in a folder ``station_id=<station>``.
+    Other files are passed over. ``line_no`` counts a station's lines from 1, through its files in order of their
+    paths. A date or value that cannot be read is null, and values are in standard units already.
+    """
+    options = {name: setting for name, setting in CSV_READ_OPTIONS.items() if name != "lineSep"}
+    reader = spark.read.schema("date string, type string, value string").options(**options, enforceSchema=False)
+    path = F.col("_metadata.file_path")
+    files = reader.csv(
+        folder, recursiveFileLookup=True, pathGlobFilter="*.csv"
+    ).where(path.rlike(f"{_CSV_NAME}|{_CSV_FOLDER}"))
+    in_folder = _unescape(_unescape(F.regexp_extract(path, _CSV_FOLDER, 1)))
+    station = F.when(path.rlike(_CSV_NAME), _unescape(F.regexp_extract(path, _CSV_NAME, 1)))
+    value = F.col("value").try_cast("double")
+    lines = files.select(
+        station.when(in_folder == _EMPTY_PARTITION, "").otherwise(in_folder).alias("station_id"),
+        leading_date(F.col("date")).alias("date"),
+        F.coalesce("type", F.lit("")).alias("datatype"),
+        F.when(~F.isnan(value), value).alias("value"),
+        # A file that may hold line breaks within a field is read by one task, in order.
+        F.struct(path, F.monotonically_increasing_id().alias("row")).alias("place"),
+    )
+    return _number_lines(durable(lines))
+
+
+def _number_lines(lines: DataFrame) -> DataFrame:
+    """Turn places into line numbers by each file's first row and size, so that no station has to be sorted."""
+    files = lines.groupBy("station_id", "place.file_path").agg(
+        F.min("place.row").alias("first"), F.count("*").alias("size")
+    )
+    lines_before = F.sum("size").over(Window.partitionBy("station_id").orderBy("file_path")) - F.col("size")
+    shifts = Batch.of(files.select("file_path", (lines_before - F.col("first") + 1).alias("shift")))
+    placed = lines.select("*", "place.*").join(shifts.lookup("*"), "file_path")
+    return placed.select(*READING_KEY, "value", (F.col("row") + F.col("shift")).alias("line_no"))
+
+
+def _unescape(text: Column) -> Column:
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))

@@ -7,15 +7,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger import schemas
+from skyledger.batch import Batch
 from skyledger.functions.dates import decade, season
-from skyledger.functions.thresholds import has_rule
-from skyledger.operators.dedup import dated, keep_last, valued
+from skyledger.functions.thresholds import has_rule, is_extreme
+from skyledger.operators.dedup import dated, keep_last, overlay, valued
 from skyledger.operators.episodes import open_streaks
 from skyledger.operators.events import detect_events
 from skyledger.operators.reports import count_events
 from skyledger.plans.refresh import update_signals
 from skyledger.schemas import READING, READING_KEY, SERIES_KEY
-from skyledger.session import cached
 from skyledger.sinks.keyed import KeyedTable
 from skyledger.streaming.job import StreamJob
 
@@ -34,18 +34,13 @@ class CurrentReadingsJob(StreamJob):
         return dated(stream).select(*READING_KEY, "value", "ingest_seq")
 
     def apply(self, arrival: DataFrame) -> None:
-        newest = keep_last(arrival, READING_KEY, "ingest_seq")
-        if self.current.exists():
-            with cached(newest) as delivered:
-                self.current.upsert_newest(delivered, "ingest_seq")
-                self.refresh(delivered)
-        else:
-            # The first arrival is often the whole backlog, so it is read back from its table instead of cached.
-            self.current.replace(newest)
-            self.refresh(self.current.read())
+        delivered = Batch.of(keep_last(arrival, READING_KEY, "ingest_seq"))
+        if delivered.count:
+            self.current.upsert_newest(delivered, "ingest_seq")
+            self.refresh(delivered)
 
     @abstractmethod
-    def refresh(self, delivered: DataFrame) -> None:
+    def refresh(self, delivered: Batch) -> None:
         """Recompute what depends on the ``delivered`` keys. A delivery may have lost to a newer stored row."""
 
 
@@ -56,8 +51,8 @@ class SignalKeeper(CurrentReadingsJob):
     def signals(self) -> KeyedTable:
         return self._table("weather_signals", schemas.SIGNAL, READING_KEY, "date")
 
-    def refresh(self, delivered: DataFrame) -> None:
-        update_signals(self.signals, self.current.read(), delivered, self.rules)
+    def refresh(self, delivered: Batch) -> None:
+        update_signals(self.signals, self.current.matching(delivered), self.rules)
 
     def result(self) -> DataFrame:
         return self.signals.read()
@@ -78,10 +73,10 @@ class DashboardCounter(CurrentReadingsJob):
     def narrow(self, stream: DataFrame) -> DataFrame:
         return super().narrow(stream).where(has_rule(self.rules))
 
-    def refresh(self, delivered: DataFrame) -> None:
-        with cached(delivered.select("date", "datatype").distinct()) as days:
-            events = detect_events(self.current.matching(days), self.rules)
-            self.daily_counts.replace_keys(days, count_events(events, "date", "datatype"))
+    def refresh(self, delivered: Batch) -> None:
+        days = Batch.of(delivered.rows.select("date", "datatype").distinct())
+        events = detect_events(self.current.matching(days), self.rules)
+        self.daily_counts.replace_keys(days, count_events(events, "date", "datatype"))
         slices = [decade("date").alias("decade"), season("date").alias("season"), "datatype"]
         self.counts.replace(self.daily_counts.read().groupBy(*slices).agg(F.sum("event_count").alias("event_count")))
 
@@ -90,7 +85,13 @@ class DashboardCounter(CurrentReadingsJob):
 
 
 class StreakBoard(CurrentReadingsJob):
-    """Keep each watched series' latest value and the length of its present extreme streak."""
+    """Keep each watched series' latest value and the length of its present extreme streak.
+
+    Nothing before a series' latest normal value matters, and the board says about where that lies. So an arrival
+    rereads only the days from there on. A series is read whole only if none of them is normal any more.
+    """
+
+    margin_days = 31
 
     @cached_property
     def board(self) -> KeyedTable:
@@ -103,9 +104,15 @@ class StreakBoard(CurrentReadingsJob):
     def narrow(self, stream: DataFrame) -> DataFrame:
         return super().narrow(stream).where(has_rule(self.rules))
 
-    def refresh(self, delivered: DataFrame) -> None:
-        with cached(delivered.select(*SERIES_KEY).distinct()) as series:
-            self.board.replace_keys(series, open_streaks(valued(self.current.matching(series)), self.rules))
+    def refresh(self, delivered: Batch) -> None:
+        since = F.date_sub(F.coalesce("streak_start", "latest_date"), self.margin_days).alias("since")
+        touched = delivered.rows.select(*SERIES_KEY).distinct().join(self.board.read(), SERIES_KEY, "left")
+        series = Batch.of(touched.select(*SERIES_KEY, since))
+        recent = valued(self.current.since(series)).drop("since")
+        anchored = recent.where(~is_extreme(self.rules)).select(*SERIES_KEY).distinct()
+        adrift = Batch.of(series.rows.dropna().join(anchored, SERIES_KEY, "left_anti"))
+        values = overlay(recent, valued(self.current.matching(adrift)), SERIES_KEY, adrift.lookup(*SERIES_KEY))
+        self.board.replace_keys(series, open_streaks(values, self.rules))
 
     def result(self) -> DataFrame:
         return self.board.read()

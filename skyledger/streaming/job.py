@@ -17,12 +17,16 @@ from skyledger.sinks.keyed import KeyedTable
 
 
 class StreamJob(ABC):
-    """A job that keeps its tables and its checkpoint under ``folder``. Start it there again to resume."""
+    """A job that keeps its tables and its checkpoint under ``folder``. Start it there again to resume.
 
-    def __init__(self, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES):
+    ``keep_changes`` limits how many replaced versions of its own files the job keeps; see ``TableFolder``.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES, keep_changes: int | None = None):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
         self.rules = rules
+        self.keep_changes = keep_changes
 
     def narrow(self, stream: DataFrame) -> DataFrame:
         """Select the rows and columns that the job needs. Done on the stream, this reaches the file scan."""
@@ -48,4 +52,6 @@ class StreamJob(ABC):
         return self.result()
 
     def _table(self, name: str, schema: str, keys: Sequence[str], date_column: str | None = None) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/{name}", schema, keys, date_column)
+        return KeyedTable(
+            self.spark, f"{self.folder}/{name}", schema, keys, date_column, keep_changes=self.keep_changes
+        )

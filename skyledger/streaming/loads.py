@@ -6,15 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger import schemas
+from skyledger.batch import Batch
 from skyledger.operators.dedup import dated, keep_last
 from skyledger.operators.events import flag_extremes
-from skyledger.operators.pages import newest_page_readings, rejects, split_pages
+from skyledger.operators.pages import newest_page_readings, parse_once, rejects, split_pages
 from skyledger.operators.star import Network
 from skyledger.plans.loading import merge_readings
 from skyledger.plans.merging import set_aside, set_aside_undated
 from skyledger.rules import DEFAULT_RULES, Rules
 from skyledger.schemas import READING, READING_KEY
-from skyledger.session import cached, durable, run_together
+from skyledger.session import run_together
 from skyledger.sinks.keyed import KeyedTable
 from skyledger.sinks.lake import FACTS, Lake
 from skyledger.streaming.job import StreamJob
@@ -35,7 +36,7 @@ class PageLoader(StreamJob):
         return stream.select("page_id", "http_status", "body")
 
     def apply(self, arrival: DataFrame) -> None:
-        entries = split_pages(arrival)
+        entries = split_pages(parse_once(arrival))
         run_together(
             self.spark,
             [
@@ -46,17 +47,17 @@ class PageLoader(StreamJob):
 
     def merge(self, newest: DataFrame) -> None:
         """Store an arrival's newest reading of each key, unless a newer one is stored already."""
-        _merge_newest(self.raw, newest, "page_id", "position")
+        self.raw.upsert_newest(newest, "page_id", "position")
 
     def result(self) -> DataFrame:
         return self.raw.read().drop("position")
 
 
 class LakeLoader(PageLoader):
-    """Load pages as they land, and carry each arrival on into all six tables of a lake."""
+    """Load pages as they land, and carry each arrival on into all six tables of a lake and their CSV copies."""
 
     def __init__(self, lake: Lake, network: Network, rules: Rules = DEFAULT_RULES):
-        super().__init__(lake.spark, f"{lake.root}/metadata/page_stream", rules)
+        super().__init__(lake.spark, f"{lake.root}/metadata/page_stream", rules, lake.keep_changes)
         self.lake = lake
         self.network = network
 
@@ -65,10 +66,10 @@ class LakeLoader(PageLoader):
         return self.lake.rejected_pages
 
     def merge(self, newest: DataFrame) -> None:
-        with cached(newest) as delivered:
-            self.raw.upsert_newest(delivered, "page_id", "position")
-            winners = durable(self.raw.matching(delivered.select(*READING_KEY)).select(*READING_KEY, "value"))
-        merge_readings(self.lake, winners, self.network, self.rules)
+        delivered = Batch.of(newest)
+        self.raw.upsert_newest(delivered, "page_id", "position")
+        winners = self.raw.matching(delivered).select(*READING_KEY, "value")
+        merge_readings(self.lake, winners, self.network, self.rules, copy_to_csv=True)
 
     def result(self) -> DataFrame:
         return self.lake.read(FACTS)
@@ -86,27 +87,19 @@ class CorrectionMerger(StreamJob):
         return self._table("undated_updates", schemas.INPUTS["reading_updates"], ["update_seq"])
 
     def seed(self, readings: DataFrame) -> None:
-        """Store the history that the updates correct. It never beats an update, so seeding again is harmless."""
+        """Store the history that the updates correct. Seeding again only adds keys: every stored row stays."""
         history = flag_extremes(readings, self.rules).withColumn("update_seq", F.lit(None).cast("bigint"))
-        _merge_newest(self.observations, history, "update_seq")
+        self.observations.upsert_newest(history, "update_seq")
 
     def apply(self, arrival: DataFrame) -> None:
         newest = keep_last(dated(arrival).select(*READING_KEY, "value", "update_seq"), READING_KEY, "update_seq")
         run_together(
             self.spark,
             [
-                lambda: _merge_newest(self.observations, flag_extremes(newest, self.rules), "update_seq"),
+                lambda: self.observations.upsert_newest(flag_extremes(newest, self.rules), "update_seq"),
                 lambda: set_aside_undated(self.quarantine, arrival),
             ],
         )
 
     def result(self) -> DataFrame:
         return self.observations.read()
-
-
-def _merge_newest(table: KeyedTable, rows: DataFrame, *sequence: str) -> None:
-    if not table.exists():
-        table.replace(rows)
-        return
-    with cached(rows) as batch:
-        table.upsert_newest(batch, *sequence)

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger import schemas
+from skyledger.batch import Batch
 from skyledger.functions.dates import utc_date
 from skyledger.operators.arrivals import daily_arrivals, overdue_requests
 from skyledger.operators.dedup import dated
 from skyledger.operators.events import detect_events
 from skyledger.operators.pages import HTTP_OK
 from skyledger.schemas import READING_KEY
-from skyledger.session import cached, run_together
+from skyledger.session import durable, run_together
 from skyledger.sinks.keyed import KeyedTable
 from skyledger.sources.service import TIMEOUT_SECONDS
 from skyledger.streaming.job import StreamJob
@@ -56,8 +57,8 @@ class ArrivalMonitor(StreamJob):
 
     def apply(self, arrival: DataFrame) -> None:
         self.deliveries.insert_new(arrival)
-        with cached(arrival.select("load_day").distinct()) as days:
-            self.figures.replace_keys(days, daily_arrivals(self.deliveries.matching(days)))
+        days = Batch.of(arrival.select("load_day").distinct())
+        self.figures.replace_keys(days, daily_arrivals(self.deliveries.matching(days)))
 
     def result(self) -> DataFrame:
         return self.figures.read()
@@ -91,17 +92,17 @@ class RequestWatch(StreamJob):
         return requests.select("request_id", "requested_at").unionByName(answers, allowMissingColumns=True)
 
     def apply(self, arrival: DataFrame) -> None:
-        with cached(arrival.distinct()) as traffic:
-            run_together(
-                self.spark,
-                [
-                    lambda: self.requests.insert_new(traffic.drop("fetched_at").dropna()),
-                    lambda: self.answers.insert_new(traffic.drop("requested_at").dropna()),
-                ],
-            )
-            touched = traffic.select("request_id").distinct()
-            requests, answers = self.requests.matching(touched), self.answers.matching(touched)
-            self.report.replace_keys(touched, overdue_requests(requests, answers, self.timeout_seconds))
+        traffic = durable(arrival.distinct())
+        run_together(
+            self.spark,
+            [
+                lambda: self.requests.insert_new(traffic.drop("fetched_at").dropna()),
+                lambda: self.answers.insert_new(traffic.drop("requested_at").dropna()),
+            ],
+        )
+        touched = Batch.of(traffic.select("request_id").distinct())
+        requests, answers = self.requests.matching(touched), self.answers.matching(touched)
+        self.report.replace_keys(touched, overdue_requests(requests, answers, self.timeout_seconds))
 
     def result(self) -> DataFrame:
         return self.report.read()

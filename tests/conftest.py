@@ -7,7 +7,6 @@ import pytest
 
 from skyledger import Lake, build_session
 from skyledger.operators.star import Network
-from skyledger.sinks import keyed
 from tests.awkward import awkward_tables, write_tables
 from tests.building import input_table
 
@@ -17,6 +16,7 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        "spark.ui.retainedStages": "100000",
         "spark.log.level": "ERROR",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -50,15 +50,3 @@ def lake(spark, tmp_path) -> Lake:
 def network() -> Network:
     stations = input_table("stations", ("A", 1, "FIPS:07", None), ("B", 2, "FIPS:99", None))
     return Network(stations, input_table("location_lookup", ("07", "North", "NO", "Upland")))
-
-
-@pytest.fixture
-def as_large_tables(monkeypatch):
-    """Make even the smallest table take merges file by file, as a large one does."""
-    monkeypatch.setattr(keyed, "SMALL_TABLE_BYTES", 0)
-
-
-@pytest.fixture(params=["small", "large"])
-def either_table_size(request):
-    if request.param == "large":
-        request.getfixturevalue("as_large_tables")

@@ -1,10 +1,12 @@
 """The commands, from landed pages to an answer in SQL."""
 
+import uuid
+
 import pandas as pd
 import pytest
 
 from skyledger.cli import main
-from skyledger.sinks.lake import DATES, FACTS, Lake
+from skyledger.sinks.lake import DATES, FACTS, RAW, Lake
 from tests.awkward import write_tables
 from tests.building import NOON, day, page, record, rows
 
@@ -17,6 +19,8 @@ def inputs(tmp_path) -> str:
         "cursor_files": [("A", '{"last_run_date": "2024-01-02"}')],
         "daily_records": [(1, "A", "2024-01-03", "360", *[None] * 6)],
         "readings": [(1, "A", day(1), "TMAX", 40.0, 1, NOON)],
+        "reading_updates": [(1, "A", day(2), "TMAX", 10.0, None)],
+        "fetch_requests": [(7, ["A"], "TMAX", day(1), day(9), 2, NOON)],
     }
     return write_tables(tmp_path, tables)
 
@@ -62,3 +66,59 @@ def test_fetching_needs_a_token(inputs, tmp_path, monkeypatch):
     monkeypatch.delenv("SKYLEDGER_TOKEN", raising=False)
     with pytest.raises(SystemExit, match="SKYLEDGER_TOKEN"):
         main(["fetch", "--inputs", inputs, "--into", str(tmp_path / "pages"), "--url", "https://weather.invalid"])
+
+
+def test_reports_and_analyses_answer_from_the_loaded_lake(spark, inputs, tmp_path):
+    def answer(*arguments: str) -> list[tuple]:
+        output = str(tmp_path / uuid.uuid4().hex)
+        assert main([*arguments, "--output", output]) == 0
+        return rows(spark.read.parquet(output))
+
+    lake, rules = ["--lake", str(tmp_path / "lake")], ["--rules", str(tmp_path / "rules.json")]
+    (tmp_path / "rules.json").write_text('{"TMAX": {"above": 25}, "TMIN": {"below": 0}}')
+    (tmp_path / "landed").mkdir()
+    (tmp_path / "landed" / "page-1.json").write_text(page(1, [record(1, TMAX="300", TMIN="-10")])[-1])
+    assert main(["load", "--inputs", inputs, "--landed", str(tmp_path / "landed"), *lake, *rules]) == 0
+    expected = {
+        "hottest_days": [(1, "A", day(1), 30)],
+        "extreme_cold_days_by_decade": [(2020, 1)],
+        "extremes_by_decade": [(2020, 2)],
+        "extremes_by_season": [("Winter", 2, 1)],
+        "extremes_by_datatype": [("TMAX", 1, 0.5), ("TMIN", 1, 0.5)],
+        "annual_mean_temperatures": [(2024, 30, -1, 1, 1)],
+        "compound_extreme_days": [("A", day(1), 2, "TMAX,TMIN")],
+    }
+    assert {name: answer("query", name, *lake) for name in expected} == expected
+    assert ("hottest_days", "1", 30, "A", day(1)) in answer("report", *lake)
+    (tmp_path / "rules.json").write_text('{"TMAX": {"above": 45}}')
+    assert answer("query", "hottest_days", *lake, *rules) == answer(
+        "query", "hottest_days", "--inputs", inputs, *rules
+    ) == []
+    assert answer("query", "load_windows", "--inputs", inputs, "--today", "2024-01-05") == [("A", day(2), day(4))]
+    with pytest.raises(SystemExit, match="not a lake"):
+        main(["query", "batch_load", *lake])
+
+
+def test_the_corrections_stream_starts_from_the_history(spark, inputs, tmp_path):
+    assert main(["stream", "corrections", "--inputs", inputs, "--into", str(tmp_path / "job")]) == 0
+    assert rows(spark.read.parquet(str(tmp_path / "job" / "observations")), "value") == [(10,), (40,)]
+
+
+def test_a_broken_fetch_becomes_a_new_request(spark, inputs, tmp_path):
+    assert main(["replan", "--inputs", inputs, "--into", str(tmp_path / "again")]) == 0
+    requests = spark.read.parquet(str(tmp_path / "again" / "fetch_requests.parquet"))
+    assert rows(requests, "station_ids", "data_types", "start_date", "end_date") == [(["A"], "TMAX", day(1), day(9))]
+
+
+def test_csv_files_of_stations_are_imported_with_their_last_lines(spark, inputs, tmp_path):
+    files, lake = tmp_path / "files", Lake(spark, tmp_path / "lake")
+    files.mkdir()
+    (files / "A_weather_data.csv").write_text(
+        "date,type,value\r\n2024-01-01,TMAX,1.0\r\n,TMAX,2.0\r\n2024-01-01,TMAX,\r\n"
+    )
+    (files / "B +é%_weather_data.csv").write_text("date,type,value\n2024-01-01,TMAX ,40.5\n")
+    (files / "A_extreme_weather.csv").write_text("date,type,value,threshold\n2024-01-09,TMAX,40.0,35.0\n")
+    for _ in range(2):
+        assert main(["import", "--inputs", inputs, "--lake", lake.root, "--csv-files", str(files)]) == 0
+        assert rows(lake.read(RAW)) == [("A", day(1), "TMAX", None), ("B +é%", day(1), "TMAX ", 40.5)]
+        assert rows(lake.undated_lines.read(), "station_id", "line_no", "value") == [("A", 2, 2.0)]

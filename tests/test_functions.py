@@ -33,11 +33,12 @@ def test_a_location_code_is_the_second_segment():
     assert_maps(parsing.location_code, "string", codes)
 
 
-def test_a_json_document_must_be_complete_and_alone():
+def test_a_json_object_must_be_complete_and_alone():
     # The broken documents are made up for this test.
     broken = ['{"a":"1"', '{"a":"1"} x', '{"a":"1"}}', "{'a':'1'}", '[{"a":"1"}]', '{"a":NaN}', "", None]
+    broken += ['{"last_run_date":"2025-12-20"},"x":1', "{},{}", '{},{"seal":"0"}] junk', "null"]
     documents = {' {"a": 1}\n': {"a": "1"}, "{}": {}} | dict.fromkeys(broken)
-    assert_maps(lambda text: parsing.json_document(text, "map<string,string>"), "string", documents)
+    assert_maps(parsing.json_object, "string", documents)
 
 
 def test_seasons_are_meteorological():
@@ -49,11 +50,9 @@ def test_the_weekend_is_saturday_and_sunday():
     assert_maps(dates.is_weekend, "date", {date(2024, 7, number): number in (6, 7) for number in range(1, 9)})
 
 
-def test_date_keys_and_periods():
+def test_date_keys_and_decades():
     assert_maps(dates.date_id, "date", {date(2024, 3, 15): 20240315, None: None})
     assert_maps(dates.decade, "date", {date(1939, 12, 31): 1930, date(1940, 1, 1): 1940})
-    periods = {date(1900, 1, 1): 1871, date(2020, 12, 31): 1991, date(2021, 1, 1): 2021}
-    assert_maps(dates.climate_period, "date", periods)
 
 
 def test_six_decimals_takes_halves_away_from_zero_and_never_overflows():

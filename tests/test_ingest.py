@@ -5,8 +5,10 @@ import json
 import pytest
 
 from skyledger import session
+from skyledger.batch import Batch
 from skyledger.operators import pages, records
 from skyledger.operators.paging import Fetches
+from skyledger.operators.refetch import owed_windows
 from skyledger.sources.landed import read_landed_pages
 from tests.building import NOON, day, frame, input_table, page, record, rows
 
@@ -70,7 +72,7 @@ def test_an_empty_cell_keeps_the_older_value_but_an_unreadable_one_replaces_it()
 def test_windows_are_inclusive_whether_or_not_they_are_broadcast(monkeypatch, broadcast_limit):
     monkeypatch.setattr(session, "MAX_BROADCAST_ROWS", broadcast_limit)
     feed = input_table("daily_records", *[wide(n, name, str(day(n)), "10") for n in range(1, 5) for name in "AB"])
-    windows = frame("station_id string, start_date date, end_date date", ("A", day(2), day(3)))
+    windows = Batch.of(frame("station_id string, start_date date, end_date date", ("A", day(2), day(3))))
     assert rows(records.windowed_record_readings(feed, windows), "station_id", "date") == [("A", day(2)), ("A", day(3))]
 
 
@@ -97,3 +99,39 @@ def test_only_complete_fetches_deliver_their_records():
         (4, "missing", 0, 0, 0),
     ]
     assert rows(fetches.delivered_records()) == [(1, 2, 0, 0, full[0]), (1, 2, 0, 1, full[1]), (1, 3, 2, 0, record(3))]
+
+
+def test_a_body_is_usable_only_if_it_is_one_json_array():
+    # The bodies are made up for this test.
+    good = json.dumps([record(1, TMAX="10")])
+    bodies = [
+        f'{good},"count":1',
+        f'null,"document":{good}',
+        f'{good},"ended_cleanly":true}} junk',
+        f"{good},{good}",
+        f"{good}]",
+    ]
+    landed = entries(
+        *[page(number, body) for number, body in enumerate(bodies)], page(9, good.replace('"10"', "9" * 1200))
+    )
+    assert rows(pages.rejects(landed), "page_id", "reason") == [(number, "bad_body") for number in range(5)]
+    assert rows(pages.page_readings(landed), "page_id", "datatype", "value") == [(9, "TMAX", None)]
+
+
+def test_broken_fetches_owe_what_no_complete_one_covers():
+    asked = [
+        ("TMAX", 1, 10, "failed"),
+        ("TMAX", 11, 12, "missing"),
+        (None, 4, 5, "complete"),
+        ("TMIN", 1, 30, "complete"),
+    ]
+    asked += [(None, 5, 7, "failed"), ("TMAX", 20, 15, "failed")]
+    requests = [
+        (n, ["A", None, "A"], types, day(first), day(last), 2, NOON) for n, (types, first, last, _) in enumerate(asked)
+    ]
+    outcomes = frame("request_id bigint, status string", *[(n, row[-1]) for n, row in enumerate(asked)])
+    assert rows(owed_windows(input_table("fetch_requests", *requests), outcomes)) == [
+        ("A", None, day(6), day(7), 1),
+        ("A", "TMAX", day(1), day(3), 1),
+        ("A", "TMAX", day(6), day(12), 2),
+    ]

@@ -9,12 +9,15 @@ import pyarrow.parquet as pq
 import pytest
 
 from skyledger.operators import cursors
-from skyledger.plans import daily, loading
+from skyledger.plans import daily, loading, run_log
 from skyledger.plans.feeds import RecordFeed, ServiceFeed
+from skyledger.queries import loads
 from skyledger.rules import DEFAULT_RULES, Rule
-from skyledger.sinks.lake import EVENTS, FACTS, RAW, SIGNALS, TABLES, Lake
+from skyledger.sinks.lake import DATES, EVENTS, FACTS, LOCATIONS, RAW, SIGNALS, TABLES, Lake
 from skyledger.sources.service import Pacing
+from tests.awkward import write_tables
 from tests.building import by_date, data_files, day, input_table, page, readings, record, rows, series
+from tests.measuring import measured_work
 from tests.services import DailyService
 
 
@@ -55,7 +58,7 @@ def test_pages_fill_all_six_tables_in_both_formats(lake, network):
     first = {spec: rows(lake.read(spec)) for spec in TABLES}
     loading.load_pages(lake, pages, network)
     for spec in TABLES:
-        assert rows(lake.read(spec)) == rows(lake.read_csv(spec)) == first[spec]
+        assert rows(lake.read(spec)) == rows(lake.read_csv(spec), *lake.read(spec).columns) == first[spec]
     assert lake.rejected_pages.read().count() == 2
     for file in data_files(lake.path(SIGNALS, "parquet")):
         written = [(row["datatype"], row["date"]) for row in pq.ParquetFile(file).read().to_pylist()]
@@ -76,7 +79,7 @@ def test_empty_input_writes_nothing(lake, network):
     assert not Path(lake.root).exists()
 
 
-def test_corrections_leave_the_lake_equal_to_a_rebuild(lake, network, either_table_size):
+def test_corrections_leave_the_lake_equal_to_a_rebuild(lake, network):
     long_ago = ("A", date(1950, 7, 1), "TMAX", 38.0)
     loading.rebuild(lake, readings(long_ago, *series([40, 41, 20]), *series([36], station="B")), network)
     corrections = readings(*series([None, 20, 47], first_day=2), *series([10], station="B"))
@@ -85,7 +88,7 @@ def test_corrections_leave_the_lake_equal_to_a_rebuild(lake, network, either_tab
     assert by_date(lake.read(SIGNALS), "severity_score")[0] == 0.25
 
 
-def test_an_ordinary_day_only_adds_files_to_a_large_lake(lake, network, as_large_tables):
+def test_an_ordinary_day_only_adds_files(lake, network):
     loading.rebuild(lake, readings(*series([45, 20, 40])), network)
     before = {spec: data_files(lake.path(spec, "parquet")) for spec in (RAW, FACTS, EVENTS, SIGNALS)}
     loading.merge_readings(lake, readings(*series([40, 41], first_day=3)), network)
@@ -117,7 +120,7 @@ def test_the_daily_run_continues_the_history_and_skips_unreadable_cursors(lake,
     feed = feed_of(*series([0, 41, 42, 43]), *series([9], station="B"), (None, day(2), "TMAX", 1))
     report = daily.run_daily(lake, feed, network, today=day(4))
     assert (report.advanced_stations, report.loaded_rows, report.rejected_rows) == (1, 2, 1)
-    assert rows(report.unreadable_cursors) == [("B",)]
+    assert rows(report.unreadable_cursors) == rows(lake.unreadable_cursors.read()) == [("B",)]
     assert saved_cursors(lake) == {"A": "2024-01-03", "B": "unreadable"}
     assert_lake_holds(lake, network, series([40, 41, 42]))
 
@@ -156,7 +159,7 @@ def test_a_stopped_backfill_resumes_and_ends_equal_to_one_load(spark, lake, netw
     assert saved_cursors(lake)["A"] == str(shared_day)
     resume(Lake(spark, lake.root), feed_of(*offered), network, day(4))
     assert_lake_holds(lake, network, [*offered, *series([1], station="B")])
-    runs = rows(daily.numbered_runs(lake), "station_id", "run_no", "end_date", "loaded_days", "stored_days")
+    runs = rows(run_log.numbered_runs(lake), "station_id", "run_no", "end_date", "loaded_days", "stored_days")
     assert runs == [("A", 1, shared_day, 2, 2), ("A", 2, day(3), 2, 3), ("B", 1, day(3), 0, 1)]
     assert not lake.backlog.exists()
 
@@ -167,7 +170,7 @@ def test_a_finished_backfill_has_nothing_left_to_do(lake, network):
     assert daily.backfill(lake, feed_of(), network, day(4)) == []
 
 
-def test_a_run_survives_losing_its_cached_rows(spark, lake, network, as_large_tables):
+def test_a_run_survives_losing_its_cached_rows(spark, lake, network):
     loading.rebuild(lake, readings(*series([40, 41])), network)
     lake.cursors.replace(cursor_files(A=day(2), B=day(2)))
     feed = feed_of(*series([40, 20, 42]))
@@ -184,3 +187,67 @@ def test_a_broken_fetch_loads_nothing_and_keeps_its_cursor(lake, network):
     assert saved_cursors(lake) == {"A": "2024-01-03", "B": "2024-01-01"}
     assert set(rows(lake.rejected_pages.read(), "reason")) == {("http_error",)}
     assert_lake_holds(lake, network, series([40, 40, 40]))
+
+
+def test_loads_keep_each_others_csv_rows_and_sql_follows_them(spark, lake, network):
+    loading.load_pages(lake, input_table("api_pages", page(1, [record(1, TMAX="400")])), network)
+    loading.publish(lake)
+    assert rows(spark.sql("SELECT station_id FROM weather_data")) == [("A",)]
+    for content in ([record(400, "B", TMAX="100")], [record(1, TMAX="410")]):
+        loading.load_pages(lake, input_table("api_pages", page(2, content)), network)
+    assert rows(lake.read_csv(RAW), "station_id", "value") == [("A", 40), ("A", 41), ("B", 10)]
+    for name in ("weather_data", "feat_weather_signals"):
+        assert rows(spark.sql(f"SELECT station_id, value FROM {name}")) == [("A", 41), ("B", 10)]
+
+
+def test_each_daily_run_adds_its_csv_rows_once_even_if_it_is_repeated(lake, network):
+    def stop():
+        raise Stop
+
+    lake.cursors.replace(cursor_files(A=day(1), B=day(1)))
+    with pytest.raises(Stop):
+        daily.run_daily(lake, feed_of(*series([40, 20, 30])), network, day(3), before_commit=stop)
+    for today in (3, 4, 6, 7):
+        daily.run_daily(lake, feed_of(*series([40, 20, 30])), network, day(today))
+    assert by_date(lake.read_csv(SIGNALS), "rolling_avg_7d") == [40, 30, 30, 30, 30]
+    assert rows(lake.read_csv(DATES), "station_id", "date") == [("A", day(number)) for number in (1, 2, 2, 3, 3)]
+    assert rows(lake.read_csv(LOCATIONS), "station_id", "state_name") == [("A", "North")] * 3
+
+
+def test_all_unreadable_cursors_are_stored_until_they_are_mended(lake, network):
+    names = [f"S{number:03}" for number in range(120)]
+    many = type(network)(input_table("stations", *[(name, None, None, None) for name in names]), network.lookup)
+    for saved, unreadable in (("torn", names), (day(9), [])):
+        lake.cursors.replace(cursor_files(**dict.fromkeys(names, saved)))
+        daily.run_daily(lake, feed_of(), many, day(4))
+        assert rows(lake.unreadable_cursors.read()) == [(name,) for name in unreadable]
+
+
+def test_the_drill_advances_a_cursor_once_even_if_its_first_window_is_empty(spark, tmp_path, monkeypatch):
+    tables = {"stations": [("A", 1, None, None)], "daily_records": [(1, "A", "1950-06-01", "100", *[None] * 6)]}
+    monkeypatch.setattr(loads, "scratch_folder", lambda *_: tmp_path / "lake")
+    assert rows(loads.restart_after_stop(spark, write_tables(tmp_path, tables))) == []
+    assert saved_cursors(Lake(spark, tmp_path / "lake")) == {"A": "1947-12-31"}
+
+
+def test_the_running_totals_notice_a_correction_of_older_days(lake, network):
+    lake.cursors.replace(cursor_files(A=day(5), B=day(9)))
+    daily.run_daily(lake, feed_of(*series([1, 2], first_day=5)), network, day(7))
+    loading.merge_readings(lake, readings(*series([7, 8])), network)
+    daily.run_daily(lake, feed_of(*series([2, 3], first_day=6)), network, day(8))
+    assert rows(lake.run_log.read(), "end_date", "loaded_rows", "stored_rows") == [(day(6), 2, 2), (day(7), 2, 5)]
+
+
+def test_a_new_day_reads_the_same_however_long_the_history_is(spark, network, tmp_path):
+    def steady_run(n_days: int):
+        lake, feed = Lake(spark, tmp_path / str(n_days)), feed_of(*series([20, 21, 22], first_day=100))
+        loading.rebuild(lake, readings(*series([40, *[20] * n_days], first_day=100 - n_days)), network)
+        lake.cursors.replace(cursor_files(A=day(100), B=day(100)))
+        daily.run_daily(lake, feed, network, day(102))
+        with measured_work(spark) as work:
+            daily.run_daily(lake, feed, network, day(103))
+        assert rows(lake.run_log.read().agg({"stored_rows": "max"})) == [(n_days + 3,)]
+        return work
+
+    short, long = steady_run(1000), steady_run(9000)
+    assert long.rows_read == short.rows_read < 2500 and long.jobs <= 70

@@ -9,14 +9,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger import session
-from skyledger.operators import climate, neighbours, revisions
+from skyledger.operators import climate, neighbours, pages, revisions
 from skyledger.operators.ranking import with_rank
 from skyledger.queries import all_queries, analytics, analytics_sql, audits_sql, ingest, reports, tables
 from skyledger.queries.inputs import stored_values
 from skyledger.sources.tables import read_table
 from tests.awkward import write_tables
-from tests.building import NOON, day, log, rows, series
+from tests.building import NOON, day, log, page, record, rows, series
 from tests.comparing import assert_matches_sql
+from tests.measuring import measured_work
 
 READ_ONLY = {module.__name__ for module in (analytics, reports, tables)}
 
@@ -51,8 +52,33 @@ def test_filters_and_columns_reach_the_scan(plan_of):
     assert "loaded_at" not in plan
 
 
-def test_a_page_is_parsed_once(plan_of):
-    assert plan_of(ingest.parse_pages).count("from_json") == 1
+def test_page_readings_are_parsed_once_and_deduplicated_without_sorting(plan_of):
+    plan = plan_of(lambda *where: pages.newest_page_readings(pages.split_pages(read_table(*where, "api_pages"))))
+    assert plan.count("from_json") == 1 and "Sort" not in plan
+
+
+@pytest.mark.parametrize("query", [ingest.parse_pages, ingest.paged_fetch])
+def test_only_the_bodies_of_repeated_pages_are_shuffled(spark, tmp_path, query):
+    landed = [page(n, [record(1, NOTE=random.Random(n).randbytes(10_000).hex())], request_id=n) for n in range(50)]
+    requests = [(n, ["A"], None, day(1), day(1), 9, NOON) for n in range(50)]
+    data_dir = write_tables(tmp_path, {"api_pages": [*landed, landed[0]], "fetch_requests": requests})
+    with measured_work(spark) as work:
+        assert len(rows(query(spark, data_dir))) == 50
+    assert work.bytes_shuffled < 3 * len(landed[0][-1])
+
+
+def test_a_bounded_scan_shuffles_only_what_is_asked_for(spark, tmp_path, capsys):
+    history = [row for station in "ABC" for row in series([1] * 1000, station=station)]
+    tables = {
+        "readings": [(seq, *row, 1, NOON) for seq, row in enumerate(history)],
+        "fetch_requests": [(1, ["B"], None, day(1), day(31), 9, NOON)],
+    }
+    with measured_work(spark) as work:
+        found = ingest.bounded_scan(spark, write_tables(tmp_path, tables))
+        assert len(rows(found)) == 31
+    found.explain("formatted")
+    assert work.rows_shuffled < 70
+    assert re.search(r"PushedFilters: .*date,2024-01-01\).*date,2024-01-31\)", capsys.readouterr().out)
 
 
 @pytest.fixture

@@ -1,13 +1,13 @@
 """Keyed tables, CSV copies, snapshots and the catalog."""
 
 import os
-from datetime import date
+from datetime import date, datetime, timedelta, timezone
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from skyledger import session
+from skyledger import batch, session
 from skyledger.plans.merging import compact_log, merge_batch
 from skyledger.schemas import INPUTS, READING, READING_KEY
 from skyledger.sinks import catalog, exports, keyed
@@ -15,6 +15,7 @@ from skyledger.sinks.folders import TableFolder
 from skyledger.sinks.keyed import KeyedTable
 from skyledger.sinks.lake import TableSpec
 from tests.building import NOON, data_files, day, frame, local_path, log, readings, rows, series
+from tests.measuring import measured_work
 
 SPARK_ERRORS = (PySparkException, Py4JJavaError)
 OLD = ("A", date(1950, 1, 1), "TMAX", 1.0)
@@ -31,7 +32,7 @@ def test_a_missing_table_is_empty_and_an_empty_batch_does_not_create_it(table, t
     assert list(tmp_path.iterdir()) == []
 
 
-def test_the_new_row_wins_even_with_a_null_and_nothing_is_deleted(table, either_table_size):
+def test_the_new_row_wins_even_with_a_null_and_nothing_is_deleted(table):
     table.upsert(readings(OLD, *series([30, 31])))
     for _ in range(2):
         table.upsert(readings(*series([None, 99], first_day=2)))
@@ -41,7 +42,7 @@ def test_the_new_row_wins_even_with_a_null_and_nothing_is_deleted(table, either_
     assert data_files(table.folder.path) == files
 
 
-def test_keys_can_be_removed_down_to_an_empty_table(table, either_table_size):
+def test_keys_can_be_removed_down_to_an_empty_table(table):
     table.replace(readings(OLD, *series([30, 31])))
     table.replace_keys(readings(OLD, *series([0])), readings(*series([5])))
     assert rows(table.read()) == series([5, 31])
@@ -49,7 +50,7 @@ def test_keys_can_be_removed_down_to_an_empty_table(table, either_table_size):
     assert rows(table.read()) == []
 
 
-def test_the_higher_sequence_wins_in_either_order_of_arrival(spark, tmp_path, either_table_size):
+def test_the_higher_sequence_wins_in_either_order_of_arrival(spark, tmp_path):
     schema = "key int, major bigint, minor int, text string"
     versioned = KeyedTable(spark, tmp_path / "versioned", schema, ["key"])
     stored = frame(schema, (1, 5, 0, "kept"), (2, 5, 0, "old"), (3, None, None, "old"))
@@ -58,7 +59,7 @@ def test_the_higher_sequence_wins_in_either_order_of_arrival(spark, tmp_path, ei
     assert rows(versioned.read(), "key", "text") == [(1, "kept"), (2, None), (3, "new")]
 
 
-def test_a_large_table_rewrites_only_the_files_that_change(table, as_large_tables):
+def test_a_replay_writes_no_file_and_a_change_only_its_own(table):
     table.replace(readings(OLD, *series([30, 31])))
     first = data_files(table.folder.path)
     table.upsert(readings(OLD, *series([30, 31])))
@@ -73,14 +74,43 @@ def test_a_large_table_rewrites_only_the_files_that_change(table, as_large_table
 
 
 @pytest.mark.parametrize("broadcast_limit", [0, 5])
-def test_a_batch_too_large_to_broadcast_merges_alike(table, as_large_tables, monkeypatch, broadcast_limit):
-    for module in (session, keyed):
-        monkeypatch.setattr(module, "MAX_BROADCAST_ROWS", broadcast_limit)
+def test_a_batch_too_large_to_broadcast_merges_alike(table, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(session, "MAX_BROADCAST_ROWS", broadcast_limit)
+    monkeypatch.setattr(batch, "MAX_LISTED_KEYS", broadcast_limit)
     table.replace(readings(OLD, *series([1] * 70)))
     table.upsert(readings(*series([2] * 40, first_day=51)))
     assert rows(table.read()) == [OLD, *series([1] * 50 + [2] * 40)]
 
 
+def test_on_a_tie_the_stored_row_stays(spark, tmp_path):
+    versioned = KeyedTable(spark, tmp_path / "versioned", "key int, seq bigint, value int", ["key"])
+    for value in (10, 40):
+        versioned.upsert_newest(frame(versioned.schema, (1, None, value), (2, 7, value)), "seq")
+    assert rows(versioned.read(), "value") == [(10,), (10,)]
+
+
+def test_correcting_a_station_month_replaces_only_the_files_that_hold_it(spark, table, monkeypatch):
+    monkeypatch.setattr(keyed, "ROWS_PER_FILE", 2000)
+    key = "format_string('S%02d', id % 40) AS station_id", "DATE '2022-01-01' + int(id div 40) AS date"
+    table.upsert(spark.range(40 * 900).selectExpr(*key, "'TMAX' AS datatype", "1d AS value"))
+    before = data_files(table.folder.path)
+    with measured_work(spark) as work:
+        table.upsert(readings(*series([2] * 31, station="S17")))
+    assert len(before) > 30 and len(before - data_files(table.folder.path)) <= 2
+    assert work.rows_read < 5000 and work.rows_written < 2500
+    assert rows(table.read().groupBy("value").count()) == [(1, 40 * 900 - 31), (2, 31)]
+
+
+def test_only_its_own_old_files_are_deleted_and_others_are_listed(spark, table, tmp_path):
+    table.replace(readings(*series([0])))
+    limited = KeyedTable(spark, table.folder.path, READING, READING_KEY, "date", keep_changes=1)
+    for value in range(1, 5):
+        limited.upsert(readings(*series([value])))
+    assert rows(spark.read.parquet(*map(str, data_files(tmp_path))), "value") == [(0,), (3,), (4,)]
+    now = datetime.now(timezone.utc)
+    assert [len(table.folder.changes_before(now + timedelta(hours=hours))) for hours in (-1, 1)] == [0, 5]
+
+
 def test_insert_new_keeps_the_first_row_and_every_file(table):
     table.insert_new(readings(*series([1]), *series([1])))
     files = data_files(table.folder.path)
@@ -88,7 +118,7 @@ def test_insert_new_keeps_the_first_row_and_every_file(table):
     assert rows(table.read()) == series([1, 2]) and data_files(table.folder.path) > files
 
 
-def test_columns_align_by_name_and_the_first_write_is_deduplicated(spark, tmp_path, either_table_size):
+def test_columns_align_by_name_and_the_first_write_is_deduplicated(spark, tmp_path):
     evolving = KeyedTable(spark, tmp_path / "evolving", "key int", ["key"], evolving=True)
     merge_batch(evolving, frame("seq int, key int, a string", (1, 1, "x"), (2, 1, "y"), (3, 2, "z")), "seq")
     assert merge_batch(evolving, frame("b string, key int, seq int", ("w", 2, 0), ("lost", None, 1)), "seq") == 1
@@ -102,7 +132,7 @@ def test_compacting_a_log_sets_undated_rows_aside(spark, table, tmp_path):
     assert rows(table.read()) == series([None]) and rows(undated.read(), "ingest_seq") == [(1,)]
 
 
-def test_a_failed_write_leaves_the_table_as_it_was(table, tmp_path, either_table_size):
+def test_a_failed_write_leaves_the_table_as_it_was(table, tmp_path):
     table.replace(readings(*series([30])))
     files = data_files(tmp_path)
     with pytest.raises(SPARK_ERRORS, match="date must not be null"):
@@ -112,7 +142,7 @@ def test_a_failed_write_leaves_the_table_as_it_was(table, tmp_path, either_table
 
 @pytest.mark.parametrize("moves_before_stop", range(6))
 def test_a_merge_stopped_among_its_moves_loses_no_row(spark, table, monkeypatch, moves_before_stop):
-    before, after = [OLD, *series([30])], [OLD, *series([99])]
+    before, after = [OLD, *series([30])], [(*OLD[:3], 2.0), *series([99])]
     table.replace(readings(*before))
     move, budget = TableFolder._move, iter(range(moves_before_stop))
 
@@ -123,15 +153,15 @@ def test_a_merge_stopped_among_its_moves_loses_no_row(spark, table, monkeypatch,
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
         patch.setattr(TableFolder, "_move", move_or_stop)
-        table.upsert(readings(*series([99])))
+        table.upsert(readings(*after))
     assert set(rows(spark.read.parquet(table.folder.path), "date")) == {(OLD[1],), (day(1),)}
     assert rows(table.read()) == (after if moves_before_stop else before)
 
 
-def test_an_unreadable_table_fails_the_merge_instead_of_counting_as_empty(spark, table, either_table_size):
+def test_an_unreadable_table_fails_the_merge_instead_of_counting_as_empty(spark, table):
     table.replace(readings(*series([30])))
     # The damaged file is made up for this test.
-    (local_path(table.folder.path) / "period=2021" / "part-damaged.parquet").write_bytes(b"not parquet")
+    (local_path(table.folder.path) / "reading_year=2024" / "part-damaged.parquet").write_bytes(b"not parquet")
     spark.conf.set("spark.sql.files.ignoreCorruptFiles", True)
     try:
         with pytest.raises(SPARK_ERRORS):
@@ -142,10 +172,10 @@ def test_an_unreadable_table_fails_the_merge_instead_of_counting_as_empty(spark,
 
 def test_csv_appends_every_row_and_gives_it_back(spark, tmp_path):
     texts = [None, " a ", "null", 'say "b", c\\', "two\nlines", "cr\rlf\r\n", "\r", "積雪", "#", '""', '"\0', "text"]
-    batch = frame("text string, at timestamp, flag boolean, x double", *[(text, NOON, True, 1e-7) for text in texts])
+    content = frame("text string, at timestamp, flag boolean, x double", *[(text, NOON, True, 1e-7) for text in texts])
     for _ in range(2):
-        exports.append_csv(batch.repartition(2), str(tmp_path / "new" / "csv"))
-    assert rows(exports.read_csv(spark, str(tmp_path / "new" / "csv"), batch.schema)) == rows(batch.union(batch))
+        exports.append_csv(content.repartition(2), str(tmp_path / "new" / "csv"))
+    assert rows(exports.read_csv(spark, str(tmp_path / "new" / "csv"), content.schema)) == rows(content.union(content))
     assert [file.read_bytes().count(b"text,at,flag,x\n") for file in data_files(tmp_path)] == [1] * 4
 
 

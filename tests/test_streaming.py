@@ -19,6 +19,7 @@ from skyledger.streaming.monitors import AlertLog, ArrivalMonitor, RequestWatch
 from tests.awkward import arrow_table, awkward_tables
 from tests.building import day, input_table, log, page, record, rows, series
 from tests.comparing import assert_matches_sql
+from tests.measuring import measured_work
 
 JOBS = {
     PageLoader: (["api_pages"], streams_sql.STREAM_LOAD_PAGES),
@@ -33,7 +34,7 @@ JOBS = {
 
 
 @pytest.mark.parametrize("job_type", JOBS)
-def test_two_arrivals_and_a_stop_give_the_result_of_the_whole(spark, tmp_path, monkeypatch, as_large_tables, job_type):
+def test_two_arrivals_and_a_stop_give_the_result_of_the_whole(spark, tmp_path, monkeypatch, job_type):
     streamed, statement = JOBS[job_type]
     inputs, tables, dice = tmp_path / "inputs", awkward_tables(), random.Random(1)
 
@@ -113,3 +114,14 @@ def test_undated_updates_are_set_aside_once(spark, tmp_path):
     for _ in range(2):
         job.apply(input_table("reading_updates", (7, "A", None, "TMAX", 1.0, None)))
     assert rows(job.quarantine.read(), "update_seq") == [(7,)] and rows(job.result()) == []
+
+
+def test_the_streak_board_goes_back_only_for_a_correction_that_reaches_the_streak(spark, tmp_path):
+    job, history = StreakBoard(spark, tmp_path), series([20, *[40] * 2997, 20, 40])
+    deliveries = log(*history, *series([41], first_day=3001), *series([40], first_day=2999))
+    job.apply(job.narrow(deliveries.where("ingest_seq < 3000")))
+    with measured_work(spark) as work:
+        job.apply(job.narrow(deliveries.where("ingest_seq = 3000")))
+    assert rows(job.result(), "consecutive_days", "streak_start") == [(2, day(3000))] and work.rows_read < 1000
+    job.apply(job.narrow(deliveries.where("ingest_seq = 3001")))
+    assert rows(job.result(), "consecutive_days", "streak_start") == [(3000, day(2))]
