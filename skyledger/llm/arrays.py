@@ -41,6 +41,14 @@ def starts_group(*columns: np.ndarray) -> np.ndarray:
     return first
 
 
+def distinct_of(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One position of each distinct value, in ascending order of the values, and which of them each position holds."""
+    distinct, inverse = np.unique(values, return_inverse=True)
+    places = np.empty(len(distinct), np.int64)
+    places[inverse] = np.arange(len(values))
+    return places, inverse
+
+
 def occurs_twice(values: np.ndarray) -> np.ndarray:
     """Which of the values equal another one, found by sorting them."""
     _, inverse, counts = np.unique(values, return_inverse=True, return_counts=True)

@@ -5,94 +5,92 @@ frequency in each language. Any other word is scored by the mean over its longes
 are known, going down to single letters. A language that lacks a known word or n-gram pays a fixed penalty.
 """
 
-from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import regex
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.llm.arrays import positions_in
+from skyledger.llm.arrays import distinct_of, gram_hashes, positions_in, runs_of, scramble
 from skyledger.llm.frames import fields_of, unwrap, workspace, wrap
-from skyledger.llm.text import in_small_batches, per_text
+from skyledger.llm.text import Words, in_small_batches, per_text, split_words
 
 UNDETERMINED = "und"
 LONGEST_GRAM = 5
-# Longer runs of letters, as in scripts without spaces, are learned and scored through their n-grams only.
-LONGEST_WORD = 40
 
-_WORD = regex.compile(r"\p{L}[\p{L}\p{M}]*")
+_SPACE = ord(" ")
 _WHOLE_WORD = 0
-_COUNT_SCHEMA = "lang string, level int, feature string, count long"
-_MAX_PENDING_COUNTS = 300_000
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Log frequencies, stored sparsely as the ``gains`` of a language over the penalty.
+    """Log frequencies, stored sparsely: an entry for each word or n-gram and each language that knows it.
 
-    ``levels[0]`` numbers the known words, and ``levels[n]`` the known n-grams. Number ``i`` has the entries of
-    ``speakers`` (indexes into ``languages``) and ``gains`` from ``bounds[i]`` to ``bounds[i + 1]``.
+    Entries are sorted by ``features``, which are 64-bit hashes. ``speakers`` are indexes into ``languages``, and
+    ``gains`` say how much likelier a feature is there than in a language that lacks it.
     """
 
     languages: list[str]
-    levels: list[dict[str, int]]
-    bounds: np.ndarray
+    features: np.ndarray
     speakers: np.ndarray
     gains: np.ndarray
 
-    def predict(self, text: str | None) -> tuple[str, float]:
-        """The most likely language of a text, and its probability."""
-        words = Counter(_words(text))
-        if not words or not self.languages:
-            return UNDETERMINED, 0.0
-        numbers, weights, known_words = [], [], self.levels[_WHOLE_WORD]
-        for word, count in words.items():
-            if (number := known_words.get(word)) is not None:
-                numbers.append(number)
-                weights.append(count)
-            elif grams := self._back_off(word):
-                numbers += grams
-                weights += [count / len(grams)] * len(grams)
-        if not numbers:
-            return self.languages[0], 0.0
-        starts, stops = self.bounds[:-1][numbers], self.bounds[1:][numbers]
-        entries = positions_in(starts, stops)
-        gains = self.gains[entries] * np.repeat(weights, stops - starts)
-        totals = np.bincount(self.speakers[entries], gains, len(self.languages))
+    def predict(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
+        """The most likely language of each text, and its probability."""
+        if not self.languages:
+            return [UNDETERMINED] * len(texts), np.zeros(len(texts))
+        words = _split(texts)
+        distinct, inverse = distinct_of(words.symbols)
+        owners = np.repeat(np.arange(len(texts)), words.sizes())
+        totals = np.stack([np.bincount(owners, row[inverse], len(texts)) for row in self._score_words(words, distinct)])
         # The words of a text are not independent evidence, so certainty grows only with the root of their number.
-        odds = np.exp((totals - totals.max()) / np.sqrt(words.total()))
-        return self.languages[totals.argmax()], 1 / odds.sum()
-
-    def _back_off(self, word: str) -> list[int]:
+        odds = np.exp((totals - totals.max(axis=0)) / np.sqrt(np.maximum(words.sizes(), 1)))
+        has_letter = pc.match_substring_regex(texts, r"\pL").fill_null(False).to_numpy(zero_copy_only=False)
+        names = np.where(has_letter, np.array(self.languages, object)[totals.argmax(axis=0)], UNDETERMINED)
+        return names.tolist(), np.where(has_letter & totals.any(axis=0), 1 / odds.sum(axis=0), 0.0)
+
+    def _score_words(self, words: Words, chosen: np.ndarray) -> np.ndarray:
+        """The gains of the ``chosen`` words, one row per language."""
+        scores = self._mean_gains(words.symbols[chosen], np.arange(len(chosen)), len(chosen))
         for length in range(LONGEST_GRAM, 0, -1):
-            known = self.levels[length]
-            if numbers := [known[gram] for gram in _grams(word, length) if gram in known]:
-                return numbers
-        return []
+            unknown = np.flatnonzero(~scores.any(axis=0))
+            scores[:, unknown] = self._mean_gains(*_grams(words, chosen[unknown], length), len(unknown))
+        return scores
+
+    def _mean_gains(self, features: np.ndarray, owners: np.ndarray, n_owners: int) -> np.ndarray:
+        """For each language and owner, the mean gain of the owner's known features, or 0 if none is known."""
+        starts, stops = (self.features.searchsorted(features.view(np.int64), side) for side in ("left", "right"))
+        entries = positions_in(starts, stops)
+        cells = self.speakers[entries] * n_owners + np.repeat(owners, stops - starts)
+        sums = np.bincount(cells, self.gains[entries], len(self.languages) * n_owners)
+        return sums.reshape(len(self.languages), n_owners) / np.maximum(
+            np.bincount(owners, stops > starts, n_owners), 1
+        )
 
 
-def learn_languages(docs: DataFrame, max_entries: int = 1_000_000) -> LanguageModel:
+def learn_languages(docs: DataFrame, max_entries: int = 2_000_000) -> LanguageModel:
     """Count words and n-grams over all rows of ``docs`` that have a ``text`` and a ``lang``.
 
     The model keeps the most frequent words, and n-grams of each length, in equal shares per language. It has at
     most ``max_entries`` in all, which bounds what is collected and broadcast. A rarer word is scored by backoff.
     """
-    labelled = docs.where("lang IS NOT NULL").select(
-        F.col("lang").cast("string"), F.make_valid_utf8("text").alias("text")
-    )
+    labelled = docs.dropna(subset="lang").select(F.col("lang").cast("string"), F.make_valid_utf8("text").alias("text"))
+    vocabulary = _add_up(labelled.mapInArrow(_count_words, "lang string, text binary, count long"))
+    features = vocabulary.mapInArrow(_count_features, "lang string, level int, feature long, count long")
     with workspace(docs.sparkSession, "languages") as store:
-        words = store(_add_up(labelled.mapInArrow(_count_words, _COUNT_SCHEMA)))
-        grams = store(_add_up(words.mapInArrow(_count_grams, _COUNT_SCHEMA)))
-        counts = words.where(F.length("feature") <= LONGEST_WORD).unionByName(grams)
-        languages = sorted(row.lang for row in grams.select("lang").distinct().collect())
+        counts = store(_add_up(features))
+        languages = sorted(row.lang for row in counts.select("lang").distinct().collect())
         per_table = max_entries // (max(len(languages), 1) * (LONGEST_GRAM + 1))
-        return _assemble(languages, _most_frequent(counts, per_table).toArrow())
+        entries = _most_frequent(counts, per_table).toArrow().sort_by("feature")
+    costs, speakers = entries["cost"].to_numpy(), pc.index_in(entries["lang"], pa.array(languages, pa.string()))
+    # A feature that a language lacks counts as ten times rarer than the rarest one that any language has.
+    penalty = costs.max(initial=0) + np.log(10)
+    return LanguageModel(languages, entries["feature"].to_numpy(), speakers.to_numpy(), penalty - costs)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -113,28 +111,35 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.
     return unwrap(predicted.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)))
 
 
-def _words(text: str | None) -> list[str]:
-    return _WORD.findall(text.lower()) if text else []
+def _split(texts: pa.Array) -> Words:
+    """A word is a run of letters and their marks, in lower case."""
+    lowered = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\x00-\x7F\pL\pM]+", " ")
+    return split_words(lowered, r"[a-z\x80-\xFF]")
+
 
+def _grams(words: Words, chosen: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashed n-grams of the ``chosen`` words, and which of those each belongs to.
 
-def _grams(word: str, length: int) -> list[str]:
-    """The n-grams of a word between two spaces, which mark its ends. A space alone is none."""
-    padded = word if length == 1 else f" {word} "
-    return [padded[at : at + length] for at in range(len(padded) - length + 1)]
+    A word stands between two spaces, which mark its ends. A space alone is no n-gram.
+    """
+    spelled = np.frombuffer(words.content, np.uint8)[positions_in(words.starts[chosen], words.stops[chosen] + 1)]
+    characters = np.frombuffer(f" {spelled.tobytes().decode()}".encode("utf-32-le"), "<u4")
+    (starts, stops), margin = runs_of(characters != _SPACE), int(length > 1)
+    firsts, ends = starts - margin, np.maximum(stops + margin - length + 1, starts - margin)
+    return gram_hashes(characters, length)[positions_in(firsts, ends)], np.repeat(np.arange(len(chosen)), ends - firsts)
 
 
 def _add_up(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("lang", "level", "feature").agg(F.sum("count").alias("count"))
+    return counts.groupBy(*counts.drop("count").columns).agg(F.sum("count").alias("count"))
 
 
 def _most_frequent(counts: DataFrame, per_table: int) -> DataFrame:
     """At most ``per_table`` features of each language and level, with their ``cost``, the negative log frequency.
 
-    Features are ranked in narrow bands of frequency, of which a hash orders equal ones. There are a few thousand
-    bands at most, so no task has to sort a language's vocabulary.
+    Features are ranked in narrow bands of frequency, in which their hashes order equal ones. There are a few
+    thousand bands at most, so no task has to sort a language's vocabulary.
     """
-    tie_break = F.pmod(F.xxhash64("feature"), 1024) / 1024
-    banded = counts.withColumn("band", F.floor(64 * F.log2(F.col("count") + tie_break)))
+    banded = counts.withColumn("band", F.floor(64 * F.log2(F.col("count") + F.pmod("feature", 1024) / 1024)))
     table = Window.partitionBy("lang", "level")
     bands = banded.groupBy("lang", "level", "band").agg(F.count("*").alias("features"), F.sum("count").alias("weight"))
     ranked = bands.withColumns(
@@ -142,54 +147,38 @@ def _most_frequent(counts: DataFrame, per_table: int) -> DataFrame:
     )
     cuts = ranked.where(F.col("rank") <= per_table).groupBy("lang", "level", "total").agg(F.min("band").alias("lowest"))
     kept = banded.join(F.broadcast(cuts), ["lang", "level"]).where("band >= lowest")
-    return kept.select("lang", "level", "feature", F.log(F.col("total") / F.col("count")).alias("cost"))
+    return kept.select("lang", "feature", F.log(F.col("total") / F.col("count")).alias("cost"))
 
 
-def _assemble(languages: list[str], entries: pa.Table) -> LanguageModel:
-    entries = entries.sort_by([("level", "ascending"), ("feature", "ascending"), ("lang", "ascending")])
-    levels, starts = [{} for _ in range(LONGEST_GRAM + 1)], []
-    for at, (level, feature) in enumerate(zip(entries["level"].to_pylist(), entries["feature"].to_pylist())):
-        if levels[level].setdefault(feature, len(starts)) == len(starts):
-            starts.append(at)
-    costs, numbers = entries["cost"].to_numpy(), {lang: number for number, lang in enumerate(languages)}
-    # A feature that a language lacks counts as ten times rarer than the rarest one that any language has.
-    penalty = costs.max(initial=0) + np.log(10)
-    speakers = np.array([numbers[lang] for lang in entries["lang"].to_pylist()], np.int32)
-    return LanguageModel(languages, levels, np.array([*starts, len(entries)]), speakers, penalty - costs)
+def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in in_small_batches(batches):
+        words = _split(batch["text"])
+        owners = np.repeat(np.arange(len(batch)), words.sizes())
+        places, counts = _tally(batch["lang"], owners, words.symbols)
+        spelled = pa.array(words.pack(places, places + 1), pa.binary())
+        yield pa.record_batch({"lang": batch["lang"].take(owners[places]), "text": spelled, "count": counts})
 
 
-def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = defaultdict(Counter)
+def _count_features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hash the vocabulary and its n-grams, each word weighing as often as it occurs."""
     for batch in in_small_batches(batches):
-        for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist()):
-            counts[lang, _WHOLE_WORD].update(_words(text))
-        yield from _drain(counts, above=_MAX_PENDING_COUNTS)
-    yield from _drain(counts)
-
-
-def _count_grams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count n-grams from the vocabulary, each word weighing as often as it occurs."""
-    counts = defaultdict(Counter)
-    for batch in in_small_batches(batches, "feature"):
-        for lang, word, count in zip(*(batch[name].to_pylist() for name in ("lang", "feature", "count"))):
-            for length in range(1, LONGEST_GRAM + 1):
-                table = counts[lang, length]
-                for gram in _grams(word, length):
-                    table[gram] += count
-        yield from _drain(counts, above=_MAX_PENDING_COUNTS)
-    yield from _drain(counts)
-
-
-def _drain(counts: dict[tuple[str, int], Counter], above: int = 0) -> Iterator[pa.RecordBatch]:
-    """Hand a task's partial counts to Spark and forget them, if there are more than ``above``."""
-    if sum(map(len, counts.values())) > above:
-        while counts:
-            (lang, level), table = counts.popitem()
-            features, totals = pa.array(table.keys(), pa.string()), pa.array(table.values(), pa.int64())
-            labels = pa.repeat(lang, len(table)), np.full(len(table), level, np.int32)
-            yield pa.record_batch([*labels, features, totals], ["lang", "level", "feature", "count"])
+        words, every = split_words(batch["text"]), np.arange(len(batch))
+        for level in range(LONGEST_GRAM + 1):
+            features, owners = (words.symbols, every) if level == _WHOLE_WORD else _grams(words, every, level)
+            places, counts = _tally(batch["lang"], owners, features, batch["count"].to_numpy()[owners])
+            table = {"lang": batch["lang"].take(owners[places]), "level": np.full(len(places), level, np.int32)}
+            yield pa.record_batch({**table, "feature": features[places].view(np.int64), "count": counts})
+
+
+def _tally(
+    labels: pa.Array, owners: np.ndarray, features: np.ndarray, weights: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each distinct language and feature: one place where it occurs, and how often it does."""
+    languages = labels.dictionary_encode().indices.to_numpy().astype(np.uint64)
+    places, inverse = distinct_of(scramble(features) + languages[owners])
+    return places, np.bincount(inverse, weights).astype(np.int64)
 
 
 def _predict(model: Broadcast, texts: pa.Array) -> dict:
-    languages, scores = zip(*map(LanguageModel(**model.value).predict, texts.to_pylist()))
-    return {"lang_pred": pa.array(languages, pa.string()), "score": pa.array(scores, pa.float64())}
+    languages, scores = LanguageModel(**model.value).predict(texts)
+    return {"lang_pred": pa.array(languages, pa.string()), "score": scores}

@@ -1,5 +1,6 @@
 """Languages are learned from labelled rows, and recognised even in words that were never seen."""
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,6 +16,11 @@ def labelled(*content):
     return frame("text string, lang string", *content)
 
 
+def predict(model, text: str) -> tuple[str, float]:
+    [language], [score] = model.predict(pa.array([text]))
+    return language, score
+
+
 @pytest.fixture(scope="module")
 def training():
     content = [(prose(n, 200, *sounds), lang) for lang, sounds in (("soft", SOFT), ("hard", HARD)) for n in range(10)]
@@ -28,23 +34,23 @@ def model(training):
 
 def test_a_known_word_decides_before_its_letters_do():
     model = learn_languages(labelled(("abab zzz zzz", "first"), ("ababab aba bab baba", "second")))
-    assert [model.predict(word)[0] for word in ("ABAB", "abababab")] == ["first", "second"]
+    assert [predict(model, word)[0] for word in ("ABAB", "abababab")] == ["first", "second"]
 
 
 def test_unseen_words_back_off_down_to_single_letters(model):
     assert [
-        model.predict(word)[0] for word in ("kalominupera", "gräbröpfäzwükrö", "qöq", "qiq")
+        predict(model, word)[0] for word in ("kalominupera", "gräbröpfäzwükrö", "qöq", "qiq")
     ] == ["soft", "hard", "hard", "soft"]
 
 
 def test_a_small_model_keeps_its_bound_and_still_knows_held_out_text(training):
     model = learn_languages(training, max_entries=240)
     assert 100 < len(model.gains) <= 240
-    assert {model.predict(prose(100 + n, 8, *HARD))[0] for n in range(50)} == {"hard"}
+    assert {predict(model, prose(100 + n, 8, *HARD))[0] for n in range(50)} == {"hard"}
 
 
 def test_ties_go_to_the_first_language():
-    assert learn_languages(labelled(("same", "b"), ("same", "a"))).predict("same") == ("a", 0.5)
+    assert predict(learn_languages(labelled(("same", "b"), ("same", "a"))), "same") == ("a", 0.5)
 
 
 def test_odd_rows_and_empty_tables(model):
@@ -59,7 +65,7 @@ def test_odd_rows_and_empty_tables(model):
     ]
     assert predicted.where("lang_pred = 'soft' AND score BETWEEN 0.99 AND 1 AND doc_id IN (5, 6, 10)").count() == 5
     assert identify_languages(documents(), model).isEmpty()
-    assert learn_languages(labelled()).predict("anything") == ("und", 0.0)
+    assert predict(learn_languages(labelled()), "anything") == ("und", 0.0)
 
 
 def test_only_identified_rows_are_kept_and_unchanged(model):
