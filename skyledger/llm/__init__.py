@@ -5,8 +5,8 @@ they say otherwise, they all treat odd input alike:
 
 * Every input row comes back, with its other columns untouched. An empty table gives an empty table.
 * A result column replaces an input column of the same name. No other name is reserved.
-* ``doc_id`` may be null or repeated. Rows are told apart by id and text together, and a row that occurs twice
-  is two documents.
+* ``doc_id`` is an integer, which may be null or repeated. Rows are told apart by id and text together, and a row
+  that occurs twice is two documents.
 * A null text is an empty one, and texts are processed whole, however long they are.
 """
 

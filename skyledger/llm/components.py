@@ -20,30 +20,39 @@ MAX_EDGES_PER_TASK = 1_000_000
 
 def connected_components(edges: DataFrame, n_edges: int, store: Store) -> DataFrame:
     """Give each ``node`` of the ``n_edges`` edges (``a``, ``b``) a ``label``, the node that names its component."""
-    merges = []
+    edges, merges = edges.select("a", "b"), []
     while n_edges > MAX_EDGES_PER_TASK:
-        merges.append(store(_first_neighbours(edges, seed=len(merges))))
+        merges.append(_first_nearby(edges, len(merges), store))
         ends = _relabel(_relabel(edges, merges[-1], "a", salt="b"), merges[-1], "b", salt="a")
         ordered = ends.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         edges = store(ordered.where("a != b").distinct())
         n_edges = edges.count()
-    labels = store(edges.select("a", "b").coalesce(1).mapInArrow(_join_up, "node long, label long"))
+    labels = store(edges.coalesce(1).mapInArrow(_join_up, "node long, label long"))
     for merge in reversed(merges):
         labels = store(_relabel(merge, labels, "label", salt="node"))
     return labels
 
 
-def _first_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    """Label each node with the first among itself and its neighbours, in an order that ``seed`` shuffles."""
-    choices = edges.select(F.explode(F.array("a", "b")).alias("node"), F.array("a", "b").alias("ends"))
-    choices = choices.select("node", F.explode("ends").alias("choice"))
-    return choices.groupBy("node").agg(F.min_by("choice", F.xxhash64("choice", F.lit(seed))).alias("label"))
+def _first_nearby(edges: DataFrame, seed: int, store: Store) -> DataFrame:
+    """Label each node with the first of those within two steps of it, in an order that ``seed`` shuffles."""
+
+    def first_of(choices: DataFrame) -> DataFrame:
+        return store(choices.groupBy("node").agg(F.min_by("choice", F.xxhash64("choice", F.lit(seed))).alias("label")))
+
+    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), F.array("a", "b").alias("ends"))
+    neighbours = ends.select("node", F.explode("ends").alias("choice"))
+    return first_of(_relabel(neighbours, first_of(neighbours), "choice", salt="node"))
 
 
 def _relabel(rows: DataFrame, labels: DataFrame, column: str, salt: str) -> DataFrame:
-    """Replace the nodes in ``column`` by their labels, where they have one, and merge rows that become equal."""
-    joined = salted_join(rows, labels.select("node", "label").toDF(column, "new_name"), [column], salt, "left")
-    return joined.withColumn(column, F.coalesce("new_name", column)).select(*rows.columns).distinct()
+    """Replace the nodes in ``column`` by their labels, where they have one.
+
+    Equal rows are merged first, because no salt could spread them.
+    """
+    joined = salted_join(
+        rows.distinct(), labels.select("node", "label").toDF(column, "new_name"), [column], salt, "left"
+    )
+    return joined.withColumn(column, F.coalesce("new_name", column)).select(*rows.columns)
 
 
 def _join_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

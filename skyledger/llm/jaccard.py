@@ -35,23 +35,28 @@ _LINK_SCHEMA = "a long, b long, n_shared long, n_united long"
 class Similarities:
     """The result of the join.
 
-    ``members`` has a row for each distinct id and text: ``KEY``, ``n_rows``, ``n_shingles``, ``component_id``,
-    ``component_size`` and ``is_first``. ``links`` has the verified pairs of different sets: ``doc_id_a``,
-    ``doc_id_b``, ``n_shared`` and ``n_united``. They connect each component, but pairs that were known to be
-    connected already were not compared and are not listed.
+    ``members`` has a row for each distinct id and text: ``KEY``, ``n_rows``, ``n_shingles``, ``set_id``,
+    ``component_id``, ``component_size`` and ``is_first``. Documents with equal sets are linked with each other,
+    and the smallest of their ids is their ``set_id``. ``links`` has similar pairs of different sets: ``set_id_a``,
+    ``set_id_b``, ``n_shared`` and ``n_united``.
     """
 
     members: DataFrame
     links: DataFrame
 
 
-def jaccard_join(docs: DataFrame, words: int = 5, percent: int = 80, fragments: int = 4) -> Similarities:
+def jaccard_join(
+    docs: DataFrame, words: int = 5, percent: int = 80, fragments: int = 4, every_link: bool = False
+) -> Similarities:
     """Link the documents whose sets of ``words``-word shingles have a Jaccard similarity of ``percent`` or more.
 
     Needs ``doc_id`` and ``text``. Words are split at ASCII white space, A-Z are lowered, and shingles are compared
     by 64-bit hashes. A text with fewer words is one shingle. A null text, or one without words, links with
     nothing, not even a repeat of its row. A ``component_id`` is the smallest id that links reach, and is null only
     if all those ids are. The number of ``fragments`` changes how the work is split, not the result.
+
+    The listed links always connect each component. With ``every_link`` they are all there are, which for a group
+    of near copies is of the order of its size squared.
     """
     if words < 1 or fragments < 1 or not 0 < percent <= 100:
         raise ValueError("words and fragments must be positive, and percent must lie in 1..100")
@@ -60,11 +65,11 @@ def jaccard_join(docs: DataFrame, words: int = 5, percent: int = 80, fragments:
         copies = store(_fold_copies(sets))
         distinct = sets.join(copies.select("node").hint("shuffle_hash"), "node", "left_semi")
         segments = store(_cut_into_segments(distinct, percent, fragments, store))
-        links, labels = _link_by_tiers(segments, percent, store)
+        links, labels = (_link_all if every_link else _link_by_tiers)(segments, percent, store)
         members, links = durable(_members(sets, copies, labels, store)), durable(links)
     for end, other in (("a", "b"), ("b", "a")):
-        links = salted_join(links, members.select("node", "doc_id").toDF(end, f"doc_id_{end}"), [end], salt=other)
-    return Similarities(members.drop("node"), links.select("doc_id_a", "doc_id_b", "n_shared", "n_united"))
+        links = salted_join(links, members.select("node", "set_id").toDF(end, f"set_id_{end}"), [end], salt=other)
+    return Similarities(members.drop("node"), links.select("set_id_a", "set_id_b", "n_shared", "n_united"))
 
 
 def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -186,6 +191,13 @@ def _link_by_tiers(segments: DataFrame, percent: int, store: Store) -> tuple[Dat
     return links, labels
 
 
+def _link_all(segments: DataFrame, percent: int, store: Store) -> tuple[DataFrame, DataFrame]:
+    """As ``_link_by_tiers``, but every set meets every tier."""
+    members = store(_prefix_lists(segments, percent)).withColumn("node_label", F.col("node"))
+    links = store(_sum_partial_overlaps(store(_candidates(members, members, percent)), segments, percent))
+    return links, connected_components(links, links.count(), store)
+
+
 def _candidates(outsiders: DataFrame, tier: DataFrame, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) of an outsider and a member of the tier that are still apart and could be similar."""
     fields = ("node", "node_label", "size", "rest", "previous")
@@ -221,7 +233,8 @@ def _members(sets: DataFrame, copies: DataFrame, labels: DataFrame, store: Store
     linked = look_up(copies, labels, n_sets, "node", salt="digest")
     labelled = store(linked.withColumn("label", F.coalesce("label", "node")))
     components = labelled.groupBy("label").agg(F.min("first").alias("first"), F.sum("n_rows").alias("component_size"))
-    by_digest = look_up(labelled.select("digest", "label"), components, n_sets, "label", salt="digest").drop("label")
+    named_sets = labelled.select("digest", "label", F.col("first.doc_id").alias("set_id"))
+    by_digest = look_up(named_sets, components, n_sets, "label", salt="digest").drop("label")
     rows = sets.groupBy(*KEY, "n_shingles", "digest").agg(F.count("*").alias("n_rows"), F.min("node").alias("node"))
     first = F.coalesce("first", _precedence())
     return look_up(rows, by_digest, n_sets, "digest", salt="node").select(
@@ -229,6 +242,7 @@ def _members(sets: DataFrame, copies: DataFrame, labels: DataFrame, store: Store
         "node",
         "n_rows",
         "n_shingles",
+        F.coalesce("set_id", "doc_id").alias("set_id"),
         first["doc_id"].alias("component_id"),
         F.coalesce("component_size", F.lit(1)).alias("component_size"),
         (first == _precedence()).alias("is_first"),

@@ -57,11 +57,9 @@ def screened_sets(docs: DataFrame, words: int, percent: int, store: Store) -> Da
     blocks = texts.select("owner", "text").mapInArrow(partial(_deal, words, share, n_buckets), _BLOCK_SCHEMA)
     counts = blocks.groupBy("bucket").applyInArrow(_count_private, "owner long, n_private long")
     # An owner is only a hash, so its count is not trusted if it stands for more than one document.
-    totals = counts.unionByName(sizes, allowMissingColumns=True).groupBy("owner")
-    private = totals.agg(
-        F.sum("n_private").alias("n_private"), F.count("*").alias("rows"), F.count("n_private").alias("counts")
-    )
-    known = texts.join(store(private.where("rows - counts = 1")).hint("shuffle_hash"), "owner", "left")
+    tallies = counts.unionByName(sizes.select("owner", F.lit(1).alias("n_texts")), allowMissingColumns=True)
+    private = tallies.groupBy("owner").agg(F.sum("n_private").alias("n_private"), F.sum("n_texts").alias("n_texts"))
+    known = texts.join(store(private.where("n_texts = 1")).hint("shuffle_hash"), "owner", "left")
     described = per_text(partial(_describe, words, percent), _SET_SCHEMA, "text", F.coalesce("n_private", F.lit(0)))
     return store(known.select(*KEY, fields_of(described)).withColumn("node", F.monotonically_increasing_id()))
 

@@ -1,6 +1,7 @@
 """Near duplicates form exactly the components that comparing all pairs gives."""
 
 import random
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
@@ -32,7 +33,7 @@ def test_the_threshold_is_inclusive_and_links_chain():
     assert rows(
         found.members, "doc_id", "component_id", "component_size"
     ) == [(1, 1, 1), (2, 2, 3), (3, 2, 3), (4, 2, 3)]
-    ends = F.sort_array(F.array("doc_id_a", "doc_id_b"))
+    ends = F.sort_array(F.array("set_id_a", "set_id_b"))
     assert rows(found.links, ends, "n_shared", "n_united") == [([2, 3], 17, 20), ([3, 4], 17, 20)]
 
 
@@ -50,6 +51,19 @@ def test_dense_random_sets_with_salting_and_without_broadcasts(monkeypatch):
     assert_components_match(content, 1, 65)
 
 
+def test_on_request_every_link_between_different_sets_is_listed():
+    content = [(n, edited(prose(n % 2, 60), n % 30, n % 3)) for n in range(40)]
+    sets = [brute_force.shingles(text, 2) for _, text in content]
+    set_ids = [sets.index(own) for own in sets]
+    overlaps = [
+        ([a, b], len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in combinations(sorted(set(set_ids)), 2)
+    ]
+    found = jaccard_join(documents(*content), words=2, percent=80, every_link=True)
+    assert rows(found.members, "doc_id", "set_id") == list(enumerate(set_ids))
+    links = rows(found.links, F.sort_array(F.array("set_id_a", "set_id_b")), "n_shared", "n_united")
+    assert links == [link for link in overlaps if 100 * link[1] >= 80 * link[2]] and len(links) > 40
+
+
 def test_a_large_group_of_near_copies_is_exact_without_comparing_all_pairs(monkeypatch):
     compared, verify = [], jaccard._sum_partial_overlaps
 

@@ -23,9 +23,8 @@ def test_planted_accuracies_are_recovered_and_beat_all_must_pass():
         (chance.random((4000, 5)) < accuracies) == truth[:, None], 1, -1
     ) * (chance.random((4000, 5)) < 0.8)
     schema = "good boolean, " + ", ".join(f"v{n} int" for n in range(5))
-    ballots = frame(
-        schema, *zip(truth.tolist(), *votes.T.tolist())
-    ).selectExpr("*", "99 AS n_words", "false AS base_failed")
+    cast = frame(schema, *zip(truth.tolist(), *votes.T.tolist()))
+    ballots = cast.selectExpr("*", "99 AS n_words", "false AS base_failed")
     model = fit_label_model(ballots, [VotingRule(f"v{n}", f"v{n} < 0", f"v{n} > 0") for n in range(5)])
     assert list(model.accuracies().values()) == pytest.approx(accuracies, abs=0.03)
     judged = score_quality(ballots, model)
