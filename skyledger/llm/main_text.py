@@ -9,8 +9,8 @@ Prose outside the article, or else outside the headline's part of the page, is a
 """
 
 import re
-from collections.abc import Iterable
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import accumulate
 
@@ -76,7 +76,7 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
 
 def main_text(html: str | None, rules: BlockRules = BlockRules()) -> str:
     """The main text of one page."""
-    blocks = [block for block in read_blocks(html or "") if not _is_furniture(block)]
+    blocks = list(_without_furniture(read_blocks(html or "")))
     labels = _inherit(blocks, _classify(blocks, rules))
     return "\n".join(block.text for block, label in zip(blocks, labels) if label == GOOD)
 
@@ -120,6 +120,16 @@ def _around_headline(blocks: list[Block], open_chars: list[int]) -> range:
     return range(start, stop)
 
 
+def _without_furniture(blocks: list[Block]) -> Iterator[Block]:
+    """The other blocks, each with the ancestors that it shares with the one before it among those."""
+    shared_depth = 0
+    for block in blocks:
+        shared_depth = min(shared_depth, block.shared_depth)
+        if not _is_furniture(block):
+            yield replace(block, shared_depth=shared_depth)
+            shared_depth = block.depth
+
+
 def _is_furniture(block: Block) -> bool:
     is_headline = block.element.tag == "h1" and block.element.is_article
     is_copyright = "©" in block.text[:40] and not block.element.is_article
@@ -159,12 +169,10 @@ def _leans_to_good(block: Block, label: str, previous: _Neighbour, following: _N
         return True
     if good.shared_depth < bad.shared_depth:
         return False
-    if good.shared_depth > bad.shared_depth and good.shared_depth >= good.depth - 1:
-        return True
+    is_sibling = good.shared_depth >= good.depth - 1
     is_prose = (label == NEARLY_GOOD or block.element.tag == "p") and not block.link_density
-    return (is_prose and good.shared_depth >= good.depth - 1) or (
-        block.element.tag in HEADING_TAGS and good is following
-    )
+    opens_good_text = block.element.tag in HEADING_TAGS and good is following
+    return opens_good_text or (is_sibling and (is_prose or good.shared_depth > bad.shared_depth))
 
 
 def _nearest_decided(edge: _Neighbour, steps: Iterable[tuple[Block, str, int]]) -> list[_Neighbour]:
