@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from skyledger.models import breaks, clusters, forecasts, network_index, return_levels, trends
 from skyledger.operators import sketches
 from skyledger.operators.climate import complete_years, plausible_temperatures
+from skyledger.operators.dedup import current_readings
 from skyledger.plans.coverage import CoverageStore
 from skyledger.queries.inputs import Inputs, input_table, stored_values
 from skyledger.rules import DEFAULT_RULES, Rules
@@ -77,5 +78,13 @@ def station_break_detection(spark: SparkSession, inputs: Inputs) -> DataFrame:
     return breaks.detect_breaks(_temperatures(spark, inputs), input_table(spark, inputs, "stations"))
 
 
+def archive_break_detection(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Find level shifts in the monthly means that were typed in from the older sites' ledgers."""
+    entries = input_table(spark, inputs, "monthly_archive").withColumnRenamed("month_start", "date")
+    newest = plausible_temperatures(current_readings(entries, "archive_seq"))
+    months = newest.withColumnsRenamed({"date": "month", "value": "mean"})
+    return breaks.detect_monthly_breaks(months, input_table(spark, inputs, "stations"))
+
+
 def _temperatures(spark: SparkSession, inputs: Inputs) -> DataFrame:
     return plausible_temperatures(stored_values(spark, inputs))

@@ -28,6 +28,7 @@ INPUTS = {
     ),
     "stations": "station_id string, location_id bigint, location_ref string, rule_set string",
     "cursor_files": "station_id string, body string",
+    "monthly_archive": "archive_seq bigint, station_id string, month_start date, datatype string, value double",
     "location_lookup": "fips_code string, state_name string, state_abbr string, region string",
     "threshold_rules": "rule_set string, datatype string, above double, below double",
     "imperial_thresholds": "line_no bigint, datatype string, threshold double, unit string",

@@ -7,7 +7,7 @@ from datetime import date, timedelta
 import pytest
 
 from skyledger.models.breaks import BreakLimits, detect_monthly_breaks
-from skyledger.queries.estimates import station_break_detection
+from skyledger.queries.estimates import archive_break_detection, station_break_detection
 from tests.awkward import write_tables
 from tests.building import NOON, frame, rows
 
@@ -79,3 +79,22 @@ def test_the_query_reports_every_temperature_series_with_a_status(spark, tmp_pat
         ("brief", "too_short", None),
         ("moved", "break", date(2003, 1, 1)),
     ]
+
+
+def test_the_archive_query_takes_the_newest_plausible_entry_of_each_month(spark, tmp_path):
+    entries = [(name, month, "TMAX", 10.0) for name in "ABC" for month in MONTHS]
+    entries += [("A", month, "TMAX", 11.0) for month in MONTHS[100:]] + [
+        ("B", month, "TMAX", -999.9) for month in MONTHS[200:]
+    ]
+    tables = {
+        "monthly_archive": [
+            (seq, *row) for seq, row in enumerate([*entries, ("C", None, "TMIN", 1.0), ("C", MONTHS[0], "tmax", 1.0)])
+        ],
+        "stations": [(name, 1, None, None) for name in "ABC"],
+    }
+    found = archive_break_detection(spark, write_tables(tmp_path, tables))
+    assert rows(found, "station_id", "break_date", "shift") == [
+        ("A", MONTHS[100], 1),
+        ("B", None, None),
+        ("C", None, None),
+    ]
