@@ -1,9 +1,11 @@
-"""Measure the work that Spark does for a block of code."""
+"""Measure the work that Spark does for a block of code, from an event log that is written only during the block."""
 
-import uuid
+import json
+import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -16,22 +18,32 @@ class Work:
     rows_written: int = 0
     bytes_shuffled: int = 0
 
+    def add(self, event: dict) -> None:
+        self.jobs += event["Event"] == "SparkListenerJobStart"
+        if task := event.get("Task Metrics"):
+            self.rows_read += task["Input Metrics"]["Records Read"]
+            self.rows_shuffled += task["Shuffle Write Metrics"]["Shuffle Records Written"]
+            self.rows_written += task["Output Metrics"]["Records Written"]
+            self.bytes_shuffled += task["Shuffle Write Metrics"]["Shuffle Bytes Written"]
+
 
 @contextmanager
 def measured_work(spark: SparkSession) -> Iterator[Work]:
     """The figures are filled in when the block ends."""
-    context, group, work = spark.sparkContext, uuid.uuid4().hex, Work()
-    context.setLocalProperty("spark.jobGroup.id", group)
+    jvm, context, folder, work = spark._jvm, spark._jsc.sc(), Path(tempfile.mkdtemp(prefix="events-")), Work()
+    settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "block", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), settings
+    )
+    log.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(log)
     try:
         yield work
     finally:
-        context.setLocalProperty("spark.jobGroup.id", None)
-    context._jsc.sc().listenerBus().waitUntilEmpty()
-    jobs = context.statusTracker().getJobIdsForGroup(group)
-    work.jobs = len(jobs)
-    for number in {stage for job in jobs for stage in context.statusTracker().getJobInfo(job).stageIds}:
-        stage = context._jsc.sc().statusStore().lastStageAttempt(number)
-        work.rows_read += stage.inputRecords()
-        work.rows_shuffled += stage.shuffleWriteRecords()
-        work.rows_written += stage.outputRecords()
-        work.bytes_shuffled += stage.shuffleWriteBytes()
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(log)
+        log.stop()
+    with (folder / "block").open(encoding="utf-8") as events:
+        for line in events:
+            work.add(json.loads(line))
