@@ -22,16 +22,18 @@ def inventory(readings: DataFrame) -> DataFrame:
 
 
 def station_totals(readings: DataFrame, **kinds: Column) -> DataFrame:
-    """Per station and named condition: its readings as ``<name>_rows``, and their dates as ``<name>_days``.
+    """Per station: its ``first_date``, and for each named condition the ``<name>_rows`` and ``<name>_days``.
 
     Days are gathered as bits of a word, which shuffles 64 times fewer rows than a distinct count would.
     """
     day_bit = F.expr("shiftleft(1L, unix_date(date) & 63)")
     words = readings.groupBy("station_id", F.shiftright(F.unix_date("date"), 6)).agg(
+        F.min("date").alias("first_date"),
         *[F.count_if(holds).alias(f"{name}_rows") for name, holds in kinds.items()],
         *[F.bit_or(F.when(holds, day_bit).otherwise(0)).alias(f"{name}_days") for name, holds in kinds.items()],
     )
     return words.groupBy("station_id").agg(
+        F.min("first_date").alias("first_date"),
         *[F.sum(f"{name}_rows").alias(f"{name}_rows") for name in kinds],
         *[F.sum(F.bit_count(f"{name}_days")).alias(f"{name}_days") for name in kinds],
     )

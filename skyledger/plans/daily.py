@@ -8,6 +8,7 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,9 +18,10 @@ from skyledger.operators.cursors import advanced_cursors, days_behind, next_wind
 from skyledger.operators.dedup import overlay
 from skyledger.operators.star import Network
 from skyledger.plans.feeds import Feed
-from skyledger.plans.loading import CsvCopy, Progress, log_written, merge_derived, merge_raw, merge_tables
-from skyledger.plans.run_log import record_run
+from skyledger.plans.loading import CsvCopy, Progress, log_written, merge_derived, merge_raw
+from skyledger.plans.run_log import count_run, record_run
 from skyledger.rules import DEFAULT_RULES, Rules
+from skyledger.session import run_together
 from skyledger.sinks.lake import RAW, Lake
 
 logger = logging.getLogger(__name__)
@@ -51,15 +53,14 @@ def run_daily(
     each Parquet table, and ``before_commit`` just before the cursors are saved, even if there was nothing to load.
     """
 
-    def merge(batch: Batch, windows: Batch) -> None:
-        if batch.count:
-            copy = CsvCopy(f"{today}-{windows.digest()}", by_station=True)
-            merge_tables(lake, batch, network, rules, copy, on_written)
+    def derive(batch: Batch, windows: Batch, is_first: bool) -> None:
+        copy = CsvCopy(f"{today}-{windows.digest()}", by_station=True)
+        merge_derived(lake, batch, network, rules, copy, is_first, on_written)
 
     _derive_backlog(lake, network, rules, on_written)
     cursors = _saved_cursors(lake, network, today)
     _note_unreadable(lake, cursors)
-    return _run(lake, feed, cursors, Batch.of(next_windows(cursors.rows, today)), merge, before_commit)
+    return _run(lake, feed, cursors, Batch.of(next_windows(cursors.rows, today)), on_written, derive, before_commit)
 
 
 def backfill(
@@ -85,7 +86,7 @@ def backfill(
     lake.backlog.insert_new(windows.rows)
     reports = []
     while windows.count:
-        reports.append(_run(lake, feed, cursors, windows, lambda batch, _: merge_raw(lake, batch, on_written)))
+        reports.append(_run(lake, feed, cursors, windows, on_written))
         if not reports[-1].advanced_stations:
             logger.error("giving up on %d stations that the feed does not serve", reports[-1].failed_stations)
             break
@@ -120,13 +121,18 @@ def _run(
     feed: Feed,
     cursors: Batch,
     windows: Batch,
-    merge: Callable[[Batch, Batch], None],
+    on_written: Progress,
+    derive: Callable[[Batch, Batch, bool], None] = lambda *_: None,
     before_commit: Callable[[], None] = lambda: None,
 ) -> RunReport:
     delivery = feed.deliver(lake, windows)
     batch, served = Batch.of(delivery.readings), delivery.windows
-    merge(batch, served)
-    record_run(lake, served, batch)
+    steps = [partial(count_run, lake, served, batch)]
+    if batch.count:
+        is_first = merge_raw(lake, batch, on_written)
+        steps.append(partial(derive, batch, served, is_first))
+    entries, *_ = run_together(lake.spark, steps)
+    record_run(lake, entries)
     before_commit()
     # A run advances nearly every cursor, so there are no files to spare.
     lake.cursors.replace(

@@ -51,6 +51,10 @@ class TableFolder:
         self._note = f"{self._changes}/pending.json"
         self._moving = threading.Lock()
 
+    def exists(self) -> bool:
+        """Whether the folder is there, even if it is empty."""
+        return self._exists(self.path)
+
     def files(self, partition: str | None = None) -> list[str]:
         """List the data files of the table, or of one partition. A missing folder has none; other errors are raised."""
         self._finish_pending()

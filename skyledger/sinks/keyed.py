@@ -1,8 +1,8 @@
 """Plain Parquet folders that hold one row per key and take merges."""
 
 import math
-from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from datetime import date
 from functools import partial, reduce
 from urllib.parse import unquote
 
@@ -62,6 +62,10 @@ class KeyedTable:
         """Whether any data has been written."""
         return self.folder.has_files()
 
+    def was_built(self) -> bool:
+        """Whether the table has data, or was written without any rows and has never had some."""
+        return self.exists() or (bool(self.partitions) and self.folder.exists() and not self.folder.partitions())
+
     def read(self) -> DataFrame:
         """The stored rows, valid until the next write. A missing table is empty; other errors are raised."""
         return self._conform(self._scan(self.folder.path)) if self.exists() else self.empty
@@ -135,9 +139,8 @@ class KeyedTable:
             # This is no longer than the list of files that Spark holds in order to plan the scan that found them.
             files = [unquote(file) for (file,) in stale.select(_FILE).distinct().collect()]
             touched = self._scan(*[f"{self.folder.path}/{file}" for file in files])
-            self._write(
-                overlay(touched, written, self.keys, broadcast_if_small(stale, changes.tallies["stale"])), files
-            )
+            replaced = broadcast_if_small(stale.select(*self.keys), changes.tallies["stale"])
+            self._write(overlay(touched, written, self.keys, replaced), files)
         elif changes.count:
             self._write(written, [], changes.count)
 
@@ -155,45 +158,48 @@ class KeyedTable:
         stored = self._within_reach(wanted, self.date_column if self.date_column in columns else None)
         return stored.join(wanted.lookup(*columns), columns, "left_semi")
 
-    def _within_reach(self, wanted: Batch, date: str | None, onwards: bool = False) -> DataFrame:
+    def _within_reach(self, wanted: Batch, dates: str | None, onwards: bool = False) -> DataFrame:
         """Scan only the years, days and values of the first key that ``wanted`` asks for, giving each row's file."""
-        nothing = self.empty.withColumn(_FILE, F.lit(None).cast("string"))
-        if not wanted.count or not self.exists():
-            return nothing
-        reach = wanted.reach(self.keys[0] if self.keys[0] in wanted.rows.columns else None, date)
-        if date is None:
-            return self._scan_within([self.folder.path], reach, wanted.lists_keys(), onwards)
-        folders, askers = defaultdict(list), defaultdict(dict)
+        scans = [self.empty.withColumn(_FILE, F.lit(None).cast("string"))]
+        if wanted.count and self.exists():
+            reach = wanted.reach(self.keys[0] if self.keys[0] in wanted.rows.columns else None, dates)
+            groups = self._folders_for(reach, onwards) if dates else [([""], reach)]
+            for folders, parts in groups:
+                stored = self._scan(*[f"{self.folder.path}/{folder}" for folder in folders])
+                bounded = stored.where(self._bounds(parts, wanted.lists_keys(), onwards))
+                scans.append(bounded.withColumn(_FILE, self._file_name()).drop(*self.partitions))
+        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), scans)
+
+    def _folders_for(self, reach: Sequence[Row], onwards: bool) -> Iterator[tuple[list[str], list[Row]]]:
+        """The year folders to scan, in up to two groups, each with the parts of ``reach`` that ask for it."""
+        askers = {}
         for folder in self.folder.partitions():
-            year = int(folder.partition("=")[2])
-            asking = [part for part in reach if part.year == year or (onwards and (part.year or year) <= year)]
-            if asking:
-                is_stray = sum(part.rows for part in asking) < _STRAY_SHARE * wanted.count
-                folders[is_stray].append(folder)
-                askers[is_stray].update({part.year: part for part in asking})
-        scans = [
-            self._scan_within(
-                [f"{self.folder.path}/{name}" for name in names],
-                list(askers[group].values()),
-                wanted.lists_keys(),
-                onwards,
-            )
-            for group, names in folders.items()
-            if self.folder.has_files(names)
-        ]
-        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), scans, nothing)
-
-    def _scan_within(self, paths: Sequence[str], reach: Sequence[Row], is_listed: bool, onwards: bool) -> DataFrame:
-        """Scan with filters that let Parquet skip the row groups outside of ``reach``."""
-        folder = F.concat(F.lit(f"{PARTITION}="), F.year(self.date_column)) if self.date_column else F.lit(None)
-        stored = self._scan(*paths).withColumn(_FILE, F.concat_ws("/", folder, "_metadata.file_name"))
-        if keys := sorted({key for part in reach for key in part.keys}):
-            first_key = F.col(self.keys[0])
-            stored = stored.where(first_key.isin(keys) if is_listed else first_key.between(keys[0], keys[-1]))
+            name, year = folder.split("=")
+            if name == PARTITION:
+                askers[folder] = [part for part in reach if _asks_for(part, int(year), onwards)]
+            elif self.folder.has_files([folder]):
+                raise ValueError(f"{self.folder.path} is not laid out by year; compact it first")
+        few_rows = _STRAY_SHARE * sum(part.rows for part in reach)
+        rows = {folder: sum(part.rows for part in parts) for folder, parts in askers.items() if parts}
+        for is_stray in (False, True):
+            folders = [folder for folder in rows if (rows[folder] < few_rows) == is_stray]
+            if self.folder.has_files(folders):
+                yield folders, list({part.year: part for folder in folders for part in askers[folder]}.values())
+
+    def _bounds(self, reach: Sequence[Row], is_listed: bool, onwards: bool) -> Column:
+        """A filter that lets Parquet skip the row groups outside of ``reach``."""
+        bounds, first_key = F.lit(True), F.col(self.keys[0])
+        # Python cannot hand Spark a date before the year 1000 as it is, but it can as text.
+        if keys := sorted({str(key) if type(key) is date else key for part in reach for key in part.keys}):
+            bounds &= first_key.isin(keys) if is_listed else first_key.between(keys[0], keys[-1])
         if None not in (days := [day for part in reach for day in part.days]):
-            day, first, last = F.col(self.date_column), *(F.date_from_unix_date(F.lit(end(days))) for end in (min, max))
-            stored = stored.where(day >= first if onwards else day.between(first, last))
-        return stored.drop(*self.partitions)
+            first, last = (F.date_from_unix_date(F.lit(day)) for day in (min(days), max(days)))
+            bounds &= F.col(self.date_column) >= first if onwards else F.col(self.date_column).between(first, last)
+        return bounds
+
+    def _file_name(self) -> Column:
+        folder = F.concat(F.lit(f"{PARTITION}="), F.year(self.date_column)) if self.date_column else F.lit(None)
+        return F.concat_ws("/", folder, "_metadata.file_name")
 
     def _scan(self, *paths: str) -> DataFrame:
         # Whatever the session says, a file that was skipped here would be replaced without its rows.
@@ -220,9 +226,13 @@ class KeyedTable:
             return rows.coalesce(1)
         tasks = max(self.spark.sparkContext.defaultParallelism, math.ceil(2 * most_rows / ROWS_PER_FILE))
         # If no year can fill more than one file, there are no ranges to find, and so no need to sample the rows.
-        return rows.repartition(tasks, PARTITION) if most_rows <= ROWS_PER_FILE else rows.repartitionByRange(
-            tasks, PARTITION, *self.keys
-        )
+        if most_rows <= ROWS_PER_FILE:
+            return rows.repartition(tasks, PARTITION)
+        return rows.repartitionByRange(tasks, PARTITION, *self.keys)
+
+
+def _asks_for(part: Row, year: int, onwards: bool) -> bool:
+    return part.year == year or (onwards and (part.year is None or part.year < year))
 
 
 def _required(key: str) -> Column:

@@ -116,8 +116,11 @@ class Lake:
 
     @cached_property
     def totals(self) -> KeyedTable:
-        """How many readings and days each station has in the raw table before ``counted_until``."""
-        schema = "station_id string, counted_until date, settled_rows bigint, settled_days bigint"
+        """How many readings and days each station has in the raw table before ``counted_until``, and from when.
+
+        The loads keep these right. Whoever writes to the raw table directly must clear them.
+        """
+        schema = "station_id string, none_before date, counted_until date, settled_rows bigint, settled_days bigint"
         return self._bookkeeping("totals", schema, "station_id")
 
     @cached_property

@@ -43,13 +43,11 @@ def read_station_lines(spark: SparkSession, folder: str) -> DataFrame:
     options = {name: setting for name, setting in CSV_READ_OPTIONS.items() if name != "lineSep"}
     reader = spark.read.schema("date string, type string, value string").options(**options, enforceSchema=False)
     path = F.col("_metadata.file_path")
-    files = reader.csv(
-        folder, recursiveFileLookup=True, pathGlobFilter="*.csv"
-    ).where(path.rlike(f"{_CSV_NAME}|{_CSV_FOLDER}"))
+    files = reader.csv(folder, recursiveFileLookup=True, pathGlobFilter="*.csv")
     in_folder = _unescape(_unescape(F.regexp_extract(path, _CSV_FOLDER, 1)))
     station = F.when(path.rlike(_CSV_NAME), _unescape(F.regexp_extract(path, _CSV_NAME, 1)))
     value = F.col("value").try_cast("double")
-    lines = files.select(
+    lines = files.where(path.rlike(f"{_CSV_NAME}|{_CSV_FOLDER}")).select(
         station.when(in_folder == _EMPTY_PARTITION, "").otherwise(in_folder).alias("station_id"),
         leading_date(F.col("date")).alias("date"),
         F.coalesce("type", F.lit("")).alias("datatype"),

@@ -250,4 +250,15 @@ def test_a_new_day_reads_the_same_however_long_the_history_is(spark, network, tm
         return work
 
     short, long = steady_run(1000), steady_run(9000)
-    assert long.rows_read == short.rows_read < 2500 and long.jobs <= 70
+    assert long.rows_read == short.rows_read < 2500 and long.jobs == short.jobs < 80
+
+
+def test_young_and_sparse_series_stay_equal_to_a_rebuild_from_day_to_day(lake, network):
+    sparse = [("A", date(2000, 1, 1), "TMAX", 50.0), *series([36, 37, 55])]
+    young = series([36, 20, 38], station="B")
+    loading.rebuild(lake, readings(*sparse[:2], young[0]), network)
+    lake.cursors.replace(cursor_files(A=day(1), B=day(1)))
+    for today in (3, 4):
+        daily.run_daily(lake, feed_of(*sparse, *young), network, day(today))
+    assert rows(lake.totals.read(), "station_id", "none_before") == [("A", date(2000, 1, 1)), ("B", day(1))]
+    assert_lake_holds(lake, network, [*sparse, *young])

@@ -111,6 +111,15 @@ def test_only_its_own_old_files_are_deleted_and_others_are_listed(spark, table,
     assert [len(table.folder.changes_before(now + timedelta(hours=hours))) for hours in (-1, 1)] == [0, 5]
 
 
+def test_a_table_in_another_layout_is_refused_until_it_is_compacted(table):
+    readings(OLD).selectExpr("*", "1931 AS period").write.partitionBy("period").parquet(table.folder.path)
+    with pytest.raises(ValueError, match="compact it first"):
+        table.upsert(readings(OLD))
+    table.compact()
+    table.upsert(readings(OLD))
+    assert rows(table.read()) == [OLD]
+
+
 def test_insert_new_keeps_the_first_row_and_every_file(table):
     table.insert_new(readings(*series([1]), *series([1])))
     files = data_files(table.folder.path)
