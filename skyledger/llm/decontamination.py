@@ -75,15 +75,17 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10,
     each_word = F.explode(F.sequence("start", F.col("stop") - 1)).alias("word")
     hit_words = spans.select(*KEY, "start", "stop").distinct().select(*KEY, each_word)
     marks = hit_words.unionByName(spans.select(*KEY, "item_id"), allowMissingColumns=True)
-    found = marks.groupBy(*KEY).agg(
-        F.collect_set("word").alias("hit_words"), F.collect_set("item_id").alias("item_ids")
-    )
-
+    lists = [F.sort_array(F.collect_set(name)).alias(f"{name}s") for name in ("word", "item_id")]
     counted = wrap(docs, *key_columns(), fields_of(per_text(_count_words, "n_words long", "text")))
-    lists = {name: F.sort_array(F.coalesce(name, F.array())) for name in ("hit_words", "item_ids")}
-    n_hit = F.size("hit_words").cast("long")
-    results = ("n_words", n_hit.alias("n_hit"), "hit_words", "item_ids", (n_hit > 0).alias("contaminated"))
-    return unwrap(join_findings(counted, found).withColumns(lists), *results)
+    words, item_ids = (F.coalesce(name, F.array()) for name in ("words", "item_ids"))
+    return unwrap(
+        join_findings(counted, marks.groupBy(*KEY).agg(*lists)),
+        "n_words",
+        F.size(words).cast("long").alias("n_hit"),
+        words.alias("hit_words"),
+        item_ids.alias("item_ids"),
+        F.isnotnull("words").alias("contaminated"),
+    )
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
