@@ -170,7 +170,7 @@ def _pack_again(search: RepeatSearch, gram: int, batches: Iterable[pa.RecordBatc
 
 def _search_shards(search: RepeatSearch, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Report the spans of windows that occur once, to the documents that own them."""
-    for shard in _whole_minimisers(batches):
+    for shard in filter(len, map(_undecided, _whole_minimisers(batches))):
         units = search.split(shard["text"])
         windows = positions_in(*units.windows(search.window))
         is_only_copy = shard["copies"].to_numpy()[units.owners(windows)] == 1
@@ -182,6 +182,12 @@ def _search_shards(search: RepeatSearch, batches: Iterable[pa.RecordBatch]) -> I
         yield pa.record_batch({**_keys(shard, owners[heads]), **place})
 
 
+def _undecided(shard: pa.RecordBatch) -> pa.RecordBatch:
+    """Leave out the minimisers whose pieces all have copies, since none of their windows can be unique."""
+    minimisers = shard["minimiser"].to_numpy()
+    return shard.filter(np.isin(minimisers, minimisers[shard["copies"].to_numpy() == 1]))
+
+
 def _whole_minimisers(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Regroup pieces that are sorted by minimiser into small shards, none of which shares a minimiser with another."""
     held = []
