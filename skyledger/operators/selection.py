@@ -11,6 +11,8 @@ from skyledger.operators.dedup import current_readings
 from skyledger.schemas import READING_KEY
 
 _STATION_YEAR = ["station_id", "year"]
+# Earlier and later years share the key of the nearest of these, so that a request for all time has few pieces.
+_KEYED_YEARS = (1900, 2050)
 
 
 def between_dates(readings: DataFrame, start: date | None = None, end: date | None = None) -> DataFrame:
@@ -46,8 +48,8 @@ def requested_readings(requests: DataFrame, log: DataFrame) -> DataFrame:
         "start_date",
         "end_date",
     )
-    by_year = asked.withColumn("year", F.explode(F.sequence(F.year("start_date"), F.year("end_date"))))
-    readings = current_readings(_near(log, by_year)).withColumn("year", F.year("date"))
+    by_year = asked.withColumn("year", F.explode(F.sequence(_year_key("start_date"), _year_key("end_date"))))
+    readings = current_readings(_near(log, by_year)).withColumn("year", _year_key("date"))
     wanted = F.col("datatypes").isNull() | F.array_contains("datatypes", F.col("datatype"))
     return readings.join(by_year, _STATION_YEAR).where(_in_range() & wanted).select("request_id", *READING_KEY, "value")
 
@@ -65,7 +67,13 @@ def _near(log: DataFrame, asked: DataFrame) -> DataFrame:
     bounded = log.where(F.col("station_id").between(lowest, highest) & F.col("date").between(first, last))
     if ranges.count > session.MAX_BROADCAST_ROWS:
         return bounded
-    return bounded.withColumn("year", F.year("date")).join(F.broadcast(ranges.rows), _STATION_YEAR).where(_in_range())
+    return bounded.withColumn("year", _year_key("date")).join(
+        F.broadcast(ranges.rows), _STATION_YEAR
+    ).where(_in_range())
+
+
+def _year_key(date_column: str) -> Column:
+    return F.least(F.greatest(F.year(date_column), F.lit(_KEYED_YEARS[0])), F.lit(_KEYED_YEARS[1]))
 
 
 def _in_range() -> Column:

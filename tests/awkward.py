@@ -56,6 +56,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
         "reading_updates": _with_copies(dice, _updates(dice)),
         "daily_records": _with_copies(dice, _records(dice)),
         "fetch_requests": _requests(dice),
+        "monthly_archive": [],
         "api_pages": _with_copies(dice, _pages(dice)),
         "stations": [
             ("A", 1, "FIPS:07", "both"),
