@@ -14,7 +14,11 @@ Store = Callable[[DataFrame], DataFrame]
 KEY = ("doc_id", "text_hash")
 KEY_SCHEMA = "doc_id long, text_hash long"
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# In force while a table is stored. They save disk and memory outside the heap, and change no result.
+_FRUGAL_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 def key_columns() -> list[Column]:
@@ -68,7 +72,7 @@ def workspace(spark: SparkSession, purpose: str) -> Iterator[Store]:
 
     def store(frame: DataFrame) -> DataFrame:
         written.append(f"{folder}/{len(written)}")
-        with _releasing_shuffles(spark):
+        with _frugally(spark):
             frame.write.parquet(written[-1], compression="zstd")
         return spark.read.schema(frame.schema).parquet(written[-1])
 
@@ -80,10 +84,12 @@ def workspace(spark: SparkSession, purpose: str) -> Iterator[Store]:
 
 
 @contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
+def _frugally(spark: SparkSession) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in _FRUGAL_SETTINGS}
     try:
+        for name, setting in _FRUGAL_SETTINGS.items():
+            spark.conf.set(name, setting)
         yield
     finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
+        for name, setting in before.items():
+            spark.conf.set(name, setting)
