@@ -72,7 +72,7 @@ RULES = (
     VotingRule("stutters", bad="n_stutters > 0.15 * n_words", good="n_stutters < 0.05 * n_words"),
     VotingRule("repeated lines", bad="n_dup_lines > 0.3 * n_lines", good="n_dup_lines < 0.1 * n_lines"),
 )
-# The driver fits the model on the count of each combination of votes, of which there are at most 3 ** 12.
+# The model is fitted on the count of each combination of votes, of which there are at most 3 ** 12.
 MAX_RULES = 12
 
 
