@@ -16,9 +16,10 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 _ANY_SIGN = re.compile(r"[0-9@\[(]")
+# Every repetition is bounded, so that the search stays linear on any text.
 _SPELLED_ADDRESS = r"[\w.+-]{1,64} ?[\[(]at[\])] ?[\w-]{1,64}(?:(?:\.| ?[\[(]dot[\])] ?)[\w-]{1,64}){1,8}"
 _DIGIT_GROUPS = r"[+(]?[0-9]{1,12}(?:(?:\)?[ .-]\(?|\))[0-9]{1,12}){1,8}(?![\w@]|[.:/-]\w)"
-_WORD_WITH_DIGIT_OR_AT = r"(?=[\w.%+:/-]{0,64}?[0-9@])[\w@+][\w.%+@:/-]*\w"
+_WORD_WITH_DIGIT_OR_AT = r"(?=[\w.%+:/-]{0,64}?[0-9@])[\w@+][\w.%+@:/-]{0,500}\w"
 _CANDIDATE = re.compile(rf"(?<![\w.%+@/-])(?:{_SPELLED_ADDRESS}|{_DIGIT_GROUPS}|{_WORD_WITH_DIGIT_OR_AT})")
 _DATE = re.compile(r"[0-9]{4}([./-])[0-9]{1,2}\1[0-9]{1,2}|[0-9]{1,2}([./-])[0-9]{1,2}\2[0-9]{4}")
 _SHORTEST_CANDIDATE = 6

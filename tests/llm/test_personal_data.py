@@ -53,7 +53,7 @@ def test_spelled_out_addresses_are_found_and_everything_is_redacted():
 
 
 def test_odd_rows_and_empty_tables():
-    long_text = f"{'a' * 300_000} {'1' * 300_000} \U0001f600 10.0.0.1"
+    long_text = f"{'a' * 300_000} {'1' * 300_000} {'@:' * 150_000} \U0001f600 10.0.0.1"
     content = [*odd_rows(), (None, "a@b.c"), (20, "a@b.c"), (20, "a@b.c"), (20, "1.2.3.256"), (21, long_text)]
     found = find_personal_data(with_clashes(documents(*content)))
     assert_clashes_survive(found)
