@@ -22,11 +22,14 @@ HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # The tags, ARIA roles and words in a class or id that mark the furniture around an article.
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
-FURNITURE_NAMES = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies footer "
-    "header masthead menu modal nav navbar navigation newsletter notice pagination popup promo related replies reply "
-    "share sidebar social sponsor sponsored subscribe widget".split()
+ADVERT_NAMES = frozenset("ad ads advert advertisement adverts promo sponsor sponsored".split())
+FURNITURE_NAMES = ADVERT_NAMES.union(
+    "banner breadcrumb breadcrumbs comment comments consent cookie cookies footer header masthead menu modal nav "
+    "navbar navigation newsletter notice pagination popup related replies reply share sidebar social subscribe "
+    "widget".split()
 )
+# The words in a class or id that tell an article's own header from the site's.
+ARTICLE_NAMES = frozenset("article entry post story".split())
 # A class that starts like this describes an element's state or topic, not what it is: "has-sidebar", "tag-cookies".
 _DESCRIBING_NAMES = frozenset("category has is no tag with".split())
 
@@ -36,6 +39,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}\b|\Z", re.IGNORECASE) for tag in ("script", "style", "textarea", "title")}
+_TITLE = re.compile(r"<title[^<>]*>([^<]{0,1000})", re.IGNORECASE)
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _NAME_PART = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -43,13 +47,21 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 
 @dataclass(eq=False)
 class Element:
-    """An element. Once the page is read, ``is_furniture`` and ``is_article`` also cover what it lies within."""
+    """An element, with the ``words`` of its class and id, and its first class as its ``name``.
+
+    Once the page is read, ``is_furniture``, ``is_article`` and ``is_article_header`` also cover what it lies within,
+    and ``article`` is the outermost ``<article>`` around it.
+    """
 
     tag: str
     parent: "Element | None"
     is_furniture: bool = False
     is_article: bool = False
     is_unseen: bool = False
+    name: str = ""
+    words: frozenset[str] = frozenset()
+    is_article_header: bool = False
+    article: "Element | None" = None
     plain_chars: int = 0
     has_headline: bool = False
 
@@ -65,8 +77,8 @@ class Block:
     shared_depth: int
 
 
-def read_blocks(html: str) -> list[Block]:
-    """The page's blocks in order, with character references decoded and white space reduced to single spaces.
+def read_page(html: str) -> tuple[str, list[Block]]:
+    """The page's title and its blocks in order, with references decoded and white space reduced to single spaces.
 
     Broken markup is read as far as it goes. One ``<br>`` is a space, and two in a row end a block.
     """
@@ -80,7 +92,8 @@ def read_blocks(html: str) -> list[Block]:
             reader.close(tag)
     reader.end_block()
     _pass_marks_down(reader.elements)
-    return reader.blocks
+    title = _TITLE.search(html)
+    return " ".join(unescape(title[1]).split()) if title else "", reader.blocks
 
 
 def _scan(html: str) -> Iterator[tuple[str, bool, str, str]]:
@@ -99,12 +112,22 @@ def _pass_marks_down(elements: list[Element]) -> None:
     """Let elements inherit their parents' marks. What wraps the headline and most of the text is no furniture."""
     root, *others = elements
     for element in reversed(others):
-        element.parent.plain_chars += element.plain_chars
+        if element.has_headline or not element.is_furniture:
+            element.parent.plain_chars += element.plain_chars
         element.parent.has_headline |= element.has_headline
     for element in others:
         wraps_page = element.has_headline and 2 * element.plain_chars > root.plain_chars and element.tag != "header"
-        element.is_furniture = element.parent.is_furniture or (element.is_furniture and not wraps_page)
-        element.is_article = element.parent.is_article or (element.is_article and not element.is_furniture)
+        parent = element.parent
+        element.is_article_header = _heads_article(element) or (parent.is_article_header and not element.is_furniture)
+        element.is_furniture = parent.is_furniture or (element.is_furniture and not wraps_page)
+        element.is_article = parent.is_article or (element.is_article and not element.is_furniture)
+        element.article = parent.article or (element if element.tag == "article" and element.is_article else None)
+
+
+def _heads_article(element: Element) -> bool:
+    if element.parent.is_furniture or (element.tag != "header" and "header" not in element.words):
+        return False
+    return element.parent.is_article or bool(ARTICLE_NAMES & (element.words | element.parent.words))
 
 
 def _is_unseen(tag: str, attributes: dict[str, str]) -> bool:
@@ -115,14 +138,16 @@ def _is_article(tag: str, attributes: dict[str, str]) -> bool:
     return tag in ("article", "main") or attributes.get("role") == "main" or attributes.get("itemprop") == "articleBody"
 
 
-def _is_furniture(tag: str, attributes: dict[str, str]) -> bool:
+def _is_furniture(tag: str, attributes: dict[str, str], words: frozenset[str]) -> bool:
     if tag in FURNITURE_TAGS or attributes.get("role") in FURNITURE_ROLES:
         return True
-    if tag in ("html", "body", "main"):
-        return False
-    names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}".split()
+    return tag not in ("html", "body", "main") and bool(FURNITURE_NAMES & words)
+
+
+def _naming_words(attributes: dict[str, str]) -> frozenset[str]:
+    names = f"{attributes.get('class', '')} {attributes.get('id', '')}".split()
     parted = ([part.lower() for part in _NAME_PART.findall(name)] for name in names)
-    return any(FURNITURE_NAMES.intersection(parts) and not _DESCRIBING_NAMES.intersection(parts) for parts in parted)
+    return frozenset().union(*filter(_DESCRIBING_NAMES.isdisjoint, parted))
 
 
 class _BlockReader:
@@ -148,10 +173,12 @@ class _BlockReader:
             return
         if tag in SELF_ENDING_TAGS and tag in (self._containers[-1].tag, self._open[-1].tag):
             self.close(tag)
-        parent = self._open[-1]
-        is_unseen = parent.is_unseen or _is_unseen(tag, attributes)
-        marks = _is_furniture(tag, attributes), _is_article(tag, attributes), is_unseen
-        element = Element(tag, parent, *marks, has_headline=tag in ("h1", "main"))
+        parent, words = self._open[-1], _naming_words(attributes) if attributes else frozenset()
+        is_inline_advert = tag in INLINE_TAGS and bool(ADVERT_NAMES & words)
+        is_unseen = parent.is_unseen or is_inline_advert or _is_unseen(tag, attributes)
+        marks = _is_furniture(tag, attributes, words), _is_article(tag, attributes), is_unseen
+        name = attributes.get("class", "").partition(" ")[0]
+        element = Element(tag, parent, *marks, name, words, has_headline=tag in ("h1", "main"))
         self.elements.append(element)
         self._open.append(element)
         self._open_tags[tag] += 1

@@ -4,29 +4,30 @@ The method is that of Pomikálek (2011), "Removing boilerplate and duplicate con
 pass judges each block alone, by its link density, length and stop-word density. Short and doubtful blocks cannot
 be judged that way, so the second pass lets them inherit the label of their nearest decided neighbours.
 
-Markup helps where a page has it: declared furniture goes, and a declared article vouches for its doubtful blocks.
-Prose outside the article, or else outside the headline's part of the page, is a notice or a comment and goes too.
+Markup helps where a page has it: declared furniture goes, and the article's element vouches for its doubtful blocks.
+Prose that ``page_outline`` places outside the article is a notice or a comment and goes too.
 """
 
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.frames import fields_of, unwrap, wrap
-from skyledger.llm.html_blocks import HEADING_TAGS, Block, read_blocks
+from skyledger.llm.html_blocks import HEADING_TAGS, Block, read_page
+from skyledger.llm.page_outline import APPENDIX_LABEL, Article, locate_article
 from skyledger.llm.stop_words import STOP_WORDS
 from skyledger.llm.text import per_text
 
 GOOD, NEARLY_GOOD, SHORT, BAD = "good", "nearly good", "short", "bad"
 
 _WORD = re.compile(r"\w+")
-_FAIR_SHARE = 1 / 3
+# Text without stop words weighs this many times less when the article is located.
+_DOUBT = 10
 
 
 @dataclass(frozen=True)
@@ -43,17 +44,25 @@ class BlockRules:
     def classify(self, block: Block) -> str:
         """Judge a block by its own text."""
         if block.link_density > self.max_link_density:
-            is_sentence = block.element.tag == "p" and block.link_density < 1
+            is_sentence = block.element.tag == "p" and block.link_density < 1 and not APPENDIX_LABEL.match(block.text)
             return SHORT if is_sentence or block.element.tag == "h1" else BAD
+        if _is_copyright(block):
+            return SHORT if block.element.tag == "p" else BAD
         if len(block.text) < self.short_below:
             return SHORT
         words = _WORD.findall(block.text.lower())
         stop_density = sum(map(self.stop_words.__contains__, words)) / max(len(words), 1)
         if stop_density < self.low_stop_density:
-            # Tables, code and other languages have few stop words too, so the article's own blocks stay undecided.
-            return SHORT if block.element.is_article or block.element.tag in ("p", "pre", *HEADING_TAGS) else BAD
+            # Code and other languages have few stop words too, so paragraphs stay undecided.
+            return SHORT if block.element.tag in ("p", "pre", *HEADING_TAGS) else BAD
         return GOOD if stop_density >= self.high_stop_density and len(block.text) >= self.long_from else NEARLY_GOOD
 
+    def weigh(self, block: Block, label: str) -> int:
+        """How much prose a classified block has. Only a bad block of links has none."""
+        if label != BAD:
+            return len(block.text)
+        return 0 if block.link_density > self.max_link_density else 1 + len(block.text) // _DOUBT
+
 
 @dataclass(frozen=True)
 class _Neighbour:
@@ -76,48 +85,27 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
 
 def main_text(html: str | None, rules: BlockRules = BlockRules()) -> str:
     """The main text of one page."""
-    blocks = list(_without_furniture(read_blocks(html or "")))
-    labels = _inherit(blocks, _classify(blocks, rules))
+    title, all_blocks = read_page(html or "")
+    blocks = list(_without_furniture(all_blocks))
+    labels = list(map(rules.classify, blocks))
+    weights = list(map(rules.weigh, blocks, labels))
+    article = locate_article(blocks, weights, title)
+    labels = _inherit(blocks, _confine(labels, weights, article), article)
     return "\n".join(block.text for block, label in zip(blocks, labels) if label == GOOD)
 
 
-def _classify(blocks: list[Block], rules: BlockRules) -> list[str]:
-    """The first pass. If it finds no good block, the longest undecided one is taken for the heart of the article."""
-    labels = list(map(rules.classify, blocks))
-    open_chars = [0 if label == BAD else len(block.text) for block, label in zip(blocks, labels)]
-    within = set(_declared_article(blocks, open_chars) or _around_headline(blocks, open_chars))
-    labels = [label if at in within else BAD for at, label in enumerate(labels)]
-    if GOOD not in labels and (undecided := [at for at, label in enumerate(labels) if label != BAD]):
-        labels[max(undecided, key=open_chars.__getitem__)] = GOOD
-    return labels
+def _confine(labels: list[str], weights: list[int], article: Article) -> list[str]:
+    """Correct the first pass by each block's place. If no good block is left, the longest undecided one becomes it."""
 
+    def corrected(at: int, label: str) -> str:
+        if at not in article.blocks:
+            return BAD
+        return SHORT if label == BAD and weights[at] and at in article.vouched else label
 
-def _declared_article(blocks: list[Block], open_chars: list[int]) -> list[int]:
-    """Teasers are marked as articles too, so the mark is trusted only with a headline or a fair share of the text."""
-    declared = [at for at, block in enumerate(blocks) if block.element.is_article and open_chars[at]]
-    has_headline = any(blocks[at].element.tag == "h1" for at in declared)
-    return declared if has_headline or sum(open_chars[at] for at in declared) > _FAIR_SHARE * sum(open_chars) else []
-
-
-def _around_headline(blocks: list[Block], open_chars: list[int]) -> range:
-    """The blocks of the innermost element that holds all headlines and a fair share of the text, else of the page."""
-    headlines = [at for at, block in enumerate(blocks) if block.element.tag == "h1"]
-    if not headlines:
-        return range(len(blocks))
-    # The ancestors that are shared across the gap before each block, and after the last.
-    shared = [-1, *(block.shared_depth for block in blocks[1:]), -1]
-    body_chars = [0, *accumulate(chars * (block.element.tag != "h1") for block, chars in zip(blocks, open_chars))]
-    start, stop = headlines[0], headlines[-1] + 1
-    depth = min(shared[start + 1 : stop], default=blocks[start].depth)
-    while depth >= 0:
-        while shared[start] >= depth:
-            start -= 1
-        while shared[stop] >= depth:
-            stop += 1
-        if body_chars[stop] - body_chars[start] > _FAIR_SHARE * body_chars[-1]:
-            break
-        depth = max(shared[start], shared[stop])
-    return range(start, stop)
+    labels = [corrected(at, label) for at, label in enumerate(labels)]
+    if GOOD not in labels and (undecided := [at for at, label in enumerate(labels) if label != BAD]):
+        labels[max(undecided, key=weights.__getitem__)] = GOOD
+    return labels
 
 
 def _without_furniture(blocks: list[Block]) -> Iterator[Block]:
@@ -131,26 +119,29 @@ def _without_furniture(blocks: list[Block]) -> Iterator[Block]:
 
 
 def _is_furniture(block: Block) -> bool:
-    is_headline = block.element.tag == "h1" and block.element.is_article
-    is_copyright = "©" in block.text[:40] and not block.element.is_article
-    return (block.element.is_furniture and not is_headline) or is_copyright
+    element = block.element
+    is_headline = element.tag in ("h1", "h2") if element.is_article_header else element.tag == "h1" and element.article
+    return element.is_furniture and not is_headline
+
+
+def _is_copyright(block: Block) -> bool:
+    return "©" in block.text[:40]
 
 
-def _inherit(blocks: list[Block], labels: list[str]) -> list[str]:
+def _inherit(blocks: list[Block], labels: list[str], article: Article) -> list[str]:
     """The second pass. The edge of the page counts as a bad neighbour, as close as the farthest block."""
     edge = _Neighbour(BAD, 0, min((block.shared_depth for block in blocks[1:]), default=0))
     shared = [edge.shared_depth, *(block.shared_depth for block in blocks[1:]), edge.shared_depth]
     before = _nearest_decided(edge, zip(blocks, labels, shared))
     after = _nearest_decided(edge, zip(blocks[::-1], labels[::-1], shared[::-1]))[::-1]
-    has_good_article = any(label == GOOD and block.element.is_article for block, label in zip(blocks, labels))
     good_parents = {
         block.element.parent for block, label in zip(blocks, labels) if label == GOOD and block.element.tag == "p"
     }
 
-    def inherited(block: Block, label: str, previous: _Neighbour, following: _Neighbour) -> str:
+    def inherited(at: int, block: Block, label: str, previous: _Neighbour, following: _Neighbour) -> str:
         if label in (GOOD, BAD):
             return label
-        if block.element.is_article and has_good_article:
+        if at in article.vouched:
             return GOOD
         # A bar of links between the paragraphs of one element does not cut them off from each other.
         if block.element.tag == "p" and block.element.parent in good_parents and label == NEARLY_GOOD:
@@ -159,7 +150,7 @@ def _inherit(blocks: list[Block], labels: list[str]) -> list[str]:
             return previous.label
         return GOOD if _leans_to_good(block, label, previous, following) else BAD
 
-    return list(map(inherited, blocks, labels, before, after))
+    return list(map(inherited, range(len(blocks)), blocks, labels, before, after))
 
 
 def _leans_to_good(block: Block, label: str, previous: _Neighbour, following: _Neighbour) -> bool:
@@ -170,7 +161,7 @@ def _leans_to_good(block: Block, label: str, previous: _Neighbour, following: _N
     if good.shared_depth < bad.shared_depth:
         return False
     is_sibling = good.shared_depth >= good.depth - 1
-    is_prose = (label == NEARLY_GOOD or block.element.tag == "p") and not block.link_density
+    is_prose = (label == NEARLY_GOOD or block.element.tag == "p") and not (block.link_density or _is_copyright(block))
     opens_good_text = block.element.tag in HEADING_TAGS and good is following
     return opens_good_text or (is_sibling and (is_prose or good.shared_depth > bad.shared_depth))
 
