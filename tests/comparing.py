@@ -1,6 +1,7 @@
 """Compare Spark results with DuckDB's over the same tables."""
 
 import math
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
@@ -13,19 +14,19 @@ from skyledger.schemas import INPUTS
 LAST_DECIMAL = 1.01e-6
 
 
-def open_tables(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB with each input table of ``data_dir`` as a view."""
+def open_tables(data_dir: str, tables: Iterable[str] = INPUTS) -> duckdb.DuckDBPyConnection:
+    """An in-process DuckDB with each of the ``tables`` of ``data_dir`` as a view."""
     database = duckdb.connect()
-    for name in INPUTS:
+    for name in tables:
         path = Path(data_dir, f"{name}.parquet")
         files = path / "*.parquet" if path.is_dir() else path
         database.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
     return database
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None:
+def assert_matches_sql(result: DataFrame, data_dir: str, statement: str, tables: Iterable[str] = INPUTS) -> None:
     """Assert that ``result`` has the columns, types and rows of ``statement``, in any order of rows."""
-    with open_tables(data_dir) as database:
+    with open_tables(data_dir, tables) as database:
         expected = database.sql(statement).to_arrow_table()
     actual = result.toArrow()
     assert _columns(actual) == _columns(expected)
