@@ -1,7 +1,7 @@
 """Estimate the quality of documents by weak supervision, without any labels.
 
-Each rule votes that a document is good or bad, or abstains. How often each rule says what, for good documents and
-for bad ones, is estimated by expectation-maximisation from how the rules agree (Dawid and Skene 1979). A
+Each rule votes that a document is good or bad, or abstains. How often each rule is right about good documents and
+about bad ones is estimated by expectation-maximisation from how the rules agree (Dawid and Skene 1979). A
 document's quality is its posterior probability of being good. So one stray objection from an unreliable rule does
 not remove a document, as it would if all rules had to pass.
 """
@@ -150,13 +150,25 @@ def _maximise_expectation(
         weights = np.stack([1 - good, good]) * counts
         tallies = imagined + np.einsum("cb,brv->rcv", weights, cast)
         share = (weights[1].sum() + imagined[1].sum()) / (counts.sum() + imagined.sum())
-        model = LabelModel(rules, float(share), tallies / tallies.sum(axis=2, keepdims=True))
+        model = LabelModel(rules, float(share), _chances(tallies))
         previous, good = good, 1 / (1 + np.exp(-model.prior_odds() - np.einsum("rv,brv->b", model.evidence(), cast)))
         if np.allclose(good, previous, rtol=0, atol=1e-9):
             break
     return model
 
 
+def _chances(tallies: np.ndarray) -> np.ndarray:
+    """The likeliest chances under which abstaining says nothing and no rule is worse than a guess.
+
+    Without these limits, the two classes could come to stand for two styles of clean text, or trade places.
+    """
+    both = tallies.sum(axis=1, keepdims=True)
+    abstains = both[..., ABSTAIN] / both.sum(axis=2)
+    apart, pooled = (cast[..., BAD] / (cast[..., BAD] + cast[..., GOOD]) for cast in (tallies, both))
+    objects = np.where(apart[:, :1] >= apart[:, 1:], apart, pooled)
+    return np.stack(np.broadcast_arrays((1 - abstains) * objects, abstains, (1 - abstains) * (1 - objects)), axis=2)
+
+
 def _count(stop_words: list[str], texts: pa.Array) -> dict:
     words, raw = split_words(texts), texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
     lines = [[line for line in text.split(b"\n") if line.strip()] for text in raw]

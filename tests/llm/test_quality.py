@@ -19,9 +19,8 @@ def scored(docs):
 def test_planted_accuracies_are_recovered_and_beat_all_must_pass():
     chance, accuracies = np.random.default_rng(3), [0.95, 0.9, 0.85, 0.7, 0.55]
     truth = chance.random(4000) < 0.7
-    votes = np.where(
-        (chance.random((4000, 5)) < accuracies) == truth[:, None], 1, -1
-    ) * (chance.random((4000, 5)) < 0.8)
+    opinions = np.where((chance.random((4000, 5)) < accuracies) == truth[:, None], 1, -1)
+    votes = opinions * (chance.random((4000, 5)) < 0.8)
     schema = "good boolean, " + ", ".join(f"v{n} int" for n in range(5))
     cast = frame(schema, *zip(truth.tolist(), *votes.T.tolist()))
     ballots = cast.selectExpr("*", "99 AS n_words", "false AS base_failed")
@@ -31,6 +30,17 @@ def test_planted_accuracies_are_recovered_and_beat_all_must_pass():
     assert judged.where("kept = good").count() > 3750 and judged.where("(size(objections) = 0) = good").count() < 2800
 
 
+def test_a_style_on_which_rules_abstain_does_not_become_a_class():
+    ballots = {"++++++": 400, "...+++": 580, "-..-++": 10, "++++--": 10, "+++-++": 5}
+    cast = frame("ballot string", *((ballot,) for ballot, count in ballots.items() for _ in range(count)))
+    measured = cast.selectExpr("*", "99 AS n_words", "false AS base_failed")
+    rules = [VotingRule(f"v{n}", *(f"substr(ballot, {n}, 1) = '{sign}'" for sign in "-+")) for n in range(1, 7)]
+    model = fit_label_model(measured, rules)
+    against, silent, approving = model.evidence().T
+    assert (against <= 0).all() and not silent.any() and (approving >= 0).all()
+    assert score_quality(measured, model).where("size(objections) = 0 AND NOT kept").isEmpty()
+
+
 def test_junk_goes_but_prose_survives_a_single_objection():
     clean = [(n, prose(n, 120)) for n in range(200)]
     foreign = [(200 + n, prose(n, 120, small="ja ei mut")) for n in range(4)]
