@@ -6,6 +6,8 @@ from bisect import bisect_left
 from collections.abc import Iterator
 from itertools import accumulate
 
+from skyledger.llm.stop_words import STOP_WORDS
+
 KINDS = ("email", "ip", "card", "phone")
 
 _LOCAL_PART = f"{string.ascii_letters}{string.digits}._%+-"
@@ -15,12 +17,19 @@ _IP = re.compile(r"[0-9](?<![0-9][0-9])[0-9]*\.[0-9]+\.[0-9]+\.[0-9]+")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
-_ANY_SIGN = re.compile(r"[0-9@\[(]")
+_ANY_SIGN = re.compile(r"[0-9@_\[(]")
+_SPELLED_DOTS = (" dot ", " DOT ")
 # Every repetition is bounded, so that the search stays linear on any text.
-_SPELLED_ADDRESS = r"[\w.+-]{1,64} ?[\[(]at[\])] ?[\w-]{1,64}(?:(?:\.| ?[\[(]dot[\])] ?)[\w-]{1,64}){1,8}"
+_BRACKETED_DOMAIN = r" ?[\[(]at[\])] ?[\w-]{1,64}(?:(?:\.| ?[\[(]dot[\])] ?)[\w-]{1,64}){1,8}"
+_SPELLED_ADDRESS = rf"[\w.+-]{{1,64}}(?i:{_BRACKETED_DOMAIN}| at [\w-]{{1,64}}(?: dot [\w-]{{1,64}}){{1,8}})"
+_ACCOUNT_CODE = r"[A-Z]{2}[0-9]{2}(?: [A-Z0-9]{4}){2,7}(?: [0-9]{1,3})?\b"
 _DIGIT_GROUPS = r"[+(]?[0-9]{1,12}(?:(?:\)?[ .-]\(?|\))[0-9]{1,12}){1,8}(?![\w@]|[.:/-]\w)"
-_WORD_WITH_DIGIT_OR_AT = r"(?=[\w.%+:/-]{0,64}?[0-9@])[\w@+][\w.%+@:/-]{0,500}\w"
-_CANDIDATE = re.compile(rf"(?<![\w.%+@/-])(?:{_SPELLED_ADDRESS}|{_DIGIT_GROUPS}|{_WORD_WITH_DIGIT_OR_AT})")
+# A label like "Tel:" is context, even where no space follows it.
+_NO_LABEL = r"(?![A-Fa-f]{0,20}[G-Zg-z][A-Za-z]{0,20}:[^/])"
+_MARKED_WORD = rf"(?=[\w.%+:/-]{{0,64}}?[0-9@_]){_NO_LABEL}[\w@+][\w.%+@:/-]{{0,500}}\w"
+_CANDIDATE = re.compile(rf"(?<![\w.%+@/-])(?:{_SPELLED_ADDRESS}|{_ACCOUNT_CODE}|{_DIGIT_GROUPS}|{_MARKED_WORD})")
+# What each of ``KINDS`` roughly looks like.
+_LOOKS = tuple(map(re.compile, (r"(?i)@|\bat\b", r":.*:|^[0-9]+(\.[0-9]+){3}$", r"([0-9] ?-?){13}", r"^[\W0-9]+$")))
 _DATE = re.compile(r"[0-9]{4}([./-])[0-9]{1,2}\1[0-9]{1,2}|[0-9]{1,2}([./-])[0-9]{1,2}\2[0-9]{4}")
 _SHORTEST_CANDIDATE = 6
 
@@ -46,7 +55,7 @@ def seed_spans(text: str) -> list[tuple[int, int, int]]:
 
 def mentions(text: str | None) -> list[tuple[int, int | None, int]]:
     """The seeds, and then with no kind the strings outside them that could be identifiers. Dates are none."""
-    if not text or not _ANY_SIGN.search(text):
+    if not text or not (_ANY_SIGN.search(text) or any(dot in text for dot in _SPELLED_DOTS)):
         return []
     seeds = seed_spans(text)
     starts, reach = [start for start, _, _ in seeds], [0, *accumulate((end for _, _, end in seeds), max)]
@@ -55,16 +64,26 @@ def mentions(text: str | None) -> list[tuple[int, int | None, int]]:
     return seeds + [(match.start(), None, match.end()) for match in apart if not _DATE.fullmatch(match[0])]
 
 
+def resembled_kind(instance: str) -> int | None:
+    """The index of the first of ``KINDS`` that a string looks like, if any."""
+    return next((kind for kind, look in enumerate(_LOOKS) if look.search(instance)), None)
+
+
 def context_patterns(text: str, start: int, end: int) -> list[str]:
     """The patterns that a mention stands in, like ``write to _`` or ``to _ for``, from the tokens on its own line.
 
-    A pattern has two or three tokens, in lower case and with numbers reduced to 0, and at least one is a word.
+    A pattern has two or three tokens, in lower case and with numbers reduced to 0, and at least one is a word
+    that is no stop word.
     """
     before = _tokens(text[max(0, start - _CONTEXT_CHARS) : start].rpartition("\n")[2])
     after = _tokens(text[end : end + _CONTEXT_CHARS].partition("\n")[0])
     before, after = ["^", *before][-3:], [*after, "$"][:2]
     shapes = ([*before, "_"], [*before[-2:], "_"], [before[-1], "_", after[0]], ["_", *after])
-    return sorted({" ".join(shape) for shape in shapes if len(shape) > 2 and any(map(str.isalpha, shape))})
+    return sorted({" ".join(shape) for shape in shapes if len(shape) > 2 and any(map(_is_telling, shape))})
+
+
+def _is_telling(token: str) -> bool:
+    return token.isalpha() and token not in STOP_WORDS
 
 
 def _tokens(context: str) -> list[str]:

@@ -4,8 +4,10 @@ The method is that of Snowball (Agichtein and Gravano 2000). What the rules reco
 around every seed, and around every other string that looks like an identifier, are its patterns. Patterns and
 distinct strings (instances) form a graph, which Spark scores in rounds:
 
-* A pattern's confidence for a kind is the confidence-weighted share of its instances that are of that kind.
-* An instance's confidence is that of the best trusted pattern it stands in.
+* A pattern's confidence is the confidence-weighted share of its instances that are of the kinds it supports. It
+  may support several, as ``contact : _`` does with addresses and phone numbers.
+* An instance's confidence is that of the best trusted pattern it stands in. Of that pattern's kinds it gets the one
+  it resembles, or else the commonest.
 
 So ``call me on _`` learns to mean a phone number, and then finds one that is written without its country code.
 What is found counts in the next round, with less weight than a seed, so that the meaning cannot drift far.
@@ -29,7 +31,7 @@ from skyledger.llm.frames import (
     workspace,
     wrap,
 )
-from skyledger.llm.identifiers import KINDS, context_patterns, mentions
+from skyledger.llm.identifiers import KINDS, context_patterns, mentions, resembled_kind
 from skyledger.llm.skew import look_up
 from skyledger.llm.text import in_small_batches
 from skyledger.session import durable, empty_frame
@@ -39,14 +41,15 @@ _MENTION_FIELDS = {
     "kind": pa.int32(),
     "end": pa.int32(),
     "instance": pa.string(),
+    "resembles": pa.int32(),
     "patterns": pa.list_(pa.string()),
 }
-_MENTION_SCHEMA = f"{KEY_SCHEMA}, start int, kind int, end int, instance string, patterns array<string>"
+_MENTION_SCHEMA = f"{KEY_SCHEMA}, start int, kind int, end int, instance string, resembles int, patterns array<string>"
 
 
 @dataclass(frozen=True)
 class Bootstrapping:
-    """A pattern is trusted from ``min_confidence`` on, if ``min_support`` distinct known instances stand in it."""
+    """A pattern supports a kind from ``min_support`` distinct instances on, and is trusted from ``min_confidence``."""
 
     rounds: int = 3
     min_confidence: float = 0.5
@@ -93,15 +96,15 @@ def redacted(text: Column, spans: Column) -> Column:
 
 def _bootstrap(found: DataFrame, settings: Bootstrapping, store: Store) -> tuple[DataFrame, int]:
     """Return the ``instance``, ``kind`` and ``confidence`` of what only trusted patterns find, and its count."""
-    stands_in = found.select(F.explode("patterns").alias("pattern"), "instance", "kind")
-    edges = store(stands_in.groupBy("pattern", "instance").agg(F.min("kind").alias("seed_kind")))
+    stands_in = found.select(F.explode("patterns").alias("pattern"), "instance", "resembles", "kind")
+    edges = store(stands_in.groupBy("pattern", "instance", "resembles").agg(F.min("kind").alias("seed_kind")))
     discovered, n_discovered = empty_frame(found.sparkSession, "instance long, kind int, confidence double"), 0
     for _ in range(settings.rounds):
         trusted = store(_score_patterns(look_up(edges, discovered, n_discovered, "instance", "pattern"), settings))
         if not (n_trusted := trusted.count()):
             break
         votes = look_up(edges.where("seed_kind IS NULL"), trusted, n_trusted, "pattern", "instance")
-        discovered = store(_best_kind(votes.where("kind IS NOT NULL"), "instance"))
+        discovered = store(_best_kind(votes.where("kind IS NOT NULL")))
         n_before, n_discovered = n_discovered, discovered.count()
         if n_discovered == n_before:
             break
@@ -113,26 +116,30 @@ def _score_patterns(edges: DataFrame, settings: Bootstrapping) -> DataFrame:
     kind = F.coalesce("seed_kind", "kind")
     weight = F.when(F.col("seed_kind").isNotNull(), 1.0).otherwise(F.col("confidence"))
 
-    def score(number: int) -> Column:
-        # Rounded, so that the order in which tasks add the weights cannot move a pattern across the limit.
-        confidence = F.round(F.sum(F.when(kind == number, weight)) / (F.count("*") + 1), 9)
-        support = F.count_if(kind == number)
-        return F.struct(F.lit(number).alias("kind"), confidence.alias("confidence"), support.alias("support"))
+    def tally(number: int) -> Column:
+        found = F.count_if(kind == number).alias("support"), F.sum(F.when(kind == number, weight)).alias("weight")
+        return F.struct(F.lit(number).alias("kind"), *found)
 
-    scores = edges.groupBy("pattern").agg(F.array(*map(score, range(len(KINDS)))).alias("scores"))
-    is_trusted = (F.col("confidence") >= settings.min_confidence) & (F.col("support") >= settings.min_support)
-    return scores.select("pattern", F.inline("scores")).where(is_trusted).drop("support")
+    tallies = edges.groupBy("pattern").agg(F.array(*map(tally, range(len(KINDS)))), F.count("*"))
+    supported = F.filter("kinds", lambda each: each["support"] >= settings.min_support)
+    known = F.aggregate(supported, F.lit(0.0), lambda total, each: total + each["weight"])
+    # Rounded, so that the order in which tasks add the weights cannot move a pattern across the limit.
+    confidence = F.round(known / (F.col("instances") + 1), 9).alias("confidence")
+    scored = tallies.toDF("pattern", "kinds", "instances").select("pattern", confidence, F.inline(supported))
+    return scored.where(F.col("confidence") >= settings.min_confidence).drop("weight")
 
 
-def _best_kind(votes: DataFrame, key: str) -> DataFrame:
-    best = votes.groupBy(key).agg(F.min(F.struct((-F.col("confidence")).alias("doubt"), "kind")).alias("best"))
-    return best.select(key, "best.kind", (-F.col("best.doubt")).alias("confidence"))
+def _best_kind(votes: DataFrame) -> DataFrame:
+    is_unlike = ~F.col("kind").eqNullSafe(F.col("resembles"))
+    rank = F.struct((-F.col("confidence")).alias("doubt"), is_unlike, -F.col("support"), "kind")
+    best = votes.groupBy("instance").agg(F.min(rank).alias("best"))
+    return best.select("instance", "best.kind", (-F.col("best.doubt")).alias("confidence"))
 
 
 def _list_mentions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in in_small_batches(batches):
         rows = [
-            (row, start, kind, end, text[start:end].lower(), context_patterns(text, start, end))
+            (row, start, kind, end, *_describe(text, start, end))
             for row, text in enumerate(batch["text"].to_pylist())
             for start, kind, end in mentions(text)
         ]
@@ -140,3 +147,8 @@ def _list_mentions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             owners, *columns = zip(*rows)
             fields = {name: pa.array(column, kind) for (name, kind), column in zip(_MENTION_FIELDS.items(), columns)}
             yield pa.record_batch({**{name: batch[name].take(list(owners)) for name in KEY}, **fields})
+
+
+def _describe(text: str, start: int, end: int) -> tuple[str, int | None, list[str]]:
+    instance = text[start:end].lower()
+    return instance, resembled_kind(instance), context_patterns(text, start, end)

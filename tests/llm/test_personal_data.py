@@ -37,6 +37,19 @@ def test_copies_and_contexts_of_mostly_other_things_earn_no_trust():
     assert discovered(documents(*copies, *mixed, *LOCAL)) == {}
 
 
+def test_a_context_that_several_kinds_share_is_trusted_and_looks_choose_among_them():
+    addresses = [(n, f"Contact: user{n}@example.com") for n in range(5)]
+    numbers = [(10 + n, f"Contact: +1 555 010 00{n:02d}") for n in range(4)]
+    unseen = {20: ("phone", "555 0142"), 21: ("email", "kim at example dot org"), 22: ("email", "kim_lee")}
+    others = [(doc_id, f"Contact: {text}") for doc_id, (_, text) in unseen.items()]
+    docs = documents(*addresses, *numbers, *others, (23, "Contact:5550143"))
+    assert discovered(docs) == {**unseen, 23: ("phone", "5550143")}
+
+
+def test_stop_words_alone_make_no_pattern():
+    assert discovered(documents(*((n, f"one of the 10.0.0.{n}") for n in range(9)), (9, "end of the covid-19"))) == {}
+
+
 def test_spelled_out_addresses_are_found_and_everything_is_redacted():
     seeds = [(n, f"Write to user{n}@example.com") for n in range(6)]
     others = [
