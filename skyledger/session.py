@@ -10,7 +10,6 @@ from typing import TypeVar
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
@@ -91,5 +90,4 @@ def send_with_tasks(module_name: str) -> None:
 
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     """Return a typed frame that the optimizer knows to be empty."""
-    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in StructType.fromDDL(schema)]
-    return spark.range(0).select(*columns).limit(0)
+    return spark.sql(f"SELECT inline(CAST(NULL AS array<struct<{schema}>>)) LIMIT 0")

@@ -33,10 +33,11 @@ class TableFolder:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, keep_changes: int | None = None, on_change: Callable[
-            [],
-            None,
-        ] = lambda: None
+        self,
+        spark: SparkSession,
+        path: str,
+        keep_changes: int | None = None,
+        on_change: Callable[[], None] = lambda: None,
     ):
         self.spark = spark
         self._keep_changes, self._on_change = keep_changes, on_change
@@ -146,9 +147,8 @@ class TableFolder:
 
     def _data_files(self, folder: str) -> list[str]:
         names = self._entries(folder)
-        return [name for name in names if "=" not in name] + self._children(
-            folder, [name for name in names if "=" in name]
-        )
+        partitions = [name for name in names if "=" in name]
+        return [name for name in names if "=" not in name] + self._children(folder, partitions)
 
     def _entries(self, folder: str) -> list[str]:
         if not self._exists(folder):
@@ -158,11 +158,11 @@ class TableFolder:
         return self._children(folder, [""])
 
     def _children(self, root: str, folders: Sequence[str]) -> list[str]:
-        """The visible entries of some folders within ``root``. They leave the JVM as one text, not one by one."""
+        """The visible entries of some folders within ``root``. Names enter and leave the JVM as one text each."""
         if not folders:
             return []
-        paths = self.spark.sparkContext._gateway.new_array(self._hadoop_path, len(folders))
-        paths[:] = [self._hadoop_path(f"{root}/{folder}") for folder in folders]
+        strings = getattr(self.spark._jvm, "org.apache.hadoop.util.StringUtils")
+        paths = strings.stringToPath(strings.getStrings("\0".join(f"{root}/{folder}" for folder in folders), "\0"))
         found = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._fs.listStatus(paths))
         listing = getattr(self.spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(found)
         names = f",{listing[1:-1]}".split(f",{root}/")[1:]
