@@ -126,7 +126,7 @@ def _run(
     before_commit: Callable[[], None] = lambda: None,
 ) -> RunReport:
     delivery = feed.deliver(lake, windows)
-    batch, served = Batch.of(delivery.readings), delivery.windows
+    batch, served = delivery.readings, delivery.windows
     steps = [partial(count_run, lake, served, batch)]
     if batch.count:
         is_first = merge_raw(lake, batch, on_written)

@@ -1,6 +1,7 @@
 """The feeds that a daily run can load its windows from: a table of wide records, or the web service."""
 
 from dataclasses import dataclass
+from functools import partial
 from typing import Protocol
 
 from pyspark.sql import DataFrame
@@ -13,7 +14,7 @@ from skyledger.operators.records import newest_record_readings, rejected_records
 from skyledger.operators.selection import within_windows
 from skyledger.plans.merging import set_aside
 from skyledger.schemas import READING_KEY
-from skyledger.session import durable, scratch_folder
+from skyledger.session import durable, run_together, scratch_folder
 from skyledger.sinks.lake import Lake
 from skyledger.sources.service import PAGE_SIZE, Pacing, Service, land_pages, requests_for
 
@@ -23,7 +24,7 @@ class Delivery:
     """The ``windows`` that a feed served in full, their ``readings`` (one per key), and the input it set aside."""
 
     windows: Batch
-    readings: DataFrame
+    readings: Batch
     rejected_rows: int
 
 
@@ -47,13 +48,18 @@ class RecordFeed:
         self._rejected: dict[str, int] = {}
 
     def deliver(self, lake: Lake, windows: Batch) -> Delivery:
+        steps = partial(self._readings, windows), partial(self._screen, lake)
+        return Delivery(windows, *run_together(lake.spark, steps))
+
+    def _readings(self, windows: Batch) -> Batch:
+        if self._parsed is None:
+            return Batch.of(windowed_record_readings(self._records, windows))
+        return Batch.of(within_windows(self._parsed, windows.lookup("*")))
+
+    def _screen(self, lake: Lake) -> int:
         if lake.root not in self._rejected:
             self._rejected[lake.root] = set_aside(lake.rejected_records, rejected_records(self._records))
-        if self._parsed is None:
-            readings = windowed_record_readings(self._records, windows)
-        else:
-            readings = within_windows(self._parsed, windows.lookup("*"))
-        return Delivery(windows, readings, self._rejected[lake.root])
+        return self._rejected[lake.root]
 
 
 @dataclass(frozen=True)
@@ -73,4 +79,4 @@ class ServiceFeed:
         served = Batch.of(complete.select(F.explode("station_ids").alias("station_id"), "start_date", "end_date"))
         readings = newest_page_readings(split_pages(fetches.delivered_pages())).select(*READING_KEY, "value")
         rejected = set_aside(lake.rejected_pages, rejects(split_pages(fetches.pages)))
-        return Delivery(served, within_windows(readings, served.lookup("*")), rejected)
+        return Delivery(served, Batch.of(within_windows(readings, served.lookup("*"))), rejected)
