@@ -1,7 +1,7 @@
 """Tell from a page's tree which of its blocks can belong to the article.
 
 Notices, teasers and reader comments are prose too, so no rule about a block's own text can reject them. What sets
-them apart is their place: outside the element that the headline opens, or in a thread after its last paragraph.
+them apart is their place: outside the sections that the headline opens, or in a thread after its last paragraph.
 """
 
 import re
@@ -80,7 +80,7 @@ class _Outline:
         return max(scores, key=scores.get, default=None)
 
     def extent(self, headline: int | None) -> range:
-        """The declared article, else what the headline opens, else the smallest element with most of the prose."""
+        """The declared article, else what the headline opens, else the sections around most of the prose."""
         if headline is not None and (declared := self.blocks[headline].element.article):
             return self.spans[declared]
         # Teasers are marked as articles too, so without the headline the mark needs a fair share of the text.
@@ -93,7 +93,10 @@ class _Outline:
             return self._opened_by(headline)
         prose = self.weight(self.page) - sum(self.weights[at] for at in self.appendices(self.page))
         around = (self.spans[element] for element in _ancestry(self._heart(self.page)))
-        return next((span for span in around if self.weight(span) > _MOST * prose), self.page)
+        core = next((span for span in around if self.weight(span) > _MOST * prose), self.page)
+        scope = self._main_around(core.start) or self.page
+        earlier, later = self._sections(range(scope.start, core.start)), self._sections(range(core.stop, scope.stop))
+        return _covering([*earlier, core, *later])
 
     def appendices(self, extent: range) -> set[int]:
         """The blocks below a label like "Comments", and those of threads after the article's last paragraph."""
@@ -110,17 +113,40 @@ class _Outline:
         return found
 
     def _opened_by(self, headline: int) -> range:
-        """From the headline to the end of its element, or of the body if that element holds only a lead."""
+        """From the headline to the end of the ``<main>`` around it, or else of the last section that follows it."""
         widening = (range(headline, self.spans[element].stop) for element in _ancestry(self.blocks[headline].element))
-        opening = next(filter(self.weight, widening))
-        paragraphs = [at for at in range(headline, self.page.stop) if self.weights[at] >= _PARAGRAPH_CHARS]
-        following = next((at for at in paragraphs[:2] if at not in opening), None)
-        if following is None or any(map(_is_heading, self.blocks[opening.stop : following])):
-            return opening
-        body = self.holders[following]
-        is_body = self.spans[body].start >= opening.stop and sum(self.holders[at] is body for at in paragraphs) > 1
-        is_larger = self.weight(self.spans[body]) > 2 * self.weight(opening)
-        return range(headline, self.spans[body].stop) if is_body and is_larger else opening
+        main = self._main_around(headline)
+        opening = range(headline, max(next(filter(self.weight, widening)).stop, main.stop))
+        whole = _covering([opening, *self._sections(range(opening.stop, self.page.stop))])
+        # The body lies beyond a declared element only if that holds no more than a lead.
+        return opening if main and 3 * self.weight(opening) >= self.weight(whole) else whole
+
+    def _main_around(self, at: int) -> range:
+        """The outermost element around a block that is declared as the page's content. Empty if there is none."""
+        declared = [element for element in _ancestry(self.blocks[at].element) if element.is_article]
+        return self.spans[declared[-1]] if declared else range(0)
+
+    def _sections(self, span: range) -> Iterator[range]:
+        """The prose that has a subheading, a ``<section>`` or other paragraphs with it, as a notice has not."""
+        appendices = self.appendices(self.page) if span else set()
+        groups = {at: self._group(at) for at in span if at not in appendices}
+        paragraphs = Counter(group for at, group in groups.items() if self.weights[at] >= _PARAGRAPH_CHARS)
+        section_stops = defaultdict(int)
+        for element, covered in self.spans.items():
+            if element.tag == "section":
+                section_stops[covered.start] = max(section_stops[covered.start], covered.stop)
+        section = range(0)
+        for at, group in groups.items():
+            block = self.blocks[at]
+            is_subheading = _is_heading(block) and block.link_density < 1
+            if (stop := max(section_stops[at], self.spans[group].stop if is_subheading else 0)) > section.stop:
+                section = range(at, stop)
+            is_bare = block.element.tag == "p" and block.element.parent is group and self.spans[group][0] < span.start
+            if self.weights[at] >= _PARAGRAPH_CHARS and at not in section and (paragraphs[group] > 1 or is_bare):
+                is_within = self.spans[group][0] in span and self.spans[group][-1] in span
+                yield self.spans[group] if is_within else range(at, at + 1)
+            elif self.weights[at] and at in section:
+                yield section
 
     def _threads(self, first: int, paragraphs: list[int]) -> Iterator[range]:
         """Articles within the article, and runs of like elements that each have a byline."""
@@ -131,7 +157,7 @@ class _Outline:
         for (parent, tag, _), posts in alike.items():
             is_nested = tag == "article" and parent.article is not None
             if is_nested or (len(posts) > 1 and all(self._has_byline(post, tag) for post in posts)):
-                thread = range(min(post.start for post in posts), max(post.stop for post in posts))
+                thread = _covering(posts)
                 if thread.stop > paragraphs[-1] and not (len(paragraphs) > 2 and paragraphs[0] in thread):
                     yield self.spans[parent] if self.spans[parent].start > paragraphs[-1] else thread
 
@@ -144,7 +170,9 @@ class _Outline:
             is_set_off = block.element.tag not in ("p", "li") if tag != "li" else any(map(str.isdigit, block.text))
             return is_set_off or block.link_density > 0
 
-        return len(post) > 1 and (is_byline(self.blocks[post[0]]) or is_byline(self.blocks[post[-1]]))
+        first, last = self.blocks[post[0]], self.blocks[post[-1]]
+        is_section = first.element.tag == "h2" and not first.link_density
+        return len(post) > 1 and not is_section and (is_byline(first) or is_byline(last))
 
     def _is_label(self, at: int) -> bool:
         block = self.blocks[at]
@@ -166,6 +194,11 @@ class _Outline:
     def _holder(self, element: Element) -> Element:
         return element if len(self.spans[element]) > 1 or element.parent is None else element.parent
 
+    def _group(self, at: int) -> Element:
+        """The smallest element in which a block is not alone, however often it is wrapped."""
+        around = _ancestry(self.blocks[at].element)
+        return next((element for element in around if len(self.spans[element]) > 1), self.holders[at])
+
     def _first_met(self, order: range) -> dict[Element, int]:
         met = {}
         for at in order:
@@ -176,6 +209,10 @@ class _Outline:
         return met
 
 
+def _covering(spans: list[range]) -> range:
+    return range(min(span.start for span in spans), max(span.stop for span in spans))
+
+
 def _ancestry(element: Element | None) -> Iterator[Element]:
     while element is not None:
         yield element

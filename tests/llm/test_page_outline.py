@@ -63,6 +63,38 @@ def test_the_parts_of_an_article_are_no_thread(part):
     assert main_text(f"<article>{STORY}{parts}</article>").split("\n") == ["Headline", *PARAGRAPHS, *lines]
 
 
+SECTIONS = [
+    "<section>{}{}</section>",
+    "<div>{}{}</div>",
+    "<div><div>{}</div><div>{}</div></div>",
+    "<div>{}{}<div><a href=#top>Top</a></div></div>",
+]
+
+
+@pytest.mark.parametrize("page", ["<main>{}</main>", "<div>{}</div>", "{}"])
+@pytest.mark.parametrize("section", SECTIONS)
+@pytest.mark.parametrize("sizes", [(2, 2), (1, 3), (3, 1, 1, 1), (1, 9, 1)])
+@pytest.mark.parametrize("top", ["h1", "h2"])
+def test_an_article_runs_over_all_its_sections(page, section, sizes, top):
+    parts, lines = [], []
+    for n, size in enumerate(sizes):
+        tag, paragraphs = "h2" if n else top, [prose(100 + 10 * n + at, 70) for at in range(size)]
+        parts.append(section.format(f"<{tag}>Part {n}</{tag}>", "".join(f"<p>{text}</p>" for text in paragraphs)))
+        lines += [f"Part {n}", *paragraphs]
+    html = f"{NOTICE}{MENU}{page.format(''.join(parts))}<div>{THREAD}</div>{NOTICE}"
+    # With neither a headline nor a wrapper, nothing tells a notice from an opening or closing paragraph.
+    notices = [prose(4, 60)] if (top, page) == ("h2", "{}") and max(sizes) < 9 else []
+    assert main_text(html).split("\n") == [*notices, *lines, *notices]
+
+
+@pytest.mark.parametrize("body", ["<div>{}</div>", "{}"])
+@pytest.mark.parametrize("paragraph", ["<p>{}</p>", "<div><p>{}</p></div>"])
+def test_a_body_may_be_shorter_than_its_opening(body, paragraph):
+    more = [prose(seed, 70) for seed in (6, 7)]
+    html = f"<div><div>{STORY}</div>{body.format(''.join(map(paragraph.format, more)))}</div>{NOTICE}"
+    assert main_text(html).split("\n") == ["Headline", *PARAGRAPHS, *more]
+
+
 FRAGMENTS = [f"<{end}{tag}>" for tag in "a article div h1 h2 header li main p title".split() for end in ("", "/")]
 
 
