@@ -4,7 +4,7 @@ The method is that of Pomikálek (2011), "Removing boilerplate and duplicate con
 pass judges each block alone, by its link density, length and stop-word density. Short and doubtful blocks cannot
 be judged that way, so the second pass lets them inherit the label of their nearest decided neighbours.
 
-Markup helps where a page has it: declared furniture goes, and the article's element vouches for its doubtful blocks.
+Markup helps where a page has it: declared furniture goes, and the article's element breaks the second pass's ties.
 Prose that ``page_outline`` places outside the article is a notice or a comment and goes too.
 """
 
@@ -90,19 +90,25 @@ def main_text(html: str | None, rules: BlockRules = BlockRules()) -> str:
     labels = list(map(rules.classify, blocks))
     weights = list(map(rules.weigh, blocks, labels))
     article = locate_article(blocks, weights, title)
+    if _lacks_stop_words(blocks, labels, weights, article, rules):
+        # The stop words do not cover this article's language, so their absence says nothing against its blocks.
+        lenient = replace(rules, low_stop_density=0)
+        labels = [lenient.classify(blocks[at]) if at in article.vouched else label for at, label in enumerate(labels)]
     labels = _inherit(blocks, _confine(labels, weights, article), article)
     return "\n".join(block.text for block, label in zip(blocks, labels) if label == GOOD)
 
 
-def _confine(labels: list[str], weights: list[int], article: Article) -> list[str]:
-    """Correct the first pass by each block's place. If no good block is left, the longest undecided one becomes it."""
+def _lacks_stop_words(
+    blocks: list[Block], labels: list[str], weights: list[int], article: Article, rules: BlockRules
+) -> bool:
+    """Whether the first pass took less than a third of the article's longer text for prose."""
+    sizes = {at: size for at in article.blocks if weights[at] and (size := len(blocks[at].text)) >= rules.short_below}
+    return 3 * sum(size for at, size in sizes.items() if labels[at] in (GOOD, NEARLY_GOOD)) < sum(sizes.values())
 
-    def corrected(at: int, label: str) -> str:
-        if at not in article.blocks:
-            return BAD
-        return SHORT if label == BAD and weights[at] and at in article.vouched else label
 
-    labels = [corrected(at, label) for at, label in enumerate(labels)]
+def _confine(labels: list[str], weights: list[int], article: Article) -> list[str]:
+    """Blocks outside the article are bad. If no good block is left, the longest undecided one becomes it."""
+    labels = [label if at in article.blocks else BAD for at, label in enumerate(labels)]
     if GOOD not in labels and (undecided := [at for at, label in enumerate(labels) if label != BAD]):
         labels[max(undecided, key=weights.__getitem__)] = GOOD
     return labels
@@ -137,18 +143,19 @@ def _inherit(blocks: list[Block], labels: list[str], article: Article) -> list[s
     good_parents = {
         block.element.parent for block, label in zip(blocks, labels) if label == GOOD and block.element.tag == "p"
     }
+    last_good = max((at for at, label in enumerate(labels) if label == GOOD), default=0)
 
     def inherited(at: int, block: Block, label: str, previous: _Neighbour, following: _Neighbour) -> str:
         if label in (GOOD, BAD):
             return label
-        if at in article.vouched:
-            return GOOD
         # A bar of links between the paragraphs of one element does not cut them off from each other.
         if block.element.tag == "p" and block.element.parent in good_parents and label == NEARLY_GOOD:
             return GOOD
-        if previous.label == following.label:
-            return previous.label
-        return GOOD if _leans_to_good(block, label, previous, following) else BAD
+        if previous.label != following.label:
+            return GOOD if at in article.vouched or _leans_to_good(block, label, previous, following) else BAD
+        # Prose, or a heading above good text, speaks for itself as much as bad neighbours speak against it.
+        speaks_for_itself = label == NEARLY_GOOD or (block.element.tag in HEADING_TAGS and at < last_good)
+        return GOOD if speaks_for_itself and at in article.vouched else previous.label
 
     return list(map(inherited, range(len(blocks)), blocks, labels, before, after))
 

@@ -35,6 +35,22 @@ def test_the_same_short_block_inherits_from_good_or_bad_neighbours():
     assert main_text(f"<div>{FIRST}</div><div><a>x</a></div><div>Maybe</div><div><a>y</a></div>") == FIRST
 
 
+@pytest.mark.parametrize(
+    "clutter",
+    [f"<div>{'keyword, ' * 30}</div>", "<div>&copy; 2024 Site</div>", f"<ul>{LINKS}</ul>Follow us<ul>{LINKS}</ul>"],
+    ids=["keywords", "copyright", "between links"],
+)
+def test_both_passes_also_decide_within_a_declared_article(clutter):
+    html = f"<article><h1>Headline</h1>{clutter}<p>{FIRST}</p>{clutter}<p>{SECOND}</p><div>End</div>{clutter}</article>"
+    assert main_text(html) == f"Headline\n{FIRST}\n{SECOND}\nEnd"
+
+
+def test_an_article_in_another_language_keeps_its_text_but_not_its_copyright():
+    texts = [*(prose(seed, 80, small="ja ettei") for seed in range(3)), CHATTER]
+    body = "".join(f"<div>{text}</div><ul>{LINKS}</ul>" for text in texts)
+    assert main_text(f"<article>{body}<div>&copy; 2024 Site</div></article>").split("\n") == texts
+
+
 def test_an_article_is_followed_past_its_lead_and_across_bars_of_links():
     lead, middle = prose(4, 45), prose(5, 20)
     body = f"<p>{FIRST}</p><ul>{LINKS}</ul><p>{middle}</p><ul>{LINKS}</ul><p>{SECOND}</p>"
