@@ -3,28 +3,34 @@
 The method is HeLI (Jauhiainen, Lindén and Jauhiainen 2016). A word that any language knows is scored by its log
 frequency in each language. Any other word is scored by the mean over its longest character n-grams of which some
 are known, going down to single letters. A language that lacks a known word or n-gram pays a fixed penalty.
+
+Every count is kept. The most frequent features are broadcast, and any others are looked up by a join.
 """
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.llm.arrays import distinct_of, gram_hashes, positions_in, runs_of, scramble
-from skyledger.llm.frames import fields_of, unwrap, workspace, wrap
+from skyledger.llm.frames import KEY, KEY_SCHEMA, Store, fields_of, join_findings, unwrap, workspace, wrap
+from skyledger.llm.skew import crowded_keys, salted_join
 from skyledger.llm.text import Words, in_small_batches, per_text, split_words
+from skyledger.session import durable
 
 UNDETERMINED = "und"
 LONGEST_GRAM = 5
 
 _SPACE = ord(" ")
 _WHOLE_WORD = 0
+_PREDICTION = "lang_pred string, score double"
+_READING = "totals array<double>, n_words long, has_letter boolean, rare array<struct<feature: long, text: binary>>"
 
 
 @dataclass(frozen=True)
@@ -33,26 +39,25 @@ class LanguageModel:
 
     Entries are sorted by ``features``, which are 64-bit hashes. ``speakers`` are indexes into ``languages``, and
     ``gains`` say how much likelier a feature is there than in a language that lacks it.
+
+    The arrays have all of a feature's entries or none. If they lack some features, the table ``rest`` has the other
+    words and every n-gram, each with its ``level`` and its ``entries``.
     """
 
     languages: list[str]
     features: np.ndarray
     speakers: np.ndarray
     gains: np.ndarray
+    rest: DataFrame | None = None
 
     def predict(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
-        """The most likely language of each text, and its probability."""
+        """The most likely language of each text, and its probability. Only ``identify_languages`` reads ``rest``."""
         if not self.languages:
             return [UNDETERMINED] * len(texts), np.zeros(len(texts))
         words = _split(texts)
         distinct, inverse = distinct_of(words.symbols)
-        owners = np.repeat(np.arange(len(texts)), words.sizes())
-        totals = np.stack([np.bincount(owners, row[inverse], len(texts)) for row in self._score_words(words, distinct)])
-        # The words of a text are not independent evidence, so certainty grows only with the root of their number.
-        odds = np.exp((totals - totals.max(axis=0)) / np.sqrt(np.maximum(words.sizes(), 1)))
-        has_letter = pc.match_substring_regex(texts, r"\pL").fill_null(False).to_numpy(zero_copy_only=False)
-        names = np.where(has_letter, np.array(self.languages, object)[totals.argmax(axis=0)], UNDETERMINED)
-        return names.tolist(), np.where(has_letter & totals.any(axis=0), 1 / odds.sum(axis=0), 0.0)
+        totals = _sum_per_text(words, self._score_words(words, distinct), inverse)
+        return _decide(self.languages, totals, words.sizes(), _has_letter(texts))
 
     def _score_words(self, words: Words, chosen: np.ndarray) -> np.ndarray:
         """The gains of the ``chosen`` words, one row per language."""
@@ -76,21 +81,25 @@ class LanguageModel:
 def learn_languages(docs: DataFrame, max_entries: int = 2_000_000) -> LanguageModel:
     """Count words and n-grams over all rows of ``docs`` that have a ``text`` and a ``lang``.
 
-    The model keeps the most frequent words, and n-grams of each length, in equal shares per language. It has at
-    most ``max_entries`` in all, which bounds what is collected and broadcast. A rarer word is scored by backoff.
+    At most ``max_entries`` are collected and broadcast, and the others stay in a table. That bound changes how
+    ``identify_languages`` does its work, not its result.
     """
     labelled = docs.dropna(subset="lang").select(F.col("lang").cast("string"), F.make_valid_utf8("text").alias("text"))
     vocabulary = _add_up(labelled.mapInArrow(_count_words, "lang string, text binary, count long"))
     features = vocabulary.mapInArrow(_count_features, "lang string, level int, feature long, count long")
     with workspace(docs.sparkSession, "languages") as store:
         counts = store(_add_up(features))
-        languages = sorted(row.lang for row in counts.select("lang").distinct().collect())
-        per_table = max_entries // (max(len(languages), 1) * (LONGEST_GRAM + 1))
-        entries = _most_frequent(counts, per_table).toArrow().sort_by("feature")
-    costs, speakers = entries["cost"].to_numpy(), pc.index_in(entries["lang"], pa.array(languages, pa.string()))
-    # A feature that a language lacks counts as ten times rarer than the rarest one that any language has.
-    penalty = costs.max(initial=0) + np.log(10)
-    return LanguageModel(languages, entries["feature"].to_numpy(), speakers.to_numpy(), penalty - costs)
+        sums = F.sum("count").alias("total"), F.min("count").alias("rarest"), F.count("*").alias("entries")
+        tables = store(counts.groupBy("lang", "level").agg(*sums))
+        sizes = tables.collect()
+        languages = sorted({size.lang for size in sizes})
+        # A feature that a language lacks counts as ten times rarer than the rarest one that any language has.
+        penalty = float(np.log(10 * max((size.total / size.rarest for size in sizes), default=1)))
+        head, rest = _entries(counts, tables, languages, penalty), None
+        if sum(size.entries for size in sizes) > max_entries:
+            head, rest = _split_by_frequency(head, max_entries, store)
+        entries = head.select("feature", "speaker", "gain").toArrow().sort_by("feature")
+    return LanguageModel(languages, *(column.to_numpy() for column in entries.columns), rest)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -100,17 +109,76 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     nothing. A tie goes to the language that sorts first, with score 0 if not even one letter is known. Repeated
     rows, other columns and empty tables are treated as the package describes.
     """
-    predict = partial(_predict, docs.sparkSession.sparkContext.broadcast(vars(model)))
-    predicted = wrap(docs, fields_of(per_text(predict, "lang_pred string, score double", F.make_valid_utf8("text"))))
-    return unwrap(predicted, "lang_pred", "score")
+    return unwrap(_with_predictions(docs, model), "lang_pred", "score")
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
     """Keep the rows, unchanged, whose language ``identify_languages`` determines with ``min_score`` or more."""
-    predicted = identify_languages(wrap(docs, "text"), model)
+    predicted = _with_predictions(docs, model)
     return unwrap(predicted.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)))
 
 
+def _with_predictions(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """The wrapped rows, each with its ``lang_pred`` and ``score``."""
+    head, text = _broadcast(docs.sparkSession, model), F.make_valid_utf8("text")
+    if model.rest is None:
+        return wrap(docs, fields_of(per_text(partial(_predict, head), _PREDICTION, text)))
+    # An id is not needed, but it spreads the copies of a text over tasks.
+    key = F.xxhash64("doc_id" if "doc_id" in docs.columns else F.length("text")), F.xxhash64("text")
+    key = [column.alias(name) for column, name in zip(key, KEY)]
+    with workspace(docs.sparkSession, "languages") as store:
+        read = docs.select(*key, fields_of(per_text(partial(_read, head), _READING, text)))
+        read = store(read.repartition(*KEY).dropDuplicates(list(KEY)))
+        uses = read.select(*KEY, F.inline("rare"))
+        words = store(uses.groupBy("feature", "text").count())
+        scores, crowded = _look_up_words(words, model.rest, head, store), crowded_keys(words.drop("text"))
+        scored = salted_join(uses.drop("text"), scores, ["feature"], F.xxhash64(*KEY), crowded=crowded)
+        gains = scored.repartition(*KEY).groupBy(*KEY).agg(F.flatten(F.collect_list("entries")).alias("entries"))
+        finish = partial(_finish, model.languages)
+        whole = read.drop("rare").join(gains, list(KEY), "left")
+        predictions = durable(store(whole.mapInArrow(finish, f"{KEY_SCHEMA}, {_PREDICTION}")))
+    return join_findings(wrap(docs, *key), predictions)
+
+
+def _broadcast(spark: SparkSession, model: LanguageModel) -> Broadcast:
+    return spark.sparkContext.broadcast(vars(replace(model, rest=None)))
+
+
+def _look_up_words(words: DataFrame, rest: DataFrame, head: Broadcast, store: Store) -> DataFrame:
+    """The ``entries`` of each word: its own, or else shares of those of its longest n-grams of which some are known."""
+    is_word = F.col("level") == _WHOLE_WORD
+    known, known_grams = (rest.where(kind).select("feature", "entries") for kind in (is_word, ~is_word))
+    found = store(words.select("feature", "text").join(known, "feature", "left"))
+    unknown = found.where("entries IS NULL").select("text")
+    grams = store(unknown.mapInArrow(partial(_back_off, head), "word long, level int, feature long"))
+    levels = salted_join(grams, known_grams, ["feature"], "word").repartition("word").groupBy("word", "level")
+    gathered = levels.agg(F.collect_list("entries").alias("grams"))
+    longest = gathered.groupBy("word").agg(F.max_by("grams", "level").alias("grams"))
+    shares = F.transform(F.flatten("grams"), lambda entry: entry.withField("gain", entry["gain"] / F.size("grams")))
+    backed_off = longest.select(F.col("word").alias("feature"), shares.alias("entries"))
+    return found.where("entries IS NOT NULL").drop("text").unionByName(backed_off)
+
+
+def _sum_per_text(words: Words, scores: np.ndarray, inverse: np.ndarray) -> np.ndarray:
+    """Add up the ``scores`` of the distinct words, to one row per language and one column per text."""
+    sizes = words.sizes()
+    owners = np.repeat(np.arange(len(sizes)), sizes)
+    return np.stack([np.bincount(owners, row[inverse], len(sizes)) for row in scores]).astype(float)
+
+
+def _decide(
+    languages: list[str], totals: np.ndarray, n_words: np.ndarray, has_letter: np.ndarray
+) -> tuple[list[str], np.ndarray]:
+    # The words of a text are not independent evidence, so certainty grows only with the root of their number.
+    odds = np.exp((totals - totals.max(axis=0)) / np.sqrt(np.maximum(n_words, 1)))
+    names = np.where(has_letter, np.array(languages, object)[totals.argmax(axis=0)], UNDETERMINED)
+    return names.tolist(), np.where(has_letter & totals.any(axis=0), 1 / odds.sum(axis=0), 0.0)
+
+
+def _has_letter(texts: pa.Array) -> np.ndarray:
+    return pc.match_substring_regex(texts, r"\pL").fill_null(False).to_numpy(zero_copy_only=False)
+
+
 def _split(texts: pa.Array) -> Words:
     """A word is a run of letters and their marks, in lower case."""
     lowered = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\x00-\x7F\pL\pM]+", " ")
@@ -133,21 +201,28 @@ def _add_up(counts: DataFrame) -> DataFrame:
     return counts.groupBy(*counts.drop("count").columns).agg(F.sum("count").alias("count"))
 
 
-def _most_frequent(counts: DataFrame, per_table: int) -> DataFrame:
-    """At most ``per_table`` features of each language and level, with their ``cost``, the negative log frequency.
+def _entries(counts: DataFrame, tables: DataFrame, languages: list[str], penalty: float) -> DataFrame:
+    """Add each count's ``speaker``, and its ``gain``: the ``penalty`` less its negative log frequency."""
+    speaker = F.array_position(F.lit(languages).cast("array<string>"), F.col("lang")) - 1
+    gain = penalty - F.log(F.col("total") / F.col("count"))
+    totalled = counts.join(F.broadcast(tables.select("lang", "level", "total")), ["lang", "level"])
+    return totalled.withColumns({"speaker": speaker.cast("int"), "gain": gain})
+
+
+def _split_by_frequency(entries: DataFrame, max_entries: int, store: Store) -> tuple[DataFrame, DataFrame]:
+    """At most ``max_entries`` entries, those of the most frequent features, and the table ``LanguageModel.rest``.
 
     Features are ranked in narrow bands of frequency, in which their hashes order equal ones. There are a few
-    thousand bands at most, so no task has to sort a language's vocabulary.
+    thousand bands at most, so no task has to sort the vocabulary.
     """
-    banded = counts.withColumn("band", F.floor(64 * F.log2(F.col("count") + F.pmod("feature", 1024) / 1024)))
-    table = Window.partitionBy("lang", "level")
-    bands = banded.groupBy("lang", "level", "band").agg(F.count("*").alias("features"), F.sum("count").alias("weight"))
-    ranked = bands.withColumns(
-        {"total": F.sum("weight").over(table), "rank": F.sum("features").over(table.orderBy(F.desc("band")))}
-    )
-    cuts = ranked.where(F.col("rank") <= per_table).groupBy("lang", "level", "total").agg(F.min("band").alias("lowest"))
-    kept = banded.join(F.broadcast(cuts), ["lang", "level"]).where("band >= lowest")
-    return kept.select("lang", "feature", F.log(F.col("total") / F.col("count")).alias("cost"))
+    grouped = entries.repartition("feature").groupBy("feature", "level")
+    band = F.floor(64 * F.log2(F.sum("count") + F.pmod("feature", 1024) / 1024))
+    features = store(grouped.agg(F.collect_list(F.struct("speaker", "gain")).alias("entries"), band.alias("band")))
+    bands = sorted(features.groupBy("band").agg(F.sum(F.size("entries"))).collect(), reverse=True)
+    first_left_out, _ = bands[np.cumsum([size for _, size in bands]).searchsorted(max_entries, "right")]
+    is_frequent = F.col("band") > first_left_out
+    rest = features.where(~is_frequent | (F.col("level") != _WHOLE_WORD)).drop("band")
+    return features.where(is_frequent).select("feature", F.inline("entries")), durable(rest)
 
 
 def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -182,3 +257,46 @@ def _tally(
 def _predict(model: Broadcast, texts: pa.Array) -> dict:
     languages, scores = LanguageModel(**model.value).predict(texts)
     return {"lang_pred": pa.array(languages, pa.string()), "score": scores}
+
+
+def _read(head: Broadcast, texts: pa.Array) -> dict:
+    """Add up the gains of each text's frequent words, and list its other words as ``rare``."""
+    model, words = LanguageModel(**head.value), _split(texts)
+    distinct, inverse = distinct_of(words.symbols)
+    scores = model._mean_gains(words.symbols[distinct], np.arange(len(distinct)), len(distinct))
+    rare = np.flatnonzero(~scores.any(axis=0)[inverse])
+    fields = pa.array(words.symbols[rare].view(np.int64)), pa.array(words.pack(rare, rare + 1), pa.binary())
+    bounds = pa.array(rare.searchsorted(words.bounds), pa.int32())
+    return {
+        "totals": pa.array(_sum_per_text(words, scores, inverse).T.tolist(), pa.list_(pa.float64())),
+        "n_words": words.sizes(),
+        "has_letter": _has_letter(texts),
+        "rare": pa.ListArray.from_arrays(bounds, pa.StructArray.from_arrays(fields, ["feature", "text"])),
+    }
+
+
+def _back_off(head: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The n-grams that can decide each word: none is shorter than one that is already known to be frequent."""
+    model = LanguageModel(**head.value)
+    for batch in in_small_batches(batches):
+        words, undecided = split_words(batch["text"]), np.arange(len(batch))
+        for level in range(LONGEST_GRAM, 0, -1):
+            features, owners = _grams(words, undecided, level)
+            hashes, levels = words.symbols[undecided[owners]].view(np.int64), np.full(len(owners), level, np.int32)
+            yield pa.record_batch({"word": hashes, "level": levels, "feature": features.view(np.int64)})
+            undecided = undecided[~model._mean_gains(features, owners, len(undecided)).any(axis=0)]
+
+
+def _finish(languages: list[str], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add the ``entries`` of each text's rare words to its ``totals``, and decide."""
+    for batch in batches:
+        totals = batch["totals"].flatten().to_numpy()
+        speakers, gains = (field.to_numpy() for field in batch["entries"].flatten().flatten())
+        owners = np.repeat(np.arange(len(batch)), batch["entries"].value_lengths().fill_null(0).to_numpy())
+        # In a fixed order, the sums do not depend on how the rows arrived.
+        order = gains.argsort()
+        totals = totals + np.bincount((owners * len(languages) + speakers)[order], gains[order], len(totals))
+        facts = (batch[name].to_numpy(zero_copy_only=False) for name in ("n_words", "has_letter"))
+        names, scores = _decide(languages, totals.reshape(-1, len(languages)).T, *facts)
+        key = {name: batch[name] for name in KEY}
+        yield pa.record_batch({**key, "lang_pred": pa.array(names, pa.string()), "score": scores})

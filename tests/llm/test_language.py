@@ -49,6 +49,20 @@ def test_a_small_model_keeps_its_bound_and_still_knows_held_out_text(training):
     assert {predict(model, prose(100 + n, 8, *HARD))[0] for n in range(50)} == {"hard"}
 
 
+@pytest.mark.parametrize("max_entries", [0, 240])
+def test_the_bound_on_the_broadcast_changes_no_result(training, model, max_entries):
+    texts = [prose(n, 1 + n % 3, *sounds) for n in range(30) for sounds in (SOFT, HARD)]
+    texts += ["kalominupera brögrä brögrä", "gräbröpfäzwükrö the", "qöq", "qiq qiq", "漢字", "12", "", None]
+    content = [*enumerate(texts), *enumerate(texts[:5]), *((None, text) for text in texts)]
+    small = learn_languages(training, max_entries=max_entries)
+    predicted = identify_languages(with_clashes(documents(*content)), small)
+    assert_clashes_survive(predicted)
+    found = rows(predicted, "text", "lang_pred", "score")
+    assert len(found) == len(content)
+    for text, language, score in found:
+        assert (language, pytest.approx(score, abs=1e-12)) == predict(model, text or "")
+
+
 def test_ties_go_to_the_first_language():
     assert predict(learn_languages(labelled(("same", "b"), ("same", "a"))), "same") == ("a", 0.5)
 
