@@ -26,8 +26,11 @@ _ACCOUNT_CODE = r"[A-Z]{2}[0-9]{2}(?: [A-Z0-9]{4}){2,7}(?: [0-9]{1,3})?\b"
 _DIGIT_GROUPS = r"[+(]?[0-9]{1,12}(?:(?:\)?[ .-]\(?|\))[0-9]{1,12}){1,8}(?![\w@]|[.:/-]\w)"
 # A label like "Tel:" is context, even where no space follows it.
 _NO_LABEL = r"(?![A-Fa-f]{0,20}[G-Zg-z][A-Za-z]{0,20}:[^/])"
-_MARKED_WORD = rf"(?=[\w.%+:/-]{{0,64}}?[0-9@_]){_NO_LABEL}[\w@+][\w.%+@:/-]{{0,500}}\w"
-_CANDIDATE = re.compile(rf"(?<![\w.%+@/-])(?:{_SPELLED_ADDRESS}|{_ACCOUNT_CODE}|{_DIGIT_GROUPS}|{_MARKED_WORD})")
+# A token is matched whole and searched for a mark afterwards. Only a colon lets a search start again within a token,
+# so the look-ahead, which skips plain words, ends there and stays linear.
+_TOKEN = rf"(?=[\w.%+/-]*?[0-9@_:]){_NO_LABEL}(?P<token>[\w@+][\w.%+@:/-]*)"
+_MARK = re.compile(r"[0-9@_]")
+_CANDIDATE = re.compile(rf"(?<![\w.%+@/-])(?:{_SPELLED_ADDRESS}|{_ACCOUNT_CODE}|{_DIGIT_GROUPS}|{_TOKEN})")
 # What each of ``KINDS`` roughly looks like.
 _LOOKS = tuple(map(re.compile, (r"(?i)@|\bat\b", r":.*:|^[0-9]+(\.[0-9]+){3}$", r"([0-9] ?-?){13}", r"^[\W0-9]+$")))
 _DATE = re.compile(r"[0-9]{4}([./-])[0-9]{1,2}\1[0-9]{1,2}|[0-9]{1,2}([./-])[0-9]{1,2}\2[0-9]{4}")
@@ -59,9 +62,9 @@ def mentions(text: str | None) -> list[tuple[int, int | None, int]]:
         return []
     seeds = seed_spans(text)
     starts, reach = [start for start, _, _ in seeds], [0, *accumulate((end for _, _, end in seeds), max)]
-    others = (match for match in _CANDIDATE.finditer(text) if len(match[0]) >= _SHORTEST_CANDIDATE)
-    apart = (match for match in others if reach[bisect_left(starts, match.end())] <= match.start())
-    return seeds + [(match.start(), None, match.end()) for match in apart if not _DATE.fullmatch(match[0])]
+    others = ((start, end) for start, end in _candidates(text) if end - start >= _SHORTEST_CANDIDATE)
+    apart = ((start, end) for start, end in others if reach[bisect_left(starts, end)] <= start)
+    return seeds + [(start, None, end) for start, end in apart if not _DATE.fullmatch(text, start, end)]
 
 
 def resembled_kind(instance: str) -> int | None:
@@ -82,6 +85,20 @@ def context_patterns(text: str, start: int, end: int) -> list[str]:
     return sorted({" ".join(shape) for shape in shapes if len(shape) > 2 and any(map(_is_telling, shape))})
 
 
+def _candidates(text: str) -> Iterator[tuple[int, int]]:
+    """The spans shaped like identifiers. A token of any length counts if it has a digit, ``@`` or ``_`` anywhere."""
+    at = 0
+    while match := _CANDIDATE.search(text, at):
+        (start, at), token = match.span(), match["token"]
+        if token is None:
+            yield start, at
+        elif _MARK.search(token):
+            yield start, start + len(token.rstrip(".%+@:/-"))
+        else:
+            # A spelled address may still begin after the last colon.
+            at = start + token.rindex(":") + 1
+
+
 def _is_telling(token: str) -> bool:
     return token.isalpha() and token not in STOP_WORDS
 

@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from skyledger import session
+from skyledger.llm.identifiers import mentions
 from skyledger.llm.personal_data import Bootstrapping, find_personal_data, redacted
 from tests.building import rows
 from tests.llm.corpora import assert_clashes_survive, documents, odd_rows, with_clashes
@@ -31,6 +32,17 @@ def test_each_round_reaches_one_context_farther(monkeypatch):
     assert discovered(docs) == {**first_round, 300: ("phone", "555-0199")}
 
 
+def test_identifiers_of_any_length_are_found_whole():
+    # These tokens are made up for the test.
+    tokens = ["k9" * 400, f"https://example.test/{'path/' * 200}7", f"{'x' * 70}_y", f"{'a:' * 200_000}1"]
+    for token in tokens:
+        assert mentions(f"see {token}. Then") == [(4, None, 4 + len(token))]
+    assert mentions(f"1 {'a:' * 200_000} {'@:' * 200_000} {'x' * 400_000}") == []
+    assert mentions("abc:kim at example dot test") == [(4, None, 27)]
+    found = discovered(documents(*SEEDED, (500, f"Please call me on {tokens[0]}")))
+    assert found[500][1] == tokens[0]
+
+
 def test_copies_and_contexts_of_mostly_other_things_earn_no_trust():
     copies = [(n, "Please call me on +1 555 010 0001") for n in range(30)]
     mixed = [(50 + n, f"see item {f'10.0.0.{n}' if n < 4 else f'part-{n}'}") for n in range(20)]
