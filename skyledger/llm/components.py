@@ -13,21 +13,26 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.frames import Store
 from skyledger.llm.skew import salted_join
+from skyledger.session import empty_frame
 
-# A graph is contracted until it has no more edges than this, which one task then joins up.
+# Before the graph is contracted, each task reduces a share of at most about this many edges to stars.
 MAX_EDGES_PER_TASK = 1_000_000
 
 
 def connected_components(edges: DataFrame, n_edges: int, store: Store) -> DataFrame:
     """Give each ``node`` of the ``n_edges`` edges (``a``, ``b``) a ``label``, the node that names its component."""
-    edges, merges = edges.select("a", "b"), []
-    while n_edges > MAX_EDGES_PER_TASK:
+    if not n_edges:
+        return empty_frame(edges.sparkSession, "node long, label long")
+    tasks = max(edges.sparkSession.sparkContext.defaultParallelism, n_edges // MAX_EDGES_PER_TASK + 1)
+    shares = edges.select("a", "b").repartition(tasks, "a", "b")
+    edges, merges = store(shares.mapInArrow(_join_up, "node long, label long").toDF("a", "b")), []
+    while n_edges:
         merges.append(_first_nearby(edges, len(merges), store))
         ends = _relabel(_relabel(edges, merges[-1], "a", salt="b"), merges[-1], "b", salt="a")
         ordered = ends.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         edges = store(ordered.where("a != b").distinct())
         n_edges = edges.count()
-    labels = store(edges.coalesce(1).mapInArrow(_join_up, "node long, label long"))
+    labels = merges.pop()
     for merge in reversed(merges):
         labels = store(_relabel(merge, labels, "label", salt="node"))
     return labels

@@ -95,6 +95,23 @@ def test_graphs_too_large_for_one_task_are_contracted(spark, monkeypatch):
     assert groups == [(0, 99, 100), (100, 199, 100), (200, 201, 2), (202, 203, 2)]
 
 
+def test_no_task_joins_up_all_edges_of_a_small_graph(spark, monkeypatch):
+    edges, join_up = [(10 * group, 10 * group + n) for group in range(20) for n in range(1, 4)], components._join_up
+
+    def join_up_a_share(batches):
+        batches = list(batches)
+        if sum(map(len, batches)) == len(edges):
+            raise RuntimeError("one task got the whole graph")
+        return join_up(batches)
+
+    monkeypatch.setattr(components, "_join_up", join_up_a_share)
+    with workspace(spark, "test") as store:
+        labels = components.connected_components(frame("a bigint, b bigint", *edges), len(edges), store)
+        groups = rows(labels.groupBy("label").agg(F.min("node"), F.max("node"), F.count("*")).drop("label"))
+        assert components.connected_components(frame("a bigint, b bigint"), 0, store).isEmpty()
+    assert groups == [(10 * group, 10 * group + 3, 4) for group in range(20)]
+
+
 def test_a_threshold_out_of_range_is_refused():
     with pytest.raises(ValueError):
         jaccard_join(documents(), percent=0)
