@@ -5,12 +5,13 @@ import gzip
 import pytest
 
 from skyledger import session
-from skyledger.operators import gathering
-from skyledger.queries import storage, storage_sql
+from skyledger.operators import gathering, sieve
+from skyledger.queries import audits, audits_sql, storage, storage_sql
+from skyledger.schemas import READING_KEY
 from skyledger.sinks import keyed
 from skyledger.sinks.lake import RAW
 from tests.awkward import write_tables
-from tests.building import NOON, data_files, day, readings, rows, series
+from tests.building import NOON, data_files, day, frame, readings, rows, series
 from tests.comparing import assert_matches_sql
 from tests.measuring import measured_work
 
@@ -38,10 +39,15 @@ def history_dir(tmp_path_factory) -> str:
 
 
 @pytest.fixture(autouse=True)
-def as_if_large(monkeypatch):
+def as_if_large(spark, monkeypatch):
     """Let small tables take the ways of large ones."""
     monkeypatch.setattr(keyed, "ROWS_PER_FILE", 10_000)
     monkeypatch.setattr(gathering, "CROWDED_ROWS", 1200)
+    monkeypatch.setattr(keyed, "FEW_KEYS", 2)
+    monkeypatch.setattr(session, "MAX_BROADCAST_ROWS", len(STATIONS))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
 @pytest.fixture
@@ -74,3 +80,18 @@ def test_small_splits_last_until_the_last_block_ends(spark):
             pass
         assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "16m"
     assert spark.conf.get("spark.sql.files.maxPartitionBytes", None) is None
+
+
+def test_an_audited_merge_leaves_the_history_in_place(moves_of):
+    assert moves_of(audits.audit_lake, audits_sql.AUDIT_LAKE) < 6
+
+
+@pytest.mark.parametrize("slots", [1, 1_000_000])
+def test_a_sieve_loses_no_row_however_full_it_is(monkeypatch, slots):
+    monkeypatch.setattr(sieve, "SLOTS", slots)
+    content = [row for station in "AB" for row in series([1.0] * 200, station=station, first_day=-19_800)]
+    for date_column in ("date", None):
+        passed, others = map(rows, sieve.sift(readings(*content), readings(*content[::37]), READING_KEY, date_column))
+        assert set(content[::37]) <= set(passed) and others and sorted(passed + others) == content
+    starts = frame("station_id string, since date", ("A", content[150][1]), ("B", None), ("B", day(1)))
+    assert set(content[150:]) <= set(rows(sieve.sift_since(readings(*content), starts, "station_id", "date")))
