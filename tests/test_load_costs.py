@@ -95,3 +95,7 @@ def test_a_sieve_loses_no_row_however_full_it_is(monkeypatch, slots):
         assert set(content[::37]) <= set(passed) and others and sorted(passed + others) == content
     starts = frame("station_id string, since date", ("A", content[150][1]), ("B", None), ("B", day(1)))
     assert set(content[150:]) <= set(rows(sieve.sift_since(readings(*content), starts, "station_id", "date")))
+
+
+def test_reports_follow_a_merge_that_leaves_the_history_in_place(moves_of):
+    assert moves_of(storage.lake_reports, storage_sql.LAKE_REPORTS) < 4.2
