@@ -44,30 +44,32 @@ def read_station_lines(spark: SparkSession, folder: str) -> DataFrame:
     reader = spark.read.schema("date string, type string, value string").options(**options, enforceSchema=False)
     path = F.col("_metadata.file_path")
     files = reader.csv(folder, recursiveFileLookup=True, pathGlobFilter="*.csv")
-    in_folder = _unescape(_unescape(F.regexp_extract(path, _CSV_FOLDER, 1)))
-    station = F.when(path.rlike(_CSV_NAME), _unescape(F.regexp_extract(path, _CSV_NAME, 1)))
     value = F.col("value").try_cast("double")
     lines = files.where(path.rlike(f"{_CSV_NAME}|{_CSV_FOLDER}")).select(
-        station.when(in_folder == _EMPTY_PARTITION, "").otherwise(in_folder).alias("station_id"),
+        path,
         leading_date(F.col("date")).alias("date"),
         F.coalesce("type", F.lit("")).alias("datatype"),
         F.when(~F.isnan(value), value).alias("value"),
-        # A file that may hold line breaks within a field is read by one task, in order.
-        F.struct(path, F.monotonically_increasing_id().alias("row")).alias("place"),
     )
-    return _number_lines(durable(lines))
+    # A file that may hold line breaks within a field is read by one task, in order.
+    return _number_lines(durable(lines.withColumn("row", F.monotonically_increasing_id())))
 
 
 def _number_lines(lines: DataFrame) -> DataFrame:
-    """Turn places into line numbers by each file's first row and size, so that no station has to be sorted."""
-    files = lines.groupBy("station_id", "place.file_path").agg(
-        F.min("place.row").alias("first"), F.count("*").alias("size")
-    )
+    """Name each file's station once, and number its lines by its first row and size, so that none has to be sorted."""
+    files = lines.groupBy("file_path").agg(F.min("row").alias("first"), F.count("*").alias("size"))
+    named = files.withColumn("station_id", _station_in(F.col("file_path")))
     lines_before = F.sum("size").over(Window.partitionBy("station_id").orderBy("file_path")) - F.col("size")
-    shifts = Batch.of(files.select("file_path", (lines_before - F.col("first") + 1).alias("shift")))
-    placed = lines.select("*", "place.*").join(shifts.lookup("*"), "file_path")
+    shifts = Batch.of(named.select("file_path", "station_id", (lines_before - F.col("first") + 1).alias("shift")))
+    placed = lines.join(shifts.lookup("*"), "file_path")
     return placed.select(*READING_KEY, "value", (F.col("row") + F.col("shift")).alias("line_no"))
 
 
+def _station_in(path: Column) -> Column:
+    in_folder = _unescape(_unescape(F.regexp_extract(path, _CSV_FOLDER, 1)))
+    station = F.when(path.rlike(_CSV_NAME), _unescape(F.regexp_extract(path, _CSV_NAME, 1)))
+    return station.when(in_folder == _EMPTY_PARTITION, "").otherwise(in_folder)
+
+
 def _unescape(text: Column) -> Column:
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))

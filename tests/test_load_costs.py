@@ -3,6 +3,7 @@
 import gzip
 
 import pytest
+from pyspark.sql import functions as F
 
 from skyledger import session
 from skyledger.operators import gathering, sieve
@@ -10,6 +11,7 @@ from skyledger.queries import audits, audits_sql, storage, storage_sql
 from skyledger.schemas import READING_KEY
 from skyledger.sinks import keyed
 from skyledger.sinks.lake import RAW
+from skyledger.sources import station_files
 from tests.awkward import write_tables
 from tests.building import NOON, data_files, day, frame, readings, rows, series
 from tests.comparing import assert_matches_sql
@@ -99,3 +101,12 @@ def test_a_sieve_loses_no_row_however_full_it_is(monkeypatch, slots):
 
 def test_reports_follow_a_merge_that_leaves_the_history_in_place(moves_of):
     assert moves_of(storage.lake_reports, storage_sql.LAKE_REPORTS) < 4.2
+
+
+def test_a_station_is_read_from_each_path_and_not_from_each_line(spark, tmp_path, monkeypatch):
+    decoded = spark.sparkContext.accumulator(0)
+    monkeypatch.setattr(station_files, "_unescape", F.udf(lambda text: decoded.add(1) or text))
+    (tmp_path / "A_weather_data.csv").write_text("date,type,value\n" + "2024-01-01,TMAX,1.5\n" * 100)
+    lines = station_files.read_station_lines(spark, str(tmp_path))
+    assert rows(lines) == [("A", day(1), "TMAX", 1.5, number) for number in range(1, 101)]
+    assert decoded.value < 10
