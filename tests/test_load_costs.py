@@ -110,3 +110,7 @@ def test_a_station_is_read_from_each_path_and_not_from_each_line(spark, tmp_path
     lines = station_files.read_station_lines(spark, str(tmp_path))
     assert rows(lines) == [("A", day(1), "TMAX", 1.5, number) for number in range(1, 101)]
     assert decoded.value < 10
+
+
+def test_a_refresh_leaves_the_other_signals_in_place(moves_of):
+    assert moves_of(storage.refresh_signals, storage_sql.REFRESH_SIGNALS) < 3.7
