@@ -32,7 +32,7 @@ def batch_load(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES)
 def incremental_load(spark: SparkSession, data_dir: str, today: date = AS_OF) -> DataFrame:
     """Do one daily run on a lake whose raw table holds the history, and report each station's window and cursor."""
     lake, network = _lake_with_cursors(spark, data_dir), read_network(spark, data_dir)
-    lake.table(RAW).replace(stored_readings(spark, data_dir), most_rows=read_table(spark, data_dir, "readings").count())
+    lake.table(RAW).replace(stored_readings(spark, data_dir, lake.table(RAW).layout), is_laid_out=True)
     daily.run_daily(lake, _feed(spark, data_dir), network, today)
     saved = cursors.resolve_cursors(network.stations, lake.cursors.read(), today)
     runs = lake.run_log.read().join(saved.withColumnRenamed("cursor_date", "saved_cursor"), "station_id")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger import session
 from skyledger.operators import gathering, sieve
-from skyledger.queries import audits, audits_sql, storage, storage_sql
+from skyledger.queries import audits, audits_sql, loads, loads_sql, storage, storage_sql
 from skyledger.schemas import READING_KEY
 from skyledger.sinks import keyed
 from skyledger.sinks.lake import RAW
@@ -114,3 +114,7 @@ def test_a_station_is_read_from_each_path_and_not_from_each_line(spark, tmp_path
 
 def test_a_refresh_leaves_the_other_signals_in_place(moves_of):
     assert moves_of(storage.refresh_signals, storage_sql.REFRESH_SIGNALS) < 3.7
+
+
+def test_missing_tables_take_the_layout_of_the_raw_one(moves_of):
+    assert moves_of(loads.incremental_load, loads_sql.INCREMENTAL_LOAD) < 4.8
