@@ -118,3 +118,7 @@ def test_a_refresh_leaves_the_other_signals_in_place(moves_of):
 
 def test_missing_tables_take_the_layout_of_the_raw_one(moves_of):
     assert moves_of(loads.incremental_load, loads_sql.INCREMENTAL_LOAD) < 4.8
+
+
+def test_a_history_moves_once_to_be_stored_and_not_again_for_a_merge(moves_of):
+    assert moves_of(storage.upsert_readings, storage_sql.UPSERT_READINGS) < 1.5
