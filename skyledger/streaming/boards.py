@@ -34,7 +34,7 @@ class CurrentReadingsJob(StreamJob):
         return dated(stream).select(*READING_KEY, "value", "ingest_seq")
 
     def apply(self, arrival: DataFrame) -> None:
-        delivered = Batch.of(keep_last(arrival, READING_KEY, "ingest_seq"))
+        delivered = Batch.of(keep_last(arrival, READING_KEY, "ingest_seq", gathering=self.current.layout)).as_laid_out()
         if delivered.count:
             self.current.upsert_newest(delivered, "ingest_seq")
             self.refresh(delivered)
@@ -52,7 +52,8 @@ class SignalKeeper(CurrentReadingsJob):
         return self._table("weather_signals", schemas.SIGNAL, READING_KEY, "date")
 
     def refresh(self, delivered: Batch) -> None:
-        update_signals(self.signals, self.current.matching(delivered), self.rules)
+        changed = self.current.matching(delivered) if self.signals.exists() else self.current.snapshot()
+        update_signals(self.signals, changed, self.rules)
 
     def result(self) -> DataFrame:
         return self.signals.read()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger import session
 from skyledger.operators import gathering, sieve
-from skyledger.queries import audits, audits_sql, loads, loads_sql, storage, storage_sql
+from skyledger.queries import audits, audits_sql, loads, loads_sql, storage, storage_sql, streams, streams_sql
 from skyledger.schemas import READING_KEY
 from skyledger.sinks import keyed
 from skyledger.sinks.lake import RAW
@@ -122,3 +122,7 @@ def test_missing_tables_take_the_layout_of_the_raw_one(moves_of):
 
 def test_a_history_moves_once_to_be_stored_and_not_again_for_a_merge(moves_of):
     assert moves_of(storage.upsert_readings, storage_sql.UPSERT_READINGS) < 1.5
+
+
+def test_a_first_arrival_becomes_signals_without_being_looked_up(moves_of):
+    assert moves_of(streams.stream_signals, streams_sql.STREAM_SIGNALS) < 3.5
