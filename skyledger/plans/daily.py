@@ -21,7 +21,7 @@ from skyledger.plans.feeds import Feed
 from skyledger.plans.loading import CsvCopy, Progress, log_written, merge_derived, merge_raw
 from skyledger.plans.run_log import count_run, record_run
 from skyledger.rules import DEFAULT_RULES, Rules
-from skyledger.session import run_together
+from skyledger.session import MAX_BROADCAST_ROWS, run_together
 from skyledger.sinks.lake import RAW, Lake
 
 logger = logging.getLogger(__name__)
@@ -149,6 +149,8 @@ def _derive_backlog(lake: Lake, network: Network, rules: Rules, on_written: Prog
         return
     starts = Batch.of(lake.backlog.read().groupBy("station_id").agg(F.min("start_date").alias("since")))
     owed = Batch.of(lake.table(RAW).since(starts).drop("since"))
+    if starts.count <= MAX_BROADCAST_ROWS:
+        owed = owed.as_laid_out()
     if owed.count:
         merge_derived(lake, owed, network, rules, CsvCopy(starts.digest(), by_station=True), on_written)
     lake.backlog.clear()

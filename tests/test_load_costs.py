@@ -126,3 +126,23 @@ def test_a_history_moves_once_to_be_stored_and_not_again_for_a_merge(moves_of):
 
 def test_a_first_arrival_becomes_signals_without_being_looked_up(moves_of):
     assert moves_of(streams.stream_signals, streams_sql.STREAM_SIGNALS) < 3.5
+
+
+@pytest.fixture(scope="module")
+def feed_dir(tmp_path_factory) -> str:
+    """A feed of 7,000 readings, all within the stations' next window."""
+    days = [(station, str(day(number))) for station in STATIONS for number in range(340, 390)]
+    tables = {
+        "daily_records": [(seq, *key, *[str(seq % 300)] * 7) for seq, key in enumerate(days)],
+        "stations": [(station, 1, "FIPS:07", None) for station in STATIONS],
+        "cursor_files": [(station, '{"last_run_date": "2024-01-01"}') for station in STATIONS],
+        "location_lookup": [("07", "North", "NO", "Upland")],
+    }
+    return write_tables(tmp_path_factory.mktemp("feed"), tables)
+
+
+def test_a_backfill_derives_its_signals_once(spark, feed_dir):
+    with measured_work(spark) as work:
+        runs = loads.backfill_until_current(spark, feed_dir)
+    assert_matches_sql(runs, feed_dir, loads_sql.BACKFILL_UNTIL_CURRENT)
+    assert work.rows_shuffled < 5 * 7000
