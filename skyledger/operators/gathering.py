@@ -1,5 +1,6 @@
 """Bring rows together once, in the way that all following steps need them."""
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -7,7 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.batch import Batch
+from skyledger.schemas import SERIES_KEY
 
+# So many rows a task can sort several times over without spilling.
+ROWS_PER_TASK = 1_000_000
 # A group of about this many rows or more would hold up the task that gets it whole.
 CROWDED_ROWS = 250_000
 _SAMPLED_PER_CROWD = 25
@@ -25,6 +29,14 @@ class Gathering:
     spread: Callable[[DataFrame, int], DataFrame]
 
 
+def _spread_series(rows: DataFrame, n_rows: int) -> DataFrame:
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(n_rows / ROWS_PER_TASK))
+    return rows.repartition(tasks, *SERIES_KEY)
+
+
+BY_SERIES = Gathering(SERIES_KEY, [*SERIES_KEY, "date"], _spread_series)
+
+
 def split_crowded(rows: DataFrame, group: Sequence[str], n_rows: int) -> tuple[DataFrame, DataFrame]:
     """The rows of crowded groups, and all others. A sample decides on which side a whole group goes."""
     if n_rows > CROWDED_ROWS:

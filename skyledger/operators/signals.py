@@ -3,12 +3,15 @@
 Frames and streaks count rows that have a value, so a missing day neither shortens a mean nor ends a streak.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from skyledger.functions.numbers import six_decimals
 from skyledger.functions.thresholds import bound, is_extreme, severity
-from skyledger.operators.dedup import dated, keep_last, valued
+from skyledger.operators.dedup import dated, keep_last, keep_last_sorted, valued
+from skyledger.operators.gathering import BY_SERIES, split_crowded
 from skyledger.rules import DEFAULT_RULES, Rules
 from skyledger.schemas import READING_KEY, SERIES_KEY
 
@@ -70,15 +73,21 @@ def derive_signals(readings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
 def feature_drift(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The current values whose short mean or streak differs when a load sees only its own rows.
 
-    The features of each load ride along with its rows while the newest delivery is chosen, so the log is
-    read once and nothing is joined.
+    The features of each load ride along with its rows while the newest delivery is chosen, so one shuffle by
+    series serves all steps. Only a series with too many deliveries for one task is spread anew for each step.
     """
-    columns = [*READING_KEY, "load_id", "value", "ingest_seq"]
-    deliveries = keep_last(dated(log).select(*columns), [*READING_KEY, "load_id"], "ingest_seq")
+    rows, n_rows = dated(log).select(*READING_KEY, "load_id", "value", "ingest_seq"), log.count()
+    crowded, others = split_crowded(rows, SERIES_KEY, n_rows)
+    drifted = _drifted(BY_SERIES.spread(others, n_rows), keep_last_sorted, rules)
+    return drifted.unionByName(_drifted(crowded, keep_last, rules))
+
+
+def _drifted(log: DataFrame, newest: Callable[..., DataFrame], rules: Rules) -> DataFrame:
+    deliveries = newest(log, [*SERIES_KEY, "load_id", "date"], "ingest_seq")
     # A null must stay, since it may supersede a value, but it belongs in no frame with the values.
     within_load = series_by_date("load_id", "is_missing")
     per_load = _with_features(deliveries.withColumn("is_missing", F.isnull("value")), "load", within_load, rules)
-    current = valued(keep_last(per_load, READING_KEY, "ingest_seq"))
+    current = valued(newest(per_load, BY_SERIES.order, "ingest_seq"))
     both = _with_features(current, "history", series_by_date(), rules)
     drifted = (F.col("load_avg_7d") != F.col("history_avg_7d")) | (F.col("load_streak") != F.col("history_streak"))
     return both.where(drifted).select(

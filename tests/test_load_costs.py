@@ -146,3 +146,7 @@ def test_a_backfill_derives_its_signals_once(spark, feed_dir):
         runs = loads.backfill_until_current(spark, feed_dir)
     assert_matches_sql(runs, feed_dir, loads_sql.BACKFILL_UNTIL_CURRENT)
     assert work.rows_shuffled < 5 * 7000
+
+
+def test_drift_needs_one_shuffle_of_the_series_that_are_not_crowded(moves_of):
+    assert moves_of(audits.load_feature_drift, audits_sql.LOAD_FEATURE_DRIFT) < 2
