@@ -2,12 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.batch import Batch
 from skyledger.operators.signals import derive_signals
 from skyledger.operators.star import build_dim_date, build_facts
 from skyledger.plans import sql_layer
-from skyledger.plans.loading import replace_tables
-from skyledger.queries.inputs import stored_readings, stored_values
+from skyledger.plans.loading import laid_out_facts, replace_tables
+from skyledger.queries.inputs import stored_history, stored_readings, stored_values
 from skyledger.session import scratch_folder
 from skyledger.sinks.exports import append_csv
 from skyledger.sinks.lake import DATES, FACTS, SIGNALS, Lake
@@ -57,10 +56,10 @@ def staging_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _lake_to_model(spark: SparkSession, data_dir: str) -> Lake:
-    lake, history = Lake(spark, scratch_folder(spark, "lake")), Batch.of(stored_readings(spark, data_dir))
-    facts = build_facts(history.rows, read_table(spark, data_dir, "stations"))
-    tables = {FACTS: facts, DATES: build_dim_date(history.rows), SIGNALS: derive_signals(history.rows)}
-    replace_tables(lake, tables, history.count)
+    lake, history = Lake(spark, scratch_folder(spark, "lake")), stored_history(spark, data_dir)
+    facts = laid_out_facts(history, read_table(spark, data_dir, "stations"))
+    tables = {FACTS: facts, DATES: build_dim_date(history.rows), SIGNALS: history.derive_in_place(derive_signals)}
+    replace_tables(lake, tables, is_laid_out=True)
     return lake
 
 

@@ -7,7 +7,18 @@ from pyspark.sql import functions as F
 
 from skyledger import session
 from skyledger.operators import gathering, sieve
-from skyledger.queries import audits, audits_sql, loads, loads_sql, storage, storage_sql, streams, streams_sql
+from skyledger.queries import (
+    audits,
+    audits_sql,
+    loads,
+    loads_sql,
+    marts,
+    marts_sql,
+    storage,
+    storage_sql,
+    streams,
+    streams_sql,
+)
 from skyledger.schemas import READING_KEY
 from skyledger.sinks import keyed
 from skyledger.sinks.lake import RAW
@@ -150,3 +161,7 @@ def test_a_backfill_derives_its_signals_once(spark, feed_dir):
 
 def test_drift_needs_one_shuffle_of_the_series_that_are_not_crowded(moves_of):
     assert moves_of(audits.load_feature_drift, audits_sql.LOAD_FEATURE_DRIFT) < 2
+
+
+def test_the_tables_behind_the_catalog_share_one_layout(moves_of):
+    assert moves_of(marts.model_catalog, marts_sql.MODEL_CATALOG) < 3.5
