@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.queries.inputs import read_network, stored_readings
+from skyledger.queries.inputs import read_network, stored_history
 from skyledger.session import scratch_folder
 from skyledger.sinks.lake import Lake
 from skyledger.sources.tables import stream_table
@@ -25,7 +25,7 @@ def stream_load_lake(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_late_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the flagged history, and keep it current from a stream of new days and corrections of any age."""
     job = CorrectionMerger(spark, _folder(spark))
-    job.seed(stored_readings(spark, data_dir))
+    job.seed(stored_history(spark, data_dir))
     return job.catch_up(stream_table(spark, data_dir, "reading_updates"))
 
 

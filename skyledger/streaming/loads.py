@@ -1,5 +1,6 @@
 """Streams that keep a keyed table of readings current."""
 
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -86,10 +87,11 @@ class CorrectionMerger(StreamJob):
     def quarantine(self) -> KeyedTable:
         return self._table("undated_updates", schemas.INPUTS["reading_updates"], ["update_seq"])
 
-    def seed(self, readings: DataFrame) -> None:
+    def seed(self, readings: DataFrame | Batch) -> None:
         """Store the history that the updates correct. Seeding again only adds keys: every stored row stays."""
-        history = flag_extremes(readings, self.rules).withColumn("update_seq", F.lit(None).cast("bigint"))
-        self.observations.upsert_newest(history, "update_seq")
+        history = Batch.of(readings)
+        flagged = flag_extremes(history.rows, self.rules).withColumn("update_seq", F.lit(None).cast("bigint"))
+        self.observations.upsert_newest(replace(history, rows=flagged), "update_seq")
 
     def apply(self, arrival: DataFrame) -> None:
         newest = keep_last(dated(arrival).select(*READING_KEY, "value", "update_seq"), READING_KEY, "update_seq")

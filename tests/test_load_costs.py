@@ -165,3 +165,7 @@ def test_drift_needs_one_shuffle_of_the_series_that_are_not_crowded(moves_of):
 
 def test_the_tables_behind_the_catalog_share_one_layout(moves_of):
     assert moves_of(marts.model_catalog, marts_sql.MODEL_CATALOG) < 3.5
+
+
+def test_streamed_corrections_leave_the_history_in_place(moves_of):
+    assert moves_of(streams.stream_late_corrections, streams_sql.STREAM_LATE_CORRECTIONS) < 1.5
