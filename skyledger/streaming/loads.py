@@ -17,7 +17,7 @@ from skyledger.plans.merging import set_aside, set_aside_undated
 from skyledger.rules import DEFAULT_RULES, Rules
 from skyledger.schemas import READING, READING_KEY
 from skyledger.session import run_together
-from skyledger.sinks.keyed import KeyedTable
+from skyledger.sinks.keyed import KeyedTable, laid_out
 from skyledger.sinks.lake import FACTS, Lake
 from skyledger.streaming.job import StreamJob
 
@@ -67,9 +67,10 @@ class LakeLoader(PageLoader):
         return self.lake.rejected_pages
 
     def merge(self, newest: DataFrame) -> None:
-        delivered = Batch.of(newest)
+        is_first = not self.raw.exists()
+        delivered = laid_out(newest) if is_first else Batch.of(newest)
         self.raw.upsert_newest(delivered, "page_id", "position")
-        winners = self.raw.matching(delivered).select(*READING_KEY, "value")
+        winners = (delivered if is_first else self.raw.matching(delivered)).select(*READING_KEY, "value")
         merge_readings(self.lake, winners, self.network, self.rules, copy_to_csv=True)
 
     def result(self) -> DataFrame:

@@ -24,7 +24,7 @@ from skyledger.sinks import keyed
 from skyledger.sinks.lake import RAW
 from skyledger.sources import station_files
 from tests.awkward import write_tables
-from tests.building import NOON, data_files, day, frame, readings, rows, series
+from tests.building import NOON, data_files, day, frame, page, readings, record, rows, series
 from tests.comparing import assert_matches_sql
 from tests.measuring import measured_work
 
@@ -169,3 +169,16 @@ def test_the_tables_behind_the_catalog_share_one_layout(moves_of):
 
 def test_streamed_corrections_leave_the_history_in_place(moves_of):
     assert moves_of(streams.stream_late_corrections, streams_sql.STREAM_LATE_CORRECTIONS) < 1.5
+
+
+def test_the_first_pages_are_laid_out_once_for_all_tables(spark, tmp_path):
+    tables = {
+        "api_pages": [page(n, [record(d, name, TMAX=str(d)) for d in range(400)]) for n, name in enumerate(STATIONS)],
+        "stations": [("S1", 1, "FIPS:07", None)],
+        "location_lookup": [("07", "North", "NO", "Upland")],
+    }
+    data_dir = write_tables(tmp_path, tables)
+    with measured_work(spark) as work:
+        facts = streams.stream_load_lake(spark, data_dir)
+    assert_matches_sql(facts, data_dir, streams_sql.STREAM_LOAD_LAKE)
+    assert work.rows_shuffled < 5 * 8000
