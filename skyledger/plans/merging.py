@@ -29,10 +29,11 @@ def set_aside_undated(quarantine: KeyedTable, rows: DataFrame) -> int:
 
 def compact_log(log: DataFrame, table: KeyedTable, quarantine: KeyedTable, sequence: str = "ingest_seq") -> int:
     """Make the newest row of each key the whole ``table``. Return how many undated rows were set aside."""
+    newest = keep_last(dated(log), table.keys, sequence, gathering=table.layout)
     _, undated = run_together(
         table.spark,
         [
-            lambda: table.replace(keep_last(dated(log), table.keys, sequence), log.count()),
+            lambda: table.replace(newest, is_laid_out=True),
             lambda: set_aside_undated(quarantine, log),
         ],
     )

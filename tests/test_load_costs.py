@@ -182,3 +182,7 @@ def test_the_first_pages_are_laid_out_once_for_all_tables(spark, tmp_path):
         facts = streams.stream_load_lake(spark, data_dir)
     assert_matches_sql(facts, data_dir, streams_sql.STREAM_LOAD_LAKE)
     assert work.rows_shuffled < 5 * 8000
+
+
+def test_a_log_is_compacted_in_one_shuffle_and_its_flooded_key_before_it(moves_of):
+    assert moves_of(storage.keep_last_readings, storage_sql.KEEP_LAST_READINGS) < 1.08
