@@ -186,3 +186,7 @@ def test_the_first_pages_are_laid_out_once_for_all_tables(spark, tmp_path):
 
 def test_a_log_is_compacted_in_one_shuffle_and_its_flooded_key_before_it(moves_of):
     assert moves_of(storage.keep_last_readings, storage_sql.KEEP_LAST_READINGS) < 1.08
+
+
+def test_the_tables_behind_the_models_share_one_layout(moves_of):
+    assert moves_of(marts.build_sql_models, marts_sql.BUILD_SQL_MODELS) < 3.5
