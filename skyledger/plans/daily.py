@@ -18,7 +18,7 @@ from skyledger.operators.cursors import advanced_cursors, days_behind, next_wind
 from skyledger.operators.dedup import overlay
 from skyledger.operators.star import Network
 from skyledger.plans.feeds import Feed
-from skyledger.plans.loading import CsvCopy, Progress, log_written, merge_derived, merge_raw
+from skyledger.plans.loading import CsvCopy, Progress, batch_for, log_written, merge_derived, merge_raw
 from skyledger.plans.run_log import count_run, record_run
 from skyledger.rules import DEFAULT_RULES, Rules
 from skyledger.session import MAX_BROADCAST_ROWS, run_together
@@ -126,7 +126,7 @@ def _run(
     before_commit: Callable[[], None] = lambda: None,
 ) -> RunReport:
     delivery = feed.deliver(lake, windows)
-    batch, served = delivery.readings, delivery.windows
+    batch, served = batch_for(lake, delivery.readings), delivery.windows
     steps = [partial(count_run, lake, served, batch)]
     if batch.count:
         is_first = merge_raw(lake, batch, on_written)

@@ -190,3 +190,10 @@ def test_a_log_is_compacted_in_one_shuffle_and_its_flooded_key_before_it(moves_o
 
 def test_the_tables_behind_the_models_share_one_layout(moves_of):
     assert moves_of(marts.build_sql_models, marts_sql.BUILD_SQL_MODELS) < 3.5
+
+
+def test_a_first_daily_run_lays_its_readings_out_once(spark, feed_dir):
+    with measured_work(spark) as work:
+        counts = loads.daily_csv_tables(spark, feed_dir)
+    assert_matches_sql(counts, feed_dir, loads_sql.DAILY_CSV_TABLES)
+    assert work.rows_shuffled < 5 * 7000
