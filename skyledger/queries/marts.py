@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skyledger.operators.gathering import BY_SERIES
 from skyledger.operators.signals import derive_signals
 from skyledger.operators.star import build_dim_date, build_facts
 from skyledger.plans import sql_layer
@@ -36,7 +37,7 @@ def mart_extreme_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_weather_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the mart of signals with their calendar attributes."""
-    signals = derive_signals(stored_readings(spark, data_dir))
+    signals = derive_signals(stored_readings(spark, data_dir, BY_SERIES))
     sql_layer.create_staging_views(_calendar(spark, data_dir), signals=signals)
     return sql_layer.build_signals_mart(spark, scratch_folder(spark, "marts"))
 

@@ -197,3 +197,7 @@ def test_a_first_daily_run_lays_its_readings_out_once(spark, feed_dir):
         counts = loads.daily_csv_tables(spark, feed_dir)
     assert_matches_sql(counts, feed_dir, loads_sql.DAILY_CSV_TABLES)
     assert work.rows_shuffled < 5 * 7000
+
+
+def test_the_signals_mart_chooses_and_orders_its_readings_in_one_shuffle(moves_of):
+    assert moves_of(marts.mart_weather_signals, marts_sql.MART_WEATHER_SIGNALS) < 1.5
