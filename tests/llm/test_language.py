@@ -85,3 +85,7 @@ def test_odd_rows_and_empty_tables(model):
 def test_only_identified_rows_are_kept_and_unchanged(model):
     docs = documents((1, prose(99, 5)), (2, None), (3, "123"), (4, "漢字")).withColumn("score", F.lit("mine"))
     assert rows(keep_identified(docs, model)) == [(1, prose(99, 5), "mine")]
+
+
+def test_a_model_holds_no_memory_of_the_arrow_pool(model):
+    assert all(column.flags.owndata for column in (model.features, model.speakers, model.gains))
