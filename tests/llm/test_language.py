@@ -1,12 +1,15 @@
 """Languages are learned from labelled rows, and recognised even in words that were never seen."""
 
+from itertools import product
+
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from skyledger.llm.language import identify_languages, keep_identified, learn_languages
+from skyledger.llm.language import _count_features, identify_languages, keep_identified, learn_languages
 from tests.building import frame, rows
 from tests.llm.corpora import assert_clashes_survive, documents, odd_rows, prose, with_clashes
+from tests.measuring import measured_work
 
 # Two languages that are made up for the test: their syllables, and their small words.
 SOFT, HARD = ("ka lo mi nu pe ra si to vu ze", "the of and to"), ("brö grä schtu krö pfä zwü", "und der")
@@ -63,6 +66,32 @@ def test_the_bound_on_the_broadcast_changes_no_result(training, model, max_entri
         assert (language, pytest.approx(score, abs=1e-12)) == predict(model, text or "")
 
 
+def test_words_beyond_the_broadcast_travel_without_their_frequent_grams(spark):
+    words = ["".join(parts) for syllables, _ in (SOFT, HARD) for parts in product(syllables.split()[:5], repeat=5)]
+    training = labelled((" ".join(words[:3125:2]), "soft"), (" ".join(words[3125::2]), "hard"))
+    whole, small = learn_languages(training), learn_languages(training, max_entries=1500)
+    texts = [" ".join(words[start::125]) for start in range(125)]
+    with measured_work(spark) as work:
+        found = rows(identify_languages(documents(*enumerate(texts)), small), "doc_id", "lang_pred", "score")
+    assert small.rest is not None and work.rows_shuffled < 3 * len(words)
+    expected = [predict(whole, text) for text in texts]
+    assert [(language, pytest.approx(score, abs=1e-12)) for _, language, score in found] == expected
+
+
+def test_counts_that_overflow_a_task_are_all_kept(monkeypatch):
+    words = [(lang, word.encode()) for lang in ("a", "b") for word in prose(1, 200, *SOFT).split()]
+    vocabulary = pa.Table.from_pylist([{"lang": lang, "text": word, "count": 2} for lang, word in words])
+
+    def counted() -> pa.Table:
+        return pa.Table.from_batches(_count_features(vocabulary.to_batches(30)))
+
+    at_once = counted()
+    monkeypatch.setattr("skyledger.llm.language._HELD_COUNTS", 300)
+    in_parts, keys = counted(), ["lang", "level", "feature"]
+    sums = [table.to_pandas().groupby(keys)["count"].sum().to_dict() for table in (at_once, in_parts)]
+    assert sums[0] == sums[1] and len(sums[0]) == len(at_once) < len(in_parts)
+
+
 def test_ties_go_to_the_first_language():
     assert predict(learn_languages(labelled(("same", "b"), ("same", "a"))), "same") == ("a", 0.5)
 
