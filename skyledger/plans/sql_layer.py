@@ -12,7 +12,7 @@ from skyledger.operators.events import detect_table_events
 from skyledger.operators.quality import ColumnTest, not_null, run_column_tests, stack
 from skyledger.operators.sheet import review_lines, sheet_rules
 from skyledger.plans.dictionary import COLUMN_DESCRIPTIONS, MARTS, STAGING_MODELS
-from skyledger.session import durable, run_together
+from skyledger.session import durable, run_together, small_splits
 from skyledger.sinks.catalog import describe, write_table
 from skyledger.sinks.lake import DATES, FACTS, SIGNALS, Lake
 from skyledger.sources.sheet import read_threshold_sheet, standard_sheet
@@ -105,14 +105,13 @@ def build_models(lake: Lake, sheet_path: str | None = None) -> None:
     spark, folder = lake.spark, f"{lake.root}/marts"
     sheet = read_threshold_sheet(spark, sheet_path) if sheet_path else standard_sheet(spark)
     stage_lake(lake)
-    run_together(
-        spark,
-        [
-            lambda: write_table(sheet, "threshold_sheet", folder),
-            lambda: build_extremes_mart(spark, folder),
-            lambda: build_signals_mart(spark, folder),
-        ],
-    )
+    builds = [
+        lambda: write_table(sheet, "threshold_sheet", folder),
+        lambda: build_extremes_mart(spark, folder),
+        lambda: build_signals_mart(spark, folder),
+    ]
+    with small_splits(spark):
+        run_together(spark, builds)
 
 
 def model_counts(spark: SparkSession) -> DataFrame:

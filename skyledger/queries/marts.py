@@ -6,11 +6,12 @@ from skyledger.operators.gathering import BY_SERIES
 from skyledger.operators.signals import derive_signals
 from skyledger.operators.star import build_dim_date, build_facts
 from skyledger.plans import sql_layer
-from skyledger.plans.loading import laid_out_facts, replace_tables
-from skyledger.queries.inputs import stored_history, stored_readings, stored_values
+from skyledger.plans.loading import derive_from_facts, laid_out_facts, replace_tables
+from skyledger.queries.inputs import stored_readings, stored_values
 from skyledger.session import scratch_folder
 from skyledger.sinks.exports import append_csv
-from skyledger.sinks.lake import DATES, FACTS, SIGNALS, Lake
+from skyledger.sinks.keyed import file_layout
+from skyledger.sinks.lake import FACTS, Lake
 from skyledger.sources.tables import read_table
 
 
@@ -57,10 +58,10 @@ def staging_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _lake_to_model(spark: SparkSession, data_dir: str) -> Lake:
-    lake, history = Lake(spark, scratch_folder(spark, "lake")), stored_history(spark, data_dir)
-    facts = laid_out_facts(history, read_table(spark, data_dir, "stations"))
-    tables = {FACTS: facts, DATES: build_dim_date(history.rows), SIGNALS: history.derive_in_place(derive_signals)}
-    replace_tables(lake, tables, is_laid_out=True)
+    lake, history = Lake(spark, scratch_folder(spark, "lake")), stored_readings(spark, data_dir, file_layout())
+    deliveries, stations = read_table(spark, data_dir, "readings").count(), read_table(spark, data_dir, "stations")
+    replace_tables(lake, {FACTS: laid_out_facts(history, deliveries, stations)}, is_laid_out=True)
+    derive_from_facts(lake)
     return lake
 
 

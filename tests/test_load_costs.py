@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from skyledger import session
 from skyledger.operators import gathering, sieve
+from skyledger.operators.signals import derive_signals
+from skyledger.operators.star import build_dim_date, build_facts
+from skyledger.plans import loading
 from skyledger.queries import (
     audits,
     audits_sql,
@@ -21,7 +24,7 @@ from skyledger.queries import (
 )
 from skyledger.schemas import READING_KEY
 from skyledger.sinks import keyed
-from skyledger.sinks.lake import RAW
+from skyledger.sinks.lake import DATES, FACTS, RAW, SIGNALS
 from skyledger.sources import station_files
 from tests.awkward import write_tables
 from tests.building import NOON, data_files, day, frame, page, readings, record, rows, series
@@ -192,6 +195,29 @@ def test_the_tables_behind_the_models_share_one_layout(moves_of):
     assert moves_of(marts.build_sql_models, marts_sql.BUILD_SQL_MODELS) < 3.5
 
 
+def test_the_models_need_no_copy_of_the_history_beside_the_facts(spark, history_dir, monkeypatch):
+    checkpoints = []
+
+    def recorded(rows):
+        checkpoints.append(session.durable(rows))
+        return checkpoints[-1]
+
+    monkeypatch.setattr("skyledger.batch.durable", recorded)
+    assert_matches_sql(marts.build_sql_models(spark, history_dir), history_dir, marts_sql.BUILD_SQL_MODELS)
+    assert sum(checkpoint.count() for checkpoint in checkpoints) < DAYS
+
+
+@pytest.mark.parametrize("stations", [[], STATIONS[:3]])
+def test_signals_from_stored_facts_are_right_and_lie_as_the_facts_do(lake, stations):
+    values = [None if n % 17 == 5 else float(n % 41) for n in range(80)]
+    history = readings(*[row for station in stations for row in series(values, station=station, first_day=-39)])
+    lake.table(FACTS).replace(build_facts(history), most_rows=2 * keyed.ROWS_PER_FILE)
+    loading.derive_from_facts(lake)
+    assert rows(lake.read(SIGNALS)) == rows(derive_signals(history))
+    assert rows(lake.read(DATES)) == rows(build_dim_date(history))
+    assert len(lake.table(SIGNALS).folder.files()) == len(lake.table(FACTS).folder.files())
+
+
 def test_a_first_daily_run_lays_its_readings_out_once(spark, feed_dir):
     with measured_work(spark) as work:
         counts = loads.daily_csv_tables(spark, feed_dir)
